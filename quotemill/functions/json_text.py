@@ -7,11 +7,13 @@ an array that ends in a marker: it is well formed exactly if the marker comes ou
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, StringType
+from pyspark.sql.types import ArrayType, DataType
 
 from quotemill.functions.binding import let
+from quotemill.schemas import TEXT, struct
 
 _END = "end-of-text-5c1e9b7d"
+_FORGIVEN = "forgiven"
 _JSON_WHITESPACE = " \t\r\n"
 
 
@@ -20,10 +22,10 @@ def json_options(*, allow_nan: bool) -> dict[str, str]:
     return {"allowSingleQuotes": "false", "allowNonNumericNumbers": str(allow_nan).lower()}
 
 
-def is_json(text: Column) -> Column:
+def is_json(text: Column, *, allow_nan: bool = False) -> Column:
     """Whether the text is exactly one well-formed JSON value. False for null."""
     marked = F.concat(F.lit("["), text, F.lit(f',"{_END}"]'))
-    values = F.from_json(marked, ArrayType(StringType()), json_options(allow_nan=False))
+    values = F.from_json(marked, ArrayType(TEXT), json_options(allow_nan=allow_nan))
     return F.slice(values, 2, 2).eqNullSafe(F.array(F.lit(_END)))
 
 
@@ -34,13 +36,17 @@ def json_array_objects(text: Column, element: DataType, *, allow_nan: bool = Fal
     field becomes null and spoils nothing else.
     """
 
-    def checked(arrays: Column) -> Column:
+    def checked(decoded: Column) -> Column:
+        arrays = decoded["arrays"]
         objects, marker = F.get(arrays, 0), F.get(F.get(arrays, 1), 0)["id"].try_cast("string")
-        return F.when((F.size(arrays) == 2) & (marker == _END) & F.forall(objects, F.isnotnull), objects)
-
-    marked = F.concat(F.lit("["), text, F.lit(f',[{{"id":"{_END}"}}]]'))
-    decoded = F.from_json(marked, ArrayType(ArrayType(element)), json_options(allow_nan=allow_nan))
-    return let(decoded, checked)
+        is_whole = (F.size(arrays) == 2) & (marker == _END) & F.forall(objects, F.isnotnull)
+        # Spark forgives a syntax error inside a value just as it does an unfit value. Tell the two apart.
+        return F.when(is_whole & (decoded[_FORGIVEN].isNull() | is_json(text, allow_nan=allow_nan)), objects)
+
+    marked = F.concat(F.lit('{"arrays":['), text, F.lit(f',[{{"id":"{_END}"}}]]}}'))
+    schema = struct(arrays=ArrayType(ArrayType(element)), **{_FORGIVEN: TEXT})
+    options = json_options(allow_nan=allow_nan) | {"columnNameOfCorruptRecord": _FORGIVEN}
+    return let(F.from_json(marked, schema, options), checked)
 
 
 def as_json_array(text: Column) -> Column:

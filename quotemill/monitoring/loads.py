@@ -8,6 +8,7 @@ from quotemill.functions.times import seconds_between
 from quotemill.operators.series import priced_quotes, quote_day
 from quotemill.operators.staging import loadable_rows, normalize_missing
 from quotemill.schemas import FACT, MEASURES, OBSERVATION
+from quotemill.sources.warehouse import Warehouse
 
 _MISSING_COUNTS = {"missing_price": "price_usd", "missing_cap": "market_cap_usd", "missing_volume": "volume_24h_usd"}
 
@@ -24,6 +25,11 @@ def most_recently_loaded(facts: DataFrame, count: int = 5) -> DataFrame:
     return newest.select(F.row_number().over(Window.orderBy(*order)).alias("place"), *FACT.names)
 
 
+def verify_load(warehouse: Warehouse, count: int = 5) -> DataFrame:
+    """The warehouse's `most_recently_loaded` rows, without fetching more of it than that takes."""
+    return most_recently_loaded(warehouse.read_newest(count), count)
+
+
 def profile_loads(facts: DataFrame) -> DataFrame:
     """Per `load_date`: its size, its missing values, the time it covers and the rows loaded before."""
     coin, time, load_date = F.col("coin_id"), F.col("source_timestamp"), F.col("load_date")

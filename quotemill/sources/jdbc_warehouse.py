@@ -26,6 +26,8 @@ from quotemill.workspace import is_single_process
 
 _log = logging.getLogger(__name__)
 
+FACT_TABLE = "fact_market_data"
+
 _INTAKE_ATTEMPTS = 3
 _TABLE_NAME = re.compile(r"([A-Za-z]\w*\.)?[A-Za-z]\w*", re.ASCII)
 _COLUMNS = ", ".join(f'"{name}"' for name in FACT.names)
@@ -38,7 +40,7 @@ class JdbcSettings:
     """Where the table is and how hard to use it. `properties` holds the user, password and the like."""
 
     url: str = field(repr=False)
-    table: str = "fact_market_data"
+    table: str = FACT_TABLE
     properties: dict[str, str] = field(default_factory=dict, repr=False)
     batch_size: int = 1_000
     connections: int = 8
@@ -102,7 +104,7 @@ class JdbcWarehouse(Warehouse):
         return self._scan(self.settings.table, self._reader_ranges())
 
     def read_newest(self, count: int) -> DataFrame:
-        """The rows of as many of the latest loads as hold `count` rows, picked by the database."""
+        """Only the latest loads are fetched: the database finds how far back `count` rows reach."""
         with self._transaction() as sql:
             dates = sql.run(
                 f'SELECT "load_date" FROM {self.settings.table} WHERE "load_date" IS NOT NULL '
@@ -235,4 +237,4 @@ def scratch_warehouse(spark: SparkSession) -> JdbcWarehouse:
         spark._jvm.System.getProperties().putIfAbsent("derby.stream.error.file", f"{folder}/derby.log")
         url = f"jdbc:derby:{folder}/warehouse;create=true"
         spark.conf.set(_SCRATCH_URL_SETTING, url)
-    return JdbcWarehouse(spark, JdbcSettings(url, f"fact_market_data_{uuid.uuid4().hex[:12]}"))
+    return JdbcWarehouse(spark, JdbcSettings(url, f"{FACT_TABLE}_{uuid.uuid4().hex[:12]}"))

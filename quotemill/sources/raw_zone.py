@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from quotemill.functions.json_text import encode_json, json_records, single_line
 from quotemill.functions.object_keys import POLL_FILE_PREFIX, is_hidden, poll_file_name, poll_time
 from quotemill.functions.times import as_utc, day_of, instant_to_utc, utc_literal
-from quotemill.schemas import DATE, FACT_CURRENCY, LONG, RAW, TEXT, struct
+from quotemill.schemas import FACT_CURRENCY, LONG, RAW, TEXT, struct
 from quotemill.sources.storage import StoragePath
 
 _ENVELOPE = struct(file_name=TEXT, response_id=LONG, watchlist_id=LONG, vs_currency=TEXT)
@@ -59,20 +59,22 @@ def find_payloads(
 ) -> DataFrame:
     """The packed payloads of a zone or landing that were polled in `[start, end)`, with their envelopes.
 
-    Only the folders of the days in question are read.
+    Only the files of the days in question are read.
     """
-    lines = spark.read.schema(struct(value=TEXT, poll_day=DATE)).text(location, lineSep="\n")
-    line = F.col("value")
-    found = (
-        lines.select("poll_day", _envelope(line).alias("envelope"), _payload(line).alias("payload"))
-        .select("poll_day", "envelope.*", "payload")
-        .withColumn("poll_time", poll_time(F.col("file_name")))
-    )
+    day, time = F.regexp_extract("object_key", "/poll_day=([^/]+)/", 1), F.col("poll_time")
+    is_wanted = day != ""
     if start:
-        found = found.where((found.poll_day >= as_utc(start).date()) & (found.poll_time >= utc_literal(start)))
+        is_wanted &= (day >= as_utc(start).date().isoformat()) & (time >= utc_literal(start))
     if end:
-        found = found.where((found.poll_day <= as_utc(end).date()) & (found.poll_time < utc_literal(end)))
-    return found.drop("poll_day")
+        is_wanted &= (day <= as_utc(end).date().isoformat()) & (time < utc_literal(end))
+    line = F.col("line")
+    return (
+        read_lines(spark, location)
+        .select("object_key", _envelope(line).alias("envelope"), _payload(line).alias("payload"))
+        .withColumn("poll_time", poll_time(F.col("envelope.file_name")))
+        .where(is_wanted)
+        .select("envelope.*", "payload", time)
+    )
 
 
 def read_lines(spark: SparkSession, raw_zone: str) -> DataFrame:
