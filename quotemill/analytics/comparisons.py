@@ -9,85 +9,91 @@ from datetime import timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import MapType
 
 from quotemill.operators.series import price_points, priced_quotes, time_slices
-from quotemill.operators.slices import Slices, greatest_so_far, least_ahead
-from quotemill.schemas import OBSERVATION
+from quotemill.operators.slices import Slices, greatest_so_far, next_known
+from quotemill.schemas import DOUBLE, OBSERVATION, TEXT, TIME, struct
+from quotemill.workspace import materialize
+
+_MAX_BASE_AGE = timedelta(hours=24)
+_POINT = struct(source_timestamp=TIME, price_usd=DOUBLE)
 
 
 def price_changes(
     facts: DataFrame, lookback: timedelta = timedelta(hours=24), tolerance: timedelta = timedelta(hours=1)
 ) -> DataFrame:
     """Every point with the coin's point nearest to `lookback` before it, if one is within `tolerance`."""
-    time, price, asked = F.col("source_timestamp"), F.col("price_usd"), F.col("asked_usd")
-    no_price = F.lit(None).cast("double")
-    # A quote appears twice: as an answer at its own time, and as a question at the time it looks back to.
-    roles = F.array(
-        F.struct(time, price, no_price.alias("asked_usd")),
-        F.struct((time - F.lit(lookback)).alias("source_timestamp"), no_price.alias("price_usd"), price.alias("asked_usd")),
-    )
-    timeline = (
-        priced_quotes(facts)
-        .select("coin_id", F.inline(roles))
-        .groupBy(*OBSERVATION)
-        .agg(F.max(price).alias("price_usd"), F.max(asked).alias("asked_usd"))
-    )
-    point = F.when(price.isNotNull(), F.struct(time.alias("time"), price.alias("price")))
-    around = time_slices(facts).with_running(timeline, before=greatest_so_far(point), after=least_ahead(point))
+    time, price, is_asking = F.col("source_timestamp"), F.col("price_usd"), F.col("is_asking")
 
-    behind, ahead = time - F.col("before.time"), F.col("after.time") - time
-    nearest = F.when(behind == F.least(behind, ahead), F.col("before")).otherwise(F.col("after"))
+    def timeline(quotes: DataFrame) -> DataFrame:
+        """Each quote twice: answering at its own time, and asking at the time it looks back to."""
+        roles = quotes.select(*OBSERVATION, price, F.explode(F.lit([False, True])).alias("is_asking"))
+        return roles.withColumns(
+            {
+                "source_timestamp": F.when(is_asking, time - F.lit(lookback)).otherwise(time),
+                "answer": F.when(~is_asking, F.struct(time, (-price).alias("negated_usd"))),
+            }
+        )
+
+    # Of several prices at one time the highest counts: the greatest looking back, the least negated ahead.
+    around = time_slices(facts).with_running(
+        timeline(price_points(facts)),
+        timeline(priced_quotes(facts)),
+        before=greatest_so_far(F.when(~is_asking, F.struct(time, price))),
+        after=next_known("answer"),
+    )
+    before, after = F.col("before"), F.col("after")
+    behind, ahead = time - before.source_timestamp, after.source_timestamp - time
+    distance = F.least(behind, ahead)
+    later = F.struct(after.source_timestamp.alias("source_timestamp"), (-after.negated_usd).alias("price_usd"))
+    base = F.col("base")
     return (
-        around.where(asked.isNotNull())
-        .withColumn("base", F.when(F.least(behind, ahead) <= F.lit(tolerance), nearest))
+        around.where(is_asking)
+        .withColumn("base", F.when(distance <= F.lit(tolerance), F.when(behind == distance, before).otherwise(later)))
         .select(
             "coin_id",
             (time + F.lit(lookback)).alias("source_timestamp"),
-            asked.alias("price_usd"),
-            F.col("base.time").alias("base_timestamp"),
-            F.col("base.price").alias("base_usd"),
-            (asked / F.col("base.price")).alias("price_ratio"),
+            price,
+            base.source_timestamp.alias("base_timestamp"),
+            base.price_usd.alias("base_usd"),
+            (price / base.price_usd).alias("price_ratio"),
         )
     )
 
 
-def most_quoted_coins(facts: DataFrame, count: int) -> list[str]:
-    """The `count` coins with the most points (ties: smallest id)."""
-    sizes = price_points(facts).groupBy("coin_id").count()
-    return [coin_id for coin_id, _ in sizes.orderBy(F.desc("count"), "coin_id").take(count)]
+def rates_against_most_quoted(facts: DataFrame, count: int = 2) -> DataFrame:
+    """`rates_against` the `count` coins with the most points (ties: smallest id)."""
+    points = _market_points(facts)
+    sizes = points.groupBy("coin_id").count().orderBy(F.desc("count"), "coin_id")
+    return _rates(points, [coin_id for coin_id, _ in sizes.take(count)], _MAX_BASE_AGE)
 
 
-def rates_against(
-    facts: DataFrame, base_ids: Sequence[str], max_age: timedelta = timedelta(hours=24)
-) -> DataFrame:
-    """Every point in units of each base coin, at the base's latest price that is at most `max_age` old.
-
-    The coins of a poll share one time, so the bases are looked up once per distinct time.
-    """
-    time, price = F.col("source_timestamp"), F.col("price_usd")
-    bases = F.array(*map(F.lit, base_ids)).cast("array<string>")
-    base_prices = F.array(*(F.max(F.when(F.col("coin_id") == base, price)) for base in base_ids))
-    timeline = (
-        priced_quotes(facts)
-        .groupBy(time)
-        .agg(F.map_from_arrays(bases, base_prices.cast("array<double>")).alias("prices"))
-        .select(time, F.explode("prices").alias("base_id", "price_usd"))
-    )
-    slices = Slices.balancing(facts.select(time, F.explode(bases).alias("base_id")), "base_id", "source_timestamp")
-    point = F.when(price.isNotNull(), F.struct(time.alias("time"), price.alias("price")))
-    known = (
-        slices.with_running(timeline, base=greatest_so_far(point))
-        .where(time - F.col("base.time") <= F.lit(max_age))
-        .select(time, "base_id", "base")
-    )
+def rates_against(facts: DataFrame, base_ids: Sequence[str], max_age: timedelta = _MAX_BASE_AGE) -> DataFrame:
+    """Every point in units of each base coin, at the base's latest price that is at most `max_age` old."""
+    return _rates(_market_points(facts), base_ids, max_age)
+
+
+def _market_points(facts: DataFrame) -> DataFrame:
+    """All coins' points under one key, since they share a single timeline."""
+    return materialize(price_points(facts).withColumn("market", F.lit(0)), "points")
+
+
+def _rates(points: DataFrame, base_ids: Sequence[str], max_age: timedelta) -> DataFrame:
+    coin, time, price, base = F.col("coin_id"), F.col("source_timestamp"), F.col("price_usd"), F.col("base")
+    point = F.struct(time, price)
+    latest = {f"base_{number}": F.when(coin == base_id, point) for number, base_id in enumerate(base_ids)}
+    bases = F.map_from_arrays(F.lit(list(base_ids)), F.array(*latest)).cast(MapType(TEXT, _POINT))
     return (
-        price_points(facts)
-        .join(known, "source_timestamp")
-        .where(F.col("coin_id") != F.col("base_id"))
+        Slices.balancing(points, "market", "source_timestamp")
+        .with_greatest_as_of(points, latest)
+        .select(coin, time, price, F.explode(bases).alias("base_id", "base"))
+        .where((coin != F.col("base_id")) & (time - base.source_timestamp <= F.lit(max_age)))
         .select(
-            *OBSERVATION,
+            coin,
+            time,
             "base_id",
-            F.col("base.time").alias("base_timestamp"),
-            (price / F.col("base.price")).alias("cross_rate"),
+            base.source_timestamp.alias("base_timestamp"),
+            (price / base.price_usd).alias("cross_rate"),
         )
     )

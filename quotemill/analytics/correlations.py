@@ -3,14 +3,12 @@
 from functools import partial
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quotemill.functions.measures import snap_to_zero
 from quotemill.operators.components import component_roots
 from quotemill.operators.groups import with_group_totals
-from quotemill.operators.matrices import by_day
 from quotemill.operators.pairs import BLOCK_SIZE, score_pairs
 from quotemill.operators.series import MIN_RETURNS, has_enough_returns, return_series
 from quotemill.schemas import DOUBLE, LONG, struct
@@ -52,14 +50,11 @@ def _correlate_lists(series: DataFrame, watchlists: DataFrame, above: float, blo
     return score_pairs(members, series.where(has_enough_returns()), scorer, _SCORES, block_size)
 
 
-def _correlate_tile(
-    tile: pa.Table, candidates: np.ndarray, above: float
-) -> tuple[np.ndarray, np.ndarray, dict[str, np.ndarray]]:
-    returns, _ = by_day(tile, missing=np.nan)
+def _correlate_tile(returns: np.ndarray, candidates: np.ndarray, above: float) -> tuple[np.ndarray, ...]:
     has_return = (~np.isnan(returns)).astype(float)
     common_days = (has_return @ has_return.T).astype(np.int64)
     first, second = np.nonzero(candidates & (common_days >= MIN_RETURNS))
-    returns = np.nan_to_num(returns)
+    returns = np.where(has_return, returns, 0.0)
 
     correlation = np.empty(len(first))
     step = max(_RETURNS_PER_STEP // returns.shape[1], 1)
@@ -67,8 +62,7 @@ def _correlate_tile(
         a, b = first[start : start + step], second[start : start + step]
         correlation[start : start + step] = _pearson(returns[a], returns[b], has_return[a] * has_return[b])
     kept = correlation > above
-    scores = {"common_days": common_days[first, second][kept], "correlation": correlation[kept]}
-    return first[kept], second[kept], scores
+    return first[kept], second[kept], common_days[first, second][kept], correlation[kept]
 
 
 def _pearson(left: np.ndarray, right: np.ndarray, in_common: np.ndarray) -> np.ndarray:

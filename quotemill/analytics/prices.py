@@ -17,7 +17,7 @@ from quotemill.operators.series import (
     time_slices,
     timed_quotes,
 )
-from quotemill.operators.slices import least_ahead
+from quotemill.operators.slices import next_known
 from quotemill.operators.staging import normalize_missing
 from quotemill.schemas import FACT, MEASURES, OBSERVATION
 
@@ -76,7 +76,7 @@ def time_weighted_averages(facts: DataFrame, max_hold: timedelta = timedelta(hou
     start, end, day, seconds = F.col("source_timestamp"), F.col("held_until"), F.col("quote_day"), F.col("seconds")
     spans = (
         time_slices(facts)
-        .with_running(price_points(facts), next_point=least_ahead(start))
+        .with_running(price_points(facts), priced_quotes(facts), next_point=next_known("source_timestamp"))
         .withColumn("held_until", F.least("next_point", start + F.lit(max_hold)))
     )
     within_day = seconds_between(F.greatest(start, midnight(day)), F.least(end, midnight(F.date_add(day, 1))))

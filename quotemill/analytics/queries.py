@@ -44,8 +44,7 @@ def price_change_24h(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cross_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every price in units of the two most quoted coins."""
-    facts = read_facts(spark, data_dir)
-    return comparisons.rates_against(facts, comparisons.most_quoted_coins(facts, 2))
+    return comparisons.rates_against_most_quoted(read_facts(spark, data_dir))
 
 
 def rolling_price_stats(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,24 +6,33 @@ from pyspark.sql import functions as F
 from quotemill.functions.measures import finite_or_null
 from quotemill.operators.groups import with_group_totals
 from quotemill.operators.series import time_slices, timed_quotes
-from quotemill.operators.slices import count_so_far, least_ahead
+from quotemill.operators.slices import count_so_far, next_known
 from quotemill.schemas import OBSERVATION
 from quotemill.workspace import materialize, overwrite_parquet
 
 
 def symbol_history(facts: DataFrame) -> DataFrame:
-    """One row per coin and unbroken stretch of one symbol, valid from its start to the next one's."""
-    slices = time_slices(facts)
+    """One row per coin and unbroken stretch of one symbol, valid from its start to the next one's.
+
+    Most coins never change their symbol, and only the others' quotes are put in time order.
+    """
+    start, symbol = F.col("source_timestamp"), F.col("coin_symbol")
+    quotes = timed_quotes(facts).where(symbol.isNotNull()).select(*OBSERVATION, symbol)
+    first_uses = quotes.groupBy("coin_id", "coin_symbol").agg(F.min(start).alias("source_timestamp"))
+    first_uses = materialize(first_uses, "first-symbol-uses")
+    renamed = materialize(first_uses.groupBy("coin_id").count().where("count > 1"), "renamed-coins")
     symbols = (
-        timed_quotes(facts)
-        .where(F.col("coin_symbol").isNotNull())
+        quotes.join(renamed, "coin_id", "left_semi")
+        .unionByName(first_uses)
         .groupBy(*OBSERVATION)
         .agg(F.max("coin_symbol").alias("coin_symbol"))
     )
-    start = F.col("source_timestamp")
-    changes = slices.runs(symbols, "coin_symbol").select("coin_id", "coin_symbol", F.col("run_start").alias("source_timestamp"))
+    slices = time_slices(facts)
+    changes = slices.where_neighbours(symbols, "coin_symbol", 1, lambda around: ~symbol.eqNullSafe(around[0]))
     versions = slices.with_running(
-        materialize(changes, "symbol-changes"), version_no=count_so_far(), valid_to=least_ahead(start)
+        materialize(changes.drop("neighbours"), "symbol-changes"),
+        version_no=count_so_far(),
+        valid_to=next_known("source_timestamp"),
     )
     return versions.select(
         "coin_id",
@@ -42,13 +51,14 @@ def write_symbol_history(facts: DataFrame, location: str) -> DataFrame:
 
 def shared_symbols(facts: DataFrame) -> DataFrame:
     """The coins behind each symbol that several have used, ignoring case, with the largest marked."""
-    uses = (
-        facts.withColumn("symbol_key", F.lower(F.trim("coin_symbol")))
-        .where((F.col("coin_id") != "") & (F.col("symbol_key") != ""))
-        .groupBy("symbol_key", "coin_id")
+    peak = F.col("peak_cap_usd")
+    spellings = (
+        facts.where((F.col("coin_id") != "") & (F.trim("coin_symbol") != ""))
+        .groupBy("coin_symbol", "coin_id")
         .agg(F.max(finite_or_null(F.col("market_cap_usd"))).alias("peak_cap_usd"))
     )
-    peak = F.col("peak_cap_usd")
+    symbol_key = F.lower(F.trim("coin_symbol")).alias("symbol_key")
+    uses = materialize(spellings.groupBy(symbol_key, "coin_id").agg(F.max(peak).alias("peak_cap_usd")), "symbol-uses")
     by_size = F.struct(peak.isNull(), -peak, "coin_id")
     compared = with_group_totals(uses, "symbol_key", "coin_id", coins=(F.sum, F.lit(1)), largest=(F.min, by_size))
     is_largest = (F.col("coin_id") == F.col("largest.coin_id")).alias("is_largest")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from quotemill.functions.times import earliness
 from quotemill.operators.matrices import left_aligned
-from quotemill.operators.series import coin_days, daily_values, log_return, price_points, time_slices
+from quotemill.operators.series import coin_days, daily_values, log_return, price_points, priced_quotes, time_slices
 from quotemill.operators.slices import SLICE, greatest_so_far
 from quotemill.schemas import DATE, DOUBLE, TEXT, struct
 
@@ -52,7 +52,7 @@ def worst_drawdowns(facts: DataFrame) -> DataFrame:
     at_peak = F.when(price == F.col("peak.price"), time)
     per_slice = (
         time_slices(facts)
-        .with_running(price_points(facts), peak=greatest_so_far(peak))
+        .with_running(price_points(facts), priced_quotes(facts), peak=greatest_so_far(peak))
         .withColumn("worst", F.max(fall).over(Window.partitionBy("coin_id", SLICE)))
         .groupBy("coin_id", SLICE)
         .agg(

@@ -59,11 +59,9 @@ def _assign_buckets(batches: Iterator[pa.RecordBatch], bits: int, bands: int, se
             yield pa.record_batch({"group": (band << bits) + signature, "coin_id": batch["coin_id"]})
 
 
-def _compare_tile(
-    tile: pa.Table, candidates: np.ndarray, threshold: float
-) -> tuple[np.ndarray, np.ndarray, dict[str, np.ndarray]]:
-    returns, _ = by_day(tile, missing=0.0)
+def _compare_tile(returns: np.ndarray, candidates: np.ndarray, threshold: float) -> tuple[np.ndarray, ...]:
+    returns = np.nan_to_num(returns)
     directions = returns / np.linalg.norm(returns, axis=1, keepdims=True)
     cosines = directions @ directions.T
     first, second = np.nonzero(candidates & (cosines > threshold))
-    return first, second, {"similarity": np.minimum(cosines[first, second], 1.0)}
+    return first, second, np.minimum(cosines[first, second], 1.0)

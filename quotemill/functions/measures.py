@@ -35,7 +35,7 @@ def is_non_negative(value: Column) -> Column:
 
 def clip(value: Column, bound: float) -> Column:
     """The value limited to `[-bound, bound]`; null stays null."""
-    return F.when(value > bound, bound).when(value < -bound, -bound).otherwise(value)
+    return F.signum(value) * F.least(F.abs(value), F.lit(bound))
 
 
 def snap_to_zero(value: Column) -> Column:

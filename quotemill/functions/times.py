@@ -10,19 +10,17 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DateType, TimestampNTZType, TimestampType
 
-from quotemill.functions.binding import let
-
 _EPOCH = datetime(1970, 1, 1)
 
+_PADDING = " \t\r\n"
 _DATE = r"(?!0000)\d{4}-\d\d-\d\d"
 
 # ISO-8601 in its extended form: a date, optionally with a time to the minute or finer, and an offset.
-_ISO_TIME = rf"\A\s*({_DATE}(?:[T ]\d\d:\d\d(?::\d\d(?:\.\d+)?)?(?:Z|[+-]\d\d(?::?\d\d)?)?)?)\s*\z"
+_ISO_TIME = rf"\A[{_PADDING}]*{_DATE}([T ]\d\d:\d\d(:\d\d(\.\d+)?)?(Z|[+-]\d\d(:?\d\d)?)?)?[{_PADDING}]*\z"
 
 # The subset that pollers write: seconds are present, with at most six decimals.
-_POLLER_TIME = rf"\A *({_DATE}(?:[T ]\d\d:\d\d:\d\d(?:\.\d{{1,6}})?(?:Z|[+-]\d\d:\d\d)?)?) *\z"
+_POLLER_TIME = rf"\A *{_DATE}([T ]\d\d:\d\d:\d\d(\.\d{{1,6}})?(Z|[+-]\d\d:\d\d)?)? *\z"
 
-_DATE_LENGTH = len("yyyy-MM-dd")
 _MINUTE_LENGTH = len("yyyy-MM-ddTHH:mm")
 
 
@@ -51,22 +49,15 @@ def parse_utc(text: Column, *, strict: bool = False) -> Column:
 
     With `strict`, only the spellings that pollers write are accepted.
     """
-    time = F.regexp_extract(text, _POLLER_TIME if strict else _ISO_TIME, 1)
-    spelled_out = let(time, _with_seconds_and_zone)
-    return instant_to_utc(spelled_out.try_cast("timestamp_ltz"))
-
-
-def _with_seconds_and_zone(time: Column) -> Column:
+    time = F.ltrim(text, F.lit(_PADDING))
     tail = F.substr(time, F.lit(_MINUTE_LENGTH + 1))
-    has_zone = tail.endswith("Z") | tail.contains("+") | tail.contains("-")
-    completed = F.concat(
-        F.substring(time, 1, _MINUTE_LENGTH),
-        F.when(tail.startswith(":"), "").otherwise(":00"),
-        tail,
-        F.when(has_zone, "").otherwise("Z"),
+    has_zone = tail.contains("+") | tail.contains("Z") | tail.contains("-")
+    # Spark reads a zone only after seconds.
+    with_seconds = F.when(tail.startswith(":"), text).otherwise(F.overlay(time, F.lit(":00"), _MINUTE_LENGTH + 1, 0))
+    parsed = F.when(has_zone, instant_to_utc(with_seconds.try_cast("timestamp_ltz"))).otherwise(
+        text.try_cast("timestamp_ntz")
     )
-    length = F.octet_length(time)
-    return F.when(length > _DATE_LENGTH, completed).when(length > 0, F.concat(time, F.lit("T00:00:00Z")))
+    return F.when(text.rlike(_POLLER_TIME if strict else _ISO_TIME), parsed)
 
 
 def coerce_utc(value: Column, kind: DataType) -> Column:

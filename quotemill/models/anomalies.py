@@ -44,22 +44,18 @@ def score_quotes(facts: DataFrame, threshold: float = 8.0) -> DataFrame:
     modelled = quotes.select("*", quote_day()).join(_daily_models(facts), ["coin_id", "quote_day"], "left")
     is_possible = _possible_values()
     deviations = {
-        aspect: F.when(~is_possible[aspect], _MAX_DEVIATION).otherwise(
-            clip((value - F.col(f"{aspect}_level")) / F.col(f"{aspect}_spread"), _MAX_DEVIATION)
-        )
+        aspect: (value - F.col(f"{aspect}_level")) / F.col(f"{aspect}_spread")
         for aspect, value in _aspect_values().items()
     }
-    largest = F.greatest(*(F.struct(F.abs(name).alias("size"), F.lit(name).alias("aspect")) for name in _ASPECTS))
+    bounded = {
+        aspect: F.when(~is_possible[aspect], _MAX_DEVIATION).otherwise(clip(F.col(aspect), _MAX_DEVIATION))
+        for aspect in _ASPECTS
+    }
+    largest = F.greatest(*map(F.abs, _ASPECTS))
+    cause = F.coalesce(*(F.when(F.abs(aspect) == largest, aspect) for aspect in _ASPECTS))
     is_anomaly = F.col("anomaly_score") > threshold
-    return (
-        modelled.withColumns(deviations)
-        .withColumn("anomaly_score", _mahalanobis_distance())
-        .select(
-            *quotes.columns,
-            "anomaly_score",
-            is_anomaly.alias("is_anomaly"),
-            F.when(is_anomaly, largest.aspect).alias("main_cause"),
-        )
+    return _with_distance(modelled.withColumns(deviations).withColumns(bounded)).select(
+        *quotes.columns, "anomaly_score", is_anomaly.alias("is_anomaly"), F.when(is_anomaly, cause).alias("main_cause")
     )
 
 
@@ -101,15 +97,16 @@ def _daily_models(facts: DataFrame) -> DataFrame:
     return fitted.select("coin_id", "quote_day", *levels, *spreads, *correlations)
 
 
-def _mahalanobis_distance() -> Column:
-    """The distance over the aspects that are present; an absent one is made zero and uncorrelated."""
-    x, y, z = (F.coalesce(name, F.lit(0.0)) for name in _ASPECTS)
-    xy, xz, yz = (
-        F.when(F.col(a).isNotNull() & F.col(b).isNotNull(), F.coalesce(f"{a}_{b}", F.lit(0.0))).otherwise(0.0)
+def _with_distance(deviations: DataFrame) -> DataFrame:
+    """Add the Mahalanobis distance over the aspects present; an absent one is made zero and uncorrelated."""
+    correlations = {
+        f"{a}_{b}": F.zeroifnull(F.when(F.col(a).isNotNull() & F.col(b).isNotNull(), F.col(f"{a}_{b}")))
         for a, b in combinations(_ASPECTS, 2)
-    )
-    # What is new in each aspect once the ones before it are known, and the variance left to it.
-    new_y, room_y = y - xy * x, 1 - xy * xy
-    link = (yz - xy * xz) / room_y
-    new_z, room_z = z - xz * x - link * new_y, 1 - xz * xz - link * link * room_y
-    return F.sqrt(x * x + new_y * new_y / room_y + new_z * new_z / room_z)
+    }
+    complete = deviations.withColumns(correlations).fillna(0.0, list(_ASPECTS))
+    (x, y, z), (xy, xz, yz) = map(F.col, _ASPECTS), map(F.col, correlations)
+    # The quadratic form of the 3 x 3 correlation matrix's inverse, which is its adjugate over its determinant.
+    squares = (1 - yz * yz) * x * x + (1 - xz * xz) * y * y + (1 - xy * xy) * z * z
+    products = (xz * yz - xy) * x * y + (xy * yz - xz) * x * z + (xy * xz - yz) * y * z
+    determinant = 1 + 2 * xy * xz * yz - xy * xy - xz * xz - yz * yz
+    return complete.withColumn("anomaly_score", F.sqrt((squares + 2 * products) / determinant))

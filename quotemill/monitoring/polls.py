@@ -7,7 +7,7 @@ from pyspark.sql.types import VariantType
 from quotemill.functions.binding import let
 from quotemill.functions.json_text import json_array_objects
 from quotemill.functions.times import hour_start, seconds_between
-from quotemill.operators.slices import Slices, least_ahead
+from quotemill.operators.slices import Slices, next_known
 from quotemill.schemas import TEXT, struct
 
 _POLL_ENDINGS = ("timeouts", "rate_limited", "http_errors", "bad_bodies", "empty_answers", "good_polls")
@@ -38,9 +38,9 @@ def hourly_poll_health(responses: DataFrame) -> DataFrame:
 
 def timer_gaps(responses: DataFrame, watchlists: DataFrame) -> DataFrame:
     """The gaps of more than one and a half intervals between a watchlist's successful polls."""
-    polls = responses.where(F.col("http_status") < 400).select("watchlist_id", "polled_at").distinct()
+    polls = responses.where(F.col("http_status") < 400).select("watchlist_id", "polled_at")
     spans = Slices.balancing(responses, "watchlist_id", "polled_at").with_running(
-        polls, gap_end=least_ahead(F.col("polled_at"))
+        polls.distinct(), polls, gap_end=next_known("polled_at")
     )
     timers = watchlists.where(F.col("poll_minutes") > 0).select("watchlist_id", "poll_minutes")
     gap = seconds_between(F.col("polled_at"), F.col("gap_end"))

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from quotemill.functions.object_keys import poll_time
 from quotemill.functions.times import day_of
 from quotemill.operators.discovery import untyped_records
+from quotemill.operators.groups import broadcast_days
 from quotemill.schemas import RAW
 from quotemill.sources.raw_zone import unpack
 
@@ -34,19 +35,16 @@ def field_census(lines: DataFrame) -> DataFrame:
         .groupBy("landed_day", F.map_keys(record).alias("names"), types.alias("types"))
         .agg(F.count("*").alias("records"))
     )
-    fields = F.zip_with("names", "types", _field)
-    # Each record also counts once under a nameless field, which yields the day's total in the same pass.
-    tallies = F.array_append(F.array_distinct(fields), _field(F.lit(None).cast("string"), F.lit("")))
-    name, count = F.col("field_name"), F.col("record_count")
-    day_total = F.max(F.when(name.isNull(), count)).over(Window.partitionBy("landed_day"))
+    totals = shapes.groupBy("landed_day").agg(F.sum("records").alias("day_records"))
     return (
-        shapes.select("landed_day", "records", F.inline(tallies))
+        shapes.select("landed_day", "records", F.inline(F.array_distinct(F.zip_with("names", "types", _field))))
         .groupBy("landed_day", "field_name", "json_kind")
         .agg(F.sum("records").alias("record_count"))
-        .withColumn("record_share", count / day_total)
-        .where(name.isNotNull())
+        .join(broadcast_days(totals), "landed_day")
+        .withColumn("record_share", F.col("record_count") / F.col("day_records"))
         .withColumn("first_day", F.min("landed_day").over(Window.partitionBy("field_name", "json_kind")))
-        .withColumn("is_read", name.isin(RAW.names))
+        .withColumn("is_read", F.col("field_name").isin(RAW.names))
+        .drop("day_records")
     )
 
 

@@ -20,6 +20,9 @@ _DELAY_QUANTILES = {"p50_seconds": 0.5, "p90_seconds": 0.9, "p99_seconds": 0.99}
 # Counts of frequent coins are too high by at most 3.5 / 16,384 of all rows, and never too low.
 _COINS_TRACKED = 10_000
 
+# The tasks' sketches are merged in this many groups first, so that no task has to merge them all.
+_MERGE_GROUPS = 256
+
 
 def distinct_counts(facts: DataFrame) -> DataFrame:
     """Rows, and estimated distinct coins and observations, per day, per month and for 'all'.
@@ -65,10 +68,20 @@ def load_delays(facts: DataFrame) -> DataFrame:
 
 def heavy_coins(facts: DataFrame, min_share: float = 0.01) -> DataFrame:
     """The coins that fill at least `min_share` of the warehouse, by a frequent-items sketch. None is missed."""
-    candidates = F.lit(2 * math.ceil(1 / min_share))
-    summary = facts.where(F.col("coin_id") != "").agg(
-        F.call_function("approx_top_k", F.col("coin_id"), candidates, F.lit(_COINS_TRACKED)).alias("top"),
-        F.count("*").alias("total_rows"),
+    tracked, candidates = F.lit(_COINS_TRACKED), F.lit(2 * math.ceil(1 / min_share))
+    groups = (
+        facts.where(F.col("coin_id") != "")
+        .groupBy(F.pmod(F.spark_partition_id(), F.lit(_MERGE_GROUPS)))
+        .agg(
+            F.call_function("approx_top_k_accumulate", F.col("coin_id"), tracked).alias("sketch"),
+            F.count("*").alias("total_rows"),
+        )
+    )
+    merged = F.call_function("approx_top_k_combine", F.col("sketch"), tracked)
+    # With a constant key, an empty table gives no group instead of a merge of nothing, which fails.
+    summary = groups.groupBy(F.lit("all")).agg(
+        F.call_function("approx_top_k_estimate", merged, candidates).alias("top"),
+        F.sum("total_rows").alias("total_rows"),
     )
     coins = summary.select(F.inline("top").alias("coin_id", "estimated_rows"), "total_rows")
     return coins.where(F.col("estimated_rows") / F.col("total_rows") >= min_share)

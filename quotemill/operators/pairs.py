@@ -5,7 +5,9 @@ with matrix arithmetic. A large group therefore becomes many tasks, a series is
 and not once per pair, and only the pairs that the scorer accepts ever become rows.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -13,13 +15,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from quotemill.operators.matrices import by_day, list_lengths
 from quotemill.schemas import TEXT, struct
+from quotemill.workspace import task_count
 
 BLOCK_SIZE = 256
 
-# Takes a tile's rows of `return_series` and a square mask of the pairs to consider. Returns the row
-# numbers of the accepted pairs' two coins, and their scores by column name.
-Scorer = Callable[[pa.Table, np.ndarray], tuple[np.ndarray, np.ndarray, dict[str, np.ndarray]]]
+_PAIRS_PER_BATCH = 50_000
+
+# Takes a tile's coin-by-day returns, NaN where missing, and a square mask of the pairs to consider.
+# Returns the row numbers of the accepted pairs' two coins, and then an array per score.
+Scorer = Callable[[np.ndarray, np.ndarray], tuple[np.ndarray, ...]]
 
 
 def score_pairs(
@@ -28,21 +34,39 @@ def score_pairs(
     """One row `(coin_a, coin_b, *scores)` per group and accepted pair, with `coin_a` the lesser.
 
     `members` has a row per `group` and `coin_id`, with the `group_size` or an upper bound on it.
+    `series` holds rows of `return_series`.
     """
     blocks = F.ceil(F.col("group_size") / block_size).cast("int")
-    block, partner = F.col("block"), F.col("partner")
     seats = members.select(
         "group",
         "coin_id",
         F.pmod(F.hash("coin_id"), blocks).alias("block"),
         F.explode(F.sequence(F.lit(0), blocks - 1)).alias("partner"),
-    ).withColumns({"low": F.least(block, partner), "high": F.greatest(block, partner)})
+    ).withColumns({"low": F.least("block", "partner"), "high": F.greatest("block", "partner")})
+    tile = ("group", "low", "high")
+    # A tile is little data and much work, so Spark's sizing by bytes would use too few tasks.
+    tiles = (
+        seats.join(series, "coin_id")
+        .repartition(task_count(members.sparkSession), *tile)
+        .groupBy(*tile)
+        .agg(F.sort_array(F.collect_list(F.struct("coin_id", "block", "partner", "days", "returns"))).alias("seats"))
+    )
+    schema = struct(struct(coin_a=TEXT, coin_b=TEXT), scores)
+    return tiles.select("seats").mapInArrow(partial(_score_tiles, scorer=scorer, names=schema.names), schema)
 
-    def score_tile(tile: pa.Table) -> pa.Table:
-        tile = tile.sort_by("coin_id")
-        meets = tile["partner"].to_numpy()[:, None] == tile["block"].to_numpy()
-        first, second, values = scorer(tile, np.triu(meets, k=1))
-        return pa.table({"coin_a": tile["coin_id"].take(first), "coin_b": tile["coin_id"].take(second), **values})
 
-    tiles = seats.join(series, "coin_id").groupBy("group", "low", "high")
-    return tiles.applyInArrow(score_tile, struct(struct(coin_a=TEXT, coin_b=TEXT), scores))
+def _score_tiles(batches: Iterator[pa.RecordBatch], scorer: Scorer, names: list[str]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        seats = pa.RecordBatch.from_struct_array(batch["seats"].flatten())
+        returns, _ = by_day(seats, missing=np.nan)
+        coins, block, partner = seats["coin_id"], seats["block"].to_numpy(), seats["partner"].to_numpy()
+        pending, pair_count = [], 0
+        for start, end in pairwise([0, *np.cumsum(list_lengths(batch["seats"]))]):
+            candidates = np.triu(partner[start:end, None] == block[start:end], k=1)
+            first, second, *scores = scorer(returns[start:end], candidates)
+            pending.append((start + first, start + second, *scores))
+            pair_count += len(first)
+            if pair_count >= _PAIRS_PER_BATCH or end == seats.num_rows:
+                first, second, *scores = map(np.concatenate, zip(*pending, strict=True))
+                yield pa.record_batch([coins.take(first), coins.take(second), *scores], names)
+                pending, pair_count = [], 0

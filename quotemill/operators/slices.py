@@ -19,35 +19,39 @@ from quotemill.workspace import task_count
 SLICE = "_slice"
 IS_CUT = "_is_cut"
 
-_SLICES_PER_TASK = 4
+_SLICES_PER_TASK = 16
 _MAX_SLICES = 50_000
 _DRAWS_PER_SLICE = 16
 
 
 @dataclass(frozen=True)
 class Running:
-    """An aggregate over a key's rows up to the current one or, if `ahead`, from it onwards."""
+    """A value along a key's order, in the parts that let it be computed slice by slice.
 
+    `within` gives it inside one slice. `aggregate` of `value` summarises a slice, and then all earlier
+    slices or, if `ahead`, all later ones. `merge` puts the two together.
+    """
+
+    within: Callable[[WindowSpec], Column]
     value: Column
     aggregate: Callable[[Column], Column]
     merge: Callable[[Column, Column], Column]
     ahead: bool = False
-    with_current: bool = True
 
 
 def greatest_so_far(value: Column) -> Running:
     """The greatest non-null `value` up to and including each row."""
-    return Running(value, F.max, F.greatest)
+    return Running(lambda rows: F.max(value).over(_through_current(rows)), value, F.max, F.greatest)
 
 
-def least_ahead(value: Column, *, with_current: bool = False) -> Running:
-    """The least non-null `value` among the rows after each row."""
-    return Running(value, F.min, F.least, ahead=True, with_current=with_current)
+def next_known(name: str) -> Running:
+    """The next non-null value after each row, of a column whose values ascend along the order."""
+    return Running(F.expr(f"lead(`{name}`) IGNORE NULLS").over, F.col(name), F.min, F.coalesce, ahead=True)
 
 
 def count_so_far() -> Running:
     """Each row's number, from 1."""
-    return Running(F.lit(1), F.sum, lambda own, earlier: own + F.coalesce(earlier, F.lit(0)))
+    return Running(F.row_number().over, F.lit(1), F.sum, lambda own, earlier: own + F.zeroifnull(earlier))
 
 
 @dataclass(frozen=True)
@@ -55,7 +59,8 @@ class Slices:
     """Cuts along `order` for the large values of `key`.
 
     `cuts` has a row per cut key, with an ascending array `cuts` of at most `most_cuts` values. Rows
-    must have no null in either column and, except for `with_rank`, no two may agree in both.
+    must have no null in either column. Only `with_rank` and `with_greatest_as_of` treat rows that agree
+    in both as ties; the other methods take them in any order.
     """
 
     key: str
@@ -91,35 +96,58 @@ class Slices:
         number = 2 * passed + F.when(F.get(cuts, passed) == value, 2).when(cuts.isNotNull(), 1).otherwise(0)
         return labelled.select(*rows.columns, number.alias(SLICE), cuts.isNotNull().alias(IS_CUT))
 
-    def with_running(self, rows: DataFrame, **columns: Running) -> DataFrame:
-        """`rows` with their `SLICE` and the given running aggregates over their whole key."""
-        labelled = self.label(rows)
-        summaries = {name: running.aggregate(running.value) for name, running in columns.items()}
-        carried, merged = {}, {}
+    def with_running(self, rows: DataFrame, summarised_from: DataFrame | None = None, **columns: Running) -> DataFrame:
+        """`rows` with their `SLICE` and the given running values over their whole key.
+
+        `summarised_from` may name rows that give the same summaries more cheaply, such as the input
+        of an aggregate that only removed repeats.
+        """
+        whole_key, inside = Window.partitionBy(self.key), self._slice().orderBy(self.order)
+        summaries, carried, merged = {}, {}, {}
         for name, running in columns.items():
-            direction = F.desc if running.ahead else F.asc
-            other_slices = _up_to(Window.partitionBy(self.key).orderBy(direction(SLICE)), False)
-            own_slice = _up_to(self._slice().orderBy(direction(self.order)), running.with_current)
+            other_slices = _before_current(whole_key.orderBy(F.desc(SLICE) if running.ahead else SLICE))
+            summaries[name] = running.aggregate(running.value)
             carried[name] = running.aggregate(F.col(name)).over(other_slices)
-            merged[name] = running.merge(running.aggregate(running.value).over(own_slice), F.col(name))
-        return self._with_carried(labelled, summaries, carried).withColumns(merged)
+            merged[name] = running.merge(F.col(f"_own_{name}"), F.col(name))
+        labelled = self.label(rows)
+        summarised = labelled if summarised_from is None else self.label(summarised_from)
+        per_slice = self._carried(summarised, summaries, carried)
+        return (
+            labelled.withColumns({f"_own_{name}": running.within(inside) for name, running in columns.items()})
+            .join(per_slice, [self.key, SLICE], "left")
+            .select(*rows.columns, SLICE, *(column.alias(name) for name, column in merged.items()))
+        )
 
     def with_rank(self, rows: DataFrame, name: str, *, total: str, descending: bool = False) -> DataFrame:
         """`rows` with their rank within their key, shared by ties, and the key's row count as `total`."""
         direction = F.desc if descending else F.asc
-        whole_key = Window.partitionBy(self.key)
+        whole_key, own = Window.partitionBy(self.key), self._slice_without_ties(rows)
         carried = {
-            name: F.sum(name).over(_up_to(whole_key.orderBy(direction(SLICE)), False)),
+            name: F.sum(name).over(_before_current(whole_key.orderBy(direction(SLICE)))),
             total: F.sum(name).over(whole_key),
         }
-        # A very common value becomes a cut. Its rows all rank alike, so they need not meet in one task.
-        is_tie = (F.col(SLICE) > 0) & (F.col(SLICE) % 2 == 0)
-        own = Window.partitionBy(self.key, SLICE, F.when(is_tie, F.xxhash64(*rows.columns)))
-        ranked = {
-            name: F.rank().over(own.orderBy(direction(self.order))) + F.coalesce(name, F.lit(0)),
-            total: F.coalesce(total, F.count("*").over(own)),
+        labelled = self.label(rows)
+        return labelled.join(self._carried(labelled, {name: F.count("*")}, carried), [self.key, SLICE], "left").select(
+            *rows.columns,
+            (F.rank().over(own.orderBy(direction(self.order))) + F.zeroifnull(name)).alias(name),
+            F.coalesce(total, F.count("*").over(own)).alias(total),
+        )
+
+    def with_greatest_as_of(self, rows: DataFrame, values: dict[str, Column]) -> DataFrame:
+        """`rows` with, for each of `values`, the greatest among their key's rows up to and tied with them."""
+        in_order = Window.partitionBy(self.key).orderBy(SLICE)
+        carried = {
+            name: F.greatest(F.max(name).over(_before_current(in_order)), F.when(_is_on_a_cut(), F.col(name)))
+            for name in values
         }
-        return self._with_carried(self.label(rows), {name: F.count("*")}, carried).withColumns(ranked).drop(SLICE)
+        labelled = self.label(rows)
+        per_slice = self._carried(labelled, {name: F.max(value) for name, value in values.items()}, carried)
+        inside = self._slice_without_ties(rows).orderBy(self.order)
+        return (
+            labelled.withColumns({f"_own_{name}": F.max(value).over(inside) for name, value in values.items()})
+            .join(per_slice, [self.key, SLICE], "left")
+            .select(*rows.columns, *(F.greatest(f"_own_{name}", name).alias(name) for name in values))
+        )
 
     def where_neighbours(
         self, rows: DataFrame, value: str, reach: int, condition: Callable[[Column], Column]
@@ -166,7 +194,7 @@ class Slices:
             }
         )
         pieces = (
-            marked.withColumn("_run", F.count_if("_changed").over(_up_to(inside, True)))
+            marked.withColumn("_run", F.count_if("_changed").over(_through_current(inside)))
             .groupBy(self.key, SLICE, "_run", value)
             .agg(
                 F.min(order).alias("run_start"),
@@ -182,7 +210,7 @@ class Slices:
         continues = F.col("_opens") & current.eqNullSafe(F.lag(current).over(seams))
         return (
             pieces.withColumn("_changed", ~continues)
-            .withColumn("_run", F.count_if("_changed").over(_up_to(seams, True)))
+            .withColumn("_run", F.count_if("_changed").over(_through_current(seams)))
             .groupBy(self.key, "_alone", "_run", value)
             .agg(
                 F.min("run_start").alias("run_start"),
@@ -196,16 +224,27 @@ class Slices:
     def _slice(self) -> WindowSpec:
         return Window.partitionBy(self.key, SLICE)
 
-    def _with_carried(self, labelled: DataFrame, summaries: dict[str, Column], carried: dict[str, Column]) -> DataFrame:
-        """Summarise each slice of the cut keys, derive `carried` across slices, and hand it to the rows."""
-        per_slice = (
-            labelled.where(F.col(IS_CUT))
+    def _slice_without_ties(self, rows: DataFrame) -> WindowSpec:
+        """A very common value becomes a cut. Its rows all get the same answer, so they need not meet."""
+        return Window.partitionBy(self.key, SLICE, F.when(_is_on_a_cut(), F.xxhash64(*rows.columns)))
+
+    def _carried(self, labelled: DataFrame, summaries: dict[str, Column], carried: dict[str, Column]) -> DataFrame:
+        """One row per slice of a cut key, with `carried` derived from the `summaries` of the key's slices."""
+        return F.broadcast(
+            labelled.where(IS_CUT)
             .groupBy(self.key, SLICE)
             .agg(*(summary.alias(name) for name, summary in summaries.items()))
             .select(self.key, SLICE, *(column.alias(name) for name, column in carried.items()))
         )
-        return labelled.drop(IS_CUT).join(F.broadcast(per_slice), [self.key, SLICE], "left")
 
 
-def _up_to(window: WindowSpec, with_current: bool) -> WindowSpec:
-    return window.rowsBetween(Window.unboundedPreceding, Window.currentRow if with_current else -1)
+def _is_on_a_cut() -> Column:
+    return (F.col(SLICE) > 0) & (F.col(SLICE) % 2 == 0)
+
+
+def _before_current(window: WindowSpec) -> WindowSpec:
+    return window.rowsBetween(Window.unboundedPreceding, -1)
+
+
+def _through_current(window: WindowSpec) -> WindowSpec:
+    return window.rowsBetween(Window.unboundedPreceding, Window.currentRow)

@@ -14,7 +14,12 @@ from quotemill.workspace import no_rows
 _STORED = struct(SNAPSHOT, watchlist_id=LONG)
 
 # RFC 4180 quoting, with spaces treated as data.
-_DIALECT = {"escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+_DIALECT = {
+    "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+}
 _FILE_FORMAT = _DIALECT | {
     "header": "true",
     "lineSep": "\n",

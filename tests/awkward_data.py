@@ -168,7 +168,8 @@ def _service_quote(rng: random.Random, coin: str) -> dict:
 
 def _objects(rng: random.Random, **extra) -> list[str]:
     plain = {"symbol": "abc", "current_price": 0.25, "market_cap": 10**12, "total_volume": 5}
-    return [_maybe(rng, json.dumps({"id": coin} | plain | extra), _ODD_OBJECTS, 0.3) for coin in rng.choices(_COINS, k=3)]
+    coins = rng.choices(_COINS, k=3)
+    return [_maybe(rng, json.dumps({"id": coin} | plain | extra), _ODD_OBJECTS, 0.3) for coin in coins]
 
 
 def _response(rng: random.Random, number: int) -> dict:
@@ -187,7 +188,8 @@ def _landed_file(rng: random.Random, number: int) -> dict:
     time = NOW + timedelta(days=rng.choice([0, 1, 15]))
     objects = _objects(rng, ingestion_timestamp=_time_text(rng, time), total_volume=rng.choice([5, math.nan]))
     text = rng.choice([f"[{','.join(objects)}]", "\r\n\r\n".join(objects) + "\n"])
-    return {"object_key": _object_key(rng, number, time), "landed_at": time, "file_text": _maybe(rng, text, _ODD_TEXTS, 0.5)}
+    key = _object_key(rng, number, time)
+    return {"object_key": key, "landed_at": time, "file_text": _maybe(rng, text, _ODD_TEXTS, 0.5)}
 
 
 def _snapshot_files() -> list[dict]:
@@ -203,4 +205,4 @@ def _snapshot_files() -> list[dict]:
         'coin-2,"ab',
     ]
     texts = ["", header, f"{header}\r\n", "\r\n".join([header, *lines]), "\n".join([header, *lines[:3] * 2, ""])]
-    return [{"object_key": f"data/{number}.csv", "landed_at": NOW, "file_text": text} for number, text in enumerate(texts)]
+    return [{"object_key": f"data/{at}.csv", "landed_at": NOW, "file_text": text} for at, text in enumerate(texts)]

@@ -20,7 +20,18 @@ from quotemill.plans.load import (
 )
 from quotemill.plans.refresh import refresh
 from quotemill.sources.jdbc_warehouse import JdbcSettings, JdbcWarehouse, even_cuts, scratch_warehouse
-from tests.support import NOW, assert_same_rows, column_of, fact, response, staged, stop, table, write_files, write_parquet
+from tests.support import (
+    NOW,
+    assert_same_rows,
+    column_of,
+    fact,
+    response,
+    staged,
+    stop,
+    table,
+    write_files,
+    write_parquet,
+)
 
 DAY = timedelta(days=1)
 
@@ -34,7 +45,8 @@ def test_every_parquet_file_of_any_depth_and_vintage_is_loaded(spark, warehouse,
     write_parquet(zone / "a.parquet", "fact_market_data", [fact(price_usd=math.nan)] * 2)
     write_parquet(zone / "b.parquet.tmp", "fact_market_data", [fact()])
     legacy = {"coin_id": "aurum", "price_usd": 1.5, "market_cap_usd": 900, "volume_24h_usd": 40}
-    write_parquet(zone / "x/y/old.parquet", "staged_legacy", [legacy | {"source_timestamp": "NaT", "load_date": str(NOW)}])
+    legacy |= {"source_timestamp": "NaT", "load_date": str(NOW)}
+    write_parquet(zone / "x/y/old.parquet", "staged_legacy", [legacy])
     assert load_processed_zone(spark, str(zone), warehouse) == LoadReport("loaded", 0, 2, 3, None, NOW)
     assert_same_rows(warehouse.read(), [fact(price_usd=None)] * 2 + [fact(coin_symbol=None, source_timestamp=None)])
 
@@ -149,7 +161,7 @@ def test_the_export_is_the_same_for_any_number_of_readers(spark, tmp_path):
 
 def test_reader_ranges_follow_the_rows_and_not_a_stray_date():
     cuts = even_cuts({date(1970, 1, 1): 0, date(2025, 3, 9): 300, date(2025, 3, 20): 100}, 4)
-    assert [cut.replace(microsecond=0) for cut in cuts] == [datetime(2025, 3, 9, 8), datetime(2025, 3, 9, 16), datetime(2025, 3, 20)]
+    assert cuts == [datetime(2025, 3, 9, 8), datetime(2025, 3, 9, 16), datetime(2025, 3, 20)]
 
 
 def test_verification_shows_undated_rows_and_then_the_latest(spark, warehouse):

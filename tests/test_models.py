@@ -60,7 +60,8 @@ def test_a_prediction_uses_nothing_from_its_own_day_or_later(spark, awkward_dir,
     facts, turning_day = read_facts(spark, awkward_dir), F.lit("2025-03-20").cast("date")
     factor = F.when(F.col("source_timestamp").cast("date") >= turning_day, 3).otherwise(1)
     altered = facts.withColumns({name: F.col(name) * factor for name in ("price_usd", "volume_24h_usd")})
-    before, after = (sorted(model(rows).where(F.col("quote_day") <= turning_day).collect()) for rows in (facts, altered))
+    so_far = F.col("quote_day") <= turning_day
+    before, after = (sorted(model(rows).where(so_far).collect()) for rows in (facts, altered))
     assert before != after
     assert [row[-1] for row in before] == pytest.approx([row[-1] for row in after], rel=1e-6)
 

@@ -16,7 +16,7 @@ from quotemill.operators.anchors import Band
 from quotemill.operators.components import component_roots
 from quotemill.operators.groups import subtract_rows
 from quotemill.operators.series import price_points, time_slices
-from quotemill.operators.slices import SLICE, Slices, count_so_far, greatest_so_far, least_ahead
+from quotemill.operators.slices import SLICE, Slices, count_so_far, greatest_so_far, next_known
 from quotemill.schemas import LONG, TEXT, struct
 from quotemill.sources.dataset import read_facts, read_table
 from quotemill.workspace import small_frame
@@ -39,7 +39,8 @@ def slices(request, spark):
 def series():
     """Per key, its values at the times 0, 2, 4 and so on."""
     rng = random.Random(2)
-    return {key: [rng.choice([1, 1, 1, 1, 2, 9]) for _ in range(size)] for key, size in {"big": 60, "a": 9, "b": 1}.items()}
+    sizes = {"big": 60, "a": 9, "b": 1}
+    return {key: [rng.choice([1, 1, 1, 1, 2, 9]) for _ in range(size)] for key, size in sizes.items()}
 
 
 @pytest.fixture
@@ -49,7 +50,7 @@ def rows(spark, series):
 
 def test_running_aggregates_cross_cuts(slices, rows, series):
     result = slices.with_running(
-        rows, top=greatest_so_far(F.col("value")), after=least_ahead(F.col("time")), number=count_so_far()
+        rows, top=greatest_so_far(F.col("value")), after=next_known("time"), number=count_so_far()
     )
     expected = [
         (key, 2 * at, top, 2 * at + 2 if at + 1 < len(values) else None, at + 1)
@@ -90,6 +91,14 @@ def test_ties_share_a_rank_even_on_a_cut(spark, slices):
     assert sorted(result.select("time", "rank", "size").collect()) == sorted(expected)
 
 
+def test_as_of_lookups_include_ties_even_on_a_cut(spark, slices):
+    entries = [(42, None)] * 30 + [(42, 7), (1, None), (20, None), (19, 3), (19, None), (43, None), (600, 2)]
+    tied = small_frame(spark, [("big", *entry) for entry in entries], ROWS)
+    result = slices.with_greatest_as_of(tied, {"known": F.col("value")})
+    expected = [(time, max((v for t, v in entries if v and t <= time), default=None)) for time, _ in entries]
+    assert sorted(result.select("time", "known").collect()) == sorted(expected)
+
+
 def test_a_hot_key_in_a_short_burst_is_spread_evenly(spark):
     number = F.col("id")
     skewed = spark.range(90_000).select(

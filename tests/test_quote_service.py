@@ -60,7 +60,11 @@ def test_concurrency_is_limited_and_requests_are_not_repeated(spark):
 
 
 def test_a_long_watchlist_is_one_snapshot_unless_a_part_fails(spark, tmp_path):
-    lists = [watchlist(1, MANY_COINS), watchlist(2, [*MANY_COINS, "causes-429"]), watchlist(3, ["a"], vs_currency="eur")]
+    lists = [
+        watchlist(1, MANY_COINS),
+        watchlist(2, [*MANY_COINS, "causes-429"]),
+        watchlist(3, ["a"], vs_currency="eur"),
+    ]
     request_rows = watchlist_requests(table(spark, "watchlists", lists))
     report = extract(request_rows, fake_service(), f"{tmp_path}/raw", f"{tmp_path}/csv", NOW)
     assert column_of(report, "outcome") == ["failed", *["landed"] * 5, "skipped"]

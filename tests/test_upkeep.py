@@ -30,7 +30,7 @@ def test_later_merges_rewrite_only_the_weeks_they_touch(spark, lake, tmp_path):
     before = lake.table.current().parts
     changes = staged(price_usd=2.0, load_date=NOW + WEEK), staged(coin_id="new")
     assert merge(*changes) == ["inserted", "kept", "updated"]
-    assert [name for name, folder in lake.table.current().parts.items() if before[name] == folder] == ["week-2025-03-10"]
+    assert [name for name, _ in lake.table.current().parts.items() & before.items()] == ["week-2025-03-10"]
 
     merged = rows_of(lake.read())
     assert merge(*changes) == ["kept"] * 3
