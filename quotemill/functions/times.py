@@ -34,6 +34,11 @@ def as_utc(moment: datetime) -> datetime:
     return moment.astimezone(UTC).replace(tzinfo=None) if moment.tzinfo else moment
 
 
+def time_label(moment: datetime) -> str:
+    """`moment` as text that can be part of a folder's name."""
+    return f"{as_utc(moment):%Y%m%dT%H%M%S%f}"
+
+
 def utc_literal(moment: datetime) -> Column:
     """`moment` as a constant column."""
     return F.lit(as_utc(moment).isoformat()).cast("timestamp_ntz")

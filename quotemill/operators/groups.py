@@ -52,6 +52,6 @@ def subtract_rows(wanted: DataFrame, present: DataFrame) -> DataFrame:
     signed = wanted.withColumn("_sign", F.lit(1)).unionByName(present.withColumn("_sign", F.lit(-1)))
     shortfalls = signed.groupBy(*columns).agg(F.sum("_sign").alias("_lacking")).where(lacking > 0)
     countdown = F.sequence(lacking, F.lit(1).cast("long"), F.lit(-_COPIES_PER_TASK).cast("long"))
-    portions = shortfalls.withColumn("_lacking", F.explode(countdown)).repartition(task_count(wanted.sparkSession))
+    portions = shortfalls.withColumn("_lacking", F.explode(countdown)).hint("rebalance")
     copies = F.array_repeat(F.lit(0), F.least(lacking, F.lit(_COPIES_PER_TASK)).cast("int"))
     return portions.withColumn("_copy", F.explode(copies)).select(*columns)

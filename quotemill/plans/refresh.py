@@ -5,7 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quotemill.functions.times import as_utc
+from quotemill.functions.times import time_label
 from quotemill.operators.staging import stage_with_poll_times
 from quotemill.plans.load import LoadReport, load_processed_zone
 from quotemill.schemas import FACT_CURRENCY
@@ -26,7 +26,7 @@ def refresh(
     polls and not the whole history again. An error in a stage stops the later ones.
     """
     spark = responses.sparkSession
-    run_id = f"refresh-{as_utc(load_time):%Y%m%dT%H%M%S%f}"
+    run_id = f"refresh-{time_label(load_time)}"
 
     good_polls = responses.where((F.col("vs_currency") == FACT_CURRENCY) & has_json_answer())
     landing = land_payloads(good_polls, raw_zone, run_id)

@@ -5,13 +5,13 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quotemill.functions.times import day_of, utc_literal
+from quotemill.functions.times import day_of, time_label, utc_literal
 from quotemill.operators.groups import broadcast_days
 from quotemill.operators.staging import stage_quotes, stage_with_recovered_times
 from quotemill.schemas import DATE, FACT, FACT_NAME_OF, RAW_MEASURES, struct
 from quotemill.sources.raw_zone import decode_quotes, read_lines
 from quotemill.sources.snapshot_csv import archive_records
-from quotemill.workspace import overwrite_parquet
+from quotemill.workspace import overwrite_parquet, set_aside
 
 _DECIMAL_NUMBER = r"\A[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?\z"
 
@@ -52,7 +52,8 @@ def backfill_snapshots(files: DataFrame, processed_zone: str, reject_folder: str
     Lines without exactly eight fields go to `reject_folder` with their file and line number.
     """
     records = archive_records(files)
-    overwrite_parquet(records.where("is_malformed").select("object_key", "line_no", "line"), reject_folder)
+    malformed = records.where("is_malformed").select("object_key", "line_no", "line")
+    set_aside(malformed, reject_folder, f"backfill-{time_label(load_time)}")
     record = F.col("record")
     raw = records.where(~F.col("is_malformed")).select(
         record.coin_id.alias("id"),

@@ -9,7 +9,7 @@ from quotemill.operators.staging import loadable_rows, normalize_missing
 from quotemill.operators.validation import is_too_long
 from quotemill.schemas import DATE, FACT, MEASURES, OBSERVATION, STORED_FILE, TEXT, struct
 from quotemill.sources.warehouse import ParquetWarehouse, Warehouse
-from quotemill.workspace import overwrite_parquet
+from quotemill.workspace import set_aside
 
 BUNDLE_BYTES = 256 * 1024 * 1024
 
@@ -33,7 +33,7 @@ def upsert(staged: DataFrame, warehouse: ParquetWarehouse, reject_folder: str) -
 
     incoming = loadable_rows(staged).withColumn("is_stored", F.lit(False)).unionByName(stored(loose_parts))
     is_unfit = F.col("coin_id").isNull() | F.col("source_timestamp").isNull() | is_too_long()
-    overwrite_parquet(incoming.where(is_unfit), f"{reject_folder}/version={version.number + 1}")
+    set_aside(incoming.where(is_unfit), reject_folder, f"upsert-{version.number + 1}")
     incoming = incoming.where(~is_unfit)
 
     week = F.concat(F.lit(_MERGED_PART), F.trunc(day_of(F.col("source_timestamp")), "week").cast("string"))

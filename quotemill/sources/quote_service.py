@@ -117,9 +117,11 @@ def watchlist_requests(watchlists: DataFrame, batch_size: int = IDS_PER_REQUEST)
 
 
 def fetch_quotes(request_rows: DataFrame, service: QuoteService) -> DataFrame:
-    """One row per coin in the answers to `request_rows`. Raises unless every request succeeded."""
+    """One row per coin in the answers to `request_rows`. Raises unless each is a successful array of coins."""
     answers = service.send(request_rows)
-    failure = answers.where(~has_json_answer()).first()
-    if failure:
-        raise RuntimeError(f"no usable answer for ids={failure.ids} (HTTP status {failure.http_status})")
-    return answers.select(F.inline(json_array_objects(F.col("body"), TABLES["service_quotes"])))
+    coins = json_array_objects(F.col("body"), TABLES["service_quotes"])
+    failures = answers.where(~is_success(F.col("http_status")) | coins.isNull())
+    count, example = failures.agg(F.count("*"), F.min(F.struct("ids", "http_status"))).first()
+    if count:
+        raise RuntimeError(f"{count} requests got no usable answer, such as {example.asDict()}")
+    return answers.select(F.inline(coins))

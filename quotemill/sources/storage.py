@@ -20,6 +20,10 @@ class StoragePath:
         """The location with its scheme and root, valid from any working directory."""
         return self._files.makeQualified(self._path).toString()
 
+    def make_folder(self) -> None:
+        """Create this folder and its parents unless they exist."""
+        self._files.mkdirs(self._path)
+
     def child_names(self) -> list[str]:
         """The names directly inside this folder, in order; none if it is absent."""
         if not self.exists():

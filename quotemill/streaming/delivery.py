@@ -12,7 +12,7 @@ from quotemill.operators.validation import is_too_long
 from quotemill.sources.raw_zone import decode_quotes, stream_lines
 from quotemill.sources.warehouse import Warehouse
 from quotemill.streaming.runner import Progress
-from quotemill.workspace import overwrite_parquet
+from quotemill.workspace import set_aside
 
 
 def stage_new_files(
@@ -45,7 +45,7 @@ def load_stream(staged: DataFrame, warehouse: Warehouse, reject_folder: str, pro
     """
 
     def load_batch(rows: DataFrame, batch_key: str) -> None:
-        overwrite_parquet(rows.where(is_too_long()), f"{reject_folder}/batch={batch_key}")
+        set_aside(rows.where(is_too_long()), reject_folder, batch_key)
         warehouse.append(rows.where(~is_too_long()), load_id=batch_key)
 
     warehouse.create_if_absent()

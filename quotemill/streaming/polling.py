@@ -10,6 +10,7 @@ from quotemill.functions.times import epoch_seconds, instant_to_utc, utc_literal
 from quotemill.plans.extract import poll
 from quotemill.sources.quote_service import QuoteService, has_json_answer
 from quotemill.sources.raw_zone import has_landed, land_payloads
+from quotemill.sources.storage import StoragePath
 from quotemill.streaming.runner import Progress
 from quotemill.workspace import overwrite_parquet
 
@@ -40,6 +41,9 @@ def poll_on_timers(
             overwrite_parquet(responses, f"{poll_log}/batch={batch_key}")
             land_payloads(responses.where(has_json_answer()), raw_zone, batch_key)
 
+    # Streams that follow these folders can then start before the first timer fires.
+    for folder in (raw_zone, poll_log):
+        StoragePath(clock.sparkSession, folder).make_folder()
     return progress.for_each_batch(clock, poll_due)
 
 

@@ -47,6 +47,11 @@ def overwrite_parquet(rows: DataFrame, location: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(location)
 
 
+def set_aside(rows: DataFrame, reject_folder: str, run_id: str) -> None:
+    """Keep a run's rejected rows in `run=ID` of the folder. A repeated run replaces only its own."""
+    rows.write.mode("overwrite").parquet(f"{reject_folder}/run={run_id}")
+
+
 def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: StructType) -> DataFrame:
     """A few rows as a frame held in the plan itself, so that reading it starts no Python task."""
     records = [dict(zip(schema.names, row, strict=True)) for row in rows]

@@ -143,7 +143,7 @@ def test_resuming_appends_what_is_missing_once(spark, warehouse, tmp_path):
     wanted = table(spark, "staged_rows", [*[staged()] * 3, staged(price_usd=math.nan), staged(coin_symbol="x" * 51)])
     assert [resume_load(wanted, warehouse, f"{tmp_path}/rejects").row_count for _ in range(2)] == [2, 0]
     assert_same_rows(warehouse.read(), [*[fact()] * 3, fact(price_usd=None), fact(coin_id="other")])
-    assert_same_rows(spark.read.parquet(f"{tmp_path}/rejects"), [fact(coin_symbol="x" * 51)])
+    assert_same_rows(spark.read.parquet(f"{tmp_path}/rejects").drop("run"), [fact(coin_symbol="x" * 51)])
 
 
 def test_the_export_is_the_same_for_any_number_of_readers(spark, tmp_path):

@@ -88,7 +88,7 @@ def test_restaging_rebuilds_only_days_with_late_quotes(spark, tmp_path):
 
 def test_backfill_sets_malformed_lines_aside(spark, awkward_dir, tmp_path):
     backfill_snapshots(read_table(spark, awkward_dir, "snapshot_files"), f"{tmp_path}/out", f"{tmp_path}/bad", NOW)
-    assert sorted(spark.read.parquet(f"{tmp_path}/bad").collect()) == [
+    assert sorted(spark.read.parquet(f"{tmp_path}/bad").drop("run").collect()) == [
         ("data/3.csv", 8, "coin-2,abc,1,2,3,2025-03-09,2025-03-09,feed,"),
         ("data/3.csv", 9, 'coin-2,"ab'),
     ]
