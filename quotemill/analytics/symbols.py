@@ -1,9 +1,10 @@
 """Ticker symbols, which coins change and share, and which therefore cannot serve as keys."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quotemill.functions.measures import finite_or_null
+from quotemill.functions.times import week_of
 from quotemill.operators.groups import with_group_totals
 from quotemill.operators.series import time_slices, timed_quotes
 from quotemill.operators.slices import count_so_far, next_known
@@ -14,18 +15,22 @@ from quotemill.workspace import materialize, overwrite_parquet
 def symbol_history(facts: DataFrame) -> DataFrame:
     """One row per coin and unbroken stretch of one symbol, valid from its start to the next one's.
 
-    Most coins never change their symbol, and only the others' quotes are put in time order.
+    Symbols rarely change. A week with one symbol is represented by its first quote, and only the other
+    weeks' quotes are put in time order.
     """
     start, symbol = F.col("source_timestamp"), F.col("coin_symbol")
-    quotes = timed_quotes(facts).where(symbol.isNotNull()).select(*OBSERVATION, symbol)
-    first_uses = quotes.groupBy("coin_id", "coin_symbol").agg(F.min(start).alias("source_timestamp"))
-    first_uses = materialize(first_uses, "first-symbol-uses")
-    renamed = materialize(first_uses.groupBy("coin_id").count().where("count > 1"), "renamed-coins")
+    quotes = timed_quotes(facts).where(symbol.isNotNull()).select(*OBSERVATION, symbol, week_of(start).alias("week"))
+    weeks = (
+        quotes.groupBy("coin_id", "week", symbol)
+        .agg(F.min(start).alias("source_timestamp"))
+        .withColumn("is_mixed", F.count("*").over(Window.partitionBy("coin_id", "week")) > 1)
+    )
+    weeks = materialize(weeks, "symbol-weeks", divided_by="is_mixed")
     symbols = (
-        quotes.join(renamed, "coin_id", "left_semi")
-        .unionByName(first_uses)
+        quotes.join(weeks.where("is_mixed"), ["coin_id", "week"], "left_semi")
+        .unionByName(weeks.drop("is_mixed"))
         .groupBy(*OBSERVATION)
-        .agg(F.max("coin_symbol").alias("coin_symbol"))
+        .agg(F.max(symbol).alias("coin_symbol"))
     )
     slices = time_slices(facts)
     changes = slices.where_neighbours(symbols, "coin_symbol", 1, lambda around: ~symbol.eqNullSafe(around[0]))

@@ -27,6 +27,7 @@ from quotemill.sources.jdbc_warehouse import FACT_TABLE, JdbcSettings, JdbcWareh
 from quotemill.sources.processed_zone import read_processed_zone, stream_processed_zone
 from quotemill.sources.quote_service import HttpTransport, QuoteService, watchlist_requests
 from quotemill.sources.raw_zone import decode_quotes, read_files, read_lines, stream_lines
+from quotemill.sources.storage import file_stream
 from quotemill.sources.warehouse import ParquetWarehouse, Warehouse
 from quotemill.streaming import delivery, polling
 from quotemill.streaming import queries as stream_queries
@@ -231,7 +232,7 @@ def _stream_raw_zone(spark: SparkSession, raw_zone: str) -> DataFrame:
 
 
 def _stream_poll_log(spark: SparkSession, poll_log: str) -> DataFrame:
-    return spark.readStream.schema(TABLES["api_responses"]).parquet(poll_log, recursiveFileLookup=True)
+    return file_stream(spark).schema(TABLES["api_responses"]).parquet(poll_log)
 
 
 def _deliver(result: DataFrame, output: str | None) -> None:

@@ -79,6 +79,11 @@ def day_of(time: Column) -> Column:
     return time.cast("date")
 
 
+def week_of(time: Column) -> Column:
+    """The Monday of the UTC week."""
+    return F.trunc(day_of(time), "week")
+
+
 def midnight(day: Column) -> Column:
     """The time at which a calendar day starts."""
     return day.cast("timestamp_ntz")

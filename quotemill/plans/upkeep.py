@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quotemill.functions.times import day_of
+from quotemill.functions.times import day_of, week_of
 from quotemill.operators.groups import broadcast_days
 from quotemill.operators.staging import loadable_rows, normalize_missing
 from quotemill.operators.validation import is_too_long
@@ -36,7 +36,7 @@ def upsert(staged: DataFrame, warehouse: ParquetWarehouse, reject_folder: str) -
     set_aside(incoming.where(is_unfit), reject_folder, f"upsert-{version.number + 1}")
     incoming = incoming.where(~is_unfit)
 
-    week = F.concat(F.lit(_MERGED_PART), F.trunc(day_of(F.col("source_timestamp")), "week").cast("string"))
+    week = F.concat(F.lit(_MERGED_PART), week_of(F.col("source_timestamp")).cast("string"))
     touched = {name for (name,) in incoming.select(week).distinct().collect()} if merged_parts else set()
     written = table.write_parts(_winners(incoming.unionByName(stored(touched))), week)
     table.commit(version, written, removed=loose_parts)

@@ -31,7 +31,8 @@ FACT_TABLE = "fact_market_data"
 _INTAKE_ATTEMPTS = 3
 _TABLE_NAME = re.compile(r"([A-Za-z]\w*\.)?[A-Za-z]\w*", re.ASCII)
 _COLUMNS = ", ".join(f'"{name}"' for name in FACT.names)
-_RECEIPT_COLUMNS = "load_id VARCHAR(255) NOT NULL PRIMARY KEY, row_count BIGINT, max_load_date VARCHAR(32)"
+_RECEIPT_COLUMNS = "series VARCHAR(255) PRIMARY KEY, load_id VARCHAR(255), row_count BIGINT, max_load_date VARCHAR(32)"
+_POSTGRESQL_DEFAULTS = {"connectTimeout": "10", "reWriteBatchedInserts": "true"}
 _SCRATCH_URL_SETTING = "spark.quotemill.scratchJdbcUrl"
 
 
@@ -49,6 +50,10 @@ class JdbcSettings:
         if not _TABLE_NAME.fullmatch(self.table):
             raise ValueError(f"not a plain [schema.]table name: {self.table!r}")
 
+    def connection_properties(self) -> dict[str, str]:
+        defaults = _POSTGRESQL_DEFAULTS if self.url.startswith("jdbc:postgresql:") else {}
+        return defaults | self.properties
+
 
 class _Transaction:
     """Single statements and small lookups over one connection. Rows never pass through it."""
@@ -101,7 +106,7 @@ class JdbcWarehouse(Warehouse):
 
     def read(self) -> DataFrame:
         """All rows, under the table's own column names, fetched over several connections."""
-        return self._scan(self.settings.table, self._reader_ranges())
+        return self._scan(self._reader_ranges())
 
     def read_newest(self, count: int) -> DataFrame:
         """Only the latest loads are fetched: the database finds how far back `count` rows reach."""
@@ -111,51 +116,43 @@ class JdbcWarehouse(Warehouse):
                 f'ORDER BY "load_date" DESC FETCH FIRST {int(count)} ROWS ONLY'
             )
         recent = [f'"load_date" >= {_sql_time(dates[-1][0])}'] if dates else []
-        return self._scan(self.settings.table, ['"load_date" IS NULL', *recent])
+        return self._scan(['"load_date" IS NULL', *recent])
 
-    def receipt(self, load_id: str) -> Receipt | None:
+    def last_receipt(self, series: str) -> Receipt | None:
         with self._transaction() as sql:
-            found = sql.run(f"SELECT row_count, max_load_date FROM {self._receipts} WHERE load_id = ?", load_id)
-        return Receipt.parse(load_id, *found[0]) if found else None
-
-    def high_water_mark(self, load_id_prefix: str) -> datetime | None:
-        with self._transaction() as sql:
-            [[mark]] = sql.run(
-                f"SELECT MAX(CAST(max_load_date AS TIMESTAMP)) FROM {self._receipts} WHERE load_id LIKE ?",
-                f"{load_id_prefix}%",
-            )
-        return datetime.fromisoformat(mark) if mark else None
+            found = sql.run(f"SELECT load_id, row_count, max_load_date FROM {self._receipts} WHERE series = ?", series)
+        return Receipt.parse(*found[0]) if found else None
 
     def replace(self, rows: DataFrame) -> None:
-        with self._intake(rows) as (intake, _), self._transaction() as sql:
+        with self._intake(rows, rows.count()) as intake, self._transaction() as sql:
             sql.run(f"DELETE FROM {self.settings.table}")
-            sql.run(f"INSERT INTO {self.settings.table} ({_COLUMNS}) SELECT {_COLUMNS} FROM {intake}")
-
-    def _commit_load(self, rows: DataFrame, load_id: str) -> Receipt:
-        with self._intake(rows) as (intake, figures), self._transaction() as sql:
-            sql.run(
-                f"INSERT INTO {self._receipts} VALUES (?, ?, ?)",
-                load_id,
-                figures["row_count"],
-                figures["max_load_date"],
-            )
-            sql.run(f"INSERT INTO {self.settings.table} ({_COLUMNS}) SELECT {_COLUMNS} FROM {intake}")
+            sql.run(self._copy_statement(intake))
+
+    def _commit_load(self, rows: DataFrame, load_id: str, series: str) -> Receipt:
+        figures = receipt_figures(rows)
+        with self._intake(rows, figures["row_count"]) as intake, self._transaction() as sql:
+            # A receipt of this very load stays, so that the key stops a second, simultaneous run of it.
+            sql.run(f"DELETE FROM {self._receipts} WHERE series = ? AND load_id <> ?", series, load_id)
+            sql.run(f"INSERT INTO {self._receipts} VALUES (?, ?, ?, ?)", series, load_id, *figures.values())
+            sql.run(self._copy_statement(intake))
         return Receipt.parse(load_id, **figures)
 
+    def _copy_statement(self, intake: str) -> str:
+        return f"INSERT INTO {self.settings.table} ({_COLUMNS}) SELECT {_COLUMNS} FROM {intake}"
+
     @contextmanager
-    def _intake(self, rows: DataFrame) -> Iterator[tuple[str, dict]]:
-        """A table that holds exactly `rows` while the block runs, and the figures for their receipt."""
-        figures = receipt_figures(rows)
+    def _intake(self, rows: DataFrame, row_count: int) -> Iterator[str]:
+        """The name of a table that holds exactly `rows` while the block runs."""
         for _ in range(_INTAKE_ATTEMPTS):
             intake = f"{self.settings.table}_in_{uuid.uuid4().hex[:12]}"
             try:
                 self._write(rows, intake)
                 with self._transaction() as sql:
                     [[stored]] = sql.run(f"SELECT COUNT(*) FROM {intake}")
-                if int(stored) == figures["row_count"]:
-                    yield intake, figures
+                if int(stored) == row_count:
+                    yield intake
                     return
-                _log.warning("%s got %s rows for %s sent; writing again", intake, stored, figures["row_count"])
+                _log.warning("%s got %s rows for %s sent; writing again", intake, stored, row_count)
             finally:
                 with self._transaction() as sql:
                     if sql.has_table(intake):
@@ -168,12 +165,14 @@ class JdbcWarehouse(Warehouse):
             rows = rows.withColumns({name: finite_or_null(F.col(name)) for name in MEASURES})
         settings = self.settings
         limits = {"batchsize": settings.batch_size, "numPartitions": settings.connections}
-        rows.select(*FACT.names).write.options(**limits).jdbc(settings.url, table, None, settings.properties)
+        writer = rows.select(*FACT.names).write.options(**limits)
+        writer.jdbc(settings.url, table, properties=settings.connection_properties())
 
-    def _scan(self, table: str, predicates: list[str]) -> DataFrame:
-        options = {"preferTimestampNTZ": "true", "fetchsize": str(self.settings.batch_size)}
-        properties = options | self.settings.properties
-        return self.spark.read.jdbc(self.settings.url, table, predicates=predicates, properties=properties)
+    def _scan(self, predicates: list[str]) -> DataFrame:
+        settings = self.settings
+        reader = self.spark.read.options(preferTimestampNTZ=True, fetchsize=settings.batch_size)
+        properties = settings.connection_properties()
+        return reader.jdbc(settings.url, settings.table, predicates=predicates, properties=properties)
 
     def _reader_ranges(self) -> list[str]:
         """Disjoint conditions that cover the table, cut by its daily row counts into even shares."""
@@ -194,7 +193,7 @@ class JdbcWarehouse(Warehouse):
         # Connecting as Spark's JDBC source does also finds connectors that were added with --jars.
         jvm, settings = self.spark._jvm, self.settings
         options = jvm.org.apache.spark.sql.execution.datasources.jdbc.JDBCOptions(
-            settings.url, settings.table, jvm.PythonUtils.toScalaMap(settings.properties)
+            settings.url, settings.table, jvm.PythonUtils.toScalaMap(settings.connection_properties())
         )
         dialect = jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(settings.url)
         connection = dialect.createConnectionFactory(options).apply(-1)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from quotemill.operators.staging import conform_to_facts
 from quotemill.schemas import FACT, TEXT, struct
+from quotemill.sources.storage import file_stream
 from quotemill.workspace import no_rows
 
 _FILE_OPTIONS = {"recursiveFileLookup": "true", "pathGlobFilter": "*.parquet"}
@@ -33,10 +34,7 @@ def read_processed_zone(spark: SparkSession, location: str) -> DataFrame:
 
 def stream_processed_zone(spark: SparkSession, location: str, files_per_batch: int | None = None) -> DataFrame:
     """The zone's `.parquet` files as a stream under the `FACT` schema, with their `object_key`."""
-    reader = spark.readStream.schema(FACT).options(**_FILE_OPTIONS)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return _with_object_key(reader.parquet(location))
+    return _with_object_key(file_stream(spark, files_per_batch).schema(FACT).options(**_FILE_OPTIONS).parquet(location))
 
 
 def _with_object_key(scan: DataFrame) -> DataFrame:

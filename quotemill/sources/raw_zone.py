@@ -18,12 +18,11 @@ from quotemill.functions.json_text import encode_json, json_records, single_line
 from quotemill.functions.object_keys import POLL_FILE_PREFIX, is_hidden, poll_file_name, poll_time
 from quotemill.functions.times import as_utc, day_of, instant_to_utc, utc_literal
 from quotemill.schemas import FACT_CURRENCY, LONG, RAW, TEXT, struct
-from quotemill.sources.storage import StoragePath
+from quotemill.sources.storage import StoragePath, file_stream
 
 _ENVELOPE = struct(file_name=TEXT, response_id=LONG, watchlist_id=LONG, vs_currency=TEXT)
 _ENVELOPE_START = f'{{"file_name":"{POLL_FILE_PREFIX}'
 _PAYLOAD_FIELD = ',"payload":'
-_LINE_OPTIONS = {"recursiveFileLookup": "true", "lineSep": "\n"}
 
 
 def land_payloads(responses: DataFrame, raw_zone: str, landing_id: str | None = None) -> str:
@@ -79,15 +78,12 @@ def find_payloads(
 
 def read_lines(spark: SparkSession, raw_zone: str) -> DataFrame:
     """Every line of the zone's visible files, at any depth, as `(object_key, landed_at, line)`."""
-    return _with_file_details(spark.read.options(**_LINE_OPTIONS).text(raw_zone))
+    return _with_file_details(spark.read.text(raw_zone, lineSep="\n", recursiveFileLookup=True))
 
 
 def stream_lines(spark: SparkSession, raw_zone: str, files_per_batch: int | None = None) -> DataFrame:
     """`read_lines` as a stream that delivers each file once, however late it lands."""
-    reader = spark.readStream.options(**_LINE_OPTIONS, maxFileAge="36500d")
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return _with_file_details(reader.text(raw_zone))
+    return _with_file_details(file_stream(spark, files_per_batch).text(raw_zone, lineSep="\n"))
 
 
 def _with_file_details(text: DataFrame) -> DataFrame:

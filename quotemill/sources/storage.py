@@ -3,6 +3,7 @@
 import uuid
 
 from pyspark.sql import SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 
 class StoragePath:
@@ -53,3 +54,9 @@ class StoragePath:
             raise FileExistsError(self.absolute())
         if not self._files.rename(StoragePath(self._spark, draft)._path, self._path):
             raise OSError(f"could not rename {draft} to {self.absolute()}")
+
+
+def file_stream(spark: SparkSession, files_per_batch: int | None = None) -> DataStreamReader:
+    """A reader of the files at any depth that, unlike the default, never skips one for being old."""
+    reader = spark.readStream.options(recursiveFileLookup=True, maxFileAge="36500d")
+    return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader

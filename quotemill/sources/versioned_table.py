@@ -8,8 +8,10 @@ A table has one writer at a time; a writer that finds its version number taken f
 
 import json
 import uuid
+from bisect import bisect_left
 from collections.abc import Iterable
 from dataclasses import dataclass, field
+from itertools import count
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -42,8 +44,13 @@ class VersionedTable:
 
     def current(self) -> Version:
         """The latest version; number 0, without parts, if there is none."""
-        names = StoragePath(self.spark, f"{self.location}/versions").child_names()
-        number = max((int(name.removesuffix(".json")) for name in names if name[0].isdigit()), default=0)
+
+        def is_free(number: int) -> bool:
+            return not self._version_file(number).exists()
+
+        # Numbers have no gaps, so a few probes replace listing what a stream has written over months.
+        beyond = next(2**power for power in count() if is_free(2**power))
+        number = bisect_left(range(beyond), True, lo=beyond // 2 + 1, key=is_free) - 1
         return Version(number, **json.loads(self._version_file(number).read_text())) if number else Version()
 
     def read(self, version: Version | None = None, parts: Iterable[str] | None = None) -> DataFrame:

@@ -11,7 +11,8 @@ from quotemill.operators.series import price_points, priced_quotes, time_slices
 from quotemill.operators.staging import loadable_rows
 from quotemill.schemas import DOUBLE, OBSERVATION, TEXT, TIME, struct
 from quotemill.sources.versioned_table import VersionedTable
-from quotemill.streaming.runner import BatchUpdate, Progress
+from quotemill.streaming.runner import BatchUpdate, Progress, parts_from
+from quotemill.workspace import materialize
 
 _POINT = struct(coin_id=TEXT, source_timestamp=TIME, price_usd=DOUBLE)
 _TEN_PERCENT = Band(fall=0.9, rise=1.1)
@@ -21,7 +22,7 @@ class PriceAlerts:
     """The points whose price left the band around the coin's anchor, and then became the anchor.
 
     A late point can change every later alert of its coin. So the points are kept too, and each batch
-    replays the days from its earliest one onwards, starting from the anchors that stood before.
+    replays its coins from the earliest day it changes for each, starting at the anchor that stood then.
     """
 
     def __init__(self, spark: SparkSession, location: str, band: Band = _TEN_PERCENT):
@@ -40,15 +41,22 @@ class PriceAlerts:
         return alerts.select(*OBSERVATION, direction, "price_usd", "anchor_usd", ratio.alias("price_ratio"))
 
     def _apply(self, quotes: DataFrame, batch_key: str) -> None:
-        day = day_of(F.col("source_timestamp"))
+        day, since = day_of(F.col("source_timestamp")), F.col("since")
         anchors = BatchUpdate(self._anchors, day, batch_key)
-        first_day = None if anchors.is_applied() else quotes.agg(F.min(day)).first()[0]
+        if anchors.is_applied():
+            return
+        changed = materialize(quotes.groupBy("coin_id").agg(F.min(day).alias("since")), "changed-coins")
+        first_day = changed.agg(F.min(since)).first()[0]
         if first_day is None:
             return
         BatchUpdate(self._points, day, batch_key).merge(quotes, price_points)
 
-        points = BatchUpdate(self._points, day, batch_key)
-        replayed = points.stored(points.parts_from(first_day))
-        standing = best_per_group(anchors.stored().where(day < first_day), ["coin_id"], "source_timestamp", "price_usd")
-        revised = self._band.anchors(replayed.unionByName(standing), time_slices(replayed))
-        anchors.replace(anchors.parts_from(first_day), revised.where(day >= first_day))
+        recent = self._points.read(parts=parts_from(self._points.current(), first_day))
+        replayed = recent.join(changed, "coin_id").where(day >= since).drop("since")
+        earlier = anchors.stored().join(changed, "coin_id").where(day < since)
+        standing = best_per_group(earlier, ["coin_id"], "source_timestamp", "price_usd")
+        revised = self._band.anchors(replayed.unionByName(standing), time_slices(recent))
+
+        parts = parts_from(anchors.base, first_day)
+        unaffected = anchors.stored(parts).join(changed, "coin_id", "left").where(since.isNull() | (day < since))
+        anchors.replace(parts, revised.join(standing, [*OBSERVATION], "left_anti").union(unaffected.drop("since")))

@@ -46,7 +46,7 @@ def load_stream(staged: DataFrame, warehouse: Warehouse, reject_folder: str, pro
 
     def load_batch(rows: DataFrame, batch_key: str) -> None:
         set_aside(rows.where(is_too_long()), reject_folder, batch_key)
-        warehouse.append(rows.where(~is_too_long()), load_id=batch_key)
+        warehouse.append(rows.where(~is_too_long()), batch_key, series=progress.stream_id(rows.sparkSession))
 
     warehouse.create_if_absent()
     return progress.for_each_batch(loadable_rows(staged), load_batch)

@@ -10,7 +10,7 @@ from quotemill.functions.times import day_of, epoch_seconds
 from quotemill.schemas import LONG, TIME, struct
 from quotemill.sources.quote_service import is_success
 from quotemill.sources.versioned_table import VersionedTable
-from quotemill.streaming.runner import BatchUpdate, Progress
+from quotemill.streaming.runner import BatchUpdate, Progress, parts_from
 
 _COUNTS = ("failures", "rate_limited", "timeouts")
 _INCIDENT = struct(watchlist_id=LONG, first_failure=TIME, last_failure=TIME, **dict.fromkeys(_COUNTS, LONG))
@@ -46,7 +46,7 @@ class Incidents:
         update = BatchUpdate(self._table, day_of(F.col("last_failure")), batch_key)
         earliest = None if update.is_applied() else failures.agg(F.min("first_failure")).first()[0]
         if earliest:
-            within_reach = update.parts_from((earliest - self._max_gap).date())
+            within_reach = parts_from(update.base, (earliest - self._max_gap).date())
             update.replace(within_reach, self._joined(update.stored(within_reach).unionByName(failures)))
 
     def _joined(self, incidents: DataFrame) -> DataFrame:

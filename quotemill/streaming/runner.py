@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from quotemill.sources.storage import StoragePath
-from quotemill.sources.versioned_table import VersionedTable
+from quotemill.sources.versioned_table import Version, VersionedTable
 
 _LAST_BATCH = "last_batch"
 
@@ -29,15 +29,19 @@ class Progress:
         trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
         return stream.writeStream.option("checkpointLocation", self.checkpoint).trigger(**trigger)
 
+    def stream_id(self, spark: SparkSession) -> str:
+        """The identity that a started stream keeps across restarts."""
+        metadata = StoragePath(spark, f"{self.checkpoint}/metadata").read_text()
+        return f"stream-{json.loads(metadata)['id']}"
+
     def for_each_batch(self, stream: DataFrame, handle: Callable[[DataFrame, str], None]) -> StreamingQuery:
         """Call `handle(batch, batch_key)`. A batch replayed after a stop has the same rows and key.
 
-        The key includes the checkpoint's identity, because batch numbers start at 0 in every stream.
+        The key includes the stream's identity, because batch numbers start at 0 in every stream.
         """
 
         def with_key(batch: DataFrame, number: int) -> None:
-            metadata = StoragePath(batch.sparkSession, f"{self.checkpoint}/metadata").read_text()
-            handle(batch, f"stream-{json.loads(metadata)['id']}-{number}")
+            handle(batch, f"{self.stream_id(batch.sparkSession)}-{number}")
 
         return self.writer(stream).foreachBatch(with_key).start()
 
@@ -59,30 +63,26 @@ class BatchUpdate:
         self._table = table
         self._part = part.cast("string")
         self._batch_key = batch_key
-        self._base = table.current()
+        self.base = table.current()
 
     def is_applied(self) -> bool:
         """Whether this batch reached the table before a stop kept it from being saved as done."""
-        return self._base.notes.get(_LAST_BATCH) == self._batch_key
+        return self.base.notes.get(_LAST_BATCH) == self._batch_key
 
     def parts_of(self, rows: DataFrame) -> list[str]:
         """The stored parts into which `rows` fall."""
-        if not self._base.parts:
+        if not self.base.parts:
             return []
-        return [name for (name,) in rows.select(self._part).distinct().collect() if name in self._base.parts]
-
-    def parts_from(self, day: date) -> list[str]:
-        """The stored parts of a table divided by day, from `day` onwards."""
-        return [name for name in self._base.parts if date.fromisoformat(name) >= day]
+        return [name for (name,) in rows.select(self._part).distinct().collect() if name in self.base.parts]
 
     def stored(self, parts: Iterable[str] | None = None) -> DataFrame:
         """The rows before this batch, of all parts or the given ones."""
-        return self._table.read(self._base, parts)
+        return self._table.read(self.base, parts)
 
     def replace(self, parts: Iterable[str], rows: DataFrame) -> None:
         """Swap `parts` for `rows`, and note the batch, in one commit."""
         written = self._table.write_parts(rows, self._part)
-        self._table.commit(self._base, written, removed=parts, notes={_LAST_BATCH: self._batch_key})
+        self._table.commit(self.base, written, removed=parts, notes={_LAST_BATCH: self._batch_key})
 
     def merge(self, rows: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> None:
         """Rewrite the parts that `rows` touch as `combine` of their stored and new rows, unless already done."""
@@ -91,6 +91,11 @@ class BatchUpdate:
             self.replace(parts, combine(self.stored(parts).unionByName(rows)))
 
 
+def parts_from(version: Version, day: date) -> list[str]:
+    """The parts of a table divided by day, from `day` onwards."""
+    return [name for name in version.parts if date.fromisoformat(name) >= day]
+
+
 def merge_stream(
     stream: DataFrame,
     table: VersionedTable,

@@ -33,12 +33,15 @@ def work_folder(spark: SparkSession, purpose: str) -> str:
     return f"{root.rstrip('/')}/quotemill/{purpose}-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame, purpose: str) -> DataFrame:
+def materialize(rows: DataFrame, purpose: str, divided_by: str | None = None) -> DataFrame:
     """Compute `rows` once into the shared folder, where the result outlives any executor.
 
-    The planner also learns the result's real size, and so can choose joins by it.
+    The planner also learns the result's real size, and that of each value of the column `divided_by`,
+    and so can choose joins by it.
     """
-    return overwrite_parquet(rows, work_folder(rows.sparkSession, purpose))
+    location = work_folder(rows.sparkSession, purpose)
+    rows.write.parquet(location, partitionBy=divided_by)
+    return rows.sparkSession.read.schema(rows.schema).parquet(location)
 
 
 def overwrite_parquet(rows: DataFrame, location: str) -> DataFrame:

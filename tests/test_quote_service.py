@@ -34,6 +34,12 @@ def test_http_transport_sends_currency_ids_and_timeout(monkeypatch):
     assert calls == [(transport.endpoint, {"params": query, "headers": None, "timeout": 10.0})]
 
 
+def test_a_request_that_cannot_be_sent_counts_as_unanswered(spark):
+    request_rows = watchlist_requests(table(spark, "watchlists", [watchlist(1, ["a"])]))
+    [answer] = QuoteService(HttpTransport("no-such-scheme://quotes"), max_concurrent=1).send(request_rows).collect()
+    assert (answer.http_status, answer.body) == (None, None)
+
+
 def test_each_known_coin_is_fetched_once(spark):
     lists = [watchlist(1, [*MANY_COINS, "unknown", None, "", "a,b"]), watchlist(2, MANY_COINS[:5] * 2)]
     quotes = fetch_quotes(merged_requests(table(spark, "watchlists", lists)), fake_service())

@@ -13,12 +13,13 @@ from quotemill.schemas import TABLES, TIME, struct
 from quotemill.sources.processed_zone import read_processed_zone
 from quotemill.sources.quote_service import watchlist_requests
 from quotemill.sources.raw_zone import find_payloads
+from quotemill.sources.storage import file_stream
 from quotemill.sources.versioned_table import VersionedTable
 from quotemill.streaming import sql
 from quotemill.streaming.alerts import PriceAlerts
 from quotemill.streaming.delivery import load_stream, stage_new_files
 from quotemill.streaming.outages import Incidents
-from quotemill.streaming.polling import poll_on_timers
+from quotemill.streaming.polling import poll_on_timers, wall_clock
 from quotemill.streaming.queries import stream_price_alerts
 from quotemill.streaming.quotes import CurrentPrices, DistinctQuotes, HourlyCandles
 from quotemill.streaming.runner import Progress
@@ -158,3 +159,20 @@ def test_each_watchlist_is_polled_on_its_own_timer(spark, tmp_path):
         poll_on_timers(clock, request_rows, fake_service(), raw_zone, log, progress).awaitTermination()
     assert column_of(find_payloads(spark, raw_zone), "watchlist_id") == [1, 1, 1, 1, 2, 2]
     assert column_of(spark.read.parquet(log), "http_status") == [None, *[200] * 6]
+
+
+def test_timers_fire_by_the_wall_clock_and_their_failures_become_incidents(spark, tmp_path):
+    lists = [watchlist(number, ["causes-429"], poll_minutes=1) for number in range(300)]
+    request_rows, log = watchlist_requests(table(spark, "watchlists", lists)), tmp_path / "log"
+    progress = Progress(f"{tmp_path}/checkpoint", every="1 second")
+    stream = poll_on_timers(wall_clock(spark), request_rows, fake_service(), f"{tmp_path}/raw", str(log), progress)
+    try:
+        for _ in range(60):
+            if list(tmp_path.glob("raw/landing=*")) or stream.awaitTermination(1):
+                break
+    finally:
+        stream.stop()
+    incidents = Incidents(spark, f"{tmp_path}/incidents")
+    calls = file_stream(spark).schema(TABLES["api_responses"]).parquet(str(log))
+    incidents.follow(calls, Progress(f"{tmp_path}/following")).awaitTermination()
+    assert set(column_of(incidents.read(), "rate_limited")) == {1}

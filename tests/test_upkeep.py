@@ -57,6 +57,14 @@ def test_a_second_writer_of_the_same_version_fails(lake):
     assert lake.read().count() == 4
 
 
+def test_the_latest_version_is_found_whatever_its_number(spark, tmp_path):
+    versions = VersionedTable(spark, str(tmp_path), FACT)
+    for number in range(19):
+        current = versions.current()
+        assert current.number == number
+        versions.commit(current, {})
+
+
 def test_deduplication_keeps_the_first_load_and_all_untimed_rows(spark, warehouse):
     kept = [fact(), fact(price_usd=2.0), *[fact(source_timestamp=None)] * 2]
     warehouse.append(table(spark, "fact_market_data", [*kept, fact(), fact(load_date=NOW + WEEK)]))
