@@ -11,14 +11,20 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StructField, StructType
 
-from quotemill.workspace import task_count
+from quotemill.operators.matrices import list_lengths
+from quotemill.workspace import no_rows, task_count
 
 # The slice of a row: 0 if its key is not cut, else from 1 upwards along the order. Rows that lie
 # exactly on a cut have an even number, and so a slice to themselves.
 SLICE = "_slice"
 IS_CUT = "_is_cut"
 
+# Smaller slices than this are not worth their bookkeeping.
+MIN_ROWS_SETTING = "spark.quotemill.minSliceRows"
+_MIN_ROWS = 5_000
+
 _SLICES_PER_TASK = 16
 _MAX_SLICES = 50_000
 _DRAWS_PER_SLICE = 16
@@ -72,29 +78,32 @@ class Slices:
     def balancing(cls, rows: DataFrame, key: str, order: str) -> "Slices":
         """Cuts that even out `rows`, or anything distributed like them, placed as a range sort would.
 
-        There are at most `_MAX_SLICES` whatever the size of the data, which is what allows the cuts
-        and the slices' summaries to be broadcast.
+        Their number is limited by `_MAX_SLICES` whatever the size of the data, which is what allows the
+        cuts and the slices' summaries to be broadcast.
         """
-        spark = rows.sparkSession
-        draws = _DRAWS_PER_SLICE * min(_SLICES_PER_TASK * task_count(spark), _MAX_SLICES)
-        drawn = rows.select(key, order).sample(min(1.0, draws / max(rows.count(), 1)), seed=0).dropna()
-        spaced = F.filter(
-            F.sort_array(F.collect_list(order)), lambda _, index: (index + 1) % _DRAWS_PER_SLICE == 0
-        )
-        per_key = drawn.groupBy(key).agg(F.array_distinct(spaced).alias("cuts"))
-        pinned = per_key.where(F.size("cuts") > 0).toArrow()
-        most_cuts = max(map(len, pinned["cuts"]), default=0)
-        return cls(key, order, spark.createDataFrame(pinned, per_key.schema), most_cuts)
+        spark, row_count = rows.sparkSession, rows.count()
+        schema = StructType([rows.schema[key], StructField("cuts", ArrayType(rows.schema[order].dataType))])
+        least_rows = int(spark.conf.get(MIN_ROWS_SETTING, str(_MIN_ROWS)))
+        wanted = min(_SLICES_PER_TASK * task_count(spark), _MAX_SLICES, row_count // least_rows)
+        if wanted < 2:
+            return cls(key, order, no_rows(spark, schema), 0)
+
+        drawn = rows.select(key, order).sample(min(1.0, wanted * _DRAWS_PER_SLICE / row_count), seed=0).dropna()
+        spaced = F.filter(F.sort_array(F.collect_list(order)), lambda _, index: (index + 1) % _DRAWS_PER_SLICE == 0)
+        pinned = drawn.groupBy(key).agg(F.array_distinct(spaced).alias("cuts")).where("size(cuts) > 0").toArrow()
+        sizes = list_lengths(pinned["cuts"])
+        if sizes.sum() > 2 * _MAX_SLICES:
+            raise RuntimeError("the rows grew between being counted and being cut")
+        return cls(key, order, spark.createDataFrame(pinned, schema), int(sizes.max(initial=0)))
 
     def label(self, rows: DataFrame) -> DataFrame:
-        """`rows` with their `SLICE`, found by binary search in their key's cuts."""
-        cuts, value, passed = F.col("cuts"), F.col(self.order), F.col("_passed")
+        """`rows` with their `SLICE` and `IS_CUT`, found by binary search in their key's cuts."""
         labelled = rows.join(F.broadcast(self.cuts), self.key, "left").withColumn("_passed", F.lit(0))
         for step in (2**power for power in reversed(range(self.most_cuts.bit_length()))):
-            advance = F.when(F.get(cuts, passed + (step - 1)) < value, step).otherwise(0)
-            labelled = labelled.withColumn("_passed", passed + advance)
-        number = 2 * passed + F.when(F.get(cuts, passed) == value, 2).when(cuts.isNotNull(), 1).otherwise(0)
-        return labelled.select(*rows.columns, number.alias(SLICE), cuts.isNotNull().alias(IS_CUT))
+            advanced = f"_passed + IF(get(cuts, _passed + {step - 1}) < `{self.order}`, {step}, 0)"
+            labelled = labelled.withColumn("_passed", F.expr(advanced))
+        number = f"IF(cuts IS NULL, 0, 2 * _passed + IF(get(cuts, _passed) = `{self.order}`, 2, 1))"
+        return labelled.select(*rows.columns, F.expr(number).alias(SLICE), F.isnotnull("cuts").alias(IS_CUT))
 
     def with_running(self, rows: DataFrame, summarised_from: DataFrame | None = None, **columns: Running) -> DataFrame:
         """`rows` with their `SLICE` and the given running values over their whole key.

@@ -3,6 +3,7 @@ import os
 import pytest
 from pyspark.sql import SparkSession
 
+from quotemill.operators.slices import MIN_ROWS_SETTING
 from quotemill.schemas import TABLES
 from quotemill.sources.jdbc_warehouse import scratch_warehouse
 from quotemill.sources.warehouse import ParquetWarehouse
@@ -22,6 +23,8 @@ def spark(tmp_path_factory):
         "spark.sql.session.timeZone": "America/New_York",
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.ui.retainedExecutions": "10",
+        # Small inputs are cut into slices too, so that every test crosses cuts.
+        MIN_ROWS_SETTING: "1",
     }
     session = SparkSession.builder.master("local[*]").config(map=settings).getOrCreate()
     session.sparkContext.setLogLevel("OFF")
