@@ -187,12 +187,11 @@ class Slices:
             .select(*rows.columns, "neighbours")
         )
 
-    def runs(self, rows: DataFrame, value: str, keep: Column | None = None) -> DataFrame:
+    def runs(self, rows: DataFrame, value: str, keep: Column) -> DataFrame:
         """Each key's longest unbroken stretches of one `value`: `run_start`, `run_end` and `points`.
 
         `keep` selects among them, and is applied as early as possible.
         """
-        keep = F.lit(True) if keep is None else keep
         order, current = F.col(self.order), F.col(value)
         inside = self._slice().orderBy(order)
         marked = self.label(rows).withColumns(

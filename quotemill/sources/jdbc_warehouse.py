@@ -1,16 +1,16 @@
 """The warehouse as a table in a SQL database, written for PostgreSQL and tested on embedded Derby.
 
 Spark commits a JDBC write once per task, so a failed job leaves part of its rows behind and a
-repeated task doubles its own. Rows therefore go to a private intake table first. Once its count is
-confirmed, one transaction moves them into the fact table and records the load's receipt.
+repeated task doubles its own. Rows therefore go to a private intake table first. One transaction then
+moves them into the fact table and records the load's receipt, and commits only if their count is right.
 """
 
 import logging
 import re
 import tempfile
 import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Callable, Iterator
+from contextlib import closing, contextmanager
 from dataclasses import dataclass, field
 from datetime import date, datetime, timedelta
 from itertools import pairwise
@@ -28,7 +28,7 @@ _log = logging.getLogger(__name__)
 
 FACT_TABLE = "fact_market_data"
 
-_INTAKE_ATTEMPTS = 3
+_INTAKE_RETRIES = 2
 _TABLE_NAME = re.compile(r"([A-Za-z]\w*\.)?[A-Za-z]\w*", re.ASCII)
 _COLUMNS = ", ".join(f'"{name}"' for name in FACT.names)
 _RECEIPT_COLUMNS = "series VARCHAR(255) PRIMARY KEY, load_id VARCHAR(255), row_count BIGINT, max_load_date VARCHAR(32)"
@@ -55,25 +55,27 @@ class JdbcSettings:
         return defaults | self.properties
 
 
+class _SpoiledIntakeError(RuntimeError):
+    """The intake table does not hold as many rows as were sent."""
+
+
 class _Transaction:
     """Single statements and small lookups over one connection. Rows never pass through it."""
 
     def __init__(self, connection):
         self._connection = connection
 
-    def run(self, sql: str, *parameters: str | int | None) -> list[list[str | None]]:
-        """Execute a statement, and return its result, if any, as text."""
-        statement = self._connection.prepareStatement(sql)
-        try:
-            for position, value in enumerate(parameters, start=1):
-                (statement.setLong if isinstance(value, int) else statement.setString)(position, value)
-            if not statement.execute():
-                return []
-            cursor = statement.getResultSet()
+    def run(self, sql: str, *parameters: str | int | None) -> int:
+        """Execute a statement, and return the number of rows it changed."""
+        with self._prepare(sql, parameters) as statement:
+            return statement.executeLargeUpdate()
+
+    def query(self, sql: str, *parameters: str) -> list[list[str | None]]:
+        """The result of a query, as text."""
+        with self._prepare(sql, parameters) as statement:
+            cursor = statement.executeQuery()
             columns = range(1, cursor.getMetaData().getColumnCount() + 1)
             return [[cursor.getString(column) for column in columns] for _ in iter(cursor.next, False)]
-        finally:
-            statement.close()
 
     def has_table(self, table: str) -> bool:
         metadata = self._connection.getMetaData()
@@ -82,13 +84,25 @@ class _Transaction:
         matches = metadata.getTables(None, schema or self._connection.getSchema(), name, None)
         return any(matches.getString("TABLE_NAME") == name for _ in iter(matches.next, False))
 
+    def _prepare(self, sql: str, parameters: tuple) -> closing:
+        statement = self._connection.prepareStatement(sql)
+        for position, value in enumerate(parameters, start=1):
+            (statement.setLong if isinstance(value, int) else statement.setString)(position, value)
+        return closing(statement)
+
 
 class JdbcWarehouse(Warehouse):
+    """The table that `settings` names. Its loads' receipts are in a table of the same name ending in `_loads`."""
+
     def __init__(self, spark: SparkSession, settings: JdbcSettings):
         self.spark = spark
         self.settings = settings
         self._receipts = f"{settings.table}_loads"
         self._is_derby = settings.url.startswith("jdbc:derby:")
+        zones = spark._jvm.java.util.TimeZone
+        self._runs_in_utc = zones.getDefault().hasSameRules(zones.getTimeZone("UTC"))
+        if not self._runs_in_utc:
+            _log.warning("JDBC passes times through the JVM's zone, which can move them; set -Duser.timezone=UTC")
 
     def create_if_absent(self) -> None:
         with self._transaction() as sql:
@@ -111,7 +125,7 @@ class JdbcWarehouse(Warehouse):
     def read_newest(self, count: int) -> DataFrame:
         """Only the latest loads are fetched: the database finds how far back `count` rows reach."""
         with self._transaction() as sql:
-            dates = sql.run(
+            dates = sql.query(
                 f'SELECT "load_date" FROM {self.settings.table} WHERE "load_date" IS NOT NULL '
                 f'ORDER BY "load_date" DESC FETCH FIRST {int(count)} ROWS ONLY'
             )
@@ -119,45 +133,52 @@ class JdbcWarehouse(Warehouse):
         return self._scan(['"load_date" IS NULL', *recent])
 
     def last_receipt(self, series: str) -> Receipt | None:
+        lookup = f"SELECT load_id, row_count, max_load_date FROM {self._receipts} WHERE series = ?"
         with self._transaction() as sql:
-            found = sql.run(f"SELECT load_id, row_count, max_load_date FROM {self._receipts} WHERE series = ?", series)
+            found = sql.query(lookup, series)
         return Receipt.parse(*found[0]) if found else None
 
     def replace(self, rows: DataFrame) -> None:
-        with self._intake(rows, rows.count()) as intake, self._transaction() as sql:
-            sql.run(f"DELETE FROM {self.settings.table}")
-            sql.run(self._copy_statement(intake))
+        self._insert(rows, rows.count(), lambda sql: sql.run(f"DELETE FROM {self.settings.table}"))
 
     def _commit_load(self, rows: DataFrame, load_id: str, series: str) -> Receipt:
         figures = receipt_figures(rows)
-        with self._intake(rows, figures["row_count"]) as intake, self._transaction() as sql:
+
+        def record_receipt(sql: _Transaction) -> None:
             # A receipt of this very load stays, so that the key stops a second, simultaneous run of it.
             sql.run(f"DELETE FROM {self._receipts} WHERE series = ? AND load_id <> ?", series, load_id)
             sql.run(f"INSERT INTO {self._receipts} VALUES (?, ?, ?, ?)", series, load_id, *figures.values())
-            sql.run(self._copy_statement(intake))
-        return Receipt.parse(load_id, **figures)
 
-    def _copy_statement(self, intake: str) -> str:
-        return f"INSERT INTO {self.settings.table} ({_COLUMNS}) SELECT {_COLUMNS} FROM {intake}"
+        self._insert(rows, figures["row_count"], record_receipt)
+        return Receipt.parse(load_id, **figures)
 
-    @contextmanager
-    def _intake(self, rows: DataFrame, row_count: int) -> Iterator[str]:
-        """The name of a table that holds exactly `rows` while the block runs."""
-        for _ in range(_INTAKE_ATTEMPTS):
-            intake = f"{self.settings.table}_in_{uuid.uuid4().hex[:12]}"
-            try:
+    def _insert(
+        self, rows: DataFrame, row_count: int, first: Callable[[_Transaction], object], retries: int = _INTAKE_RETRIES
+    ) -> None:
+        """Run `first` and add exactly `rows` to the table, in one transaction."""
+        intake = f"{self.settings.table}_in_{uuid.uuid4().hex[:12]}"
+        try:
+            with self._dropped_afterwards(intake):
                 self._write(rows, intake)
                 with self._transaction() as sql:
-                    [[stored]] = sql.run(f"SELECT COUNT(*) FROM {intake}")
-                if int(stored) == row_count:
-                    yield intake
-                    return
-                _log.warning("%s got %s rows for %s sent; writing again", intake, stored, row_count)
-            finally:
-                with self._transaction() as sql:
-                    if sql.has_table(intake):
-                        sql.run(f"DROP TABLE {intake}")
-        raise RuntimeError(f"repeated tasks spoiled {_INTAKE_ATTEMPTS} writes in a row; nothing was loaded")
+                    first(sql)
+                    moved = sql.run(f"INSERT INTO {self.settings.table} ({_COLUMNS}) SELECT {_COLUMNS} FROM {intake}")
+                    if moved != row_count:
+                        raise _SpoiledIntakeError(f"{moved} rows arrived for {row_count} sent; none were kept")
+        except _SpoiledIntakeError as error:
+            if not retries:
+                raise
+            _log.warning("%s, writing again", error)
+            self._insert(rows, row_count, first, retries - 1)
+
+    @contextmanager
+    def _dropped_afterwards(self, table: str) -> Iterator[None]:
+        try:
+            yield
+        finally:
+            with self._transaction() as sql:
+                if sql.has_table(table):
+                    sql.run(f"DROP TABLE {table}")
 
     def _write(self, rows: DataFrame, table: str) -> None:
         if self._is_derby:
@@ -170,7 +191,10 @@ class JdbcWarehouse(Warehouse):
 
     def _scan(self, predicates: list[str]) -> DataFrame:
         settings = self.settings
-        reader = self.spark.read.options(preferTimestampNTZ=True, fetchsize=settings.batch_size)
+        # Outside UTC, Spark converts the times that it fetches but not those in the filters that it sends.
+        reader = self.spark.read.options(
+            preferTimestampNTZ=True, fetchsize=settings.batch_size, pushDownPredicate=self._runs_in_utc
+        )
         properties = settings.connection_properties()
         return reader.jdbc(settings.url, settings.table, predicates=predicates, properties=properties)
 
@@ -178,7 +202,7 @@ class JdbcWarehouse(Warehouse):
         """Disjoint conditions that cover the table, cut by its daily row counts into even shares."""
         time, day = '"source_timestamp"', 'CAST("source_timestamp" AS DATE)'
         with self._transaction() as sql:
-            daily = sql.run(
+            daily = sql.query(
                 f"SELECT {day}, COUNT(*) FROM {self.settings.table} WHERE {time} IS NOT NULL GROUP BY {day}"
             )
         counts = {date.fromisoformat(text): int(count) for text, count in daily}

@@ -33,6 +33,8 @@ class Version:
 
 
 class VersionedTable:
+    """The table in the folder `location`, with its rows under `data/` and its history under `versions/`."""
+
     def __init__(self, spark: SparkSession, location: str, schema: StructType):
         self.spark = spark
         self.location = location.rstrip("/")
