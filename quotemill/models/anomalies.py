@@ -1,10 +1,11 @@
 """How unusual each quote is for its coin.
 
 A quote is described by three logarithms: its price, the supply that its cap implies, and its volume.
-Each is compared with the coin's level on the surrounding days. From its daily closes, every coin
-learns how large those deviations usually are and how they go together. The score is the Mahalanobis
-distance under that model, so a price that jumps without its cap stands out more than one that takes
-the cap along. Medians and clipping keep the bad ticks themselves out of the model.
+Each is compared with the coin's level on the days before and on the days after, and the nearer one
+counts, so a lasting change is no anomaly. From its daily closes, every coin learns how large such
+deviations usually are and how they go together. The score is the Mahalanobis distance under that
+model: a price that jumps without its cap stands out more than one that takes the cap along. Medians
+and clipping keep the bad ticks themselves out of the model.
 """
 
 from itertools import combinations
@@ -28,7 +29,9 @@ _PRIOR_DAYS = 5
 # Turns the median absolute deviation of a normal distribution into its standard deviation.
 _MAD_TO_SIGMA = 1.4826
 
-_LEVEL_REACH = 3
+# A level is the median over these of the coin's days, counted from the current one.
+_SIDES = {"before": (-3, -2, -1), "after": (1, 2, 3)}
+
 _FIT_CLIP = 3.0
 _MAX_DEVIATION = 100.0
 
@@ -43,10 +46,7 @@ def score_quotes(facts: DataFrame, threshold: float = 8.0) -> DataFrame:
     # Joining by day as well as coin spreads the busiest coin over many tasks.
     modelled = quotes.select("*", quote_day()).join(_daily_models(facts), ["coin_id", "quote_day"], "left")
     is_possible = _possible_values()
-    deviations = {
-        aspect: (value - F.col(f"{aspect}_level")) / F.col(f"{aspect}_spread")
-        for aspect, value in _aspect_values().items()
-    }
+    deviations = {aspect: _deviation(aspect) for aspect in _ASPECTS}
     bounded = {
         aspect: F.when(~is_possible[aspect], _MAX_DEVIATION).otherwise(clip(F.col(aspect), _MAX_DEVIATION))
         for aspect in _ASPECTS
@@ -54,7 +54,8 @@ def score_quotes(facts: DataFrame, threshold: float = 8.0) -> DataFrame:
     largest = F.greatest(*map(F.abs, _ASPECTS))
     cause = F.coalesce(*(F.when(F.abs(aspect) == largest, aspect) for aspect in _ASPECTS))
     is_anomaly = F.col("anomaly_score") > threshold
-    return _with_distance(modelled.withColumns(deviations).withColumns(bounded)).select(
+    scored = _with_distance(modelled.withColumns(_aspect_values()).withColumns(deviations).withColumns(bounded))
+    return scored.select(
         *quotes.columns, "anomaly_score", is_anomaly.alias("is_anomaly"), F.when(is_anomaly, cause).alias("main_cause")
     )
 
@@ -70,14 +71,22 @@ def _aspect_values() -> dict[str, Column]:
     return {"price": price, "supply": cap - price, "volume": volume}
 
 
+def _deviation(aspect: str) -> Column:
+    """How many spreads the aspect lies from the nearer of its two levels."""
+    behind, ahead = (F.col(aspect) - F.col(f"{aspect}_{side}") for side in _SIDES)
+    nearer = F.when(F.abs(ahead) < F.abs(behind), ahead).otherwise(F.coalesce(behind, ahead))
+    return nearer / F.col(f"{aspect}_spread")
+
+
 def _daily_models(facts: DataFrame) -> DataFrame:
-    """Per coin and day, each aspect's `_level` and `_spread`, and the correlation of each two aspects."""
+    """Per coin and day, each aspect's levels and spread, and the correlation of each two aspects."""
     coin = Window.partitionBy("coin_id")
-    steps = [step for step in range(-_LEVEL_REACH, _LEVEL_REACH + 1) if step]
     levels, spreads, scaled = {}, {}, {}
     for aspect in _ASPECTS:
-        levels[f"{aspect}_level"] = array_median(F.array(*(F.lead(aspect, step).over(coin_days()) for step in steps)))
-        residual = F.col(aspect) - F.col(f"{aspect}_level")
+        for side, steps in _SIDES.items():
+            nearby = F.array(*(F.lead(aspect, step).over(coin_days()) for step in steps))
+            levels[f"{aspect}_{side}"] = array_median(nearby)
+        residual = F.col(aspect) - (F.col(f"{aspect}_before") + F.col(f"{aspect}_after")) / 2
         days = F.count(residual).over(coin)
         observed = F.coalesce(_MAD_TO_SIGMA * F.median(F.abs(residual)).over(coin), F.lit(0.0))
         blended = (observed * days + _DEFAULT_SPREAD[aspect] * _PRIOR_DAYS) / (days + _PRIOR_DAYS)

@@ -163,3 +163,11 @@ def test_planted_faults_are_flagged_by_each_coins_own_standard(spark):
             quotes.append(fact(coin_id=coin, source_timestamp=time, **values))
     scores = score_quotes(table(spark, "fact_market_data", quotes)).collect()
     assert {(row.coin_id, row.source_timestamp): row.main_cause for row in scores} == expected
+
+
+def test_a_lasting_change_of_supply_is_no_anomaly(spark):
+    quotes = [
+        fact(source_timestamp=NOW + timedelta(hours=6 * step), market_cap_usd=900.0 if step < 42 else 1500.0)
+        for step in range(80)
+    ]
+    assert not any(column_of(score_quotes(table(spark, "fact_market_data", quotes)), "is_anomaly"))
