@@ -24,7 +24,7 @@ def watched_correlations(facts: DataFrame, watchlists: DataFrame, block_size: in
     """The Pearson correlation of the daily returns of every two coins that share a watchlist."""
     per_list = _correlate_lists(materialize(return_series(facts), "returns"), watchlists, -np.inf, block_size)
     return per_list.groupBy("coin_a", "coin_b").agg(
-        F.count("*").alias("shared_lists"),
+        F.sum("group.copies").alias("shared_lists"),
         F.min("common_days").alias("common_days"),
         snap_to_zero(F.min("correlation")).alias("correlation"),
     )
@@ -41,11 +41,14 @@ def correlated_groups(facts: DataFrame, watchlists: DataFrame, threshold: float
 
 
 def _correlate_lists(series: DataFrame, watchlists: DataFrame, above: float, block_size: int) -> DataFrame:
-    """One row per watchlist and pair on it whose correlation is defined and exceeds `above`."""
-    members = watchlists.withColumn("coins", F.array_distinct("coin_ids")).select(
-        F.col("watchlist_id").alias("group"), F.size("coins").alias("group_size"), "coins"
+    """One row per distinct list and pair on it whose correlation is defined and exceeds `above`.
+
+    Watchlists with the same coins are scored once, and counted in `group.copies`.
+    """
+    lists = watchlists.groupBy(F.sort_array(F.array_distinct("coin_ids")).alias("coins")).agg(
+        F.struct(F.min("watchlist_id").alias("first"), F.count("*").alias("copies")).alias("group")
     )
-    members = members.select("group", "group_size", F.explode("coins").alias("coin_id"))
+    members = lists.withColumn("group_size", F.size("coins")).withColumn("coin_id", F.explode("coins")).drop("coins")
     scorer = partial(_correlate_tile, above=above)
     return score_pairs(members, series.where(has_enough_returns()), scorer, _SCORES, block_size)
 

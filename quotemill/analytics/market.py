@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quotemill.functions.measures import array_median, snap_to_zero
+from quotemill.functions.times import week_of
 from quotemill.operators.groups import broadcast_days
 from quotemill.operators.series import MIN_RETURNS, daily_returns, daily_values, day_before
 from quotemill.operators.slices import Slices
@@ -58,7 +59,7 @@ def liquidity_by_week(facts: DataFrame) -> DataFrame:
     return (
         daily_values(facts, "volume_24h_usd", "market_cap_usd", zero_counts_for="volume_24h_usd")
         .where(volume.isNotNull())
-        .groupBy("coin_id", F.trunc("quote_day", "week").alias("week_start"))
+        .groupBy("coin_id", week_of(F.col("quote_day")).alias("week_start"))
         .agg(
             F.count("*").cast("int").alias("volume_days"),
             F.avg(volume).alias("mean_volume_usd"),

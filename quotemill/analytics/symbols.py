@@ -1,13 +1,12 @@
 """Ticker symbols, which coins change and share, and which therefore cannot serve as keys."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quotemill.functions.measures import finite_or_null
-from quotemill.functions.times import week_of
 from quotemill.operators.groups import with_group_totals
 from quotemill.operators.series import time_slices, timed_quotes
-from quotemill.operators.slices import count_so_far, next_known
+from quotemill.operators.slices import SLICE, count_so_far, next_known
 from quotemill.schemas import OBSERVATION
 from quotemill.workspace import materialize, overwrite_parquet
 
@@ -15,24 +14,23 @@ from quotemill.workspace import materialize, overwrite_parquet
 def symbol_history(facts: DataFrame) -> DataFrame:
     """One row per coin and unbroken stretch of one symbol, valid from its start to the next one's.
 
-    Symbols rarely change. A week with one symbol is represented by its first quote, and only the other
-    weeks' quotes are put in time order.
+    Symbols rarely change. A slice of a coin's history with one symbol is represented by its first
+    quote, and only the other slices' quotes are put in time order.
     """
     start, symbol = F.col("source_timestamp"), F.col("coin_symbol")
-    quotes = timed_quotes(facts).where(symbol.isNotNull()).select(*OBSERVATION, symbol, week_of(start).alias("week"))
-    weeks = (
-        quotes.groupBy("coin_id", "week", symbol)
-        .agg(F.min(start).alias("source_timestamp"))
-        .withColumn("is_mixed", F.count("*").over(Window.partitionBy("coin_id", "week")) > 1)
-    )
-    weeks = materialize(weeks, "symbol-weeks", divided_by="is_mixed")
+    slices = time_slices(facts)
+    quotes = slices.label(timed_quotes(facts).where(symbol.isNotNull()))
+    uses = quotes.groupBy("coin_id", SLICE, symbol).agg(F.min(start).alias("first"), F.max(start).alias("last"))
+    uses = materialize(uses, "symbol-uses")
+    is_mixed = (F.count("*") > 1) & (F.min("first") < F.max("last"))
+    mixed = uses.groupBy("coin_id", SLICE).agg(is_mixed.alias("is_mixed")).where("is_mixed")
     symbols = (
-        quotes.join(weeks.where("is_mixed"), ["coin_id", "week"], "left_semi")
-        .unionByName(weeks.drop("is_mixed"))
+        quotes.join(materialize(mixed, "mixed-slices"), ["coin_id", SLICE], "left_semi")
+        .select(*OBSERVATION, symbol)
+        .union(uses.select("coin_id", "first", symbol))
         .groupBy(*OBSERVATION)
         .agg(F.max(symbol).alias("coin_symbol"))
     )
-    slices = time_slices(facts)
     changes = slices.where_neighbours(symbols, "coin_symbol", 1, lambda around: ~symbol.eqNullSafe(around[0]))
     versions = slices.with_running(
         materialize(changes.drop("neighbours"), "symbol-changes"),

@@ -11,6 +11,7 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -31,28 +32,27 @@ Scorer = Callable[[np.ndarray, np.ndarray], tuple[np.ndarray, ...]]
 def score_pairs(
     members: DataFrame, series: DataFrame, scorer: Scorer, scores: StructType, block_size: int = BLOCK_SIZE
 ) -> DataFrame:
-    """One row `(coin_a, coin_b, *scores)` per group and accepted pair, with `coin_a` the lesser.
+    """One row `(group, coin_a, coin_b, *scores)` per group and accepted pair, with `coin_a` the lesser.
 
     `members` has a row per `group` and `coin_id`, with the `group_size` or an upper bound on it.
     `series` holds rows of `return_series`.
     """
     blocks = F.ceil(F.col("group_size") / block_size).cast("int")
-    seats = members.select(
-        "group",
-        "coin_id",
-        F.pmod(F.hash("coin_id"), blocks).alias("block"),
-        F.explode(F.sequence(F.lit(0), blocks - 1)).alias("partner"),
-    ).withColumns({"low": F.least("block", "partner"), "high": F.greatest("block", "partner")})
+    seats = (
+        members.join(series, "coin_id")
+        .withColumn("block", F.pmod(F.hash("coin_id"), blocks))
+        .withColumn("partner", F.explode(F.sequence(F.lit(0), blocks - 1)))
+        .withColumns({"low": F.least("block", "partner"), "high": F.greatest("block", "partner")})
+    )
     tile = ("group", "low", "high")
     # A tile is little data and much work, so Spark's sizing by bytes would use too few tasks.
     tiles = (
-        seats.join(series, "coin_id")
-        .repartition(task_count(members.sparkSession), *tile)
+        seats.repartition(task_count(members.sparkSession), *tile)
         .groupBy(*tile)
         .agg(F.sort_array(F.collect_list(F.struct("coin_id", "block", "partner", "days", "returns"))).alias("seats"))
     )
-    schema = struct(struct(coin_a=TEXT, coin_b=TEXT), scores)
-    return tiles.select("seats").mapInArrow(partial(_score_tiles, scorer=scorer, names=schema.names), schema)
+    schema = struct(struct(group=members.schema["group"].dataType, coin_a=TEXT, coin_b=TEXT), scores)
+    return tiles.mapInArrow(partial(_score_tiles, scorer=scorer, names=schema.names), schema)
 
 
 def _score_tiles(batches: Iterator[pa.RecordBatch], scorer: Scorer, names: list[str]) -> Iterator[pa.RecordBatch]:
@@ -60,6 +60,7 @@ def _score_tiles(batches: Iterator[pa.RecordBatch], scorer: Scorer, names: list[
         seats = pa.RecordBatch.from_struct_array(batch["seats"].flatten())
         returns, _ = by_day(seats, missing=np.nan)
         coins, block, partner = seats["coin_id"], seats["block"].to_numpy(), seats["partner"].to_numpy()
+        groups = batch["group"].take(pc.list_parent_indices(batch["seats"]))
         pending, pair_count = [], 0
         for start, end in pairwise([0, *np.cumsum(list_lengths(batch["seats"]))]):
             candidates = np.triu(partner[start:end, None] == block[start:end], k=1)
@@ -68,5 +69,5 @@ def _score_tiles(batches: Iterator[pa.RecordBatch], scorer: Scorer, names: list[
             pair_count += len(first)
             if pair_count >= _PAIRS_PER_BATCH or end == seats.num_rows:
                 first, second, *scores = map(np.concatenate, zip(*pending, strict=True))
-                yield pa.record_batch([coins.take(first), coins.take(second), *scores], names)
+                yield pa.record_batch([groups.take(first), coins.take(first), coins.take(second), *scores], names)
                 pending, pair_count = [], 0

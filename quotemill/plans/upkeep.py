@@ -11,7 +11,7 @@ from quotemill.schemas import DATE, FACT, MEASURES, OBSERVATION, STORED_FILE, TE
 from quotemill.sources.warehouse import ParquetWarehouse, Warehouse
 from quotemill.workspace import set_aside
 
-BUNDLE_BYTES = 256 * 1024 * 1024
+BUNDLE_BYTES = 64 * 1024 * 1024
 
 _MERGED_PART = "week-"
 

@@ -158,7 +158,8 @@ def _watchlists(rng: random.Random) -> list[dict]:
         )
         for number in range(8)
     ]
-    return [*lists, watchlist(8, []), watchlist(9, [f"coin-{number}" for number in range(250, 8, -1)] + ["币"])]
+    long_list = [f"coin-{number}" for number in range(250, 8, -1)] + ["币"]
+    return [*lists, watchlist(8, []), watchlist(9, long_list), watchlist(10, long_list[::-1])]
 
 
 def _service_quote(rng: random.Random, coin: str) -> dict:
