@@ -25,6 +25,7 @@ _OPTIONS = {
     "kind": {"choices": sorted(LIVE_TABLES), "help": "which table to keep"},
     "name": {"choices": sorted(QUERIES), "metavar": "NAME", "help": "one of: %(choices)s"},
     "output": {"help": "folder for the result"},
+    "per_watchlist": {"action": "store_true", "help": "give each watchlist its own folder of eight-column files"},
     "poll_log": {"help": "Parquet folder of recorded calls to the service"},
     "prefix": {"help": "start of the table's name"},
     "preview": {"action": "store_true", "help": "show five rows and write nothing"},

@@ -12,7 +12,7 @@ from quotemill.models import queries as model_queries
 from quotemill.monitoring import loads, raw_files
 from quotemill.monitoring import queries as monitoring_queries
 from quotemill.operators import queries as operator_queries
-from quotemill.operators.staging import preview_staged
+from quotemill.operators.staging import preview_staged, with_poll_times
 from quotemill.plans import extract as extract_jobs
 from quotemill.plans import load as load_jobs
 from quotemill.plans import queries as job_queries
@@ -41,12 +41,19 @@ _CREDENTIAL_VARIABLES = {"user": "QUOTEMILL_DB_USER", "password": "QUOTEMILL_DB_
 
 
 def extract(
-    spark: SparkSession, watchlists: str, endpoint: str, raw_zone: str, snapshots: str, connections: int = 8
+    spark: SparkSession,
+    watchlists: str,
+    endpoint: str,
+    raw_zone: str,
+    snapshots: str,
+    connections: int = 8,
+    per_watchlist: bool = False,
 ) -> int:
     """Poll every watchlist once, land the answers and update the day's CSV snapshots."""
     service = QuoteService(HttpTransport(endpoint), max_concurrent=connections)
     request_rows = watchlist_requests(_read(spark, "watchlists", watchlists))
-    return _report_polls(extract_jobs.extract(request_rows, service, raw_zone, snapshots, utc_now()))
+    report = extract_jobs.extract(request_rows, service, raw_zone, snapshots, utc_now(), per_watchlist=per_watchlist)
+    return _report_polls(report)
 
 
 def land(spark: SparkSession, poll_log: str, raw_zone: str, run_id: str | None = None) -> int:
@@ -54,9 +61,9 @@ def land(spark: SparkSession, poll_log: str, raw_zone: str, run_id: str | None =
     return _report_polls(extract_jobs.extract_raw_json(_read(spark, "api_responses", poll_log), raw_zone, run_id))
 
 
-def snapshot(spark: SparkSession, poll_log: str, snapshots: str) -> None:
+def snapshot(spark: SparkSession, poll_log: str, snapshots: str, per_watchlist: bool = False) -> None:
     """Update the daily CSV snapshots from recorded polls."""
-    extract_jobs.extract_daily_csv(_read(spark, "api_responses", poll_log), snapshots)
+    extract_jobs.extract_daily_csv(_read(spark, "api_responses", poll_log), snapshots, per_watchlist=per_watchlist)
 
 
 def manifest(spark: SparkSession, raw_zone: str, output: str | None = None) -> None:
@@ -99,13 +106,16 @@ def stage_new(
     stream.awaitTermination()
 
 
-def restage(spark: SparkSession, raw_zone: str, processed_zone: str, since: datetime | None = None) -> None:
+def restage(
+    spark: SparkSession, raw_zone: str, processed_zone: str, since: datetime | None = None, recover_times: bool = False
+) -> None:
     """Rebuild the days of a processed zone that late files belong to."""
-    stage_jobs.restage_days(decode_quotes(read_lines(spark, raw_zone)), processed_zone, utc_now(), since)
+    raw = decode_quotes(read_lines(spark, raw_zone))
+    stage_jobs.restage_days(with_poll_times(raw) if recover_times else raw, processed_zone, utc_now(), since)
 
 
 def backfill(spark: SparkSession, snapshots: str, processed_zone: str, rejects: str) -> None:
-    """Stage an archive of eight-column CSV snapshots as fact rows."""
+    """Stage an archive of CSV snapshots as fact rows."""
     stage_jobs.backfill_snapshots(read_files(spark, snapshots), processed_zone, rejects, utc_now())
 
 
@@ -228,7 +238,7 @@ def _open(spark: SparkSession, warehouse: str, table: str) -> Warehouse:
 
 
 def _stream_raw_zone(spark: SparkSession, raw_zone: str) -> DataFrame:
-    return decode_quotes(stream_lines(spark, raw_zone))
+    return with_poll_times(decode_quotes(stream_lines(spark, raw_zone)))
 
 
 def _stream_poll_log(spark: SparkSession, poll_log: str) -> DataFrame:

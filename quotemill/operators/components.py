@@ -24,7 +24,8 @@ _BATCHES_IN_MEMORY = 100
 
 def component_roots(edges: DataFrame) -> DataFrame:
     """`(member, root)` for every node of the two-column `edges` but each component's least, its root."""
-    stars = edges.toDF(*_STARS.names).mapInArrow(_contract, _STARS)
+    # Sorted input makes a repeated task emit the very same stars, of which some may already have been fetched.
+    stars = edges.toDF(*_STARS.names).sortWithinPartitions(*_STARS.names).mapInArrow(_contract, _STARS)
     while True:
         stars = materialize(stars.hint("rebalance", "member").mapInArrow(_contract, _STARS), "components")
         if _are_disjoint(stars):

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from quotemill.functions.measures import nan_to_null
 from quotemill.functions.object_keys import is_parquet, poll_time
-from quotemill.functions.times import coerce_utc, parse_utc, utc_literal
+from quotemill.functions.times import coerce_utc, instant_to_utc, parse_utc, utc_literal
 from quotemill.schemas import FACT, FACT_NAME_OF, MEASURES, TIMES
 
 
@@ -39,9 +39,9 @@ def normalize_utc(rows: DataFrame, columns: Sequence[str] = TIMES) -> DataFrame:
     return rows.withColumns({field.name: coerce_utc(F.col(field.name), field.dataType) for field in present})
 
 
-def stamp_load(rows: DataFrame, load_time: datetime) -> DataFrame:
-    """Give every row the run's one `load_date`."""
-    return rows.withColumn("load_date", utc_literal(load_time))
+def stamp_load(rows: DataFrame, load_time: datetime | None) -> DataFrame:
+    """Give every row one `load_date`: `load_time`, or else the time at which the query or micro-batch starts."""
+    return rows.withColumn("load_date", utc_literal(load_time) if load_time else instant_to_utc(F.current_timestamp()))
 
 
 def recover_source_times(raw: DataFrame) -> DataFrame:
@@ -60,7 +60,16 @@ def recover_source_times(raw: DataFrame) -> DataFrame:
     )
 
 
-def stage_quotes(raw: DataFrame, load_time: datetime, *extra: str) -> DataFrame:
+def with_poll_times(raw: DataFrame, *, keep_own: bool = True) -> DataFrame:
+    """Raw quotes timed by their file's name: those without a usable time or, unless `keep_own`, all.
+
+    The service's answers carry no time unless the poller added one.
+    """
+    own = [parse_utc(F.col("ingestion_timestamp"))] if keep_own else []
+    return raw.withColumn("ingestion_timestamp", F.coalesce(*own, poll_time(F.col("object_key"))))
+
+
+def stage_quotes(raw: DataFrame, load_time: datetime | None, *extra: str) -> DataFrame:
     """Fact rows, followed by the `extra` columns, for the raw quotes that have an id."""
     return (
         rename_to_facts(raw, *extra)
@@ -72,17 +81,6 @@ def stage_quotes(raw: DataFrame, load_time: datetime, *extra: str) -> DataFrame:
     )
 
 
-def stage_with_recovered_times(raw: DataFrame, load_time: datetime) -> DataFrame:
-    """Like `stage_quotes`, but a quote without a usable time gets the one in its file's name."""
-    return stamp_load(recover_source_times(raw), load_time).select(*FACT.names)
-
-
-def stage_with_poll_times(raw: DataFrame, load_time: datetime) -> DataFrame:
-    """Like `stage_quotes`, but every quote gets the time in its file's name."""
-    timed = raw.withColumn("ingestion_timestamp", poll_time(F.col("object_key")))
-    return stage_quotes(timed, load_time)
-
-
 def preview_staged(raw: DataFrame, load_time: datetime, count: int = 5) -> DataFrame:
     """Any `count` rows as staging would write them. Reading stops as soon as there are enough."""
     return stage_quotes(raw, load_time).limit(count)

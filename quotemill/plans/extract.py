@@ -45,22 +45,24 @@ def extract_raw_json(responses: DataFrame, raw_zone: str, landing_id: str | None
     return landed.unionByName(others, allowMissingColumns=True)
 
 
-def extract_daily_csv(responses: DataFrame, folder: str, source: str = DEFAULT_SOURCE) -> DataFrame:
+def extract_daily_csv(
+    responses: DataFrame, folder: str, source: str = DEFAULT_SOURCE, *, per_watchlist: bool = False
+) -> DataFrame:
     """Keep each watchlist's latest good poll of each day as its CSV snapshot, and return all snapshots.
 
     Only days with a good poll are rewritten. In those, a stored snapshot stays if its watchlist has
     no good poll this time, or only an earlier one.
     """
-    return _store_snapshots(last_poll_per_day(answered_polls(responses)), folder, source)
+    return _store_snapshots(last_poll_per_day(answered_polls(responses)), folder, source, per_watchlist)
 
 
-def _store_snapshots(polls: DataFrame, folder: str, source: str) -> DataFrame:
+def _store_snapshots(polls: DataFrame, folder: str, source: str, per_watchlist: bool) -> DataFrame:
     spark = polls.sparkSession
     snapshots = stamp_provenance(coin_rows(polls), source)
     stored = read_snapshots(spark, folder)
     if stored.inputFiles():
         snapshots = _with_stored_snapshots(materialize(snapshots.select(*stored.columns), "snapshots"), stored)
-    replace_days(snapshots, folder)
+    replace_days(snapshots, folder, per_watchlist=per_watchlist)
     return read_snapshots(spark, folder)
 
 
@@ -73,7 +75,14 @@ def _with_stored_snapshots(fresh: DataFrame, stored: DataFrame) -> DataFrame:
 
 
 def extract(
-    request_rows: DataFrame, service: QuoteService, raw_zone: str, snapshot_folder: str, polled_at: datetime
+    request_rows: DataFrame,
+    service: QuoteService,
+    raw_zone: str,
+    snapshot_folder: str,
+    polled_at: datetime,
+    *,
+    source: str = DEFAULT_SOURCE,
+    per_watchlist: bool = False,
 ) -> DataFrame:
     """Poll once, land the answers and update the day's snapshots. Returns `extract_raw_json`'s report.
 
@@ -82,5 +91,5 @@ def extract(
     responses = poll(request_rows, service, polled_at)
     report = extract_raw_json(responses, raw_zone)
     complete = responses.join(responses.where(~has_json_answer()), "watchlist_id", "left_anti")
-    _store_snapshots(answered_polls(complete), snapshot_folder, DEFAULT_SOURCE)
+    _store_snapshots(answered_polls(complete), snapshot_folder, source, per_watchlist)
     return report

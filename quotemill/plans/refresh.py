@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quotemill.functions.times import time_label
-from quotemill.operators.staging import stage_with_poll_times
+from quotemill.operators.staging import stage_quotes, with_poll_times
 from quotemill.plans.load import LoadReport, load_processed_zone
 from quotemill.schemas import FACT_CURRENCY
 from quotemill.sources.quote_service import has_json_answer
@@ -34,7 +34,7 @@ def refresh(
     staged_marker = StoragePath(spark, f"{processed_zone}/_{run_id}")
     if not staged_marker.exists():
         quotes = decode_quotes(read_lines(spark, landing), allow_nan=False)
-        overwrite_parquet(stage_with_poll_times(quotes, load_time), processed_zone)
+        overwrite_parquet(stage_quotes(with_poll_times(quotes, keep_own=False), load_time), processed_zone)
         staged_marker.create_text(landing)
 
     return load_processed_zone(spark, processed_zone, warehouse, run_id)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from quotemill.functions.times import day_of, time_label, utc_literal
 from quotemill.operators.groups import broadcast_days
-from quotemill.operators.staging import stage_quotes, stage_with_recovered_times
+from quotemill.operators.staging import stage_quotes, with_poll_times
 from quotemill.schemas import DATE, FACT, FACT_NAME_OF, RAW_MEASURES, struct
 from quotemill.sources.raw_zone import decode_quotes, read_lines
 from quotemill.sources.snapshot_csv import archive_records
@@ -23,8 +23,8 @@ def stage_raw_zone(
 
     With `recover_times`, a record without a usable time gets the poll time in its file's name.
     """
-    stage = stage_with_recovered_times if recover_times else stage_quotes
-    return overwrite_parquet(stage(decode_quotes(read_lines(spark, raw_zone)), load_time), processed_zone)
+    raw = decode_quotes(read_lines(spark, raw_zone))
+    return overwrite_parquet(stage_quotes(with_poll_times(raw) if recover_times else raw, load_time), processed_zone)
 
 
 def restage_days(

@@ -24,6 +24,9 @@ _ENVELOPE = struct(file_name=TEXT, response_id=LONG, watchlist_id=LONG, vs_curre
 _ENVELOPE_START = f'{{"file_name":"{POLL_FILE_PREFIX}'
 _PAYLOAD_FIELD = ',"payload":'
 
+# Keeps a packed file small enough for the jobs that read files whole.
+_POLLS_PER_FILE = 20_000
+
 
 def land_payloads(responses: DataFrame, raw_zone: str, landing_id: str | None = None) -> str:
     """Add the JSON bodies of `responses` to the zone as one landing, and return its folder.
@@ -39,7 +42,7 @@ def land_payloads(responses: DataFrame, raw_zone: str, landing_id: str | None =
         line = F.concat(header, F.lit(_PAYLOAD_FIELD), single_line(F.col("body")), F.lit("}"))
         draft = f"{raw_zone}/_draft-{uuid.uuid4().hex}"
         lines = named.select(line.alias("value"), day_of(F.col("polled_at")).alias("poll_day"))
-        lines.write.partitionBy("poll_day").text(draft)
+        lines.write.option("maxRecordsPerFile", _POLLS_PER_FILE).partitionBy("poll_day").text(draft)
         landing.publish_from(draft)
     return location
 

@@ -1,7 +1,8 @@
 """Daily CSV snapshots.
 
-A day is one folder, `day=yyyy-MM-dd`. Its files have a header, the eight `SNAPSHOT` columns in
-order, and then the watchlist's id: a file per watchlist and day would mean millions of tiny files.
+A day is one folder, `day=yyyy-MM-dd`. Its files have a header and the eight `SNAPSHOT` columns in
+order. The watchlist's id follows as a ninth column, because a file per watchlist and day would mean
+millions of tiny files. Where watchlists are few, each can have a subfolder instead.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -28,11 +29,15 @@ _FILE_FORMAT = _DIALECT | {
 _MALFORMED = "malformed_line"
 
 
-def replace_days(snapshots: DataFrame, location: str) -> None:
-    """Write snapshot rows. Each day among them is replaced, and every other day is left alone."""
-    by_day = snapshots.select(*_STORED.names, F.col("snapshot_date").alias("day")).hint("rebalance", "day")
+def replace_days(snapshots: DataFrame, location: str, *, per_watchlist: bool = False) -> None:
+    """Write snapshot rows. Each day among them is replaced, and every other day is left alone.
+
+    One location must always be written with the same `per_watchlist`.
+    """
+    folders = ["day", "watchlist_id"] if per_watchlist else ["day"]
+    by_day = snapshots.select(*_STORED.names, F.col("snapshot_date").alias("day")).hint("rebalance", *folders)
     writer = by_day.write.mode("overwrite").options(**_FILE_FORMAT, partitionOverwriteMode="dynamic")
-    writer.partitionBy("day").csv(location)
+    writer.partitionBy(*folders).csv(location)
 
 
 def read_snapshots(spark: SparkSession, location: str) -> DataFrame:
@@ -46,22 +51,24 @@ def read_snapshots(spark: SparkSession, location: str) -> DataFrame:
 
 
 def archive_records(files: DataFrame) -> DataFrame:
-    """The records of archived eight-column files, given as a table of `object_key` and `file_text`.
+    """The records of archived snapshot files, given as a table of `object_key` and `file_text`.
 
     One row per non-empty line after the header, with its `line_no`, the `line`, its eight fields
-    as text in `record`, and `is_malformed` if it has more or fewer.
+    as text in `record`, and `is_malformed` if it has more or fewer. A last column headed
+    `watchlist_id` is not counted.
     """
-    lines = F.split("file_text", r"\r?\n|\r\z")
-    header_no = F.array_position(F.transform(lines, lambda line: line != ""), True)
-    numbered = (
-        files.withColumn("header_no", header_no)
-        .select("object_key", "header_no", F.posexplode(lines).alias("position", "line"))
-        .where((F.col("position") >= F.col("header_no")) & (F.col("line") != ""))
-    )
-    records = numbered.select(
-        "object_key", (F.col("position") + 1).alias("line_no"), "line", _fields(F.col("line")).alias("record")
+    line, lines = F.col("line"), F.col("lines")
+    header_no = F.array_position(F.transform(lines, lambda text: text != ""), True).cast("int")
+    own_fields = F.when(F.col("has_watchlist"), F.regexp_replace(line, r",-?\d+\z", "")).otherwise(line)
+    return (
+        files.withColumn("lines", F.split("file_text", r"\r?\n|\r\z"))
+        .withColumn("header_no", header_no)
+        .withColumn("has_watchlist", F.get(lines, F.col("header_no") - 1).endswith(",watchlist_id"))
+        .select("object_key", "header_no", "has_watchlist", F.posexplode_outer(lines).alias("position", "line"))
+        .where((F.col("position") >= F.col("header_no")) & (line != ""))
+        .select("object_key", (F.col("position") + 1).alias("line_no"), line, _fields(own_fields).alias("record"))
+        .withColumn("is_malformed", F.col("record")[_MALFORMED].isNotNull())
     )
-    return records.withColumn("is_malformed", F.col("record")[_MALFORMED].isNotNull())
 
 
 def _fields(line: Column) -> Column:

@@ -3,11 +3,9 @@
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from quotemill.functions.times import instant_to_utc, utc_now
-from quotemill.operators.staging import loadable_rows, stage_quotes, stage_with_recovered_times
+from quotemill.operators.staging import loadable_rows, stage_quotes, with_poll_times
 from quotemill.operators.validation import is_too_long
 from quotemill.sources.raw_zone import decode_quotes, stream_lines
 from quotemill.sources.warehouse import Warehouse
@@ -30,10 +28,8 @@ def stage_new_files(
     Rows get `load_time` as their `load_date` or, without one, the time of their micro-batch. Earlier
     rows keep theirs, which is what lets `load_new_rows` tell the new from the old.
     """
-    stage = stage_with_recovered_times if recover_times else stage_quotes
-    staged = stage(decode_quotes(stream_lines(spark, raw_zone, files_per_batch)), load_time or utc_now())
-    if load_time is None:
-        staged = staged.withColumn("load_date", instant_to_utc(F.current_timestamp()))
+    raw = decode_quotes(stream_lines(spark, raw_zone, files_per_batch))
+    staged = stage_quotes(with_poll_times(raw) if recover_times else raw, load_time)
     return progress.writer(staged).format("parquet").start(processed_zone)
 
 

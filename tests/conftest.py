@@ -13,7 +13,7 @@ from tests.support import write_dataset
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    """A session in a zone with daylight saving, on which no result may depend."""
+    """A session that retries a failed task once, in a zone with daylight saving on which no result may depend."""
     folder = tmp_path_factory.mktemp("spark")
     settings = {
         "spark.ui.enabled": "false",
@@ -26,7 +26,7 @@ def spark(tmp_path_factory):
         # Small inputs are cut into slices too, so that every test crosses cuts.
         MIN_ROWS_SETTING: "1",
     }
-    session = SparkSession.builder.master("local[*]").config(map=settings).getOrCreate()
+    session = SparkSession.builder.master("local[*, 2]").config(map=settings).getOrCreate()
     session.sparkContext.setLogLevel("OFF")
     return session
 

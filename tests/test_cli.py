@@ -51,11 +51,12 @@ def test_scheduled_reruns_do_not_repeat_history(run, spark, tmp_path):
         assert column_of(ParquetWarehouse(spark, f"{tmp_path}/{name}").read(), "coin_id") == ["one", "two"]
 
 
-def test_refresh_feeds_a_table_of_current_prices(run, capsys):
+@pytest.mark.parametrize(("kind", "source"), [("prices", "processed"), ("candles", "raw")])
+def test_refresh_feeds_the_live_tables(run, capsys, kind, source):
     zones = "--raw-zone @raw --processed-zone @processed"
     assert run(f"refresh --poll-log @log {zones} --warehouse @warehouse --clock {NOW.isoformat()}") == 0
     capsys.readouterr()
-    run("follow --kind prices --source @processed --output @prices --checkpoint @progress")
+    run(f"follow --kind {kind} --source @{source} --output @live --checkpoint @progress")
     assert "two" in capsys.readouterr().out
 
 

@@ -3,12 +3,13 @@
 import re
 
 import pytest
+from pyspark import TaskContext
 
 from quotemill import workspace
 from quotemill.commands import QUERIES
 from quotemill.operators.staging import stage_quotes
-from quotemill.sources.raw_zone import decode_quotes, read_lines
-from tests.support import NOW, write_files
+from quotemill.sources.raw_zone import decode_quotes, find_payloads, land_payloads, read_lines
+from tests.support import NOW, column_of, fact, response, table, write_files
 
 
 def executed_plan(frame) -> str:
@@ -64,3 +65,19 @@ def test_a_cluster_without_a_shared_folder_is_refused(spark, monkeypatch):
     monkeypatch.setattr(spark.sparkContext, "master", "yarn")
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         workspace.work_folder(spark, "trial")
+
+
+def test_tasks_that_die_midway_and_are_repeated_leave_each_row_once(spark, warehouse, tmp_path):
+    def die_on_first_attempt(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise InterruptedError
+
+    def unreliable(rows):
+        return rows.repartition(2).mapInArrow(die_on_first_attempt, rows.schema)
+
+    numbers = list(range(2_500))
+    warehouse.append(unreliable(table(spark, "fact_market_data", (fact(price_usd=float(n)) for n in numbers))))
+    assert column_of(warehouse.read(), "price_usd") == numbers
+    land_payloads(unreliable(table(spark, "api_responses", (response(n, "[]") for n in numbers))), f"{tmp_path}/raw")
+    assert column_of(find_payloads(spark, f"{tmp_path}/raw"), "response_id") == numbers

@@ -9,9 +9,10 @@ from pyspark.errors import PySparkException
 from quotemill.operators.queries import payload_json
 from quotemill.operators.snapshots import answered_polls
 from quotemill.plans.extract import extract_daily_csv, extract_raw_json
+from quotemill.plans.stage import backfill_snapshots
 from quotemill.schemas import RAW, SNAPSHOT
-from quotemill.sources.raw_zone import find_payloads
-from tests.support import NOW, column_of, file_states, response, table, write_dataset
+from quotemill.sources.raw_zone import find_payloads, read_files
+from tests.support import NOW, assert_same_rows, column_of, fact, file_states, response, table, write_dataset
 
 DAY = timedelta(days=1)
 
@@ -54,7 +55,7 @@ def test_payloads_are_found_by_poll_time_without_reading_other_days(spark, tmp_p
 
 
 def test_snapshot_files_start_with_the_eight_columns(spark, tmp_path):
-    coin = {"id": "a", "symbol": "b", "current_price": 88197, "market_cap": 1760436759200, "total_volume": 2.5}
+    coin = {"id": "a", "symbol": "b", "current_price": 41234, "market_cap": 1234567890123, "total_volume": 2.5}
     extract_daily_csv(polls(spark, response(1, json.dumps([coin]))), str(tmp_path), source="feed")
     [path] = tmp_path.glob("day=2025-03-09/*.csv")
     header, line = csv.reader(path.read_text().splitlines())
@@ -63,6 +64,23 @@ def test_snapshot_files_start_with_the_eight_columns(spark, tmp_path):
     assert line[5:] == ["2025-03-09", "2025-03-09T02:30:15.123456+00:00", "feed", "1"]
 
 
+def test_with_a_folder_per_watchlist_files_have_exactly_eight_columns(spark, tmp_path):
+    for number in (1, 2):
+        responses = polls(spark, response(number, answer("a"), watchlist_id=number))
+        snapshots = extract_daily_csv(responses, str(tmp_path), per_watchlist=True)
+    assert column_of(snapshots, "watchlist_id") == [1, 2]
+    [path] = tmp_path.glob("day=2025-03-09/watchlist_id=2/*.csv")
+    assert path.read_text().splitlines()[0] == ",".join(SNAPSHOT.names)
+
+
+@pytest.mark.parametrize("per_watchlist", [False, True])
+def test_snapshots_can_be_backfilled_as_facts(spark, tmp_path, per_watchlist):
+    coin = {"id": "aurum", "symbol": "aur", "current_price": 1.5, "market_cap": 9e11, "total_volume": 40}
+    extract_daily_csv(polls(spark, response(1, json.dumps([coin]))), f"{tmp_path}/csv", per_watchlist=per_watchlist)
+    facts = backfill_snapshots(read_files(spark, f"{tmp_path}/csv"), f"{tmp_path}/out", f"{tmp_path}/bad", NOW)
+    assert_same_rows(facts, [fact(market_cap_usd=9e11)])
+
+
 def test_any_text_survives_the_csv_files(spark, tmp_path):
     rng = random.Random(6)
     texts = ["".join(rng.choices(' \t,"\\\r\n#a🌙\0', k=rng.randrange(1, 5))) for _ in range(2000)]

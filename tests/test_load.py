@@ -177,7 +177,7 @@ def good_poll(spark, coin_id):
     return table(spark, "api_responses", [response(1, json.dumps([coin], indent=2))])
 
 
-@pytest.mark.parametrize("interrupted", ["stage_with_poll_times", "load_processed_zone"])
+@pytest.mark.parametrize("interrupted", ["stage_quotes", "load_processed_zone"])
 def test_a_refresh_restarted_between_stages_loads_each_poll_once(spark, warehouse, tmp_path, monkeypatch, interrupted):
     def run(coin_id, clock):
         return refresh(good_poll(spark, coin_id), f"{tmp_path}/raw", f"{tmp_path}/processed", warehouse, clock)

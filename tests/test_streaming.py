@@ -20,7 +20,7 @@ from quotemill.streaming.alerts import PriceAlerts
 from quotemill.streaming.delivery import load_stream, stage_new_files
 from quotemill.streaming.outages import Incidents
 from quotemill.streaming.polling import poll_on_timers, wall_clock
-from quotemill.streaming.queries import stream_price_alerts
+from quotemill.streaming.queries import stream_latest_prices, stream_price_alerts
 from quotemill.streaming.quotes import CurrentPrices, DistinctQuotes, HourlyCandles
 from quotemill.streaming.runner import Progress
 from tests.support import (
@@ -106,6 +106,12 @@ def test_alerts_equal_a_sequential_walk(spark, data_dir):
     assert_same_rows(stream_price_alerts(spark, data_dir), expected_alerts(data_dir))
 
 
+def test_a_table_stored_as_a_folder_can_be_streamed(spark, tmp_path):
+    for coin in ("a", "b"):
+        write_parquet(tmp_path / f"my data/staged_rows.parquet/{coin}.parquet", "staged_rows", [staged(coin_id=coin)])
+    assert column_of(stream_latest_prices(spark, f"{tmp_path}/my data"), "coin_id") == ["a", "b"]
+
+
 def test_a_late_failure_joins_incidents_on_either_side_of_midnight(spark, tmp_path):
     incidents = Incidents(spark, f"{tmp_path}/table")
     for number, (offsets, sizes) in enumerate([([-180, 0], [1, 1]), ([-90], [3])]):
