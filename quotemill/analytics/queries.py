@@ -57,6 +57,11 @@ def max_drawdown(spark: SparkSession, data_dir: str) -> DataFrame:
     return trends.worst_drawdowns(read_facts(spark, data_dir))
 
 
+def supply_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lasting steps in each coin's supply."""
+    return trends.supply_steps(read_facts(spark, data_dir))
+
+
 def ema_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exponential moving averages and relative strength per coin and day."""
     return trends.smoothed_trends(read_facts(spark, data_dir))

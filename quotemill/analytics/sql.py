@@ -114,6 +114,18 @@ SELECT coin_id, drawdown, min(source_timestamp) FILTER (price_usd = top) AS peak
        min(source_timestamp) FILTER (price_usd >= top AND source_timestamp > trough_at) AS recovered_at
 FROM troughs JOIN points USING (coin_id) GROUP BY ALL"""
 
+SUPPLY_CHANGES = f"""
+WITH quotes AS (SELECT *, market_cap_usd / price_usd AS supply FROM fact_market_data WHERE {PRICED}),
+daily AS (
+    SELECT coin_id, source_timestamp::DATE AS quote_day, last(supply ORDER BY source_timestamp, supply) AS supply
+    FROM quotes WHERE isfinite(supply) AND supply > 0 GROUP BY ALL),
+around AS (
+    SELECT *, list(supply) OVER (PARTITION BY coin_id ORDER BY quote_day ROWS BETWEEN 3 PRECEDING AND 2 FOLLOWING) AS s
+    FROM daily)
+SELECT coin_id, quote_day, s[3] AS previous_supply, supply
+FROM around
+WHERE len(s) = 6 AND (list_min(s[4:]) / list_max(s[:3]) > 1.02 OR list_min(s[:3]) / list_max(s[4:]) > 1.02)"""
+
 EMA_TREND = f"""
 WITH RECURSIVE closes AS (
     SELECT *, row_number() OVER (PARTITION BY coin_id ORDER BY quote_day) AS step FROM ({_CLOSES})),

@@ -76,6 +76,26 @@ def worst_drawdowns(facts: DataFrame) -> DataFrame:
     )
 
 
+def supply_steps(facts: DataFrame, min_change: float = 0.02, days: int = 3) -> DataFrame:
+    """The days on which a coin's supply, its cap over its price, moved to a new level: an unlock or a burn.
+
+    All of `days` values from that day on must differ by more than `min_change` from all of as many
+    before it, so a bad tick is not mistaken for one.
+    """
+    price, cap, supply = F.col("price_usd"), F.col("market_cap_usd"), F.col("supply")
+    before, after = coin_days().rowsBetween(-days, -1), coin_days().rowsBetween(0, days - 1)
+    rose = F.min(supply).over(after) / F.max(supply).over(before)
+    fell = F.min(supply).over(before) / F.max(supply).over(after)
+    is_observed = F.count(supply).over(before) + F.count(supply).over(after) == 2 * days
+    return (
+        daily_values(priced_quotes(facts).withColumn("supply", F.try_divide(cap, price)), "supply")
+        .withColumn("previous_supply", F.lag(supply).over(coin_days()))
+        .withColumn("is_step", is_observed & (F.greatest(rose, fell) > 1 + min_change))
+        .where("is_step")
+        .select("coin_id", "quote_day", "previous_supply", supply)
+    )
+
+
 def smoothed_trends(facts: DataFrame) -> DataFrame:
     """Each close with its 12- and 26-day exponential averages and its 14-day relative strength.
 

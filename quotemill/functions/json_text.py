@@ -22,6 +22,11 @@ def json_options(*, allow_nan: bool) -> dict[str, str]:
     return {"allowSingleQuotes": "false", "allowNonNumericNumbers": str(allow_nan).lower()}
 
 
+def is_blank(text: Column) -> Column:
+    """Whether the text is only white space."""
+    return ~text.rlike(r"(?U)\S")
+
+
 def is_json(text: Column, *, allow_nan: bool = False) -> Column:
     """Whether the text is exactly one well-formed JSON value. False for null."""
     marked = F.concat(F.lit("["), text, F.lit(f',"{_END}"]'))

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from quotemill.functions.binding import let
 from quotemill.functions.measures import array_median
-from quotemill.operators.series import price_points, time_slices
+from quotemill.functions.times import earliness
+from quotemill.operators.series import price_points, priced_quotes, time_slices
 from quotemill.schemas import OBSERVATION
 
 
@@ -18,6 +19,28 @@ def frozen_runs(facts: DataFrame, min_points: int = 5, min_duration: timedelta =
     return runs.select("coin_id", "run_start", "run_end", "price_usd", "points")
 
 
+def revisions(facts: DataFrame) -> DataFrame:
+    """The observations whose latest load has another price than their first, taking each load's highest."""
+    load_date, price, first, last = F.col("load_date"), F.col("price_usd"), F.col("first"), F.col("last")
+    return (
+        priced_quotes(facts)
+        .where(load_date.isNotNull())
+        .groupBy(*OBSERVATION)
+        .agg(
+            F.max(F.struct(earliness(load_date), price, load_date)).alias("first"),
+            F.max(F.struct(load_date, price)).alias("last"),
+        )
+        .where(first.price_usd != last.price_usd)
+        .select(
+            *OBSERVATION,
+            first.load_date.alias("first_loaded"),
+            first.price_usd.alias("first_usd"),
+            last.load_date.alias("last_loaded"),
+            last.price_usd.alias("last_usd"),
+        )
+    )
+
+
 def spikes(facts: DataFrame, factor: float = 3.0, reach: int = 3) -> DataFrame:
     """The points more than `factor` away from the median of the `reach` points on either side.
 

@@ -27,6 +27,16 @@ def landing_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     return raw_files.manifest(read_table(spark, data_dir, "landed_files"))
 
 
+def replayed_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The landed files that are copies of earlier ones."""
+    return raw_files.replays(read_table(spark, data_dir, "landed_files"))
+
+
+def staging_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day, the landed lines and records and how many of them staging keeps."""
+    return raw_files.funnel(file_lines(read_text_table(spark, data_dir, "landed_files")))
+
+
 def schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fields and value kinds that landed on each day."""
     return raw_files.field_census(file_lines(read_text_table(spark, data_dir, "landed_files")))
@@ -57,6 +67,11 @@ def frozen_price_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     return prices.frozen_runs(read_facts(spark, data_dir))
 
 
+def price_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The prices that a later load changed."""
+    return prices.revisions(read_facts(spark, data_dir))
+
+
 def price_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The prices more than three times off their neighbours'."""
     return prices.spikes(read_facts(spark, data_dir))

@@ -3,12 +3,15 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from quotemill.functions.object_keys import poll_time
-from quotemill.functions.times import day_of
+from quotemill.functions.binding import let
+from quotemill.functions.json_text import is_blank, json_records
+from quotemill.functions.object_keys import file_name, poll_time
+from quotemill.functions.times import day_of, parse_utc
 from quotemill.operators.discovery import untyped_records
-from quotemill.operators.groups import broadcast_days
+from quotemill.operators.groups import broadcast_days, with_group_totals
 from quotemill.schemas import RAW
 from quotemill.sources.raw_zone import unpack
+from quotemill.workspace import materialize
 
 # The JSON kind of a value by how its variant type's name starts. Every other type is a number.
 _JSON_KINDS = {"VOID": "null", "BOOL": "boolean", "STRI": "string", "ARRA": "array", "OBJE": "object"}
@@ -21,6 +24,52 @@ def manifest(files: DataFrame) -> DataFrame:
     return files.select("object_key", size.alias("size_bytes"), "landed_at", polled.alias("poll_time"))
 
 
+def replays(files: DataFrame) -> DataFrame:
+    """The files that repeat an earlier one, name and text alike, under another key. Staging counts them twice."""
+    fingerprint = F.sha2(F.concat_ws("/", file_name(F.col("object_key")), "file_text"), 256).alias("fingerprint")
+    fingerprints = materialize(files.select("object_key", "landed_at", fingerprint), "fingerprints")
+    arrival, original = F.struct("landed_at", "object_key"), F.col("original")
+    return (
+        with_group_totals(fingerprints, "fingerprint", "object_key", original=(F.min, arrival))
+        .where(arrival > original)
+        .select(
+            "object_key",
+            "landed_at",
+            original.object_key.alias("original_key"),
+            original.landed_at.alias("original_landed_at"),
+        )
+    )
+
+
+def funnel(lines: DataFrame) -> DataFrame:
+    """Per landing day, how many raw lines become how many staged rows, and where the others go."""
+    line = F.col("line")
+
+    def tally(records: Column) -> Column:
+        keyed = F.filter(records, lambda record: record.id.isNotNull())
+        untimed = F.filter(keyed, lambda record: parse_utc(record.ingestion_timestamp).isNull())
+        sizes = {"records": records, "staged_rows": keyed, "untimed_rows": untimed}
+        return F.struct(*(F.array_size(array).alias(name) for name, array in sizes.items()))
+
+    def total(name: str) -> Column:
+        return F.zeroifnull(F.sum(F.col("tally")[name]))
+
+    return (
+        unpack(lines)
+        .where(~is_blank(line))
+        .select(day_of(F.col("landed_at")).alias("landed_day"), let(json_records(line, RAW), tally).alias("tally"))
+        .groupBy("landed_day")
+        .agg(
+            F.count("*").alias("lines"),
+            F.count_if(F.col("tally.records").isNull()).alias("unreadable_lines"),
+            total("records").alias("records"),
+            (total("records") - total("staged_rows")).alias("unkeyed_records"),
+            total("staged_rows").alias("staged_rows"),
+            total("untimed_rows").alias("untimed_rows"),
+        )
+    )
+
+
 def field_census(lines: DataFrame) -> DataFrame:
     """Per day, how many records have each top-level field with each kind of value.
 

@@ -7,7 +7,11 @@ from quotemill.operators.sql import (
     NORMALIZE_MISSING,
     POLL_TIME,
     PRICE_POINTS,
+    PRICED,
+    VISIBLE_LINES,
+    iso_time,
     json_objects,
+    json_records,
 )
 
 POLL_HEALTH = f"""
@@ -43,6 +47,25 @@ FROM asked WHERE coin_id <> '' GROUP BY ALL HAVING misses > 0"""
 LANDING_MANIFEST = f"""
 SELECT object_key, strlen(file_text) AS size_bytes, landed_at, {POLL_TIME} AS poll_time FROM landed_files"""
 
+REPLAYED_FILES = """
+SELECT object_key, landed_at, first(object_key) OVER alike AS original_key,
+       first(landed_at) OVER alike AS original_landed_at
+FROM landed_files
+WINDOW alike AS (PARTITION BY split_part(object_key, '/', -1), file_text ORDER BY landed_at, object_key)
+QUALIFY row_number() OVER alike > 1"""
+
+STAGING_FUNNEL = rf"""
+WITH line_counts AS (
+    SELECT landed_at::DATE AS landed_day, count(*) AS lines,
+           count(*) FILTER (({json_records("line")}) IS NULL) AS unreadable_lines
+    FROM ({VISIBLE_LINES}) WHERE regexp_matches(line, '\S') GROUP BY ALL),
+fields AS (
+    SELECT landed_at::DATE AS landed_day, record, record->>'id' AS id, record->>'ingestion_timestamp' AS written
+    FROM ({LANDED_RECORDS}))
+SELECT landed_day, lines, unreadable_lines, count(record) AS records, count(record) - count(id) AS unkeyed_records,
+       count(id) AS staged_rows, count(id) FILTER (({iso_time("written")}) IS NULL) AS untimed_rows
+FROM line_counts LEFT JOIN fields USING (landed_day) GROUP BY ALL"""
+
 SCHEMA_DRIFT = f"""
 WITH records AS (
     SELECT landed_at::DATE AS landed_day, record, count(*) OVER (PARTITION BY landed_day) AS day_records
@@ -109,6 +132,13 @@ FROM (SELECT *, row_number() OVER (PARTITION BY coin_id ORDER BY source_timestam
       FROM ({PRICE_POINTS}))
 GROUP BY coin_id, price_usd, run HAVING points >= 5 AND run_end >= run_start + INTERVAL 24 HOURS"""
 
+PRICE_REVISIONS = f"""
+SELECT coin_id, source_timestamp, min(load_date) AS first_loaded, arg_min(price_usd, load_date) AS first_usd,
+       max(load_date) AS last_loaded, arg_max(price_usd, load_date) AS last_usd
+FROM (SELECT coin_id, source_timestamp, load_date, max(price_usd) AS price_usd
+      FROM fact_market_data WHERE {PRICED} GROUP BY ALL)
+GROUP BY ALL HAVING first_usd <> last_usd"""
+
 PRICE_SPIKES = f"""
 SELECT *, median(price_usd) OVER neighbours AS typical_usd, price_usd / typical_usd AS price_ratio
 FROM ({PRICE_POINTS})

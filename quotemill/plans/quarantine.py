@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from quotemill.functions.json_text import as_json_array, json_options, json_records
+from quotemill.functions.json_text import as_json_array, is_blank, json_options, json_records
 from quotemill.schemas import RAW, RAW_MEASURES, TEXT, struct
 from quotemill.sources.raw_zone import file_lines, unpack
 from quotemill.workspace import overwrite_parquet
@@ -34,7 +34,7 @@ def staging_losses(files: DataFrame) -> DataFrame:
     )
     return (
         unpack(file_lines(files))
-        .where(line.rlike(r"(?U)\S"))
+        .where(~is_blank(line))
         .withColumn("records", json_records(line, RAW))
         .select("object_key", "line_no", F.posexplode(findings).alias("position", "finding"))
         .where(F.col("finding.reason").isNotNull())

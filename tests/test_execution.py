@@ -22,6 +22,11 @@ def test_staging_needs_no_shuffle_and_no_python(spark, tmp_path):
     assert not re.search("Exchange|Python|Arrow", executed_plan(staged))
 
 
+@pytest.mark.parametrize("name", ["staging_funnel", "poll_health", "unanswered_coins", "snapshot_project"])
+def test_each_text_is_decoded_once(spark, sample_dir, name):
+    assert executed_plan(QUERIES[name](spark, sample_dir)).count("from_json(StructField(arrays") == 1
+
+
 def test_verification_keeps_five_rows_per_task_instead_of_sorting(spark, sample_dir):
     plan = executed_plan(QUERIES["latest_loaded"](spark, sample_dir))
     assert "TakeOrderedAndProject(limit=5" in plan
