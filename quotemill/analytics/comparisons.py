@@ -9,15 +9,14 @@ from datetime import timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import MapType
 
 from quotemill.operators.series import price_points, priced_quotes, time_slices
 from quotemill.operators.slices import Slices, greatest_so_far, next_known
 from quotemill.schemas import DOUBLE, OBSERVATION, TEXT, TIME, struct
-from quotemill.workspace import materialize
+from quotemill.workspace import materialize, no_rows
 
 _MAX_BASE_AGE = timedelta(hours=24)
-_POINT = struct(source_timestamp=TIME, price_usd=DOUBLE)
+_RATES = struct(coin_id=TEXT, source_timestamp=TIME, base_id=TEXT, base_timestamp=TIME, cross_rate=DOUBLE)
 
 
 def price_changes(
@@ -80,10 +79,13 @@ def _market_points(facts: DataFrame) -> DataFrame:
 
 
 def _rates(points: DataFrame, base_ids: Sequence[str], max_age: timedelta) -> DataFrame:
+    """Carry each base's latest point along the timeline, and divide the other points by it."""
+    if not base_ids:
+        return no_rows(points.sparkSession, _RATES)
     coin, time, price, base = F.col("coin_id"), F.col("source_timestamp"), F.col("price_usd"), F.col("base")
     point = F.struct(time, price)
     latest = {f"base_{number}": F.when(coin == base_id, point) for number, base_id in enumerate(base_ids)}
-    bases = F.map_from_arrays(F.lit(list(base_ids)), F.array(*latest)).cast(MapType(TEXT, _POINT))
+    bases = F.map_from_arrays(F.lit(list(base_ids)), F.array(*latest))
     return (
         Slices.balancing(points, "market", "source_timestamp")
         .with_greatest_as_of(points, latest)

@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
+from quotemill.analytics.comparisons import rates_against
 from quotemill.analytics.correlations import watched_correlations
 from quotemill.analytics.sql import RETURN_CORRELATIONS
 from quotemill.operators.anchors import Band
@@ -121,6 +122,13 @@ def test_tiling_a_watchlist_changes_no_pair(spark, awkward_dir):
     assert_matches_sql(result, awkward_dir, RETURN_CORRELATIONS)
 
 
+def test_rates_against_a_chosen_base_use_no_future_or_stale_price(spark):
+    hour = timedelta(hours=1)
+    quotes = [fact(coin_id="base", price_usd=3.0), *(fact(source_timestamp=NOW + at * hour) for at in range(-1, 4))]
+    rates = rates_against(table(spark, "fact_market_data", quotes), ["base"], max_age=2 * hour)
+    assert sorted(rates.collect()) == [("aurum", NOW + at * hour, "base", NOW, 0.5) for at in range(3)]
+
+
 def test_components_spanning_many_partitions(spark):
     rng = random.Random(3)
     nodes = [f"n{number:03}" for number in range(300)]
