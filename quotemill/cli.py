@@ -23,6 +23,7 @@ _OPTIONS = {
     "endpoint": {"help": "URL of the quote service"},
     "every": {"help": "keep running, with this interval between batches, such as '1 minute'"},
     "kind": {"choices": sorted(LIVE_TABLES), "help": "which table to keep"},
+    "location": {"help": "folder that holds a table's data and versions"},
     "name": {"choices": sorted(QUERIES), "metavar": "NAME", "help": "one of: %(choices)s"},
     "output": {"help": "folder for the result"},
     "per_watchlist": {"action": "store_true", "help": "give each watchlist its own folder of eight-column files"},

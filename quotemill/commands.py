@@ -21,13 +21,14 @@ from quotemill.plans import upkeep
 from quotemill.plans.catalog import catalog_raw_zone
 from quotemill.plans.quarantine import quarantine_raw_files
 from quotemill.plans.refresh import refresh as refresh_warehouse
-from quotemill.schemas import TABLES
+from quotemill.schemas import FACT, TABLES
 from quotemill.sources import queries as source_queries
 from quotemill.sources.jdbc_warehouse import FACT_TABLE, JdbcSettings, JdbcWarehouse
 from quotemill.sources.processed_zone import read_processed_zone, stream_processed_zone
 from quotemill.sources.quote_service import HttpTransport, QuoteService, watchlist_requests
 from quotemill.sources.raw_zone import decode_quotes, read_files, read_lines, stream_lines
 from quotemill.sources.storage import file_stream
+from quotemill.sources.versioned_table import VersionedTable
 from quotemill.sources.warehouse import ParquetWarehouse, Warehouse
 from quotemill.streaming import delivery, polling
 from quotemill.streaming import queries as stream_queries
@@ -196,6 +197,12 @@ def compact(spark: SparkSession, raw_zone: str, archive: str) -> None:
     _deliver(upkeep.compact_files(read_files(spark, raw_zone), archive), None)
 
 
+def unused(spark: SparkSession, location: str) -> None:
+    """List the folders that an idle Parquet warehouse or live table no longer needs."""
+    for folder in VersionedTable(spark, location, FACT).unused_folders():
+        print(folder)
+
+
 def poll(
     spark: SparkSession,
     watchlists: str,
@@ -267,7 +274,7 @@ COMMANDS = (
     *(extract, poll, land, snapshot, manifest, catalog),
     *(stage, stage_new, restage, backfill, quarantine),
     *(load, load_new, load_stream, resume, refresh, verify, export),
-    *(upsert, dedup, compact, follow, query),
+    *(upsert, dedup, compact, unused, follow, query),
 )
 
 LIVE_TABLES = {

@@ -39,8 +39,8 @@ _MAX_DEVIATION = 100.0
 def score_quotes(facts: DataFrame, threshold: float = 8.0) -> DataFrame:
     """Every distinct timed quote with its `copies`, `anomaly_score`, `is_anomaly` and `main_cause`.
 
-    A missing measure is left out of the score. An impossible one, such as a negative price, counts
-    as the largest deviation there is.
+    A measure that is missing, or has no other day to be compared with, is left out of the score. An
+    impossible one, such as a negative price, counts as the largest deviation there is.
     """
     quotes = normalize_missing(timed_quotes(facts)).groupBy(*OBSERVATION, *MEASURES).agg(F.count("*").alias("copies"))
     # Joining by day as well as coin spreads the busiest coin over many tasks.

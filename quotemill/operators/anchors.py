@@ -52,11 +52,12 @@ class Band:
             .mapInArrow(self._walk, ANCHOR)
         )
 
-    def _is_left(self, price: float | np.ndarray, anchor: float) -> bool | np.ndarray:
+    def _is_outside(self, price: float | np.ndarray, anchor: float) -> bool | np.ndarray:
         ratio = price / anchor
         return (ratio > self.rise) | (ratio < self.fall)
 
     def _exits(self, rows: pa.Table) -> pa.Table:
+        """Step 1: a slice's new highs and lows, each with the slice's last anchor if it were the first."""
         prices = rows.sort_by("source_timestamp")["price_usd"].to_numpy()
         widens = (prices[1:] > np.maximum.accumulate(prices)[:-1]) | (prices[1:] < np.minimum.accumulate(prices)[:-1])
         positions = np.flatnonzero(np.r_[True, widens])
@@ -72,12 +73,12 @@ class Band:
 
         def next_anchor(position: int) -> int | None:
             anchor, start, next_block = prices[position], position, position // width + 1
-            if not self._is_left(prices[start : start + width], anchor).any():
-                has_one = self._is_left(highs[next_block:], anchor) | self._is_left(lows[next_block:], anchor)
+            if not self._is_outside(prices[start : start + width], anchor).any():
+                has_one = self._is_outside(highs[next_block:], anchor) | self._is_outside(lows[next_block:], anchor)
                 if not has_one.any():
                     return None
                 start = (next_block + int(has_one.argmax())) * width
-            return start + int(self._is_left(prices[start : start + width], anchor).argmax())
+            return start + int(self._is_outside(prices[start : start + width], anchor).argmax())
 
         end_of: dict[int, int] = {}
         for start in starts:
@@ -88,6 +89,7 @@ class Band:
         return [end_of[start] for start in starts]
 
     def _entries(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Step 2: the anchor that each slice inherits, from the exits in order."""
         coin = number = anchor = None
         is_settled = False
         for batch in batches:
@@ -98,18 +100,19 @@ class Band:
                     coin, number, is_settled = row_coin, row_number, False
                     openings.append(index)
                     entries.append(anchor)
-                if not is_settled and (anchor is None or self._is_left(price, anchor)):
+                if not is_settled and (anchor is None or self._is_outside(price, anchor)):
                     anchor, is_settled = exit_price, True
             yield _picked(batch, openings, entries, _ENTRY.names)
 
     def _walk(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Step 3: the anchors among points that come slice by slice, in time order."""
         coin = number = anchor = None
         for batch in batches:
             found, previous = [], []
             for index, (row_coin, price, row_number, entry) in enumerate(_rows(batch.drop_columns("source_timestamp"))):
                 if row_number != number or row_coin != coin:
                     coin, number, anchor = row_coin, row_number, entry
-                if anchor is None or self._is_left(price, anchor):
+                if anchor is None or self._is_outside(price, anchor):
                     found.append(index)
                     previous.append(anchor)
                     anchor = price

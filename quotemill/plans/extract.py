@@ -15,7 +15,7 @@ from quotemill.operators.snapshots import (
     stamp_provenance,
 )
 from quotemill.schemas import FACT_CURRENCY, TABLES
-from quotemill.sources.quote_service import QuoteService, has_json_answer
+from quotemill.sources.quote_service import QuoteService, answered_coins, has_json_answer
 from quotemill.sources.raw_zone import find_payloads, land_payloads
 from quotemill.sources.snapshot_csv import read_snapshots, replace_days
 from quotemill.workspace import materialize
@@ -90,6 +90,6 @@ def extract(
     """
     responses = poll(request_rows, service, polled_at)
     report = extract_raw_json(responses, raw_zone)
-    complete = responses.join(responses.where(~has_json_answer()), "watchlist_id", "left_anti")
+    complete = responses.join(responses.where(answered_coins().isNull()), "watchlist_id", "left_anti")
     _store_snapshots(answered_polls(complete), snapshot_folder, source, per_watchlist)
     return report

@@ -5,6 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from quotemill.schemas import TABLES
+from quotemill.sources.storage import file_stream
 
 # The clock of every job that runs over a recorded dataset, fixed so that its results can be repeated.
 REPLAY_CLOCK = datetime(2025, 4, 10, 2)
@@ -38,4 +39,4 @@ def read_text_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One table of the dataset as a file stream, under its declared schema."""
     # A file stream accepts a single file only through a glob; this one matches a file or a folder.
-    return spark.readStream.schema(TABLES[name]).parquet(table_location(data_dir, f"{{{name}}}"))
+    return file_stream(spark).schema(TABLES[name]).parquet(table_location(data_dir, f"{{{name}}}"))

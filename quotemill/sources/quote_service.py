@@ -84,6 +84,11 @@ def has_json_answer() -> Column:
     return is_success(F.col("http_status")) & is_json(F.col("body"))
 
 
+def answered_coins() -> Column:
+    """The coins in a response, with the five fields of a quote; null unless it is a successful array of objects."""
+    return F.when(is_success(F.col("http_status")), json_array_objects(F.col("body"), TABLES["service_quotes"]))
+
+
 def _requestable_ids(coin_ids: Column) -> Column:
     """The distinct entries that can stand in a comma-joined list."""
     return F.array_distinct(F.filter(coin_ids, lambda coin: (coin != "") & ~coin.contains(",")))
@@ -119,9 +124,8 @@ def watchlist_requests(watchlists: DataFrame, batch_size: int = IDS_PER_REQUEST)
 def fetch_quotes(request_rows: DataFrame, service: QuoteService) -> DataFrame:
     """One row per coin in the answers to `request_rows`. Raises unless each is a successful array of coins."""
     answers = service.send(request_rows)
-    coins = json_array_objects(F.col("body"), TABLES["service_quotes"])
-    failures = answers.where(~is_success(F.col("http_status")) | coins.isNull())
+    failures = answers.where(answered_coins().isNull())
     count, example = failures.agg(F.count("*"), F.min(F.struct("ids", "http_status"))).first()
     if count:
         raise RuntimeError(f"{count} requests got no usable answer, such as {example.asDict()}")
-    return answers.select(F.inline(coins))
+    return answers.select(F.inline(answered_coins()))

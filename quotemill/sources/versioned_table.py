@@ -74,8 +74,7 @@ class VersionedTable:
         folder = _DATA + uuid.uuid4().hex
         balanced = rows.withColumn(_PART, part).hint("rebalance", _PART)
         balanced.write.partitionBy(_PART).parquet(self._resolve(folder))
-        names = StoragePath(self.spark, self._resolve(folder)).child_names()
-        return {name.partition("=")[2]: f"{folder}/{name}" for name in names if name.startswith(_PART)}
+        return self._parts_in(folder)
 
     def commit(
         self, base: Version, added: dict[str, str], removed: Iterable[str] = (), notes: dict | None = None
@@ -85,6 +84,21 @@ class VersionedTable:
         content = {"parts": kept | added, "notes": base.notes | (notes or {})}
         self._version_file(base.number + 1).create_text(json.dumps(content))
 
+    def unused_folders(self) -> list[str]:
+        """The folders of earlier versions and of failed writes, for a retention job to expire.
+
+        A write in progress looks like a failed one, so ask only while none is.
+        """
+        used, unused = set(self.current().parts.values()), []
+        for name in StoragePath(self.spark, self._resolve(_DATA)).child_names():
+            folders = self._parts_in(_DATA + name).values() or [_DATA + name]
+            unused += [self._resolve(folder) for folder in folders if folder not in used]
+        return unused
+
+    def _parts_in(self, folder: str) -> dict[str, str]:
+        names = StoragePath(self.spark, self._resolve(folder)).child_names()
+        return {name.partition("=")[2]: f"{folder}/{name}" for name in names if name.startswith(f"{_PART}=")}
+
     def _version_file(self, number: int) -> StoragePath:
         return StoragePath(self.spark, f"{self.location}/versions/{number:010d}.json")
 

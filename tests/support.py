@@ -59,6 +59,8 @@ def fake_service() -> QuoteService:
             raise TimeoutError
         if "causes-html" in ids:
             return 200, "<html>"
+        if "causes-error-object" in ids:
+            return 200, '{"status": "rebuilding"}'
         return 429 if "causes-429" in ids else 200, json.dumps([{"id": coin} for coin in ids if coin != "unknown"])
 
     return QuoteService(transport, max_concurrent=2)

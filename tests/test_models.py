@@ -55,6 +55,18 @@ def test_large_moves_are_ranked_better_than_chance(spark, sample_dir):
     assert (chance[is_large == 1][:, None] > chance[is_large == 0]).mean() >= 0.6
 
 
+def test_wild_coins_get_higher_chances_than_calm_ones_and_a_newcomer_one_between(spark):
+    rng = random.Random(10)
+    sizes = {f"{kind}-{number}": size for kind, size in {"calm": 0.02, "wild": 0.1}.items() for number in range(10)}
+    quotes = facts_with_returns({coin: [rng.gauss(0, size) for _ in range(50)] for coin, size in sizes.items()})
+    quotes += [fact(coin_id="new", source_timestamp=NOW + timedelta(days=day)) for day in (49, 50)]
+    quotes += [*quotes[:30], fact(coin_id=None), fact(coin_id="calm-0", price_usd=math.nan)]
+    chances = predict_large_moves(table(spark, "fact_market_data", quotes))
+    means = dict(chances.groupBy(F.substring_index("coin_id", "-", 1)).avg("probability").collect())
+    assert means["calm"] < 0.1 and means["wild"] > 0.5
+    assert means["calm"] < means["new"] < means["wild"]
+
+
 @pytest.mark.parametrize("model", [forecast_volumes, predict_large_moves])
 def test_a_prediction_uses_nothing_from_its_own_day_or_later(spark, awkward_dir, model):
     facts, turning_day = read_facts(spark, awkward_dir), F.lit("2025-03-20").cast("date")

@@ -46,7 +46,7 @@ def test_each_known_coin_is_fetched_once(spark):
     assert column_of(quotes, "id") == MANY_COINS
 
 
-@pytest.mark.parametrize("coin", ["causes-429", "causes-timeout", "causes-html"])
+@pytest.mark.parametrize("coin", ["causes-429", "causes-timeout", "causes-html", "causes-error-object"])
 def test_one_bad_answer_fails_the_fetch(spark, coin):
     request_rows = watchlist_requests(table(spark, "watchlists", [watchlist(1, ["a"]), watchlist(2, [coin])]))
     with pytest.raises(RuntimeError, match=coin):
@@ -70,9 +70,10 @@ def test_a_long_watchlist_is_one_snapshot_unless_a_part_fails(spark, tmp_path):
         watchlist(1, MANY_COINS),
         watchlist(2, [*MANY_COINS, "causes-429"]),
         watchlist(3, ["a"], vs_currency="eur"),
+        watchlist(4, [*MANY_COINS, "causes-error-object"]),
     ]
     request_rows = watchlist_requests(table(spark, "watchlists", lists))
     report = extract(request_rows, fake_service(), f"{tmp_path}/raw", f"{tmp_path}/csv", NOW)
-    assert column_of(report, "outcome") == ["failed", *["landed"] * 5, "skipped"]
+    assert column_of(report, "outcome") == ["failed", *["landed"] * 8, "skipped"]
     snapshots = rows_of(read_snapshots(spark, f"{tmp_path}/csv"))
     assert sorted((row["watchlist_id"], row["coin_id"]) for row in snapshots) == [(1, coin) for coin in MANY_COINS]

@@ -47,6 +47,10 @@ def test_a_merge_stopped_before_its_commit_changes_nothing_and_can_be_restarted(
     assert_same_rows(lake.read(), before)
     assert column_of(upsert(new, lake, f"{tmp_path}/rejects"), "coin_id") == ["aurum", "aurum", "new"]
     assert spark.read.parquet(f"{tmp_path}/rejects").count() == 1
+    # The first load, and the two weeks that the stopped merge wrote.
+    unused = lake.table.unused_folders()
+    assert len(unused) == 3
+    assert not any(folder in file for folder in unused for file in lake.read().inputFiles())
 
 
 def test_a_second_writer_of_the_same_version_fails(lake):
