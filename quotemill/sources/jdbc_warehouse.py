@@ -55,7 +55,7 @@ class JdbcSettings:
         return defaults | self.properties
 
 
-class _SpoiledIntakeError(RuntimeError):
+class _SpoiledIntakeError(OSError):
     """The intake table does not hold as many rows as were sent."""
 
 

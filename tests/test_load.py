@@ -93,6 +93,12 @@ def test_appending_goes_by_name_and_applies_a_load_id_once(spark, warehouse):
     assert_same_rows(warehouse.read(), [fact()] * 2)
 
 
+def test_a_series_remembers_its_latest_load_and_never_loses_an_earlier_one(spark, warehouse):
+    for number, (load_id, series) in enumerate([("a", "x"), ("a", "y"), ("b", "x"), ("b", "x"), ("a", "x")]):
+        warehouse.append(facts(spark, fact(price_usd=float(number))), load_id, series)
+    assert column_of(warehouse.read(), "price_usd") == [0, 1, 2, 4]
+
+
 def test_a_write_that_fails_midway_stores_nothing(spark, warehouse):
     warehouse.append(facts(spark, fact()))
     rows = facts(spark, *(fact(price_usd=float(price)) for price in range(40))).repartition(4)
