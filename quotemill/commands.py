@@ -271,10 +271,30 @@ def _report_load(report: load_jobs.LoadReport) -> int:
 
 
 COMMANDS = (
-    *(extract, poll, land, snapshot, manifest, catalog),
-    *(stage, stage_new, restage, backfill, quarantine),
-    *(load, load_new, load_stream, resume, refresh, verify, export),
-    *(upsert, dedup, compact, unused, follow, query),
+    extract,
+    poll,
+    land,
+    snapshot,
+    manifest,
+    catalog,
+    quarantine,
+    stage,
+    stage_new,
+    restage,
+    backfill,
+    load,
+    load_new,
+    load_stream,
+    resume,
+    refresh,
+    verify,
+    export,
+    upsert,
+    dedup,
+    compact,
+    unused,
+    follow,
+    query,
 )
 
 LIVE_TABLES = {

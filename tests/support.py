@@ -156,8 +156,9 @@ def return_matrix(data_dir: str) -> tuple[list, list, np.ndarray]:
     return list(matrix.index), list(matrix.columns), matrix.to_numpy()
 
 
-def assert_matches_sql(frame: DataFrame, data_dir: str, sql: str) -> None:
-    actual, expected = frame.toArrow(), run_sql(data_dir, sql)
+def assert_matches_sql(actual: DataFrame | pa.Table, data_dir: str, sql: str) -> None:
+    actual = actual.toArrow() if isinstance(actual, DataFrame) else actual
+    expected = run_sql(data_dir, sql)
     assert (actual.schema.names, actual.schema.types) == (expected.schema.names, expected.schema.types)
     assert_same_rows(actual.to_pylist(), expected.to_pylist())
 
