@@ -1,8 +1,12 @@
-"""Tables of quotes that follow a stream: distinct quotes, hourly candles and current prices."""
+"""Tables of quotes that follow a stream: distinct quotes, hourly candles and current prices.
+
+A batch rewrites the parts that it touches. The first two tables are divided into periods of
+`part_hours`, a day by default. Choose less for a busy feed with frequent batches, and keep to it.
+"""
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -36,13 +40,14 @@ _PRICE_BUCKETS = 8
 class DistinctQuotes:
     """The first delivery of each coin and source time, however late its copies come."""
 
-    def __init__(self, spark: SparkSession, location: str):
+    def __init__(self, spark: SparkSession, location: str, part_hours: int = 24):
         self._table = VersionedTable(spark, location, _DELIVERY)
+        self._part = _period(F.col("source_timestamp"), part_hours)
 
     def follow(self, raw: DataFrame, progress: Progress) -> StreamingQuery:
         """Keep the table up to date from a stream of raw quotes with their `landed_at`."""
         deliveries = normalize_missing(_timed(raw)).dropna(subset=OBSERVATION).select(*_DELIVERY.names)
-        return merge_stream(deliveries, self._table, day_of(F.col("source_timestamp")), _first_deliveries, progress)
+        return merge_stream(deliveries, self._table, self._part, _first_deliveries, progress)
 
     def read(self) -> DataFrame:
         return self._table.read()
@@ -51,8 +56,9 @@ class DistinctQuotes:
 class HourlyCandles:
     """Open, high, low and close per coin and UTC hour. A late quote corrects its hour's candle."""
 
-    def __init__(self, spark: SparkSession, location: str):
+    def __init__(self, spark: SparkSession, location: str, part_hours: int = 24):
         self._table = VersionedTable(spark, location, struct(_CANDLE, opened_at=TIME, closed_at=TIME))
+        self._part = _period(F.col("hour_start"), part_hours)
 
     def follow(self, raw: DataFrame, progress: Progress) -> StreamingQuery:
         """Keep the table up to date from a stream of raw quotes with their `landed_at`."""
@@ -71,7 +77,7 @@ class HourlyCandles:
                 time.alias("closed_at"),
             )
         )
-        return merge_stream(single_quotes, self._table, day_of(hour), _combined_candles, progress)
+        return merge_stream(single_quotes, self._table, self._part, _combined_candles, progress)
 
     def read(self) -> DataFrame:
         return self._table.read().select(*_CANDLE.names)
@@ -92,6 +98,10 @@ class CurrentPrices:
         return self._table.read()
 
 
+def _period(time: Column, hours: int) -> Column:
+    return F.concat_ws("-", day_of(time), F.floor(F.hour(time) / hours))
+
+
 def _timed(raw: DataFrame) -> DataFrame:
     return normalize_utc(rename_to_facts(raw, "landed_at"))
 

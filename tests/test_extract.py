@@ -49,7 +49,8 @@ def test_repeating_a_landing_adds_nothing(spark, tmp_path):
 def test_payloads_are_found_by_poll_time_without_reading_other_days(spark, tmp_path):
     extract_raw_json(polls(spark, *(response(n, "[]", polled_at=NOW + n * DAY / 2) for n in range(6))), str(tmp_path))
     for path in tmp_path.glob("*/poll_day=2025-03-11/part-*"):
-        path.write_text("deliberately damaged, so that reading it fails its checksum")
+        # Damage made up for the test: reading this file would fail its checksum.
+        path.write_text("damaged")
     found = find_payloads(spark, str(tmp_path), NOW + DAY / 4, NOW + DAY * 1.25)
     assert column_of(found, "response_id") == [1, 2]
 

@@ -124,6 +124,7 @@ def test_the_sql_table_has_the_text_limits(spark):
 
 
 def test_settings_refuse_odd_table_names_and_hide_credentials():
+    # A made-up injection attempt.
     with pytest.raises(ValueError, match="table name"):
         JdbcSettings("jdbc:postgresql:quotes", "facts; DROP TABLE facts")
     # A made-up password.

@@ -2,6 +2,7 @@
 
 import random
 from datetime import timedelta
+from functools import partial
 from itertools import pairwise
 
 import pytest
@@ -68,7 +69,7 @@ def stop_after(patch, owner: type, method: str) -> None:
     ("kind", "source", "order", "expected_sql"),
     [
         (DistinctQuotes, "raw_quotes", "landed_at", sql.STREAM_DEDUP_QUOTES),
-        (HourlyCandles, "raw_quotes", "landed_at", sql.STREAM_HOURLY_CANDLES),
+        (partial(HourlyCandles, part_hours=12), "raw_quotes", "landed_at", sql.STREAM_HOURLY_CANDLES),
         (CurrentPrices, "staged_rows", "source_timestamp", sql.STREAM_LATEST_PRICES),
         (Incidents, "api_responses", "polled_at", sql.STREAM_OUTAGE_SESSIONS),
         (PriceAlerts, "staged_rows", "source_timestamp", None),
