@@ -84,6 +84,12 @@ def test_forecasts_exist_without_any_training_day(spark):
     assert column_of(forecast_volumes(facts), "predicted_log") == pytest.approx([math.log(40)] * 2)
 
 
+@pytest.mark.parametrize("days", [15, 30])
+def test_a_constant_volume_is_forecast_as_itself_even_from_one_training_day(spark, days):
+    facts = table(spark, "fact_market_data", facts_with_returns({"a": [0.0] * days}))
+    assert column_of(forecast_volumes(facts), "predicted_log") == pytest.approx([math.log(40)] * 14)
+
+
 def garch(returns: list[float], alpha: float, beta: float) -> tuple[float, float]:
     base = variance = sum(r * r for r in returns) / len(returns)
     loss = 0.0
