@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from quotemill.functions.measures import finite_or_null
 from quotemill.operators.groups import with_group_totals
 from quotemill.operators.series import time_slices, timed_quotes
-from quotemill.operators.slices import SLICE, count_so_far, next_known
+from quotemill.operators.slices import SLICE, count_so_far, is_on_a_cut, next_known
 from quotemill.schemas import OBSERVATION
 from quotemill.workspace import materialize, overwrite_parquet
 
@@ -20,12 +20,12 @@ def symbol_history(facts: DataFrame) -> DataFrame:
     start, symbol = F.col("source_timestamp"), F.col("coin_symbol")
     slices = time_slices(facts)
     quotes = slices.label(timed_quotes(facts).where(symbol.isNotNull()))
-    uses = quotes.groupBy("coin_id", SLICE, symbol).agg(F.min(start).alias("first"), F.max(start).alias("last"))
-    uses = materialize(uses, "symbol-uses")
-    is_mixed = (F.count("*") > 1) & (F.min("first") < F.max("last"))
-    mixed = uses.groupBy("coin_id", SLICE).agg(is_mixed.alias("is_mixed")).where("is_mixed")
+    uses = materialize(quotes.groupBy("coin_id", SLICE, symbol).agg(F.min(start).alias("first")), "symbol-uses")
+    mixed = materialize(uses.groupBy("coin_id", SLICE).count().where("count > 1"), "mixed-slices")
+    # The quotes on a cut, which may be a huge group of copies, share one time: `uses` says all about them.
     symbols = (
-        quotes.join(materialize(mixed, "mixed-slices"), ["coin_id", SLICE], "left_semi")
+        quotes.where(~is_on_a_cut())
+        .join(mixed, ["coin_id", SLICE], "left_semi")
         .select(*OBSERVATION, symbol)
         .union(uses.select("coin_id", "first", symbol))
         .groupBy(*OBSERVATION)

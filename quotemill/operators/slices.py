@@ -103,7 +103,9 @@ class Slices:
             advanced = f"_passed + IF(get(cuts, _passed + {step - 1}) < `{self.order}`, {step}, 0)"
             labelled = labelled.withColumn("_passed", F.expr(advanced))
         number = f"IF(cuts IS NULL, 0, 2 * _passed + IF(get(cuts, _passed) = `{self.order}`, 2, 1))"
-        return labelled.select(*rows.columns, F.expr(number).alias(SLICE), F.isnotnull("cuts").alias(IS_CUT))
+        # As a generator's output, the number keeps filters from being expanded through every step of the search.
+        generated = F.explode(F.array(F.expr(number))).alias(SLICE)
+        return labelled.select(*rows.columns, generated, F.isnotnull("cuts").alias(IS_CUT))
 
     def with_running(self, rows: DataFrame, summarised_from: DataFrame | None = None, **columns: Running) -> DataFrame:
         """`rows` with their `SLICE` and the given running values over their whole key.
@@ -146,7 +148,7 @@ class Slices:
         """`rows` with, for each of `values`, the greatest among their key's rows up to and tied with them."""
         in_order = Window.partitionBy(self.key).orderBy(SLICE)
         carried = {
-            name: F.greatest(F.max(name).over(_before_current(in_order)), F.when(_is_on_a_cut(), F.col(name)))
+            name: F.greatest(F.max(name).over(_before_current(in_order)), F.when(is_on_a_cut(), F.col(name)))
             for name in values
         }
         labelled = self.label(rows)
@@ -234,7 +236,7 @@ class Slices:
 
     def _slice_without_ties(self, rows: DataFrame) -> WindowSpec:
         """A very common value becomes a cut. Its rows all get the same answer, so they need not meet."""
-        return Window.partitionBy(self.key, SLICE, F.when(_is_on_a_cut(), F.xxhash64(*rows.columns)))
+        return Window.partitionBy(self.key, SLICE, F.when(is_on_a_cut(), F.xxhash64(*rows.columns)))
 
     def _carried(self, labelled: DataFrame, summaries: dict[str, Column], carried: dict[str, Column]) -> DataFrame:
         """One row per slice of a cut key, with `carried` derived from the `summaries` of the key's slices."""
@@ -246,7 +248,8 @@ class Slices:
         )
 
 
-def _is_on_a_cut() -> Column:
+def is_on_a_cut() -> Column:
+    """Whether a labelled row is in a slice whose rows all tie in the order."""
     return (F.col(SLICE) > 0) & (F.col(SLICE) % 2 == 0)
 
 
