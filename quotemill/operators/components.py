@@ -1,4 +1,4 @@
-"""Connected components of a graph with text nodes.
+"""Connected components of a graph whose nodes are texts or numbers.
 
 Each pass contracts the edges within every partition to stars, then moves each star's root up to
 that root's own least neighbour. It is the star contraction of Kiveris et al. (2014) with a local
@@ -15,19 +15,19 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quotemill.schemas import TEXT, struct
+from quotemill.schemas import struct
 from quotemill.workspace import materialize
 
-_STARS = struct(member=TEXT, root=TEXT)
 _BATCHES_IN_MEMORY = 100
 
 
 def component_roots(edges: DataFrame) -> DataFrame:
     """`(member, root)` for every node of the two-column `edges` but each component's least, its root."""
+    schema = struct(member=edges.schema[0].dataType, root=edges.schema[0].dataType)
     # Sorted input makes a repeated task emit the very same stars, of which some may already have been fetched.
-    stars = edges.toDF(*_STARS.names).sortWithinPartitions(*_STARS.names).mapInArrow(_contract, _STARS)
+    stars = edges.toDF(*schema.names).sortWithinPartitions(*schema.names).mapInArrow(_contract, schema)
     while True:
-        stars = materialize(stars.hint("rebalance", "member").mapInArrow(_contract, _STARS), "components")
+        stars = materialize(stars.hint("rebalance", "member").mapInArrow(_contract, schema), "components")
         if _are_disjoint(stars):
             return stars.distinct()
         parents = stars.groupBy(F.col("member").alias("root")).agg(F.min(stars.root).alias("parent"))

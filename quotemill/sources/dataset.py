@@ -26,12 +26,16 @@ def read_facts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def read_text_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A table of whole texts, spread over all cores if its files alone would leave some idle.
+    """A table of whole texts, spread over all cores."""
+    return spread_texts(read_table(spark, data_dir, name))
 
-    Such texts compress so well that a small file holds a lot of decoding work.
+
+def spread_texts(table: DataFrame) -> DataFrame:
+    """A table read from files, dealt out by its first column if the files alone would leave some cores idle.
+
+    Texts compress so well that a small file holds a lot of decoding work.
     """
-    table = read_table(spark, data_dir, name)
-    cores = spark.sparkContext.defaultParallelism
+    cores = table.sparkSession.sparkContext.defaultParallelism
     is_narrow = len(table.inputFiles()) < cores and table.rdd.getNumPartitions() <= cores
     return table.repartition(cores, table.columns[0]) if is_narrow else table
 
