@@ -140,7 +140,7 @@ def run_sql(data_dir: str, sql: str) -> pa.Table:
     """The result of DuckDB SQL over a dataset."""
     with duckdb.connect() as connection:
         for path in Path(data_dir).glob("*.parquet"):
-            if path.stem in TABLES:
+            if path.stem in sql:
                 connection.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM '{path}'")
         return pa.table(connection.sql(sql))
 
