@@ -1,4 +1,4 @@
-"""Each corpus operator over a whole table of a dataset, with the settings of `recipe`."""
+"""Corpus operators, each over a whole table of a dataset, with the settings of `recipe`."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,7 +13,6 @@ from quotemill.llm.simhash import simhash_groups
 from quotemill.llm.stages import write_tokens
 from quotemill.llm.tables import read_corpus_table, read_documents
 from quotemill.llm.toxicity import fit_toxicity_model, score_toxicity
-from quotemill.llm.url_filter import fit_url_model, judge_urls, label_by_rules
 
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -29,13 +28,6 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Allow or block every page's URL. The trees learn from the URLs that the rules decide, and judge the others."""
-    pages = read_corpus_table(spark, data_dir, "pages").select("page_id", "url")
-    model = fit_url_model(label_by_rules(pages, recipe.URL_RULES))
-    return judge_urls(pages, model, recipe.URL_RULES).drop("url")
-
-
 def token_output(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write all documents as token ids, and give each one's place, length and checksum as read back."""
     return write_tokens(spark, read_corpus_table(spark, data_dir, "documents"), data_dir)

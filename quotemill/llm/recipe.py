@@ -11,7 +11,6 @@ from quotemill.llm.language_id import LanguageModel, fit_language_model
 from quotemill.llm.mixing import MixPlan
 from quotemill.llm.simhash import PivotSearch
 from quotemill.llm.token_encoder import Vocabulary
-from quotemill.llm.url_filter import ALLOW, BLOCK, Rule
 
 MATCH_LIMITS = MatchLimits(words=10, coverage=1.0)
 SHINGLE_WORDS = 3
@@ -22,13 +21,6 @@ MIN_LANGUAGE_SCORE = 0.5
 TOXIC_SCORE = 0.7
 WEIGHT_CYCLE = (3, 1, 2)
 MIX_PLAN = MixPlan(budget_share=1.5, max_repeats=2)
-URL_RULES = (
-    Rule(ALLOW, "com", "/"),
-    Rule(BLOCK, "example.com", "/en/"),
-    Rule(ALLOW, "www.example.com", "/en/"),
-    Rule(BLOCK, "net", "/es/"),
-    Rule(BLOCK, "net", "/fr/"),
-)
 
 
 def is_held_out_for_language() -> Column:

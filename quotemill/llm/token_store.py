@@ -20,11 +20,9 @@ from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import lru_cache, partial
 from itertools import chain
-from urllib.parse import quote
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.fs
 from pyspark import Broadcast, TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,6 +31,7 @@ from quotemill.llm.frames import with_total_before
 from quotemill.llm.perfect_hash import bucket_count, find_pilots, slot_of
 from quotemill.llm.texts import chunk_bounds, utf8_list
 from quotemill.llm.token_encoder import Encoder, Vocabulary
+from quotemill.sources.listing import file_system
 from quotemill.sources.storage import StoragePath
 from quotemill.workspace import materialize, task_count
 
@@ -55,7 +54,7 @@ class TokenReader:
     """Keyed access to a store from any process: a pilot, a slot and the ids are read, whatever the store's size."""
 
     def __init__(self, location: str):
-        files, folder = _file_system(location)
+        files, folder = file_system(location)
         self._open = lru_cache(_OPEN_FILES)(lambda name: files.open_input_file(f"{folder}/{name}"))
         layout = json.loads(self._open("store.json").read())
         self._id_type, self._parts = np.dtype(layout["id_type"]), layout["index_parts"]
@@ -198,16 +197,9 @@ def _file_name(kind: str, number: int) -> str:
     return f"{kind}-{number:06d}.bin"
 
 
-def _file_system(location: str) -> tuple[pyarrow.fs.FileSystem, str]:
-    """The file system and path of a location as Hadoop spells it."""
-    if location.startswith(("/", "file:")):
-        return pyarrow.fs.LocalFileSystem(), "/" + location.removeprefix("file:").lstrip("/")
-    return pyarrow.fs.FileSystem.from_uri(quote(location.replace("s3a://", "s3://", 1), safe=":/@"))
-
-
 @contextmanager
 def _new_file(location: str, name: str) -> Iterator[pa.NativeFile]:
-    files, folder = _file_system(location)
+    files, folder = file_system(location)
     draft = f"{folder}/_draft-{uuid.uuid4().hex}"
     with files.open_output_stream(draft) as file:
         yield file

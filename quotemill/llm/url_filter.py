@@ -84,13 +84,6 @@ def lexical_features(parts: Column) -> dict[str, Column]:
     }
 
 
-def label_by_rules(pages: DataFrame, rules: Sequence[Rule]) -> DataFrame:
-    """`(url, blocked)` for the rows of `pages` that a rule decides, to train on where no other labels exist."""
-    parsed = pages.select(url_parts(F.col("url")).alias("parts"))
-    blocked = _longest_rule(F.col("parts"), rules)["verdict"] == BLOCK
-    return parsed.select("parts.url", blocked.alias("blocked")).where(F.col("blocked").isNotNull())
-
-
 def fit_url_model(
     labelled: DataFrame, boosting: Boosting = Boosting(), max_examples: int = 20_000, max_suffixes: int = 500
 ) -> UrlModel:
