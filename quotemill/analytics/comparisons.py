@@ -10,9 +10,9 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quotemill.operators.series import price_points, priced_quotes, time_slices
+from quotemill.operators.series import price_points, time_slices
 from quotemill.operators.slices import Slices, greatest_so_far, next_known
-from quotemill.schemas import DOUBLE, OBSERVATION, TEXT, TIME, struct
+from quotemill.schemas import DOUBLE, TEXT, TIME, struct
 from quotemill.workspace import materialize, no_rows
 
 _MAX_BASE_AGE = timedelta(hours=24)
@@ -25,31 +25,24 @@ def price_changes(
     """Every point with the coin's point nearest to `lookback` before it, if one is within `tolerance`."""
     time, price, is_asking = F.col("source_timestamp"), F.col("price_usd"), F.col("is_asking")
 
-    def timeline(quotes: DataFrame) -> DataFrame:
-        """Each quote twice: answering at its own time, and asking at the time it looks back to."""
-        roles = quotes.select(*OBSERVATION, price, F.explode(F.lit([False, True])).alias("is_asking"))
-        return roles.withColumns(
-            {
-                "source_timestamp": F.when(is_asking, time - F.lit(lookback)).otherwise(time),
-                "answer": F.when(~is_asking, F.struct(time, (-price).alias("negated_usd"))),
-            }
-        )
-
-    # Of several prices at one time the highest counts: the greatest looking back, the least negated ahead.
-    around = time_slices(facts).with_running(
-        timeline(price_points(facts)),
-        timeline(priced_quotes(facts)),
-        before=greatest_so_far(F.when(~is_asking, F.struct(time, price))),
-        after=next_known("answer"),
+    # Each point comes twice: answering at its own time, and asking at the time it looks back to.
+    points = materialize(price_points(facts), "points")
+    timeline = points.withColumn("is_asking", F.explode(F.lit([False, True]))).withColumns(
+        {
+            "source_timestamp": F.when(is_asking, time - F.lit(lookback)).otherwise(time),
+            "answer": F.when(~is_asking, F.struct(time, price)),
+        }
+    )
+    around = time_slices(timeline).with_running(
+        timeline, before=greatest_so_far(F.col("answer")), after=next_known("answer")
     )
     before, after = F.col("before"), F.col("after")
     behind, ahead = time - before.source_timestamp, after.source_timestamp - time
     distance = F.least(behind, ahead)
-    later = F.struct(after.source_timestamp.alias("source_timestamp"), (-after.negated_usd).alias("price_usd"))
     base = F.col("base")
     return (
         around.where(is_asking)
-        .withColumn("base", F.when(distance <= F.lit(tolerance), F.when(behind == distance, before).otherwise(later)))
+        .withColumn("base", F.when(distance <= F.lit(tolerance), F.when(behind == distance, before).otherwise(after)))
         .select(
             "coin_id",
             (time + F.lit(lookback)).alias("source_timestamp"),

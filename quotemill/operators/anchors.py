@@ -4,9 +4,13 @@ A coin's first point is its anchor, and each point that leaves the band around t
 the next one. That is sequential, but a large coin can still be worked on in parallel: whatever anchor
 a slice is entered with, the first point to leave its band is a new high or low of the slice. So
 
-1. each slice works out, for each of those few points, the anchor that it would end with;
-2. one short pass over these exits finds the anchor with which each slice is really entered;
+1. each slice works out, for each such record, the anchor that it would end with;
+2. one pass over a short excerpt of each slice's records finds the anchor that each slice inherits;
 3. all slices are then walked at the same time.
+
+A trending slice has too many records for its excerpt. If the pass needs one that is missing, it goes on
+with a neighbour, and is repeated on excerpts that are dense where it just looked. Every repeat settles at
+least the first such slice, and the result is used only once none was missing.
 """
 
 import math
@@ -15,16 +19,27 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType, BooleanType
 
 from quotemill.operators.slices import IS_CUT, SLICE, Slices
-from quotemill.schemas import DOUBLE, INT, LONG, TEXT, TIME, struct
+from quotemill.schemas import DOUBLE, INT, TEXT, TIME, struct
+from quotemill.workspace import materialize, no_rows
 
 ANCHOR = struct(coin_id=TEXT, source_timestamp=TIME, price_usd=DOUBLE, anchor_usd=DOUBLE)
 
-_EXIT = struct(coin_id=TEXT, **{SLICE: INT}, position=LONG, price_usd=DOUBLE, exit_usd=DOUBLE)
-_ENTRY = struct(coin_id=TEXT, **{SLICE: INT}, entry_usd=DOUBLE)
+_SLICE_KEY = struct(coin_id=TEXT, **{SLICE: INT})
+_RECORDS = struct(_SLICE_KEY, records=BinaryType())
+_ENTRY = struct(_SLICE_KEY, entry_usd=DOUBLE, is_exact=BooleanType())
+
+# A slice's record: its number among them, its price, and the slice's last anchor if it were the first.
+_RECORD = np.dtype([("number", "<i8"), ("price", "<f8"), ("exit", "<f8")])
+
+# An excerpt has so many evenly spaced records, and those at these distances from the one last looked at.
+_EVEN_RECORDS = 64
+_DISTANCES = np.unique(np.geomspace(1, 2**31, 200).astype(np.int64)) - 1
 
 
 @dataclass(frozen=True)
@@ -37,93 +52,127 @@ class Band:
     def anchors(self, points: DataFrame, slices: Slices) -> DataFrame:
         """The `price_points` that became anchors, each with the `anchor_usd` before it: null for the first."""
         labelled = slices.label(points)
-        exits = labelled.where(IS_CUT).groupBy("coin_id", SLICE).applyInArrow(lambda rows: self._exits(rows), _EXIT)
-        entries = (
-            exits.repartition("coin_id")
-            .sortWithinPartitions("coin_id", SLICE, "position")
-            .mapInArrow(self._entries, _ENTRY)
-        )
-        # There is one entry per slice, and `Slices` bounds their number.
+        entries = no_rows(points.sparkSession, _ENTRY)
+        if slices.most_cuts:
+            per_slice = labelled.where(IS_CUT).groupBy(*_SLICE_KEY.names)
+            records = per_slice.applyInArrow(lambda rows: self._records(rows), _RECORDS)
+            entries = self._settled_entries(materialize(records, "slice-records"), entries)
         return (
-            labelled.join(F.broadcast(entries), ["coin_id", SLICE], "left")
+            labelled.join(F.broadcast(entries), _SLICE_KEY.names, "left")
             .select("coin_id", "source_timestamp", "price_usd", SLICE, "entry_usd")
             .repartition("coin_id", SLICE)
             .sortWithinPartitions("coin_id", "source_timestamp")
             .mapInArrow(self._walk, ANCHOR)
         )
 
-    def _is_outside(self, price: float | np.ndarray, anchor: float) -> bool | np.ndarray:
+    def _settled_entries(self, records: DataFrame, entries: DataFrame) -> DataFrame:
+        """Step 2. There is one entry per slice, and `Slices` bounds their number."""
+        while True:
+            excerpts = records.join(F.broadcast(entries), _SLICE_KEY.names, "left").mapInArrow(self._excerpts, _RECORDS)
+            in_order = excerpts.repartition("coin_id").sortWithinPartitions(*_SLICE_KEY.names)
+            found = in_order.mapInArrow(self._entries, _ENTRY).toArrow()
+            entries = records.sparkSession.createDataFrame(found, _ENTRY)
+            if pc.all(found["is_exact"], min_count=0).as_py():
+                return entries
+
+    def _is_outside(self, price: np.ndarray, anchor: float | np.ndarray) -> np.ndarray:
+        """Every price is outside the band of an anchor that is NaN, which stands for none."""
         ratio = price / anchor
-        return (ratio > self.rise) | (ratio < self.fall)
-
-    def _exits(self, rows: pa.Table) -> pa.Table:
-        """Step 1: a slice's new highs and lows, each with the slice's last anchor if it were the first."""
+        return ~((ratio >= self.fall) & (ratio <= self.rise))
+
+    def _first_outside(self, prices: np.ndarray, starts: np.ndarray, anchors: np.ndarray) -> np.ndarray:
+        """Per start, the first place from there on that leaves its anchor's band, or else the number of prices.
+
+        All searches move at once through a binary tree of the highs and lows of ever longer stretches.
+        """
+        leaves = 1 << len(prices).bit_length()
+        highs, lows = np.full((2, 2 * leaves), np.inf)
+        for tree, extreme in ((highs, np.maximum), (lows, np.minimum)):
+            tree[leaves : leaves + len(prices)] = prices
+            for width in (leaves >> level for level in range(1, leaves.bit_length())):
+                tree[width : 2 * width] = extreme(*tree[2 * width : 4 * width].reshape(-1, 2).T)
+        nodes, searching = starts + leaves, np.arange(len(starts))
+        while len(searching):
+            node, anchor = nodes[searching], anchors[searching]
+            holds_one = self._is_outside(highs[node], anchor) | self._is_outside(lows[node], anchor)
+            is_found, after = holds_one & (node >= leaves), node + 1
+            nodes[searching] = np.select([is_found, holds_one], [node, 2 * node], after // (after & -after))
+            searching = searching[~is_found]
+        return nodes - leaves
+
+    def _records(self, rows: pa.Table) -> pa.Table:
+        """Step 1, for one slice."""
         prices = rows.sort_by("source_timestamp")["price_usd"].to_numpy()
+        places = np.arange(len(prices))
+        following = self._first_outside(prices, places + 1, prices)
+        last = np.where(following < len(prices), following, places)
+        while (last != last[last]).any():
+            last = last[last]
         widens = (prices[1:] > np.maximum.accumulate(prices)[:-1]) | (prices[1:] < np.minimum.accumulate(prices)[:-1])
-        positions = np.flatnonzero(np.r_[True, widens])
-        exits = self._last_anchors(prices, positions.tolist())
-        keys = rows.select(["coin_id", SLICE]).take(positions)
-        return pa.table([*keys.columns, positions, prices[positions], prices[exits]], _EXIT.names)
-
-    def _last_anchors(self, prices: np.ndarray, starts: list[int]) -> list[int]:
-        """For each start, where the chain of anchors that begins there ends. Chains are followed once."""
-        width = math.isqrt(len(prices))
-        edges = np.arange(0, len(prices), width)
-        highs, lows = np.maximum.reduceat(prices, edges), np.minimum.reduceat(prices, edges)
-
-        def next_anchor(position: int) -> int | None:
-            anchor, start, next_block = prices[position], position, position // width + 1
-            if not self._is_outside(prices[start : start + width], anchor).any():
-                has_one = self._is_outside(highs[next_block:], anchor) | self._is_outside(lows[next_block:], anchor)
-                if not has_one.any():
-                    return None
-                start = (next_block + int(has_one.argmax())) * width
-            return start + int(self._is_outside(prices[start : start + width], anchor).argmax())
-
-        end_of: dict[int, int] = {}
-        for start in starts:
-            chain = [start]
-            while chain[-1] not in end_of and (following := next_anchor(chain[-1])) is not None:
-                chain.append(following)
-            end_of |= dict.fromkeys(chain, end_of.get(chain[-1], chain[-1]))
-        return [end_of[start] for start in starts]
+        is_record = np.r_[True, widens]
+        records = np.rec.fromarrays([places[: is_record.sum()], prices[is_record], prices[last[is_record]]], _RECORD)
+        return rows.select(_SLICE_KEY.names)[:1].append_column("records", [[records.tobytes()]])
+
+    def _excerpts(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            entries = batch["entry_usd"].to_numpy(zero_copy_only=False)
+            excerpts = map(self._excerpt, map(_unpacked, batch["records"]), entries)
+            yield batch.select(_SLICE_KEY.names).append_column("records", [excerpt.tobytes() for excerpt in excerpts])
+
+    def _excerpt(self, records: np.ndarray, entry: float) -> np.ndarray:
+        """A bounded choice of a slice's records, with its extremes and with those near where `entry` is left."""
+        prices = records["price"]
+        left_at = self._is_outside(prices, entry).argmax()
+        even = np.linspace(0, len(records) - 1, _EVEN_RECORDS).round().astype(np.int64)
+        chosen = np.r_[even, left_at - _DISTANCES, left_at + _DISTANCES, prices.argmin(), prices.argmax()]
+        return records[np.unique(chosen.clip(0, len(records) - 1))]
 
     def _entries(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Step 2: the anchor that each slice inherits, from the exits in order."""
-        coin = number = anchor = None
-        is_settled = False
+        """One pass of step 2, over excerpts in order."""
+        coin, anchor = None, math.nan
         for batch in batches:
-            openings, entries = [], []
-            for index, (row_coin, row_number, _, price, exit_price) in enumerate(_rows(batch)):
-                if (row_coin, row_number) != (coin, number):
-                    anchor = anchor if row_coin == coin else None
-                    coin, number, is_settled = row_coin, row_number, False
-                    openings.append(index)
-                    entries.append(anchor)
-                if not is_settled and (anchor is None or self._is_outside(price, anchor)):
-                    anchor, is_settled = exit_price, True
-            yield _picked(batch, openings, entries, _ENTRY.names)
+            entries, is_exact = np.empty(len(batch)), np.ones(len(batch), bool)
+            for row, row_coin in enumerate(batch["coin_id"].to_pylist()):
+                coin, anchor = row_coin, anchor if row_coin == coin else math.nan
+                entries[row], excerpt = anchor, _unpacked(batch["records"][row])
+                if (is_outside := self._is_outside(excerpt["price"], anchor)).any():
+                    first = is_outside.argmax()
+                    is_exact[row] = first == 0 or excerpt["number"][first - 1] + 1 == excerpt["number"][first]
+                    # Guesses err early and late in turn, so that their errors do not add up.
+                    anchor = excerpt["exit"][first if is_exact[row] else first - row % 2]
+            yield pa.record_batch([*batch.select(_SLICE_KEY.names).columns, entries, is_exact], _ENTRY.names)
 
     def _walk(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Step 3: the anchors among points that come slice by slice, in time order."""
-        coin = number = anchor = None
+        open_slice = standing = None
         for batch in batches:
-            found, previous = [], []
-            for index, (row_coin, price, row_number, entry) in enumerate(_rows(batch.drop_columns("source_timestamp"))):
-                if row_number != number or row_coin != coin:
-                    coin, number, anchor = row_coin, row_number, entry
-                if anchor is None or self._is_outside(price, anchor):
-                    found.append(index)
-                    previous.append(anchor)
-                    anchor = price
-            yield _picked(batch, found, previous, ANCHOR.names)
-
-
-def _rows(batch: pa.RecordBatch) -> Iterator[tuple]:
-    return zip(*(column.to_pylist() for column in batch.columns), strict=True)
-
-
-def _picked(batch: pa.RecordBatch, indexes: list[int], prices: list[float | None], names: list[str]) -> pa.RecordBatch:
-    """The rows at `indexes` under all but the last of `names`, which is given to `prices`."""
-    rows = batch.select(names[:-1]).take(pa.array(indexes, pa.int64()))
-    return rows.append_column(names[-1], pa.array(prices, pa.float64()))
+            coins, numbers, prices = batch["coin_id"], batch[SLICE].to_numpy(), batch["price_usd"].to_numpy()
+            is_new_coin = pc.not_equal(coins[1:], coins[:-1]).to_numpy(zero_copy_only=False)
+            opens = np.r_[True, is_new_coin | (numbers[1:] != numbers[:-1])]
+            starts, slice_of = np.flatnonzero(opens), opens.cumsum() - 1
+            entries = batch["entry_usd"].to_numpy(zero_copy_only=False)[starts]
+            if open_slice == (coins[0], numbers[0]):
+                entries[0] = standing
+
+            found = self._chains(prices, starts, slice_of, entries)
+            leads = np.diff(slice_of[found], prepend=-1) > 0
+            previous = np.where(leads, entries[slice_of[found]], np.roll(prices[found], 1))
+            open_slice, standing = (coins[-1], numbers[-1]), np.r_[entries[-1], prices[found[found >= starts[-1]]]][-1]
+            rows = batch.select(ANCHOR.names[:-1]).take(found)
+            yield rows.append_column("anchor_usd", pa.array(previous, from_pandas=True))
+
+    def _chains(self, prices: np.ndarray, starts: np.ndarray, slice_of: np.ndarray, entries: np.ndarray) -> np.ndarray:
+        """The places of the anchors of consecutive slices, found in jumps that double in length."""
+        beyond = len(prices)
+        ends = np.r_[starts[1:], beyond]
+        firsts = self._first_outside(prices, starts, entries)
+        following = self._first_outside(prices, np.arange(beyond) + 1, prices)
+        jumps = np.r_[np.where(following < ends[slice_of], following, beyond), beyond]
+        found = firsts[firsts < ends]
+        while (reached := jumps[found]).min(initial=beyond) < beyond:
+            found, jumps = np.r_[found, reached[reached < beyond]], jumps[jumps]
+        return np.sort(found)
+
+
+def _unpacked(records: pa.BinaryScalar) -> np.ndarray:
+    return np.frombuffer(records.as_py(), _RECORD)

@@ -10,20 +10,22 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from quotemill.analytics.comparisons import rates_against
+from quotemill.analytics.comparisons import price_changes, rates_against
 from quotemill.analytics.correlations import watched_correlations
 from quotemill.analytics.sql import RETURN_CORRELATIONS
+from quotemill.functions.times import utc_literal
 from quotemill.operators.anchors import Band
 from quotemill.operators.components import component_roots
 from quotemill.operators.groups import subtract_rows
 from quotemill.operators.series import price_points, time_slices
 from quotemill.operators.slices import SLICE, Slices, count_so_far, greatest_so_far, next_known
-from quotemill.schemas import LONG, TEXT, struct
+from quotemill.schemas import LONG, TEXT, TIME, struct
 from quotemill.sources.dataset import read_facts, read_table
 from quotemill.workspace import small_frame
-from tests.support import NOW, assert_matches_sql, assert_same_rows, fact, sequential_anchors, settings, table
+from tests.support import NOW, assert_matches_sql, assert_same_rows, fact, rows_of, sequential_anchors, settings, table
 
 ROWS = struct(key=TEXT, time=LONG, value=LONG)
+COIN_CUTS = struct(coin_id=TEXT, cuts=ArrayType(TIME))
 
 # No cuts; cuts on, between and beyond the rows; and so many that most slices are empty or hold one row.
 CUTS = {"none": [], "few": [-5, 20, 41, 42, 500], "many": list(range(0, 120, 3))}
@@ -142,6 +144,41 @@ def test_components_spanning_many_partitions(spark):
     assert Counter(map(tuple, roots)) == Counter(expected)
 
 
+def one_coin(spark, points, growth):
+    """A coin quoted every tenth of a second, whose price grows steadily by the factor `growth` in all."""
+    return spark.range(points).select(
+        F.lit("aurum").alias("coin_id"),
+        (utc_literal(NOW) + F.col("id") * F.lit(timedelta(seconds=0.1))).alias("source_timestamp"),
+        F.pow(F.lit(growth), F.col("id") / points).alias("price_usd"),
+    )
+
+
+def test_the_look_back_rows_of_a_burst_are_spread_too(spark, monkeypatch):
+    label, labelled = Slices.label, []
+    monkeypatch.setattr(Slices, "label", lambda self, rows: labelled.append(label(self, rows)) or labelled[-1])
+    assert price_changes(one_coin(spark, 100_000, 2.0)).count() == 100_000
+    assert labelled[0].groupBy(SLICE).count().agg(F.max("count")).first()[0] < 100_000 / 10
+
+
+@pytest.mark.parametrize("growth", [1.15, 30.0, 1e-3])
+def test_a_trending_coin_sends_only_excerpts_to_its_task(spark, monkeypatch, growth):
+    facts, sent = one_coin(spark, 200_000, growth), spark.sparkContext.accumulator(0)
+    cuts = [NOW + timedelta(seconds=seconds + 0.05) for seconds in range(1000, 20_000, 1000)]
+    slices = Slices("coin_id", "source_timestamp", small_frame(spark, [("aurum", cuts)], COIN_CUTS), len(cuts))
+    excerpt, passes = Band._excerpt, spark.sparkContext.accumulator(0)
+
+    def counted_excerpt(self, records, entry):
+        chosen = excerpt(self, records, entry)
+        sent.add(len(chosen))
+        passes.add(int(records["price"][0] == 1))
+        return chosen
+
+    monkeypatch.setattr(Band, "_excerpt", counted_excerpt)
+    assert_same_rows(Band(0.9, 1.1).anchors(facts, slices), sequential_anchors(rows_of(facts)))
+    assert passes.value <= 5
+    assert sent.value < 200_000 / 10
+
+
 def test_anchors_found_in_parallel_equal_a_sequential_walk(spark):
     rng = random.Random(4)
     prices = {"climbing": [1.003**step for step in range(400)], "edge": [100.0, 110.0, 90.0, 111.0]}
