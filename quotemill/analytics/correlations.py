@@ -16,7 +16,10 @@ from quotemill.workspace import materialize
 
 _SCORES = struct(common_days=LONG, correlation=DOUBLE)
 
-# Pairs are correlated in portions of this many returns, which stay in the processor's cache.
+# A variance under this share of its sum of squares may be mostly rounding, and is worked out pair by pair.
+_DOUBTFUL_SHARE = 1e-3
+
+# Such pairs are correlated in portions of this many returns, which stay in the processor's cache.
 _RETURNS_PER_STEP = 50_000
 
 
@@ -54,16 +57,24 @@ def _correlate_lists(series: DataFrame, watchlists: DataFrame, above: float, blo
 
 
 def _correlate_tile(returns: np.ndarray, candidates: np.ndarray, above: float) -> tuple[np.ndarray, ...]:
+    """Products with the mask of known days give every pair's sums over its common days at once."""
     has_return = (~np.isnan(returns)).astype(float)
     common_days = (has_return @ has_return.T).astype(np.int64)
     first, second = np.nonzero(candidates & (common_days >= MIN_RETURNS))
     returns = np.where(has_return, returns, 0.0)
 
-    correlation = np.empty(len(first))
+    both_ways, days = (np.array([first, second]), np.array([second, first])), common_days[first, second]
+    sums, squares = (returns @ has_return.T)[both_ways], (returns**2 @ has_return.T)[both_ways]
+    spreads = squares - sums**2 / days
+    with np.errstate(invalid="ignore", divide="ignore"):
+        together = (returns @ returns.T)[first, second] - sums.prod(axis=0) / days
+        correlation = np.clip(together / np.sqrt(spreads.prod(axis=0)), -1, 1)
+
+    doubtful = np.flatnonzero((spreads <= _DOUBTFUL_SHARE * squares).any(axis=0))
     step = max(_RETURNS_PER_STEP // returns.shape[1], 1)
-    for start in range(0, len(first), step):
-        a, b = first[start : start + step], second[start : start + step]
-        correlation[start : start + step] = _pearson(returns[a], returns[b], has_return[a] * has_return[b])
+    for pairs in (doubtful[start : start + step] for start in range(0, len(doubtful), step)):
+        a, b = first[pairs], second[pairs]
+        correlation[pairs] = _pearson(returns[a], returns[b], has_return[a] * has_return[b])
     kept = correlation > above
     return first[kept], second[kept], common_days[first, second][kept], correlation[kept]
 

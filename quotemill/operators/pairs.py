@@ -38,8 +38,11 @@ def score_pairs(
     `series` holds rows of `return_series`.
     """
     blocks = F.ceil(F.col("group_size") / block_size).cast("int")
+    # A coin may be in every group. Its series is copied once per salt that it needs, and its rows never meet.
+    salted = members.withColumn("salt", F.pmod(F.xxhash64("group"), F.lit(task_count(members.sparkSession))))
+    copies = salted.select("coin_id", "salt").distinct().join(series, "coin_id")
     seats = (
-        members.join(series, "coin_id")
+        salted.join(copies, ["coin_id", "salt"])
         .withColumn("block", F.pmod(F.hash("coin_id"), blocks))
         .withColumn("partner", F.explode(F.sequence(F.lit(0), blocks - 1)))
         .withColumns({"low": F.least("block", "partner"), "high": F.greatest("block", "partner")})
