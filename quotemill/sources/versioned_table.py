@@ -19,6 +19,9 @@ from pyspark.sql.types import StructType
 from quotemill.sources.storage import StoragePath
 from quotemill.workspace import no_rows
 
+# Writers that keep adding small parts fold so many of them into one.
+FOLD_PARTS = 8
+
 _PART = "part"
 _DATA = "data/"
 

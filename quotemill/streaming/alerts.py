@@ -1,17 +1,18 @@
 """Alerts for coins that have moved far since their previous alert."""
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from quotemill.functions.times import day_of
+from quotemill.functions.times import day_of, midnight
 from quotemill.operators.anchors import ANCHOR, Band
-from quotemill.operators.groups import best_per_group
 from quotemill.operators.series import price_points, priced_quotes, time_slices
 from quotemill.operators.staging import loadable_rows
 from quotemill.schemas import DOUBLE, OBSERVATION, TEXT, TIME, struct
 from quotemill.sources.versioned_table import VersionedTable
-from quotemill.streaming.runner import BatchUpdate, Progress, parts_from
+from quotemill.streaming.runner import BatchUpdate, MergedTable, Progress, parts_from
 from quotemill.workspace import materialize
 
 _POINT = struct(coin_id=TEXT, source_timestamp=TIME, price_usd=DOUBLE)
@@ -23,10 +24,13 @@ class PriceAlerts:
 
     A late point can change every later alert of its coin. So the points are kept too, and each batch
     replays its coins from the earliest day it changes for each, starting at the anchor that stood then.
+    That anchor is named by the coin's first stored alert since, or else is its standing one, of which the
+    table keeps one row per coin without a time. Earlier days are never read.
     """
 
     def __init__(self, spark: SparkSession, location: str, band: Band = _TEN_PERCENT):
-        self._points = VersionedTable(spark, f"{location}/points", _POINT)
+        day = day_of(F.col("source_timestamp"))
+        self._points = MergedTable(VersionedTable(spark, f"{location}/points", _POINT), day, price_points)
         self._anchors = VersionedTable(spark, f"{location}/anchors", ANCHOR)
         self._band = band
 
@@ -41,22 +45,34 @@ class PriceAlerts:
         return alerts.select(*OBSERVATION, direction, "price_usd", "anchor_usd", ratio.alias("price_ratio"))
 
     def _apply(self, quotes: DataFrame, batch_key: str) -> None:
-        day, since = day_of(F.col("source_timestamp")), F.col("since")
-        anchors = BatchUpdate(self._anchors, day, batch_key)
+        time, since = F.col("source_timestamp"), F.col("since")
+        day = day_of(time)
+        anchors = BatchUpdate(self._anchors, F.coalesce(day.cast("string"), F.lit("standing")), batch_key)
         if anchors.is_applied():
             return
         changed = materialize(quotes.groupBy("coin_id").agg(F.min(day).alias("since")), "changed-coins")
         first_day = changed.agg(F.min(since)).first()[0]
         if first_day is None:
             return
-        BatchUpdate(self._points, day, batch_key).merge(quotes, price_points)
+        self._points.add(quotes, batch_key)
 
-        recent = self._points.read(parts=parts_from(self._points.current(), first_day))
+        parts = parts_from(anchors.base, first_day)
+        stored = anchors.stored(parts).join(changed, "coin_id", "left")
+        is_revised = since.isNotNull() & (time.isNull() | (day >= since))
+        recent = self._points.read(first_day)
         replayed = recent.join(changed, "coin_id").where(day >= since).drop("since")
-        earlier = anchors.stored().join(changed, "coin_id").where(day < since)
-        standing = best_per_group(earlier, ["coin_id"], "source_timestamp", "price_usd")
-        revised = self._band.anchors(replayed.unionByName(standing), time_slices(recent))
+        points = replayed.unionByName(_opening_anchors(stored.where(is_revised)))
+        revised = materialize(self._band.anchors(points, time_slices(recent)), "anchors")
 
-        parts = parts_from(anchors.base, first_day)
-        unaffected = anchors.stored(parts).join(changed, "coin_id", "left").where(since.isNull() | (day < since))
-        anchors.replace(parts, revised.join(standing, [*OBSERVATION], "left_anti").union(unaffected.drop("since")))
+        standing = revised.groupBy("coin_id").agg(F.max_by("price_usd", time).alias("price_usd"))
+        kept = stored.where(~is_revised).unionByName(revised.join(changed, "coin_id").where(day >= since))
+        anchors.replace(parts, kept.drop("since").unionByName(standing, allowMissingColumns=True))
+
+
+def _opening_anchors(outdated: DataFrame) -> DataFrame:
+    """Per coin, the anchor that stood when its day `since` began, as a point just before that day."""
+    time = F.col("source_timestamp")
+    stood = F.when(time.isNull(), F.col("price_usd")).otherwise(F.col("anchor_usd"))
+    eve = midnight(F.col("since")) - F.lit(timedelta(microseconds=1))
+    first = F.min_by(stood, F.struct(time.isNull(), time)).alias("price_usd")
+    return outdated.groupBy("coin_id", eve.alias("source_timestamp")).agg(first).where("price_usd IS NOT NULL")

@@ -1,7 +1,7 @@
 """Tables of quotes that follow a stream: distinct quotes, hourly candles and current prices.
 
-A batch rewrites the parts that it touches. The first two tables are divided into periods of
-`part_hours`, a day by default. Choose less for a busy feed with frequent batches, and keep to it.
+A batch stores only its own rows; see `MergedTable`. The first two tables are divided into periods of
+`part_hours`, a day by default, which bounds how much is ever folded at once. Keep to one value per table.
 """
 
 from datetime import timedelta
@@ -17,7 +17,7 @@ from quotemill.operators.series import priced_quotes
 from quotemill.operators.staging import loadable_rows, normalize_missing, normalize_utc, rename_to_facts
 from quotemill.schemas import DOUBLE, FACT, LONG, MEASURES, OBSERVATION, TEXT, TIME, struct
 from quotemill.sources.versioned_table import VersionedTable
-from quotemill.streaming.runner import Progress, merge_stream
+from quotemill.streaming.runner import MergedTable, Progress
 
 _DELIVERY = struct(
     coin_id=TEXT, source_timestamp=TIME, coin_symbol=TEXT, **dict.fromkeys(MEASURES, DOUBLE), landed_at=TIME
@@ -41,13 +41,13 @@ class DistinctQuotes:
     """The first delivery of each coin and source time, however late its copies come."""
 
     def __init__(self, spark: SparkSession, location: str, part_hours: int = 24):
-        self._table = VersionedTable(spark, location, _DELIVERY)
-        self._part = _period(F.col("source_timestamp"), part_hours)
+        period = _period(F.col("source_timestamp"), part_hours)
+        self._table = MergedTable(VersionedTable(spark, location, _DELIVERY), period, _first_deliveries)
 
     def follow(self, raw: DataFrame, progress: Progress) -> StreamingQuery:
         """Keep the table up to date from a stream of raw quotes with their `landed_at`."""
         deliveries = normalize_missing(_timed(raw)).dropna(subset=OBSERVATION).select(*_DELIVERY.names)
-        return merge_stream(deliveries, self._table, self._part, _first_deliveries, progress)
+        return self._table.follow(deliveries, progress)
 
     def read(self) -> DataFrame:
         return self._table.read()
@@ -57,8 +57,8 @@ class HourlyCandles:
     """Open, high, low and close per coin and UTC hour. A late quote corrects its hour's candle."""
 
     def __init__(self, spark: SparkSession, location: str, part_hours: int = 24):
-        self._table = VersionedTable(spark, location, struct(_CANDLE, opened_at=TIME, closed_at=TIME))
-        self._part = _period(F.col("hour_start"), part_hours)
+        stored = VersionedTable(spark, location, struct(_CANDLE, opened_at=TIME, closed_at=TIME))
+        self._table = MergedTable(stored, _period(F.col("hour_start"), part_hours), _combined_candles)
 
     def follow(self, raw: DataFrame, progress: Progress) -> StreamingQuery:
         """Keep the table up to date from a stream of raw quotes with their `landed_at`."""
@@ -77,7 +77,7 @@ class HourlyCandles:
                 time.alias("closed_at"),
             )
         )
-        return merge_stream(single_quotes, self._table, self._part, _combined_candles, progress)
+        return self._table.follow(single_quotes, progress)
 
     def read(self) -> DataFrame:
         return self._table.read().select(*_CANDLE.names)
@@ -87,12 +87,12 @@ class CurrentPrices:
     """Each coin's newest priced quote. An older quote that arrives later never replaces it."""
 
     def __init__(self, spark: SparkSession, location: str):
-        self._table = VersionedTable(spark, location, FACT)
+        bucket = F.pmod(F.xxhash64("coin_id"), F.lit(_PRICE_BUCKETS))
+        self._table = MergedTable(VersionedTable(spark, location, FACT), bucket, newest_quotes)
 
     def follow(self, staged: DataFrame, progress: Progress) -> StreamingQuery:
         """Keep the table up to date from a stream of staged rows."""
-        bucket = F.pmod(F.xxhash64("coin_id"), F.lit(_PRICE_BUCKETS))
-        return merge_stream(priced_quotes(loadable_rows(staged)), self._table, bucket, newest_quotes, progress)
+        return self._table.follow(priced_quotes(loadable_rows(staged)), progress)
 
     def read(self) -> DataFrame:
         return self._table.read()

@@ -1,16 +1,18 @@
 """Starting streams, and applying each micro-batch to a table exactly once."""
 
 import json
-from collections.abc import Callable, Iterable
+from collections import Counter
+from collections.abc import Callable, Collection, Iterable
 from dataclasses import dataclass
 from datetime import date
+from itertools import count
 from typing import Protocol
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from quotemill.sources.storage import StoragePath
-from quotemill.sources.versioned_table import Version, VersionedTable
+from quotemill.sources.versioned_table import FOLD_PARTS, Version, VersionedTable
 
 _LAST_BATCH = "last_batch"
 
@@ -69,12 +71,6 @@ class BatchUpdate:
         """Whether this batch reached the table before a stop kept it from being saved as done."""
         return self.base.notes.get(_LAST_BATCH) == self._batch_key
 
-    def parts_of(self, rows: DataFrame) -> list[str]:
-        """The stored parts into which `rows` fall."""
-        if not self.base.parts:
-            return []
-        return [name for (name,) in rows.select(self._part).distinct().collect() if name in self.base.parts]
-
     def stored(self, parts: Iterable[str] | None = None) -> DataFrame:
         """The rows before this batch, of all parts or the given ones."""
         return self._table.read(self.base, parts)
@@ -84,28 +80,56 @@ class BatchUpdate:
         written = self._table.write_parts(rows, self._part)
         self._table.commit(self.base, written, removed=parts, notes={_LAST_BATCH: self._batch_key})
 
-    def merge(self, rows: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> None:
-        """Rewrite the parts that `rows` touch as `combine` of their stored and new rows, unless already done."""
-        if not self.is_applied():
-            parts = self.parts_of(rows)
-            self.replace(parts, combine(self.stored(parts).unionByName(rows)))
-
 
 def parts_from(version: Version, day: date) -> list[str]:
-    """The parts of a table divided by day, from `day` onwards."""
-    return [name for name in version.parts if date.fromisoformat(name) >= day]
+    """The parts of a table divided by day, from `day` onwards. Parts named by a word come after all days."""
+    return [name for name in version.parts if name >= day.isoformat()]
+
 
+class MergedTable:
+    """A table that equals `combine` of all rows ever added, at a cost per batch that follows the batch.
 
-def merge_stream(
-    stream: DataFrame,
-    table: VersionedTable,
-    part: Column,
-    combine: Callable[[DataFrame], DataFrame],
-    progress: Progress,
-) -> StreamingQuery:
-    """Keep `table` equal to `combine` of all rows that `stream` has delivered.
+    `combine` reduces rows with the table's columns to one per key. It must give the same result when fed
+    its own output, and must not bring together rows that differ in `part`.
 
-    The stream has the table's columns. `combine` reduces such rows to one per key, must give the
-    same result when fed its own output, and must not bring together rows of different parts.
+    A batch is stored as one small run for each part that it touches. When a part has `FOLD_PARTS` runs of
+    one level, they are folded into one of the next. After n batches a row has thus been written O(log n)
+    times, and a part has O(log n) runs, which a reader combines.
     """
-    return progress.for_each_batch(stream, lambda batch, key: BatchUpdate(table, part, key).merge(batch, combine))
+
+    def __init__(self, table: VersionedTable, part: Column, combine: Callable[[DataFrame], DataFrame]):
+        self._table = table
+        self._part = part.cast("string")
+        self._combine = combine
+
+    def follow(self, stream: DataFrame, progress: Progress) -> StreamingQuery:
+        """Add every batch of a stream that has the table's columns."""
+        return progress.for_each_batch(stream, self.add)
+
+    def add(self, rows: DataFrame, batch_key: str) -> None:
+        """Add a batch in one commit, unless it was the last one added."""
+        base = self._table.current()
+        if base.notes.get(_LAST_BATCH) == batch_key:
+            return
+        runs = dict(base.parts)
+        for level in count():
+            written = self._table.write_parts(self._combine(rows), self._part)
+            runs |= {f"{part}@{level}@{base.number + 1}": folder for part, folder in written.items()}
+            if not (full := _crowded(runs, lambda name: name.rpartition("@")[0] or name, FOLD_PARTS)):
+                break
+            rows = self._table.read(Version(parts={name: runs.pop(name) for name in full}))
+        self._table.commit(base, runs, removed=base.parts, notes={_LAST_BATCH: batch_key})
+
+    def read(self, since: date | None = None) -> DataFrame:
+        """The combined rows; of a table divided by time, optionally only those from a day onwards."""
+        version = self._table.current()
+        runs = parts_from(version, since) if since else list(version.parts)
+        overlapping = _crowded(runs, lambda name: name.partition("@")[0], 2)
+        settled = self._table.read(version, sorted(set(runs) - set(overlapping)))
+        return settled.unionByName(self._combine(self._table.read(version, overlapping))) if overlapping else settled
+
+
+def _crowded(runs: Collection[str], group_of: Callable[[str], str], least: int) -> list[str]:
+    """The runs whose group has at least so many."""
+    sizes = Counter(map(group_of, runs))
+    return [name for name in runs if sizes[group_of(name)] >= least]

@@ -7,6 +7,7 @@ from itertools import pairwise
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from quotemill.operators.sql import LOADABLE_ROWS, PRICED
 from quotemill.plans.load import load_new_rows
@@ -15,7 +16,7 @@ from quotemill.sources.processed_zone import read_processed_zone
 from quotemill.sources.quote_service import watchlist_requests
 from quotemill.sources.raw_zone import find_payloads
 from quotemill.sources.storage import file_stream
-from quotemill.sources.versioned_table import VersionedTable
+from quotemill.sources.versioned_table import FOLD_PARTS, VersionedTable
 from quotemill.streaming import sql
 from quotemill.streaming.alerts import PriceAlerts
 from quotemill.streaming.delivery import load_stream, stage_new_files
@@ -23,7 +24,7 @@ from quotemill.streaming.outages import Incidents
 from quotemill.streaming.polling import poll_on_timers, wall_clock
 from quotemill.streaming.queries import stream_latest_prices, stream_price_alerts
 from quotemill.streaming.quotes import CurrentPrices, DistinctQuotes, HourlyCandles
-from quotemill.streaming.runner import Progress
+from quotemill.streaming.runner import MergedTable, Progress
 from tests.support import (
     NOW,
     assert_same_rows,
@@ -103,6 +104,35 @@ def test_late_batches_and_replays_give_the_batch_result(
     assert_same_rows(live.read(), expected)
 
 
+def test_small_batches_write_only_themselves_and_are_folded(spark, tmp_path):
+    day = spark.range(5000).withColumn("total", F.lit(1).cast("long"))
+    stored = VersionedTable(spark, str(tmp_path), day.schema)
+    merged = MergedTable(stored, F.lit("day"), lambda rows: rows.groupBy("id").agg(F.sum("total").alias("total")))
+    merged.add(day, "first")
+    merged.add(day.where("id = 7"), "late")
+    assert spark.read.parquet(f"{tmp_path}/data", recursiveFileLookup=True).count() == 5000 + 1
+    for number in range(FOLD_PARTS):
+        merged.add(day.where("id = 7"), f"later-{number}")
+    assert len(stored.current().parts) == 3
+    assert dict(merged.read().groupBy("total").count().collect()) == {1: 4999, FOLD_PARTS + 2: 1}
+
+
+def test_alerts_go_on_from_the_standing_anchor_without_reading_earlier_days(spark, tmp_path):
+    alerts = PriceAlerts(spark, f"{tmp_path}/alerts")
+    for day, prices in enumerate([[100.0, 120.0, 125.0], [130.0], [133.0]]):
+        rows = [staged(price_usd=price, source_timestamp=NOW + day * DAY + price * MINUTE) for price in prices]
+        write_parquet(tmp_path / f"input/{day}.parquet", "staged_rows", rows)
+        stream = spark.readStream.schema(TABLES["staged_rows"]).parquet(f"{tmp_path}/input")
+        earlier = {path: path.read_bytes() for path in tmp_path.glob("alerts/*/data/*/part=2025*/*.parquet")}
+        for path in earlier:
+            # Damage made up for the test, and undone below.
+            path.write_text("damaged")
+        alerts.follow(stream, Progress(f"{tmp_path}/checkpoint")).awaitTermination()
+        for path, content in earlier.items():
+            path.write_bytes(content)
+    assert sorted(alerts.read().select("anchor_usd", "price_usd").collect()) == [(100, 120), (120, 133)]
+
+
 def test_alerts_equal_a_sequential_walk(spark, data_dir):
     assert_same_rows(stream_price_alerts(spark, data_dir), expected_alerts(data_dir))
 
