@@ -80,6 +80,15 @@ def table(spark: SparkSession, name: str, rows: Iterable[dict]) -> DataFrame:
     return spark.createDataFrame(arrow_table(name, rows), TABLES[name])
 
 
+def at(hours: float) -> datetime:
+    return datetime(2025, 3, 8) + timedelta(hours=hours)
+
+
+def history(spark: SparkSession, values: dict, column: str = "price_usd") -> DataFrame:
+    """One coin's quotes, from values by the hour."""
+    return table(spark, "fact_market_data", [fact(source_timestamp=at(h)) | {column: v} for h, v in values.items()])
+
+
 def write_parquet(path: Path, name: str, rows: Iterable[dict]) -> None:
     path.parent.mkdir(parents=True, exist_ok=True)
     pq.write_table(arrow_table(name, rows), path)
