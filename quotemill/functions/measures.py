@@ -1,16 +1,24 @@
 """Tests and clean-ups for prices, market caps and volumes.
 
-Spark orders NaN above infinity, so `< infinity` excludes both, and can be pushed down to Parquet.
+Spark orders NaN above infinity, so a comparison with the largest finite number excludes both. It can be pushed
+down to Parquet and to SQL, which has no literal for infinity.
 """
 
-import math
+import sys
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from quotemill.functions.binding import let
 
+_LARGEST = sys.float_info.max
 _ROUNDING_NOISE = 1e-9
+_DECIMAL_NUMBER = r"\A[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?\z"
+
+
+def decimal_or_null(text: Column) -> Column:
+    """Text as a double if it is a plain decimal number. A cast would also accept 'NaN', '1d' or hexadecimal."""
+    return F.when(text.rlike(_DECIMAL_NUMBER), text.try_cast("double"))
 
 
 def nan_to_null(value: Column) -> Column:
@@ -20,17 +28,17 @@ def nan_to_null(value: Column) -> Column:
 
 def finite_or_null(value: Column) -> Column:
     """The value, with NaN and both infinities as null."""
-    return F.when(F.abs(value) < math.inf, value)
+    return F.when(F.abs(value) <= _LARGEST, value)
 
 
 def is_positive(value: Column) -> Column:
     """Whether the value is finite and above zero."""
-    return (value > 0) & (value < math.inf)
+    return (value > 0) & (value <= _LARGEST)
 
 
 def is_non_negative(value: Column) -> Column:
     """Whether the value is finite and not below zero."""
-    return (value >= 0) & (value < math.inf)
+    return (value >= 0) & (value <= _LARGEST)
 
 
 def clip(value: Column, bound: float) -> Column:

@@ -1,11 +1,13 @@
 """The warehouse as a table in a SQL database, written for PostgreSQL and tested on embedded Derby.
 
 Spark commits a JDBC write once per task, so a failed job leaves part of its rows behind and a
-repeated task doubles its own. Rows therefore go to a private intake table first. One transaction then
-moves them into the fact table and records the load's receipt, and commits only if their count is right.
+repeated task doubles its own. Rows therefore go to a private intake table first, tagged with their
+task's share, and a share that arrived twice is sent again by itself. One transaction then moves them into
+the fact table and records the load's receipt, and commits only if their count is right.
 """
 
 import logging
+import math
 import re
 import tempfile
 import uuid
@@ -20,9 +22,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotemill.functions.measures import finite_or_null
+from quotemill.operators.validation import is_too_long
 from quotemill.schemas import FACT, MEASURES, TEXT_LIMITS, TIMES
-from quotemill.sources.warehouse import Receipt, Warehouse, receipt_figures
-from quotemill.workspace import is_single_process
+from quotemill.sources.warehouse import Receipt, Warehouse
+from quotemill.workspace import is_single_process, materialize
 
 _log = logging.getLogger(__name__)
 
@@ -55,8 +58,13 @@ class JdbcSettings:
         return defaults | self.properties
 
 
-class _SpoiledIntakeError(OSError):
-    """The intake table does not hold as many rows as were sent."""
+@dataclass(frozen=True)
+class _Shares:
+    """Stored rows, each with the number of its `share`, and how many rows each share has."""
+
+    rows: DataFrame
+    sizes: dict[int, int]
+    max_load_date: str | None
 
 
 class _Transaction:
@@ -108,11 +116,17 @@ class JdbcWarehouse(Warehouse):
         with self._transaction() as sql:
             if not sql.has_table(self.settings.table):
                 sql.run(f"CREATE TABLE {self.settings.table} ({self.column_definitions()})")
+                # Parallel readers each ask for a range of this column.
+                index = f"{self.settings.table.rpartition('.')[2]}_time"
+                sql.run(f'CREATE INDEX {index} ON {self.settings.table} ("source_timestamp")')
             if not sql.has_table(self._receipts):
                 sql.run(f"CREATE TABLE {self._receipts} ({_RECEIPT_COLUMNS})")
 
     def column_definitions(self) -> str:
-        """The fact table's columns in SQL. Derby sizes text in UTF-16 units, up to two per character."""
+        """The fact table's columns in SQL. Derby sizes text in UTF-16 units, up to two per character.
+
+        Every write checks the limits in characters itself.
+        """
         units = 2 if self._is_derby else 1
         types = {name: f"VARCHAR({limit * units})" for name, limit in TEXT_LIMITS.items()}
         types |= dict.fromkeys(MEASURES, "DOUBLE PRECISION") | dict.fromkeys(TIMES, "TIMESTAMP")
@@ -120,17 +134,23 @@ class JdbcWarehouse(Warehouse):
 
     def read(self) -> DataFrame:
         """All rows, under the table's own column names, fetched over several connections."""
-        return self._scan(self._reader_ranges())
+        return self._scan(self.settings.table, self._reader_ranges())
 
     def read_newest(self, count: int) -> DataFrame:
-        """Only the latest loads are fetched: the database finds how far back `count` rows reach."""
+        """The database sorts, and sends only `count` rows. Ties go by the other columns, text by code point.
+
+        Derby has only its own order of text, which ignores trailing spaces and compares UTF-16 units.
+        """
+        collation = dict.fromkeys(TEXT_LIMITS, "" if self._is_derby else ' COLLATE "C"')
+        ties = (f'"{name}"{collation.get(name, "")} ASC NULLS LAST' for name in FACT.names if name != "load_date")
+        order = ", ".join(['"load_date" DESC NULLS FIRST', *ties])
+        newest = f"SELECT {_COLUMNS} FROM {self.settings.table} ORDER BY {order} FETCH FIRST {int(count)} ROWS ONLY"
+        return self._scan(f"({newest}) newest", ["1 = 1"])
+
+    def latest_load_date(self) -> datetime | None:
         with self._transaction() as sql:
-            dates = sql.query(
-                f'SELECT "load_date" FROM {self.settings.table} WHERE "load_date" IS NOT NULL '
-                f'ORDER BY "load_date" DESC FETCH FIRST {int(count)} ROWS ONLY'
-            )
-        recent = [f'"load_date" >= {_sql_time(dates[-1][0])}'] if dates else []
-        return self._scan(['"load_date" IS NULL', *recent])
+            [[latest]] = sql.query(f'SELECT MAX("load_date") FROM {self.settings.table}')
+        return datetime.fromisoformat(latest) if latest else None
 
     def last_receipt(self, series: str) -> Receipt | None:
         lookup = f"SELECT load_id, row_count, max_load_date FROM {self._receipts} WHERE series = ?"
@@ -139,37 +159,60 @@ class JdbcWarehouse(Warehouse):
         return Receipt.parse(*found[0]) if found else None
 
     def replace(self, rows: DataFrame) -> None:
-        self._insert(rows, rows.count(), lambda sql: sql.run(f"DELETE FROM {self.settings.table}"))
+        self._insert(self._dealt(rows), lambda sql: sql.run(f"DELETE FROM {self.settings.table}"))
 
     def _commit_load(self, rows: DataFrame, load_id: str, series: str) -> Receipt:
-        figures = receipt_figures(rows)
+        shares = self._dealt(rows)
+        figures = {"row_count": sum(shares.sizes.values()), "max_load_date": shares.max_load_date}
 
         def record_receipt(sql: _Transaction) -> None:
             # A receipt of this very load stays, so that the key stops a second, simultaneous run of it.
             sql.run(f"DELETE FROM {self._receipts} WHERE series = ? AND load_id <> ?", series, load_id)
             sql.run(f"INSERT INTO {self._receipts} VALUES (?, ?, ?, ?)", series, load_id, *figures.values())
 
-        self._insert(rows, figures["row_count"], record_receipt)
+        self._insert(shares, record_receipt)
         return Receipt.parse(load_id, **figures)
 
-    def _insert(
-        self, rows: DataFrame, row_count: int, first: Callable[[_Transaction], object], retries: int = _INTAKE_RETRIES
-    ) -> None:
-        """Run `first` and add exactly `rows` to the table, in one transaction."""
-        intake = f"{self.settings.table}_in_{uuid.uuid4().hex[:12]}"
-        try:
-            with self._dropped_afterwards(intake):
-                self._write(rows, intake)
-                with self._transaction() as sql:
-                    first(sql)
-                    moved = sql.run(f"INSERT INTO {self.settings.table} ({_COLUMNS}) SELECT {_COLUMNS} FROM {intake}")
-                    if moved != row_count:
-                        raise _SpoiledIntakeError(f"{moved} rows arrived for {row_count} sent; none were kept")
-        except _SpoiledIntakeError as error:
-            if not retries:
-                raise
-            _log.warning("%s, writing again", error)
-            self._insert(rows, row_count, first, retries - 1)
+    def _dealt(self, rows: DataFrame) -> _Shares:
+        """Fix the rows to be written. Raises if any is too long, and warns of values that the database lacks."""
+        stored = materialize(rows.select(*FACT.names, F.spark_partition_id().alias("share")), "intake")
+        infinities = sum(F.count_if(F.abs(name) == math.inf) for name in MEASURES)
+        counts = {"size": F.count("*"), "too_long": F.count_if(is_too_long()), "infinities": infinities}
+        figures = [F.max("load_date").cast("string").alias("latest"), *(counts[name].alias(name) for name in counts)]
+        shares = stored.groupBy("share").agg(*figures).collect()
+        if too_long := sum(share.too_long for share in shares):
+            raise ValueError(f"{too_long} rows have more text than the limits {TEXT_LIMITS}; none were stored")
+        if self._is_derby:
+            stored = stored.withColumns({name: finite_or_null(F.col(name)) for name in MEASURES})
+            if lost := sum(share.infinities for share in shares):
+                _log.warning("Derby has no infinity: storing %d infinite measures as null", lost)
+        latest = max((share.latest for share in shares if share.latest), default=None)
+        return _Shares(stored, {share.share: share.size for share in shares}, latest)
+
+    def _insert(self, shares: _Shares, first: Callable[[_Transaction], object]) -> None:
+        """Run `first` and add exactly the rows of `shares` to the table, in one transaction."""
+        intake, row_count = f"{self.settings.table}_in_{uuid.uuid4().hex[:12]}", sum(shares.sizes.values())
+        with self._dropped_afterwards(intake):
+            self._write(shares.rows, intake)
+            for _ in range(_INTAKE_RETRIES):
+                if not (spoiled := self._discard_spoiled(shares, intake)):
+                    break
+                _log.warning("sending %d of %d shares again after a repeated task", len(spoiled), len(shares.sizes))
+                self._write(shares.rows.where(F.col("share").isin(spoiled)), intake)
+            with self._transaction() as sql:
+                first(sql)
+                moved = sql.run(f"INSERT INTO {self.settings.table} ({_COLUMNS}) SELECT {_COLUMNS} FROM {intake}")
+                if moved != row_count:
+                    raise OSError(f"{moved} rows arrived for {row_count} sent; none were kept")
+
+    def _discard_spoiled(self, shares: _Shares, intake: str) -> list[int]:
+        """Remove the shares that did not arrive exactly once from the intake table, and return their numbers."""
+        with self._transaction() as sql:
+            arrived = dict(sql.query(f'SELECT "share", COUNT(*) FROM {intake} GROUP BY "share"'))
+            spoiled = [share for share, size in shares.sizes.items() if arrived.get(str(share)) != str(size)]
+            if spoiled:
+                sql.run(f'DELETE FROM {intake} WHERE "share" IN ({", ".join(map(str, spoiled))})')
+        return spoiled
 
     @contextmanager
     def _dropped_afterwards(self, table: str) -> Iterator[None]:
@@ -181,22 +224,18 @@ class JdbcWarehouse(Warehouse):
                     sql.run(f"DROP TABLE {table}")
 
     def _write(self, rows: DataFrame, table: str) -> None:
-        if self._is_derby:
-            # Derby has no value for NaN or infinity.
-            rows = rows.withColumns({name: finite_or_null(F.col(name)) for name in MEASURES})
         settings = self.settings
         limits = {"batchsize": settings.batch_size, "numPartitions": settings.connections}
-        writer = rows.select(*FACT.names).write.options(**limits)
-        writer.jdbc(settings.url, table, properties=settings.connection_properties())
+        rows.write.options(**limits).jdbc(settings.url, table, "append", settings.connection_properties())
 
-    def _scan(self, predicates: list[str]) -> DataFrame:
+    def _scan(self, relation: str, predicates: list[str]) -> DataFrame:
         settings = self.settings
         # Outside UTC, Spark converts the times that it fetches but not those in the filters that it sends.
         reader = self.spark.read.options(
             preferTimestampNTZ=True, fetchsize=settings.batch_size, pushDownPredicate=self._runs_in_utc
         )
         properties = settings.connection_properties()
-        return reader.jdbc(settings.url, settings.table, predicates=predicates, properties=properties)
+        return reader.jdbc(settings.url, relation, predicates=predicates, properties=properties)
 
     def _reader_ranges(self) -> list[str]:
         """Disjoint conditions that cover the table, cut by its daily row counts into even shares."""
