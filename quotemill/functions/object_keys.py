@@ -14,6 +14,11 @@ def file_name(object_key: Column) -> Column:
     return F.substring_index(object_key, "/", -1)
 
 
+def folder_of(object_key: Column) -> Column:
+    """The part of a key before its last slash."""
+    return F.left(object_key, F.length(object_key) - F.length(file_name(object_key)) - 1)
+
+
 def is_hidden(object_key: Column) -> Column:
     """Whether the file is one that readers skip by convention, such as a marker or a checksum."""
     return F.substring(file_name(object_key), 1, 1).isin("_", ".")

@@ -1,5 +1,6 @@
 """The processed zone: staged fact rows as Parquet files."""
 
+import logging
 from functools import reduce
 from urllib.parse import unquote
 
@@ -8,28 +9,28 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quotemill.functions.object_keys import file_name, folder_of, is_hidden, is_parquet
 from quotemill.operators.staging import conform_to_facts
 from quotemill.schemas import FACT, TEXT, struct
-from quotemill.sources.storage import file_stream
+from quotemill.sources.listing import STREAM_LOG, list_files, literal_path, visible_copies
+from quotemill.sources.storage import StoragePath, file_stream
 from quotemill.workspace import no_rows
 
+_log = logging.getLogger(__name__)
+
 _FILE_OPTIONS = {"recursiveFileLookup": "true", "pathGlobFilter": "*.parquet"}
 _NOTHING_TO_READ = ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA")
+_TASK_FILE_NAME = r"\Apart-\d+-\p{XDigit}{8}-"
 
 
 def read_processed_zone(spark: SparkSession, location: str) -> DataFrame:
     """Load-ready fact rows, with their `object_key`, from every `.parquet` file at any depth.
 
-    Files may differ in their columns and types. A missing or empty zone gives no rows.
+    Files may differ in their columns and types, and may be hidden. Only the output of tasks that never
+    committed is left out. A missing or empty zone gives no rows.
     """
-    try:
-        batches = _read_batches(spark, [location])
-    except AnalysisException as error:
-        if error.getCondition() not in _NOTHING_TO_READ:
-            raise
-        return no_rows(spark, struct(FACT, object_key=TEXT))
-    conformed = [conform_to_facts(_with_object_key(batch), "object_key") for batch in batches]
-    return reduce(DataFrame.unionByName, conformed)
+    conformed = [conform_to_facts(_with_object_key(scan), "object_key") for scan in _scans(spark, location)]
+    return reduce(DataFrame.unionByName, conformed) if conformed else no_rows(spark, struct(FACT, object_key=TEXT))
 
 
 def stream_processed_zone(spark: SparkSession, location: str, files_per_batch: int | None = None) -> DataFrame:
@@ -41,14 +42,44 @@ def _with_object_key(scan: DataFrame) -> DataFrame:
     return scan.withColumn("object_key", F.col("_metadata.file_path"))
 
 
+def _scans(spark: SparkSession, location: str) -> list[DataFrame]:
+    """Scans that together read each of the zone's files once."""
+    key = F.col("object_key")
+    files = list_files(spark, location).where(is_parquet(key))
+    is_streamed = F.col("stream_folder") & file_name(key).rlike(_TASK_FILE_NAME)
+    streams = files.where(is_streamed).groupBy(folder_of(key)).count().collect()
+    loose, hidden = files.where(~is_streamed & ~is_hidden(key)), files.where(is_hidden(key))
+    if streams or StoragePath(spark, f"{location}/{STREAM_LOG}").exists():
+        # One scan of the zone would heed a stream's log and nothing else, or else not heed it at all.
+        paths = [path for (path,) in loose.select(key).collect()]
+    else:
+        paths = [location, *(path for (path,) in loose.select("hidden_folder").dropna().distinct().collect())]
+    if not hidden.isEmpty():
+        paths.append(visible_copies(hidden))
+    committed = [scan for folder, count in streams for scan in _committed(spark, folder, count)]
+    return committed + (_read_batches(spark, paths) if paths else [])
+
+
+def _committed(spark: SparkSession, stream_folder: str, task_files: int) -> list[DataFrame]:
+    scans = _read_batches(spark, [stream_folder])
+    if (others := task_files - sum(len(scan._jdf.inputFiles()) for scan in scans)) > 0:
+        _log.warning("skipping %d task files in %s that its stream has not committed", others, stream_folder)
+    return scans
+
+
 def _read_batches(spark: SparkSession, paths: list[str]) -> list[DataFrame]:
     """One scan per stretch of files whose types agree.
 
     Spark merges differing columns but not differing types. Files of one vintage sort next to each
     other, so halving the list on a conflict soon separates them.
     """
+    paths = list(map(literal_path, paths))
     try:
         return [spark.read.options(**_FILE_OPTIONS, mergeSchema="true").parquet(*paths)]
+    except AnalysisException as error:
+        if error.getCondition() not in _NOTHING_TO_READ:
+            raise
+        return []
     except Py4JJavaError as error:
         if "CANNOT_MERGE_SCHEMAS" not in str(error):
             raise

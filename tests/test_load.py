@@ -20,6 +20,9 @@ from quotemill.plans.load import (
 )
 from quotemill.plans.refresh import refresh
 from quotemill.sources.jdbc_warehouse import JdbcSettings, JdbcWarehouse, even_cuts, scratch_warehouse
+from quotemill.sources.processed_zone import read_processed_zone
+from quotemill.streaming.delivery import stage_new_files
+from quotemill.streaming.runner import Progress
 from tests.support import (
     NOW,
     assert_same_rows,
@@ -72,6 +75,24 @@ def test_a_missing_zone_or_one_without_parquet_files_is_empty(spark, tmp_path):
         assert load_processed_zone(spark, zone, warehouse=None) == LoadReport("empty", 0)
 
 
+def test_hidden_files_and_folders_are_loaded_but_unfinished_output_is_not(spark, tmp_path):
+    names = ["a.parquet", "_late/b.parquet", "_c.parquet", "x [1]/.y/.d.parquet", "_temporary/0/e.parquet"]
+    for name in names:
+        write_parquet(tmp_path / name, "fact_market_data", [fact(coin_id=name)])
+    assert column_of(read_processed_zone(spark, str(tmp_path)), "coin_id") == sorted(names[:-1])
+
+
+@pytest.mark.parametrize("stream_folder", ["zone", "zone/streamed"])
+def test_streamed_and_backfilled_files_are_both_loaded(spark, tmp_path, caplog, stream_folder):
+    raw_zone = write_files(tmp_path / "raw", {"a.json": '{"id": "streamed"}'})
+    stage_new_files(spark, raw_zone, f"{tmp_path}/{stream_folder}", Progress(f"{tmp_path}/progress")).awaitTermination()
+    for name in ("backfill/a", "b"):
+        write_parquet(tmp_path / f"zone/{name}.parquet", "fact_market_data", [fact(coin_id=name)])
+    write_files(tmp_path / stream_folder, {"part-00000-0123abcd-lost-task.parquet": "cut off"})
+    assert column_of(read_processed_zone(spark, f"{tmp_path}/zone"), "coin_id") == ["b", "backfill/a", "streamed"]
+    assert "skipping 1 task files" in caplog.text
+
+
 def test_an_unreachable_database_gives_exit_code_one(spark, tmp_path):
     write_parquet(tmp_path / "a.parquet", "fact_market_data", [fact()])
     unreachable = JdbcWarehouse(spark, JdbcSettings("jdbc:no-such-database:"))
@@ -109,13 +130,26 @@ def test_a_write_that_fails_midway_stores_nothing(spark, warehouse):
     assert_same_rows(warehouse.read(), [fact()])
 
 
-def test_rows_committed_twice_by_a_repeated_task_are_not_loaded_twice(spark, monkeypatch):
-    warehouse, write = scratch_warehouse(spark), JdbcWarehouse._write
-    extra_rows = iter([1, 0])
-    monkeypatch.setattr(
-        JdbcWarehouse, "_write", lambda self, rows, name: write(self, rows.union(rows.limit(next(extra_rows))), name)
-    )
-    assert warehouse.append(facts(spark, fact(), fact())).row_count == warehouse.read().count() == 2
+def test_only_the_share_that_a_repeated_task_committed_twice_is_sent_again(spark, monkeypatch):
+    warehouse, write, sent = scratch_warehouse(spark), JdbcWarehouse._write, []
+
+    def write_one_share_twice(self, rows, name):
+        write(self, rows if sent else rows.union(rows.where("share = 1")), name)
+        sent.append(rows.count())
+
+    monkeypatch.setattr(JdbcWarehouse, "_write", write_one_share_twice)
+    assert warehouse.append(facts(spark, *[fact()] * 40).coalesce(1).repartition(4)).row_count == 40
+    assert (sent, warehouse.read().count()) == ([40, 10], 40)
+
+
+def test_a_sql_append_enforces_the_text_limits_and_changes_no_value_silently(spark, caplog):
+    warehouse = scratch_warehouse(spark)
+    for too_long in (fact(coin_id="x" * 256), fact(coin_symbol="x" * 51)):
+        with pytest.raises(ValueError, match="more text than the limits"):
+            warehouse.append(facts(spark, fact(), too_long))
+    warehouse.append(facts(spark, fact(coin_symbol="🌙" * 50, price_usd=math.inf, volume_24h_usd=-math.inf)))
+    assert_same_rows(warehouse.read(), [fact(coin_symbol="🌙" * 50, price_usd=None, volume_24h_usd=None)])
+    assert "2 infinite measures as null" in caplog.text
 
 
 def test_the_sql_table_has_the_text_limits(spark):
@@ -177,6 +211,8 @@ def test_verification_shows_undated_rows_and_then_the_latest(spark, warehouse):
     rows = [fact(coin_id=coin, load_date=NOW + days * DAY) for days in range(4) for coin in "cba"]
     warehouse.append(facts(spark, *rows, fact(coin_id="undated", load_date=None)))
     assert [row.coin_id for row in sorted(verify_load(warehouse).collect())] == ["undated", "a", "b", "c", "a"]
+    assert warehouse.latest_load_date() == NOW + 3 * DAY
+    assert not isinstance(warehouse, JdbcWarehouse) or len(warehouse.read_newest(5).collect()) == 5
 
 
 def good_poll(spark, coin_id):
