@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quotemill.analytics import comparisons, correlations, market, prices, symbols, trends, twins
+from quotemill.analytics import backtest, comparisons, correlations, market, prices, symbols, trends, twins
 from quotemill.sources.dataset import read_facts, read_table
 from quotemill.workspace import work_folder
 
@@ -112,3 +112,8 @@ def comovement_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_twin_coins(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairs of coins, anywhere in the market, with nearly the same daily moves."""
     return twins.twin_coins(read_facts(spark, data_dir))
+
+
+def crossover_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Nine moving-average rules on every coin's closes, after fees, beside simply holding the coin."""
+    return backtest.crossover_results(read_facts(spark, data_dir))

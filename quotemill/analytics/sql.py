@@ -214,3 +214,19 @@ reach AS (
     UNION
     SELECT coin_id, other FROM reach JOIN links ON one = reached)
 SELECT coin_id, min(reached) AS group_id, count(*) AS group_size FROM reach GROUP BY coin_id"""
+
+CROSSOVER_BACKTEST = f"""
+WITH histories AS (
+    SELECT coin_id, list(price_usd ORDER BY quote_day) AS p FROM ({daily_value("price_usd")}) GROUP BY coin_id),
+steps AS (
+    SELECT *, unnest(range(slow_n, len(p))) AS n
+    FROM histories, (VALUES (3), (5), (10)) fast(fast_n), (VALUES (20), (30), (50)) slow(slow_n)),
+positions AS (
+    SELECT *, list_avg(p[n - fast_n + 1:n]) > 1.000000001 * list_avg(p[n - slow_n + 1:n]) AS holds FROM steps),
+traded AS (
+    SELECT *, holds <> lag(holds, 1, false) OVER (PARTITION BY coin_id, fast_n, slow_n ORDER BY n) AS is_trade
+    FROM positions)
+SELECT coin_id, fast_n, slow_n, count(*) FILTER (is_trade) AS trades,
+       product(if(holds, p[n + 1] / p[n], 1) * if(is_trade, 0.999, 1)) AS final_value,
+       first(p[-1] / p[slow_n]) AS hold_value
+FROM traded GROUP BY ALL"""

@@ -1,23 +1,13 @@
 """Tiny cases worked out by hand, which pin the boundary rules independently of the SQL restatements."""
 
 import math
-from datetime import datetime, timedelta
 
 import pytest
 
-from quotemill.analytics import comparisons, market, prices, symbols, trends
+from quotemill.analytics import backtest, comparisons, market, prices, symbols, trends
 from quotemill.monitoring.polls import timer_gaps
 from quotemill.monitoring.prices import frozen_runs, spikes
-from tests.support import fact, response, table, watchlist
-
-
-def at(hours: float) -> datetime:
-    return datetime(2025, 3, 8) + timedelta(hours=hours)
-
-
-def history(spark, values: dict, column: str = "price_usd"):
-    """One coin's quotes, from values by the hour."""
-    return table(spark, "fact_market_data", [fact(source_timestamp=at(h)) | {column: v} for h, v in values.items()])
+from tests.support import at, fact, history, response, table, watchlist
 
 
 def test_a_price_held_over_midnight_counts_on_both_days(spark):
@@ -48,6 +38,12 @@ def test_smoothing_ignores_gaps_between_closes(spark):
     assert [day.rsi_14 for day in days] == [None, 100, pytest.approx(100 * 169 / (169 + 154))]
 
 
+def test_a_rule_pays_for_each_switch_but_does_not_trade_on_the_last_close(spark):
+    closes = history(spark, {24 * day: price for day, price in enumerate([1.0, 2.0, 8.0, 4.0, 2.0, 6.0])})
+    [row] = backtest.crossover_results(closes, fast=[1], slow=[2, 6], fee=0.5).collect()
+    assert row == ("aurum", 1, 2, 2, 0.5, 3.0)
+
+
 def test_a_symbol_that_returns_starts_a_new_version(spark):
     versions = symbols.symbol_history(history(spark, dict(enumerate(["a", None, "a", "b", "a"])), "coin_symbol"))
     assert [row[1:] for row in sorted(versions.collect())] == [
