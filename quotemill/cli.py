@@ -14,10 +14,11 @@ from pyspark.sql import SparkSession
 from quotemill.commands import COMMANDS, LIVE_TABLES, QUERIES
 
 _OPTIONS = {
-    "archive": {"help": "folder for the packed raw files"},
+    "archive": {"help": "folder for the packed raw files, or for the old warehouse rows"},
     "checkpoint": {"help": "folder in which the stream saves its progress"},
     "clock": {"type": datetime.fromisoformat, "help": "the run's time, UTC unless it has an offset; default now"},
     "connections": {"type": int, "help": "most requests under way at once"},
+    "cutoff": {"type": datetime.fromisoformat, "help": "rows from before this time are old"},
     "data": {"help": "folder with one NAME.parquet per table"},
     "database": {"help": "catalog database"},
     "endpoint": {"help": "URL of the quote service"},
@@ -26,7 +27,7 @@ _OPTIONS = {
     "location": {"help": "folder that holds a table's data and versions"},
     "name": {"choices": sorted(QUERIES), "metavar": "NAME", "help": "one of: %(choices)s"},
     "output": {"help": "folder for the result"},
-    "per_watchlist": {"action": "store_true", "help": "give each watchlist its own folder of eight-column files"},
+    "per_watchlist": {"action": "store_true", "help": "give each watchlist its own folder of files"},
     "poll_log": {"help": "Parquet folder of recorded calls to the service"},
     "prefix": {"help": "start of the table's name"},
     "preview": {"action": "store_true", "help": "show five rows and write nothing"},

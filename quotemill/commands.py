@@ -5,11 +5,13 @@ import os
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from quotemill.analytics import queries as analytics_queries
 from quotemill.functions.times import utc_now
 from quotemill.models import queries as model_queries
-from quotemill.monitoring import loads, raw_files
+from quotemill.monitoring import loads, polls, raw_files
 from quotemill.monitoring import queries as monitoring_queries
 from quotemill.operators import queries as operator_queries
 from quotemill.operators.staging import preview_staged, with_poll_times
@@ -19,14 +21,17 @@ from quotemill.plans import queries as job_queries
 from quotemill.plans import stage as stage_jobs
 from quotemill.plans import upkeep
 from quotemill.plans.catalog import catalog_raw_zone
+from quotemill.plans.directory import refresh_directory
 from quotemill.plans.quarantine import quarantine_raw_files
-from quotemill.plans.refresh import refresh as refresh_warehouse
-from quotemill.schemas import FACT, TABLES
+from quotemill.plans.refresh import refresh_new_polls
+from quotemill.plans.salvage import salvage_files
+from quotemill.schemas import FACT, POLL_LOG, TABLES
 from quotemill.sources import queries as source_queries
 from quotemill.sources.jdbc_warehouse import FACT_TABLE, JdbcSettings, JdbcWarehouse
+from quotemill.sources.listing import read_files
 from quotemill.sources.processed_zone import read_processed_zone, stream_processed_zone
 from quotemill.sources.quote_service import HttpTransport, QuoteService, watchlist_requests
-from quotemill.sources.raw_zone import decode_quotes, read_files, read_lines, stream_lines
+from quotemill.sources.raw_zone import decode_quotes, read_lines, stored_objects, stream_lines
 from quotemill.sources.storage import file_stream
 from quotemill.sources.versioned_table import VersionedTable
 from quotemill.sources.warehouse import ParquetWarehouse, Warehouse
@@ -52,29 +57,39 @@ def extract(
 ) -> int:
     """Poll every watchlist once, land the answers and update the day's CSV snapshots."""
     service = QuoteService(HttpTransport(endpoint), max_concurrent=connections)
-    request_rows = watchlist_requests(_read(spark, "watchlists", watchlists))
+    request_rows = watchlist_requests(_read(spark, TABLES["watchlists"], watchlists))
     report = extract_jobs.extract(request_rows, service, raw_zone, snapshots, utc_now(), per_watchlist=per_watchlist)
     return _report_polls(report)
 
 
 def land(spark: SparkSession, poll_log: str, raw_zone: str, run_id: str | None = None) -> int:
     """Land recorded polls in the raw zone."""
-    return _report_polls(extract_jobs.extract_raw_json(_read(spark, "api_responses", poll_log), raw_zone, run_id))
+    return _report_polls(extract_jobs.extract_raw_json(_read(spark, POLL_LOG, poll_log), raw_zone, run_id))
 
 
 def snapshot(spark: SparkSession, poll_log: str, snapshots: str, per_watchlist: bool = False) -> None:
     """Update the daily CSV snapshots from recorded polls."""
-    extract_jobs.extract_daily_csv(_read(spark, "api_responses", poll_log), snapshots, per_watchlist=per_watchlist)
+    extract_jobs.extract_daily_csv(_read(spark, POLL_LOG, poll_log), snapshots, per_watchlist=per_watchlist)
 
 
 def manifest(spark: SparkSession, raw_zone: str, output: str | None = None) -> None:
-    """List the raw zone's files with their sizes and poll times."""
-    _deliver(raw_files.manifest(read_files(spark, raw_zone)), output)
+    """List the raw zone's files and packed polls with their sizes and poll times."""
+    _deliver(raw_files.manifest(stored_objects(spark, raw_zone)), output)
 
 
-def catalog(spark: SparkSession, raw_zone: str, database: str, prefix: str = "raw_") -> None:
+def confirm(spark: SparkSession, poll_log: str, raw_zone: str, output: str | None = None) -> None:
+    """Check that each logged poll's answer is in the raw zone, or say why not."""
+    _deliver(polls.upload_statuses(_read(spark, POLL_LOG, poll_log), raw_zone), output)
+
+
+def catalog(spark: SparkSession, raw_zone: str, database: str, prefix: str = "raw_", output: str | None = None) -> None:
     """Discover the raw zone's schema and register the zone as a table."""
-    _deliver(catalog_raw_zone(spark, raw_zone, database, prefix), None)
+    _deliver(catalog_raw_zone(spark, raw_zone, database, prefix), output)
+
+
+def directory(spark: SparkSession, poll_log: str, raw_zone: str, database: str, output: str) -> None:
+    """Land new polls, catalog the raw zone, and rebuild the directory of coins from it."""
+    refresh_directory(_read(spark, POLL_LOG, poll_log), raw_zone, database, output)
 
 
 def stage(
@@ -88,7 +103,8 @@ def stage(
     """Replace the processed zone by all of the raw zone's records."""
     load_time = clock or utc_now()
     if preview:
-        _deliver(preview_staged(decode_quotes(read_lines(spark, raw_zone)), load_time), None)
+        raw = decode_quotes(read_lines(spark, raw_zone))
+        _deliver(preview_staged(with_poll_times(raw) if recover_times else raw, load_time), None)
     else:
         stage_jobs.stage_raw_zone(spark, raw_zone, processed_zone, load_time, recover_times=recover_times)
 
@@ -125,6 +141,11 @@ def quarantine(spark: SparkSession, raw_zone: str, output: str) -> None:
     quarantine_raw_files(read_files(spark, raw_zone), output).groupBy("reason").count().show()
 
 
+def salvage(spark: SparkSession, raw_zone: str, output: str, clock: datetime | None = None) -> None:
+    """Recover the complete quotes inside cut-off, indented or partly invalid raw files."""
+    salvage_files(read_files(spark, raw_zone), output, clock or utc_now())
+
+
 def load(
     spark: SparkSession, processed_zone: str, warehouse: str, table: str = FACT_TABLE, run_id: str | None = None
 ) -> int:
@@ -163,12 +184,12 @@ def refresh(
     raw_zone: str,
     processed_zone: str,
     warehouse: str,
-    clock: datetime,
+    clock: datetime | None = None,
     table: str = FACT_TABLE,
 ) -> int:
-    """Land, stage and load recorded polls. After a stop, run it again with the same clock."""
-    responses, target = _read(spark, "api_responses", poll_log), _open(spark, warehouse, table)
-    return _report_load(refresh_warehouse(responses, raw_zone, processed_zone, target, clock))
+    """Land, stage and load the recorded polls that no earlier refresh has taken."""
+    target = _open(spark, warehouse, table)
+    return _report_load(refresh_new_polls(spark, poll_log, raw_zone, processed_zone, target, clock or utc_now()))
 
 
 def verify(spark: SparkSession, warehouse: str, table: str = FACT_TABLE) -> None:
@@ -192,9 +213,14 @@ def dedup(spark: SparkSession, warehouse: str, table: str = FACT_TABLE) -> None:
     upkeep.deduplicate(_open(spark, warehouse, table))
 
 
-def compact(spark: SparkSession, raw_zone: str, archive: str) -> None:
+def retain(spark: SparkSession, warehouse: str, archive: str, cutoff: datetime, table: str = FACT_TABLE) -> None:
+    """Move old warehouse rows to a Parquet archive, leaving one closing quote per coin and day."""
+    upkeep.archive_old_rows(_open(spark, warehouse, table), ParquetWarehouse(spark, archive), cutoff)
+
+
+def compact(spark: SparkSession, raw_zone: str, archive: str, output: str | None = None) -> None:
     """Pack the raw zone's small files into a few bundles per day."""
-    _deliver(upkeep.compact_files(read_files(spark, raw_zone), archive), None)
+    _deliver(upkeep.compact_files(read_files(spark, raw_zone), archive), output)
 
 
 def unused(spark: SparkSession, location: str) -> None:
@@ -215,7 +241,7 @@ def poll(
 ) -> None:
     """Keep polling every watchlist on its own timer."""
     service = QuoteService(HttpTransport(endpoint), max_concurrent=connections)
-    request_rows = watchlist_requests(_read(spark, "watchlists", watchlists))
+    request_rows = watchlist_requests(_read(spark, TABLES["watchlists"], watchlists))
     clock, progress = polling.wall_clock(spark), Progress(checkpoint, every)
     polling.poll_on_timers(clock, request_rows, service, raw_zone, poll_log, progress).awaitTermination()
 
@@ -233,8 +259,8 @@ def query(spark: SparkSession, name: str, data: str, output: str | None = None)
     _deliver(QUERIES[name](spark, data), output)
 
 
-def _read(spark: SparkSession, table: str, location: str) -> DataFrame:
-    return spark.read.schema(TABLES[table]).parquet(location, recursiveFileLookup=True)
+def _read(spark: SparkSession, schema: StructType, location: str) -> DataFrame:
+    return spark.read.schema(schema).parquet(location, recursiveFileLookup=True)
 
 
 def _open(spark: SparkSession, warehouse: str, table: str) -> Warehouse:
@@ -262,6 +288,8 @@ def _deliver(result: DataFrame, output: str | None) -> None:
 def _report_polls(report: DataFrame) -> int:
     counts = dict(report.groupBy("outcome").count().collect())
     print(counts)
+    if "failed" in counts and "cause" in report.columns:
+        report.dropna(subset="cause").groupBy("cause").count().orderBy(F.desc("count")).show(truncate=False)
     return int("failed" in counts)
 
 
@@ -276,8 +304,11 @@ COMMANDS = (
     land,
     snapshot,
     manifest,
+    confirm,
     catalog,
+    directory,
     quarantine,
+    salvage,
     stage,
     stage_new,
     restage,
@@ -291,6 +322,7 @@ COMMANDS = (
     export,
     upsert,
     dedup,
+    retain,
     compact,
     unused,
     follow,

@@ -5,11 +5,14 @@ fragment such as `{"id": "a"},` for a record. The text is therefore decoded as t
 an array that ends in a marker: it is well formed exactly if the marker comes out second and last.
 """
 
+from itertools import chain
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType
 
 from quotemill.functions.binding import let
+from quotemill.functions.quoting import sql_text
 from quotemill.schemas import TEXT, struct
 
 _END = "end-of-text-5c1e9b7d"
@@ -67,6 +70,24 @@ def json_records(text: Column, element: DataType, *, allow_nan: bool = True) ->
     return let(objects, lambda found: F.when(is_array | (F.size(found) == 1), found))
 
 
+def json_records_sql(text: str) -> str:
+    """`json_records` of the SQL expression `text`, as maps of JSON text, in a form that a catalog can store."""
+    start = f"left(trim(LEADING {sql_text(_JSON_WHITESPACE)} FROM {text}), 1)"
+    array = f"if({start} = '{{', '[' || {text} || ']', {text})"
+    marked = f"""'{{"arrays":[' || {array} || ',[{{"id":"{_END}"}}]]}}'"""
+    decoded = from_json_sql(marked, f"arrays ARRAY<ARRAY<MAP<STRING, STRING>>>, {_FORGIVEN} STRING")
+    objects, marker = "get(it.arrays, 0)", "get(get(it.arrays, 1), 0)['id']"
+    is_whole = f"it.{_FORGIVEN} IS NULL AND size(it.arrays) = 2 AND {marker} = '{_END}'"
+    are_records = f"forall({objects}, one -> one IS NOT NULL) AND ({start} = '[' OR size({objects}) = 1)"
+    return f"transform(array({decoded}), it -> if({is_whole} AND {are_records}, {objects}, NULL))[0]"
+
+
+def from_json_sql(text: str, schema: str) -> str:
+    """SQL that decodes the expression `text` as standard JSON extended by NaN and Infinity."""
+    options = json_options(allow_nan=True) | {"columnNameOfCorruptRecord": _FORGIVEN}
+    return f"from_json({text}, '{schema}', map({', '.join(map(sql_text, chain(*options.items())))}))"
+
+
 def encode_json(value: Column) -> Column:
     """A struct or array as one line of JSON, with null fields written out."""
     return F.to_json(value, {"ignoreNullFields": "false"})

@@ -21,6 +21,7 @@ _ISO_TIME = rf"\A[{_PADDING}]*{_DATE}([T ]\d\d:\d\d(:\d\d(\.\d+)?)?(Z|[+-]\d\d(:
 # The subset that pollers write: seconds are present, with at most six decimals.
 _POLLER_TIME = rf"\A *{_DATE}([T ]\d\d:\d\d:\d\d(\.\d{{1,6}})?(Z|[+-]\d\d:\d\d)?)? *\z"
 
+_LABEL = "%Y%m%dT%H%M%S%f"
 _MINUTE_LENGTH = len("yyyy-MM-ddTHH:mm")
 
 
@@ -36,7 +37,12 @@ def as_utc(moment: datetime) -> datetime:
 
 def time_label(moment: datetime) -> str:
     """`moment` as text that can be part of a folder's name."""
-    return f"{as_utc(moment):%Y%m%dT%H%M%S%f}"
+    return as_utc(moment).strftime(_LABEL)
+
+
+def labelled_time(label: str) -> datetime:
+    """The time of a `time_label`."""
+    return datetime.strptime(label, _LABEL)
 
 
 def utc_literal(moment: datetime) -> Column:

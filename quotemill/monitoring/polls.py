@@ -5,10 +5,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import VariantType
 
 from quotemill.functions.binding import let
-from quotemill.functions.json_text import json_array_objects
+from quotemill.functions.json_text import is_json, json_array_objects, single_line
+from quotemill.functions.object_keys import poll_file_name
 from quotemill.functions.times import hour_start, seconds_between
 from quotemill.operators.slices import Slices, next_known
-from quotemill.schemas import TEXT, struct
+from quotemill.schemas import FACT_CURRENCY, TEXT, struct
+from quotemill.sources.raw_zone import find_payloads
 
 _POLL_ENDINGS = ("timeouts", "rate_limited", "http_errors", "bad_bodies", "empty_answers", "good_polls")
 
@@ -36,6 +38,41 @@ def hourly_poll_health(responses: DataFrame) -> DataFrame:
     )
 
 
+def upload_statuses(responses: DataFrame, raw_zone: str) -> DataFrame:
+    """Every logged poll's `status` in the raw zone, with its `file_name` and the `size_bytes` stored.
+
+    It is the first that applies of 'skipped' (another currency), 'timeout', 'http_error', 'not_json',
+    'confirmed' (the zone holds this very payload under the poll's id and name) and 'missing'.
+    """
+    status, payload = F.col("http_status"), F.col("payload")
+    excuse = (
+        F.when(F.col("vs_currency") != FACT_CURRENCY, "skipped")
+        .when(status.isNull(), "timeout")
+        .when(status >= 400, "http_error")
+        .when(~is_json(F.col("body")), "not_json")
+    )
+    logged = responses.select(
+        "response_id",
+        "watchlist_id",
+        status,
+        excuse.alias("excuse"),
+        poll_file_name(F.col("polled_at")).alias("file_name"),
+        F.xxhash64(single_line(F.col("body"))).alias("checksum"),
+    )
+    stored = find_payloads(responses.sparkSession, raw_zone).select(
+        "response_id", "file_name", F.xxhash64(payload).alias("checksum"), F.octet_length(payload).alias("size")
+    )
+    is_due = F.col("excuse").isNull()
+    return logged.join(stored.distinct(), ["response_id", "file_name", "checksum"], "left").select(
+        "response_id",
+        "watchlist_id",
+        status,
+        F.coalesce("excuse", F.when(F.isnull("size"), "missing").otherwise("confirmed")).alias("status"),
+        F.when(is_due, F.col("file_name")).alias("file_name"),
+        F.when(is_due, F.col("size").cast("long")).alias("size_bytes"),
+    )
+
+
 def timer_gaps(responses: DataFrame, watchlists: DataFrame) -> DataFrame:
     """The gaps of more than one and a half intervals between a watchlist's successful polls."""
     polls = responses.where(F.col("http_status") < 400).select("watchlist_id", "polled_at")

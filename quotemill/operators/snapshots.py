@@ -11,6 +11,8 @@ from quotemill.schemas import FACT_CURRENCY, TABLES, TEXT
 
 DEFAULT_SOURCE = "market_api"
 
+_POLL = ("response_id", "watchlist_id", "polled_at")
+
 # The snapshot column that each field of a coin's object becomes.
 _SNAPSHOT_NAME_OF = {
     "id": "coin_id",
@@ -24,7 +26,8 @@ _SNAPSHOT_NAME_OF = {
 def answered_polls(responses: DataFrame, *, strict: bool = False) -> DataFrame:
     """The successful dollar polls whose body is a non-empty array of objects, decoded into `coins`.
 
-    An absent field is null; with `strict` it fails the job instead.
+    Calls that share a `poll_id` are one poll, which counts only if all its `parts` gave an array of
+    objects. An absent field is null; with `strict` it fails the job instead.
     """
     body = F.col("body")
     coins = json_array_objects(body, TABLES["service_quotes"])
@@ -33,8 +36,22 @@ def answered_polls(responses: DataFrame, *, strict: bool = False) -> DataFrame:
         coins = F.when(_lacks_a_field(body), F.raise_error(problem)).otherwise(coins)
     successful = responses.where((F.col("vs_currency") == FACT_CURRENCY) & (F.col("http_status") < 400))
     # A generator filters on the decoded value without decoding twice, as a pushed-down filter would.
-    if_not_empty = F.explode(F.filter(F.array(coins), lambda found: F.size(found) > 0))
-    return successful.select("response_id", "watchlist_id", "polled_at", if_not_empty.alias("coins"))
+    if_decoded = F.explode(F.filter(F.array(coins), F.isnotnull)).alias("coins")
+    if "poll_id" in responses.columns:
+        polls = _joined_parts(successful.select(*_POLL, "poll_id", "parts", if_decoded))
+    else:
+        polls = successful.select(*_POLL, if_decoded)
+    return polls.where(F.size("coins") > 0)
+
+
+def _joined_parts(calls: DataFrame) -> DataFrame:
+    """The polls of which every part is among `calls`, each under its greatest `response_id`."""
+    polls = calls.groupBy("watchlist_id", "polled_at", F.coalesce("poll_id", "response_id"), "parts").agg(
+        F.sort_array(F.collect_set(F.struct("response_id", "coins"))).alias("calls")
+    )
+    complete = polls.where(F.size("calls") == F.coalesce("parts", F.lit(1)))
+    joined = complete.withColumns({"response_id": F.array_max("calls.response_id"), "coins": F.flatten("calls.coins")})
+    return joined.select(*_POLL, "coins")
 
 
 def _lacks_a_field(body: Column) -> Column:

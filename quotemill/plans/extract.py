@@ -14,18 +14,24 @@ from quotemill.operators.snapshots import (
     last_poll_per_day,
     stamp_provenance,
 )
-from quotemill.schemas import FACT_CURRENCY, TABLES
-from quotemill.sources.quote_service import QuoteService, answered_coins, has_json_answer
+from quotemill.schemas import FACT_CURRENCY, POLL_LOG
+from quotemill.sources.quote_service import QuoteService, has_json_answer, is_success
 from quotemill.sources.raw_zone import find_payloads, land_payloads
 from quotemill.sources.snapshot_csv import read_snapshots, replace_days
+from quotemill.sources.storage import StoragePath
 from quotemill.workspace import materialize
 
 
-def poll(request_rows: DataFrame, service: QuoteService, polled_at: datetime) -> DataFrame:
-    """Send the watchlists' requests once, and return the calls as rows of `api_responses`."""
-    stamped = service.send(request_rows).withColumn("polled_at", utc_literal(polled_at))
-    identified = stamped.withColumn("response_id", F.xxhash64("watchlist_id", "ids", "polled_at"))
-    return identified.select(*TABLES["api_responses"].names)
+def poll(request_rows: DataFrame, service: QuoteService, polled_at: datetime, log: str | None = None) -> DataFrame:
+    """Send the watchlists' requests once, and return the calls as `POLL_LOG` rows, stored in `log` if given."""
+    time = utc_literal(polled_at)
+    identities = {"poll_id": F.xxhash64("watchlist_id", time), "response_id": F.xxhash64("watchlist_id", "ids", time)}
+    return service.send(request_rows.withColumns({"polled_at": time, **identities}), log).select(*POLL_LOG.names)
+
+
+def landable(responses: DataFrame) -> DataFrame:
+    """The polls that belong in the raw zone: in dollars, and answered with JSON."""
+    return responses.where((F.col("vs_currency") == FACT_CURRENCY) & has_json_answer())
 
 
 def extract_raw_json(responses: DataFrame, raw_zone: str, landing_id: str | None = None) -> DataFrame:
@@ -34,14 +40,12 @@ def extract_raw_json(responses: DataFrame, raw_zone: str, landing_id: str | None
     It is 'landed', with the `file_name` and `payload` as read back; 'skipped' for another currency;
     or 'failed'. A failed poll writes nothing and does not hold up the others.
     """
-    in_dollars = F.col("vs_currency") == FACT_CURRENCY
-    landing = land_payloads(responses.where(in_dollars & has_json_answer()), raw_zone, landing_id)
+    landing = land_payloads(landable(responses), raw_zone, landing_id)
     landed = find_payloads(responses.sparkSession, landing).select(
         "response_id", "watchlist_id", F.lit("landed").alias("outcome"), "file_name", "payload"
     )
-    others = responses.where(~(in_dollars & has_json_answer())).select(
-        "response_id", "watchlist_id", F.when(in_dollars, "failed").otherwise("skipped").alias("outcome")
-    )
+    outcome = F.when(F.col("vs_currency") == FACT_CURRENCY, "failed").otherwise("skipped").alias("outcome")
+    others = responses.select("response_id", "watchlist_id", outcome).join(landed, "response_id", "left_anti")
     return landed.unionByName(others, allowMissingColumns=True)
 
 
@@ -51,16 +55,13 @@ def extract_daily_csv(
     """Keep each watchlist's latest good poll of each day as its CSV snapshot, and return all snapshots.
 
     Only days with a good poll are rewritten. In those, a stored snapshot stays if its watchlist has
-    no good poll this time, or only an earlier one.
+    no good poll this time, or only an earlier one. A poll that took several requests is good only if
+    none of them failed.
     """
-    return _store_snapshots(last_poll_per_day(answered_polls(responses)), folder, source, per_watchlist)
-
-
-def _store_snapshots(polls: DataFrame, folder: str, source: str, per_watchlist: bool) -> DataFrame:
-    spark = polls.sparkSession
-    snapshots = stamp_provenance(coin_rows(polls), source)
-    stored = read_snapshots(spark, folder)
-    if stored.inputFiles():
+    spark = responses.sparkSession
+    snapshots = stamp_provenance(coin_rows(last_poll_per_day(answered_polls(responses))), source)
+    if StoragePath(spark, folder).exists():
+        stored = read_snapshots(spark, folder)
         snapshots = _with_stored_snapshots(materialize(snapshots.select(*stored.columns), "snapshots"), stored)
     replace_days(snapshots, folder, per_watchlist=per_watchlist)
     return read_snapshots(spark, folder)
@@ -86,10 +87,12 @@ def extract(
 ) -> DataFrame:
     """Poll once, land the answers and update the day's snapshots. Returns `extract_raw_json`'s report.
 
-    A long watchlist takes several requests. Its snapshot is made of them all, and only if none failed.
+    A failed call's `cause` is the error that kept it from being answered, its HTTP status, or 'not JSON'.
     """
     responses = poll(request_rows, service, polled_at)
     report = extract_raw_json(responses, raw_zone)
-    complete = responses.join(responses.where(answered_coins().isNull()), "watchlist_id", "left_anti")
-    _store_snapshots(answered_polls(complete), snapshot_folder, source, per_watchlist)
-    return report
+    extract_daily_csv(responses, snapshot_folder, source, per_watchlist=per_watchlist)
+    status = F.col("http_status")
+    cause = F.coalesce("error", F.when(is_success(status), "not JSON").otherwise(F.concat(F.lit("HTTP "), status)))
+    explained = report.join(responses.select("response_id", cause.alias("cause")), "response_id")
+    return explained.withColumn("cause", F.when(F.col("outcome") == "failed", F.col("cause")))

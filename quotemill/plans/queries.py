@@ -1,8 +1,11 @@
 """The batch jobs run over a recorded dataset. They write to fresh work folders, never to the dataset."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from quotemill.plans import extract, load, quarantine, stage, upkeep
+from quotemill.plans import extract, load, quarantine, salvage, stage, upkeep
 from quotemill.plans.refresh import refresh
 from quotemill.schemas import FACT, LONG, struct
 from quotemill.sources.dataset import REPLAY_CLOCK, read_table, read_text_table, table_location
@@ -10,6 +13,8 @@ from quotemill.sources.jdbc_warehouse import scratch_warehouse
 from quotemill.sources.warehouse import ParquetWarehouse
 from quotemill.workspace import work_folder
 
+RETENTION_CUTOFF = datetime(2025, 3, 1)
+
 
 def extract_raw_json_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the recorded polls and report each one's outcome."""
@@ -28,6 +33,12 @@ def raw_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     return quarantine.quarantine_raw_files(files, work_folder(spark, "quarantine"))
 
 
+def salvage_raw_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The complete quotes inside the landed files that staging cannot read."""
+    files = read_text_table(spark, data_dir, "landed_files")
+    return salvage.salvage_files(files, work_folder(spark, "salvage"), REPLAY_CLOCK)
+
+
 def snapshot_csv_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """The archived CSV snapshots staged as fact rows."""
     folder = work_folder(spark, "backfill")
@@ -78,6 +89,15 @@ def warehouse_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.table.with_schema(struct(FACT, copies=LONG)).read()
 
 
+def warehouse_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The warehouse and its archive, told apart by `tier`, after the old rows have been moved twice in a row."""
+    tiers = {"warehouse": _dataset_warehouse(spark, data_dir)}
+    tiers["archive"] = ParquetWarehouse(spark, work_folder(spark, "archive"))
+    for _ in range(2):
+        upkeep.archive_old_rows(**tiers, cutoff=RETENTION_CUTOFF)
+    return DataFrame.union(*(store.read().select(F.lit(tier).alias("tier"), "*") for tier, store in tiers.items()))
+
+
 def compact_raw_zone(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pack the landed files into daily bundles, and describe what those hold."""
     return upkeep.compact_files(read_table(spark, data_dir, "landed_files"), work_folder(spark, "archive"))

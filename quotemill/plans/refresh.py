@@ -1,19 +1,25 @@
 """Refresh: extract, stage and load in one run that can be restarted."""
 
+import logging
+import uuid
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quotemill.functions.times import time_label
+from quotemill.functions.object_keys import is_hidden, is_parquet
+from quotemill.functions.times import labelled_time, time_label
 from quotemill.operators.staging import stage_quotes, with_poll_times
+from quotemill.plans.extract import landable
 from quotemill.plans.load import LoadReport, load_processed_zone
-from quotemill.schemas import FACT_CURRENCY
-from quotemill.sources.quote_service import has_json_answer
+from quotemill.schemas import POLL_LOG
+from quotemill.sources.listing import BOOKKEEPING, list_files, literal_path
 from quotemill.sources.raw_zone import decode_quotes, land_payloads, read_lines
 from quotemill.sources.storage import StoragePath
 from quotemill.sources.warehouse import Warehouse
-from quotemill.workspace import overwrite_parquet
+from quotemill.workspace import no_rows, overwrite_parquet
+
+_log = logging.getLogger(__name__)
 
 
 def refresh(
@@ -22,14 +28,13 @@ def refresh(
     """Carry polls through the raw and processed zones into the warehouse.
 
     `load_time` identifies the run. Restarted with the same one, it skips the stages that finished
-    and loads nothing twice. A run stages only what it landed itself, so later runs add their own
-    polls and not the whole history again. An error in a stage stops the later ones.
+    and loads nothing twice. A run stages only what it landed itself, so give each run only new
+    polls, as `refresh_new_polls` does. An error in a stage stops the later ones.
     """
     spark = responses.sparkSession
     run_id = f"refresh-{time_label(load_time)}"
 
-    good_polls = responses.where((F.col("vs_currency") == FACT_CURRENCY) & has_json_answer())
-    landing = land_payloads(good_polls, raw_zone, run_id)
+    landing = land_payloads(landable(responses), raw_zone, run_id)
 
     staged_marker = StoragePath(spark, f"{processed_zone}/_{run_id}")
     if not staged_marker.exists():
@@ -38,3 +43,39 @@ def refresh(
         staged_marker.create_text(landing)
 
     return load_processed_zone(spark, processed_zone, warehouse, run_id)
+
+
+def refresh_new_polls(
+    spark: SparkSession, poll_log: str, raw_zone: str, processed_zone: str, warehouse: Warehouse, load_time: datetime
+) -> LoadReport:
+    """`refresh` the files of a growing poll log that no earlier run has taken, and open no others.
+
+    Each run first notes its files in the raw zone. Earlier runs that a stop or a storage error cut short
+    are finished before it, under their own clocks.
+    """
+    notes, own = f"{raw_zone}/{BOOKKEEPING}/refresh", time_label(load_time)
+    _claim_new_files(spark, poll_log, f"{notes}/taken", own)
+    taken, ended = (set(StoragePath(spark, f"{notes}/{state}").child_names()) for state in ("taken", "ended"))
+    for label in [*sorted(taken - ended - {own}), own]:
+        files = [literal_path(key) for (key,) in spark.read.parquet(f"{notes}/taken/{label}").collect()]
+        responses = spark.read.schema(POLL_LOG).parquet(*files) if files else no_rows(spark, POLL_LOG)
+        report = refresh(responses, raw_zone, processed_zone, warehouse, labelled_time(label))
+        if report.exit_code and label != own:
+            _log.warning("the earlier refresh %s ended with %s", label, report)
+        # A load that read no file and still failed met an error, and not bad rows.
+        if label not in ended and (report.files_read or not report.exit_code):
+            StoragePath(spark, f"{notes}/ended/{label}").create_text(report.status)
+    return report
+
+
+def _claim_new_files(spark: SparkSession, poll_log: str, claims: str, label: str) -> None:
+    if not StoragePath(spark, poll_log).exists():
+        raise FileNotFoundError(poll_log)
+    claim, draft = StoragePath(spark, f"{claims}/{label}"), f"{claims}/_draft-{uuid.uuid4().hex}"
+    if not claim.exists():
+        StoragePath(spark, claims).make_folder()
+        key = F.col("object_key")
+        taken = spark.read.schema("object_key string").parquet(claims, recursiveFileLookup=True)
+        logged = list_files(spark, poll_log).where(is_parquet(key) & ~is_hidden(key)).select(key)
+        logged.join(taken, "object_key", "left_anti").hint("rebalance").write.parquet(draft)
+        claim.publish_from(draft)

@@ -5,6 +5,7 @@ from quotemill.operators.sql import (
     LANDED_RECORDS,
     LOADABLE_ROWS,
     NORMALIZE_MISSING,
+    PRICED,
     PROVENANCE_STAMP,
     REPLAY_CLOCK,
     TOO_LONG,
@@ -110,3 +111,14 @@ SELECT * EXCLUDE (load_date), min(load_date) AS load_date, count(*) AS copies
 FROM ({NORMALIZE_MISSING}) WHERE source_timestamp IS NOT NULL GROUP BY ALL
 UNION ALL
 SELECT *, 1 FROM ({NORMALIZE_MISSING}) WHERE source_timestamp IS NULL"""
+
+WAREHOUSE_RETENTION = f"""
+WITH aged AS (
+    SELECT *, coalesce(coalesce(source_timestamp, load_date) < '2025-03-01', false) AS is_old FROM fact_market_data)
+SELECT if(is_old, 'archive', 'warehouse') AS tier, {FACT_COLUMNS} FROM aged
+UNION ALL
+SELECT 'warehouse', {FACT_COLUMNS} FROM aged WHERE is_old AND {PRICED}
+QUALIFY row_number() OVER (
+    PARTITION BY coin_id, source_timestamp::DATE
+    ORDER BY source_timestamp DESC, price_usd DESC, load_date DESC NULLS LAST, market_cap_usd DESC NULLS LAST,
+             volume_24h_usd DESC NULLS LAST, coin_symbol DESC NULLS LAST) = 1"""

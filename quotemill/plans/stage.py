@@ -5,15 +5,14 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quotemill.functions.measures import decimal_or_null
 from quotemill.functions.times import day_of, time_label, utc_literal
-from quotemill.operators.groups import broadcast_days
-from quotemill.operators.staging import stage_quotes, with_poll_times
+from quotemill.operators.staging import stage_quotes, stamp_load, with_poll_times
 from quotemill.schemas import DATE, FACT, FACT_NAME_OF, RAW_MEASURES, struct
 from quotemill.sources.raw_zone import decode_quotes, read_lines
 from quotemill.sources.snapshot_csv import archive_records
-from quotemill.workspace import overwrite_parquet, set_aside
-
-_DECIMAL_NUMBER = r"\A[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?\z"
+from quotemill.sources.storage import StoragePath
+from quotemill.workspace import materialize, overwrite_parquet, set_aside
 
 
 def stage_raw_zone(
@@ -32,18 +31,24 @@ def restage_days(
 ) -> DataFrame:
     """Rebuild the days of a zone divided by `source_day` that got a quote since `landed_since`.
 
-    A day is rebuilt from all of its quotes, so repeating a run changes nothing, and the files of
-    other days are not touched. Without `landed_since` every day is built. Returns the whole zone.
+    Only the raw files landed since then are opened. A day's earlier quotes come from the zone, which keeps
+    each row's `landed_at` for that, and so must have been built up to `landed_since` at least. Repeating a
+    run changes nothing, and the files of other days are not touched. Without `landed_since`, or without a
+    zone, every day is built. Returns the whole zone.
     """
-    source_day = day_of(F.coalesce("source_timestamp", "landed_at"))
+    spark, landed_at = raw.sparkSession, F.col("landed_at")
+    source_day = day_of(F.coalesce("source_timestamp", landed_at))
     staged = stage_quotes(raw, load_time, "landed_at").withColumn("source_day", source_day)
-    if landed_since:
-        arrivals = staged.where(F.col("landed_at") >= utc_literal(landed_since))
-        days = arrivals.select("source_day").distinct()
-        staged = staged.join(broadcast_days(days), "source_day", "left_semi")
-    by_day = staged.select(*FACT.names, "source_day").hint("rebalance", "source_day")
+    if landed_since and StoragePath(spark, processed_zone).child_names():
+        arrivals = materialize(staged.where(landed_at >= utc_literal(landed_since)), "arrivals")
+        days = [day for (day,) in arrivals.select("source_day").distinct().collect()]
+        stored = spark.read.schema(staged.schema).parquet(processed_zone).where(F.col("source_day").isin(days))
+        unknown = F.raise_error(f"{processed_zone} has rows without a landing time; rebuild all of it once")
+        earlier = stored.where(F.coalesce(landed_at, unknown) < utc_literal(landed_since))
+        staged = arrivals.unionByName(stamp_load(earlier, load_time))
+    by_day = staged.hint("rebalance", "source_day")
     by_day.write.option("partitionOverwriteMode", "dynamic").parquet(processed_zone, "overwrite", "source_day")
-    return raw.sparkSession.read.schema(struct(FACT, source_day=DATE)).parquet(processed_zone)
+    return spark.read.schema(struct(FACT, source_day=DATE)).parquet(processed_zone)
 
 
 def backfill_snapshots(files: DataFrame, processed_zone: str, reject_folder: str, load_time: datetime) -> DataFrame:
@@ -51,7 +56,8 @@ def backfill_snapshots(files: DataFrame, processed_zone: str, reject_folder: str
 
     Lines without exactly eight fields go to `reject_folder` with their file and line number.
     """
-    records = archive_records(files)
+    parsed = archive_records(files).withColumn("line", F.when(F.col("is_malformed"), F.col("line")))
+    records = materialize(parsed, "snapshot-records")
     malformed = records.where("is_malformed").select("object_key", "line_no", "line")
     set_aside(malformed, reject_folder, f"backfill-{time_label(load_time)}")
     record = F.col("record")
@@ -59,11 +65,6 @@ def backfill_snapshots(files: DataFrame, processed_zone: str, reject_folder: str
         record.coin_id.alias("id"),
         record.symbol.alias("symbol"),
         record.ingestion_timestamp.alias("ingestion_timestamp"),
-        *(_decimal_or_null(record[FACT_NAME_OF[name]]).alias(name) for name in RAW_MEASURES),
+        *(decimal_or_null(record[FACT_NAME_OF[name]]).alias(name) for name in RAW_MEASURES),
     )
     return overwrite_parquet(stage_quotes(raw, load_time), processed_zone)
-
-
-def _decimal_or_null(text: Column) -> Column:
-    """Keep plain decimal numbers only: a cast would also accept 'NaN', '1d' or hexadecimal."""
-    return F.when(text.rlike(_DECIMAL_NUMBER), text)

@@ -1,10 +1,13 @@
-"""Upkeep of the stored data: merging into and cleaning the warehouse, and packing the raw zone."""
+"""Upkeep of the stored data: merging into, cleaning and thinning the warehouse, and packing the raw zone."""
+
+from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quotemill.functions.times import day_of, week_of
-from quotemill.operators.groups import broadcast_days
+from quotemill.functions.times import day_of, utc_literal, week_of
+from quotemill.operators.groups import best_per_group, broadcast_days, subtract_rows
+from quotemill.operators.series import priced_quotes, quote_day
 from quotemill.operators.staging import loadable_rows, normalize_missing
 from quotemill.operators.validation import is_too_long
 from quotemill.schemas import DATE, FACT, MEASURES, OBSERVATION, STORED_FILE, TEXT, struct
@@ -77,6 +80,23 @@ def deduplicate(warehouse: Warehouse) -> None:
     warehouse.replace(without_copies(warehouse.read()))
 
 
+def archive_old_rows(warehouse: Warehouse, archive: ParquetWarehouse, cutoff: datetime) -> None:
+    """Move the rows from before `cutoff` to the archive, and leave a copy of each coin's closing quote per day.
+
+    A row's age is its source time's, or else its load's. Only the copies of a row that the archive lacks are
+    added, so a repeated or restarted run doubles nothing. No row leaves the warehouse until it is found there.
+    """
+    is_old = F.coalesce(F.coalesce("source_timestamp", "load_date") < utc_literal(cutoff), F.lit(False))
+    rows = warehouse.read()
+    old = rows.where(is_old)
+    receipt = archive.append(subtract_rows(old, archive.read()))
+    if receipt.row_count and (lacking := subtract_rows(old, archive.read()).count()):
+        raise OSError(f"the archive lacks {lacking} of the old rows; the warehouse is unchanged")
+    preference = "source_timestamp", "price_usd", "load_date", "market_cap_usd", "volume_24h_usd", "coin_symbol"
+    closes = best_per_group(priced_quotes(old).select("*", quote_day()), ["coin_id", "quote_day"], *preference)
+    warehouse.replace(rows.where(~is_old).unionByName(closes.drop("quote_day")))
+
+
 def compact_files(files: DataFrame, archive: str, bundle_bytes: int = BUNDLE_BYTES) -> DataFrame:
     """Pack stored files into Parquet bundles of about `bundle_bytes`, by the day they landed.
 

@@ -111,3 +111,7 @@ TABLES = {
     ),
     "fact_market_data": FACT,
 }
+
+# A call as the pollers log it. The `parts` calls for one long watchlist share a `poll_id`, and `error` says why a
+# call got no answer. In logs that lack these columns every call is a poll by itself.
+POLL_LOG = struct(TABLES["api_responses"], poll_id=LONG, parts=INT, error=TEXT)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from quotemill.functions.json_text import is_json, json_array_objects
 from quotemill.operators.slices import Slices
 from quotemill.schemas import INT, TABLES, TEXT, struct
-from quotemill.workspace import materialize
+from quotemill.workspace import materialize, overwrite_parquet
 
 IDS_PER_REQUEST = 100
 
@@ -50,28 +50,30 @@ class QuoteService:
     timeout_seconds: float = 10.0
     max_concurrent: int = 8
 
-    def send(self, request_rows: DataFrame) -> DataFrame:
-        """Send every row now and return it with `http_status` and `body`, both null after a timeout.
+    def send(self, request_rows: DataFrame, location: str | None = None) -> DataFrame:
+        """Send every row now and return it with `http_status` and `body` or, if no answer came, the `error`.
 
-        The answers are stored at once, so using the result again does not repeat the requests.
+        The answers are stored at once, by default in a work folder, so using the result again does not
+        repeat the requests.
         """
-        schema = struct(request_rows.schema, http_status=INT, body=TEXT)
+        schema = struct(request_rows.schema, http_status=INT, body=TEXT, error=TEXT)
         answered = request_rows.repartition(self.max_concurrent).mapInArrow(self._answer, schema)
-        return materialize(answered, "answers")
+        return overwrite_parquet(answered, location) if location else materialize(answered, "answers")
 
     def _answer(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for start in range(0, batch.num_rows, _ANSWERS_PER_BATCH):
                 group = batch.slice(start, _ANSWERS_PER_BATCH)
-                statuses, bodies = zip(*map(self._call, group.to_pylist()), strict=True)
+                statuses, bodies, errors = zip(*map(self._call, group.to_pylist()), strict=True)
                 group = group.append_column("http_status", pa.array(statuses, pa.int32()))
-                yield group.append_column("body", pa.array(bodies, pa.string()))
+                group = group.append_column("body", pa.array(bodies, pa.string()))
+                yield group.append_column("error", pa.array(errors, pa.string()))
 
-    def _call(self, request: Mapping[str, Any]) -> tuple[int | None, str | None]:
+    def _call(self, request: Mapping[str, Any]) -> tuple[int | None, str | None, str | None]:
         try:
-            return self.transport(request, self.timeout_seconds)
-        except OSError:
-            return None, None
+            return *self.transport(request, self.timeout_seconds), None
+        except OSError as error:
+            return None, None, f"{type(error).__name__}: {error}"
 
 
 def is_success(http_status: Column) -> Column:
@@ -108,7 +110,7 @@ def merged_requests(watchlists: DataFrame, batch_size: int = IDS_PER_REQUEST) ->
 
 
 def watchlist_requests(watchlists: DataFrame, batch_size: int = IDS_PER_REQUEST) -> DataFrame:
-    """The requests that make up one poll of each watchlist; a long list needs several."""
+    """The requests that make up one poll of each watchlist; a long list needs several `parts`."""
     coins = F.col("coins")
     batches = F.transform(
         F.sequence(F.lit(1), F.size(coins), F.lit(batch_size)),
@@ -117,7 +119,8 @@ def watchlist_requests(watchlists: DataFrame, batch_size: int = IDS_PER_REQUEST)
     return (
         watchlists.withColumn("coins", _requestable_ids(F.col("coin_ids")))
         .where(F.size(coins) > 0)
-        .select("watchlist_id", "poll_minutes", "vs_currency", F.explode(batches).alias("ids"))
+        .withColumn("parts", F.ceil(F.size(coins) / batch_size).cast("int"))
+        .select("watchlist_id", "poll_minutes", "vs_currency", "parts", F.explode(batches).alias("ids"))
     )
 
 
@@ -125,7 +128,7 @@ def fetch_quotes(request_rows: DataFrame, service: QuoteService) -> DataFrame:
     """One row per coin in the answers to `request_rows`. Raises unless each is a successful array of coins."""
     answers = service.send(request_rows)
     failures = answers.where(answered_coins().isNull())
-    count, example = failures.agg(F.count("*"), F.min(F.struct("ids", "http_status"))).first()
+    count, example = failures.agg(F.count("*"), F.min(F.struct("ids", "http_status", "error"))).first()
     if count:
         raise RuntimeError(f"{count} requests got no usable answer, such as {example.asDict()}")
     return answers.select(F.inline(answered_coins()))

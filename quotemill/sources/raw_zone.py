@@ -15,13 +15,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotemill.functions.json_text import encode_json, json_records, single_line
-from quotemill.functions.object_keys import POLL_FILE_PREFIX, is_hidden, poll_file_name, poll_time
+from quotemill.functions.object_keys import POLL_FILE_PREFIX, file_name, is_hidden, poll_file_name, poll_time
+from quotemill.functions.quoting import sql_name
 from quotemill.functions.times import as_utc, day_of, instant_to_utc, utc_literal
 from quotemill.schemas import FACT_CURRENCY, LONG, RAW, TEXT, struct
+from quotemill.sources.listing import list_files, literal_path
 from quotemill.sources.storage import StoragePath, file_stream
 
 _ENVELOPE = struct(file_name=TEXT, response_id=LONG, watchlist_id=LONG, vs_currency=TEXT)
 _ENVELOPE_START = f'{{"file_name":"{POLL_FILE_PREFIX}'
+_PACKED_FOLDER = "/poll_day="
 _PAYLOAD_FIELD = ',"payload":'
 
 # Keeps a packed file small enough for the jobs that read files whole.
@@ -71,7 +74,7 @@ def find_payloads(
         is_wanted &= (day <= as_utc(end).date().isoformat()) & (time < utc_literal(end))
     line = F.col("line")
     return (
-        read_lines(spark, location)
+        _read_folders(spark, [location])
         .select("object_key", _envelope(line).alias("envelope"), _payload(line).alias("payload"))
         .withColumn("poll_time", poll_time(F.col("envelope.file_name")))
         .where(is_wanted)
@@ -80,15 +83,25 @@ def find_payloads(
 
 
 def read_lines(spark: SparkSession, raw_zone: str) -> DataFrame:
-    """Every line of the zone's visible files, at any depth, as `(object_key, landed_at, line)`."""
-    return _with_file_details(spark.read.text(raw_zone, lineSep="\n", recursiveFileLookup=True))
+    """Every line of the zone's visible files, in any folder at any depth, as `(object_key, landed_at, line)`."""
+    return _read_folders(spark, scan_roots(spark, raw_zone))
+
+
+def scan_roots(spark: SparkSession, raw_zone: str) -> list[str]:
+    """The zone, and those of its folders that Spark would not enter by itself because of their names."""
+    hidden = list_files(spark, raw_zone).select("hidden_folder").dropna().distinct().collect()
+    return list(map(literal_path, [StoragePath(spark, raw_zone).absolute(), *sorted(name for (name,) in hidden)]))
 
 
 def stream_lines(spark: SparkSession, raw_zone: str, files_per_batch: int | None = None) -> DataFrame:
-    """`read_lines` as a stream that delivers each file once, however late it lands."""
+    """`read_lines` as a stream that delivers each file once, however late it lands. It skips hidden folders."""
     return _with_file_details(file_stream(spark, files_per_batch).text(raw_zone, lineSep="\n"))
 
 
+def _read_folders(spark: SparkSession, folders: list[str]) -> DataFrame:
+    return _with_file_details(spark.read.text(folders, lineSep="\n", recursiveFileLookup=True))
+
+
 def _with_file_details(text: DataFrame) -> DataFrame:
     lines = text.select(
         F.col("_metadata.file_path").alias("object_key"),
@@ -98,20 +111,6 @@ def _with_file_details(text: DataFrame) -> DataFrame:
     return lines.where(~is_hidden(F.col("object_key")))
 
 
-def read_files(spark: SparkSession, location: str) -> DataFrame:
-    """Small stored files as `(object_key, landed_at, size_bytes, file_text)`.
-
-    Spark lists neither hidden nor empty files. Contents are read only if `file_text` is used.
-    """
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(location)
-    return files.select(
-        F.col("path").alias("object_key"),
-        instant_to_utc(F.col("modificationTime")).alias("landed_at"),
-        F.col("length").alias("size_bytes"),
-        F.col("content").cast("string").alias("file_text"),
-    )
-
-
 def file_lines(files: DataFrame) -> DataFrame:
     """The lines of a table of whole files, as `read_lines` gives them, numbered from 1 in `line_no`."""
     numbered = F.posexplode(F.split("file_text", "\n")).alias("position", "line")
@@ -128,7 +127,7 @@ def unpack(lines: DataFrame) -> DataFrame:
     Packed answers in another currency than the facts' are left out.
     """
     line, envelope = F.col("line"), F.col("envelope")
-    is_packed = F.col("object_key").contains("/poll_day=") & line.startswith(_ENVELOPE_START)
+    is_packed = F.col("object_key").contains(_PACKED_FOLDER) & line.startswith(_ENVELOPE_START)
     return (
         lines.withColumn("envelope", F.when(is_packed, _envelope(line)))
         .where(F.coalesce(envelope.vs_currency == FACT_CURRENCY, F.lit(True)))
@@ -142,6 +141,40 @@ def unpack(lines: DataFrame) -> DataFrame:
     )
 
 
+def unpack_files(files: DataFrame) -> DataFrame:
+    """`(object_key, file_text)` of the visible files of a table, with each packed poll as a file of its own."""
+    plain = files.where(~_is_packed_file() & ~is_hidden(F.col("object_key"))).select("object_key", "file_text")
+    return plain.union(unpack(file_lines(files.where(_is_packed_file()))).select("object_key", "line"))
+
+
+def unpacked_lines_sql(roots: list[str]) -> str:
+    """The column `line` of `unpack(read_lines(...))` over `scan_roots`, as a query that a catalog can store."""
+    files = " UNION ALL ".join(
+        f"SELECT value, _metadata.file_path AS path FROM text.{sql_name(root)} "
+        "WITH ('recursiveFileLookup' = 'true', 'lineSep' = '\\n')"
+        for root in roots
+    )
+    is_packed = f"contains(path, '{_PACKED_FOLDER}') AND startswith(value, '{_ENVELOPE_START}')"
+    envelope = f"from_json(substring_index(value, '{_PAYLOAD_FIELD}', 1) || '}}', 'vs_currency STRING')"
+    start = f"(instr(value, '{_PAYLOAD_FIELD}') + {len(_PAYLOAD_FIELD)})"
+    return f"""
+        SELECT if({is_packed}, substr(value, {start}, length(value) - {start}), value) AS line FROM ({files})
+        WHERE left(substring_index(path, '/', -1), 1) NOT IN ('_', '.')
+          AND if({is_packed}, coalesce({envelope}.vs_currency = '{FACT_CURRENCY}', true), true)"""
+
+
+def stored_objects(spark: SparkSession, raw_zone: str) -> DataFrame:
+    """`(object_key, landed_at, size_bytes)` of every plain file, and of every poll inside a packed one.
+
+    A packed poll's key is its file's, its `response_id` and its own file name; its size is its payload's.
+    """
+    key, line, envelope = F.col("object_key"), F.col("line"), F.col("envelope")
+    plain = list_files(spark, raw_zone).where(~_is_packed_file()).select("object_key", "landed_at", "size_bytes")
+    polls = read_lines(spark, raw_zone).where(_is_packed_file()).withColumn("envelope", _envelope(line))
+    poll_key = F.concat_ws("/", key, envelope.response_id, envelope.file_name)
+    return plain.union(polls.select(poll_key, "landed_at", F.octet_length(_payload(line))))
+
+
 def decode_quotes(lines: DataFrame, *, allow_nan: bool = True) -> DataFrame:
     """One row per record under the six-field `RAW` schema, with its `object_key` and `landed_at`.
 
@@ -151,6 +184,11 @@ def decode_quotes(lines: DataFrame, *, allow_nan: bool = True) -> DataFrame:
     return unpack(lines).select("object_key", "landed_at", F.inline(records))
 
 
+def _is_packed_file() -> Column:
+    key = F.col("object_key")
+    return key.contains(_PACKED_FOLDER) & file_name(key).startswith("part-")
+
+
 def _envelope(line: Column) -> Column:
     return F.from_json(F.concat(F.substring_index(line, _PAYLOAD_FIELD, 1), F.lit("}")), _ENVELOPE)
 

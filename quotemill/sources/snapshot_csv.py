@@ -1,18 +1,20 @@
 """Daily CSV snapshots.
 
-A day is one folder, `day=yyyy-MM-dd`. Its files have a header and the eight `SNAPSHOT` columns in
-order. The watchlist's id follows as a ninth column, because a file per watchlist and day would mean
-millions of tiny files. Where watchlists are few, each can have a subfolder instead.
+A day is one folder, `day=yyyy-MM-dd`. Its files have a header and exactly the eight `SNAPSHOT` columns,
+in order. A file per watchlist and day would mean millions of tiny files, so watchlists share files, and
+a Parquet index beside them says by a hash whose each row is. Where watchlists are few, each can have a
+subfolder instead.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quotemill.schemas import DATE, LONG, SNAPSHOT, TEXT, struct
+from quotemill.schemas import DATE, LONG, SNAPSHOT, TEXT, TIME, struct
+from quotemill.sources.listing import BOOKKEEPING
 from quotemill.sources.storage import StoragePath
 from quotemill.workspace import no_rows
 
-_STORED = struct(SNAPSHOT, watchlist_id=LONG)
+_INDEX = struct(watchlist_id=LONG, ingestion_timestamp=TIME, row_hash=LONG, day=DATE)
 
 # RFC 4180 quoting, with spaces treated as data.
 _DIALECT = {
@@ -32,41 +34,60 @@ _MALFORMED = "malformed_line"
 def replace_days(snapshots: DataFrame, location: str, *, per_watchlist: bool = False) -> None:
     """Write snapshot rows. Each day among them is replaced, and every other day is left alone.
 
-    One location must always be written with the same `per_watchlist`.
+    One location must always be written with the same `per_watchlist`. A stop between writing the index and
+    the files hides only the snapshots that were being replaced, until the run is repeated.
     """
     folders = ["day", "watchlist_id"] if per_watchlist else ["day"]
-    by_day = snapshots.select(*_STORED.names, F.col("snapshot_date").alias("day")).hint("rebalance", *folders)
-    writer = by_day.write.mode("overwrite").options(**_FILE_FORMAT, partitionOverwriteMode="dynamic")
-    writer.partitionBy(*folders).csv(location)
+    by_day = snapshots.withColumn("day", F.col("snapshot_date")).hint("rebalance", *folders).persist()
+    try:
+        if not per_watchlist:
+            index = by_day.withColumn("row_hash", _row_hash()).select(*_INDEX.names)
+            index.write.option("partitionOverwriteMode", "dynamic").parquet(_index_folder(location), "overwrite", "day")
+        writer = by_day.select(*SNAPSHOT.names, *folders).write.option("partitionOverwriteMode", "dynamic")
+        writer.options(**_FILE_FORMAT).partitionBy(*folders).csv(location, "overwrite")
+    finally:
+        by_day.unpersist()
 
 
 def read_snapshots(spark: SparkSession, location: str) -> DataFrame:
     """The rows that `replace_days` stored. A filter on `snapshot_date` skips the other days' folders."""
-    schema = struct(_STORED, day=DATE)
-    if StoragePath(spark, location).exists():
-        stored = spark.read.schema(schema).options(**_FILE_FORMAT, multiLine="true").csv(location)
+    reader, dated = spark.read.options(**_FILE_FORMAT, multiLine="true"), struct(SNAPSHOT, day=DATE)
+    if StoragePath(spark, _index_folder(location)).exists():
+        # Equal rows of several watchlists have one entry each, so the join gives each its own.
+        rows = reader.csv(location, dated).distinct().withColumn("row_hash", _row_hash())
+        index = spark.read.schema(_INDEX).parquet(_index_folder(location))
+        stored = rows.join(index, ["day", "ingestion_timestamp", "row_hash"])
+    elif StoragePath(spark, location).exists():
+        stored = reader.csv(location, struct(dated, watchlist_id=LONG))
     else:
-        stored = no_rows(spark, schema)
+        stored = no_rows(spark, struct(dated, watchlist_id=LONG))
     return stored.withColumn("snapshot_date", F.col("day")).select("watchlist_id", *SNAPSHOT.names)
 
 
+def _index_folder(location: str) -> str:
+    return f"{location}/{BOOKKEEPING}/watchlists"
+
+
+def _row_hash() -> Column:
+    """A hash that a row keeps on its way through CSV, which turns empty text into null."""
+    values = [F.nullif(field.name, F.lit("")) if field.dataType == TEXT else F.col(field.name) for field in SNAPSHOT]
+    return F.xxhash64(*values, *map(F.isnull, values))
+
+
 def archive_records(files: DataFrame) -> DataFrame:
     """The records of archived snapshot files, given as a table of `object_key` and `file_text`.
 
     One row per non-empty line after the header, with its `line_no`, the `line`, its eight fields
-    as text in `record`, and `is_malformed` if it has more or fewer. A last column headed
-    `watchlist_id` is not counted.
+    as text in `record`, and `is_malformed` if it has more or fewer.
     """
     line, lines = F.col("line"), F.col("lines")
     header_no = F.array_position(F.transform(lines, lambda text: text != ""), True).cast("int")
-    own_fields = F.when(F.col("has_watchlist"), F.regexp_replace(line, r",-?\d+\z", "")).otherwise(line)
     return (
         files.withColumn("lines", F.split("file_text", r"\r?\n|\r\z"))
         .withColumn("header_no", header_no)
-        .withColumn("has_watchlist", F.get(lines, F.col("header_no") - 1).endswith(",watchlist_id"))
-        .select("object_key", "header_no", "has_watchlist", F.posexplode_outer(lines).alias("position", "line"))
+        .select("object_key", "header_no", F.posexplode_outer(lines).alias("position", "line"))
         .where((F.col("position") >= F.col("header_no")) & (line != ""))
-        .select("object_key", (F.col("position") + 1).alias("line_no"), line, _fields(own_fields).alias("record"))
+        .select("object_key", (F.col("position") + 1).alias("line_no"), line, _fields(line).alias("record"))
         .withColumn("is_malformed", F.col("record")[_MALFORMED].isNotNull())
     )
 

@@ -12,7 +12,6 @@ from quotemill.sources.quote_service import QuoteService, has_json_answer
 from quotemill.sources.raw_zone import has_landed, land_payloads
 from quotemill.sources.storage import StoragePath
 from quotemill.streaming.runner import Progress
-from quotemill.workspace import overwrite_parquet
 
 
 def wall_clock(spark: SparkSession) -> DataFrame:
@@ -37,8 +36,7 @@ def poll_on_timers(
             return
         due = request_rows.where(_timer_count(until) > _timer_count(since))
         if not due.isEmpty():
-            responses = poll(due, service, until)
-            overwrite_parquet(responses, f"{poll_log}/batch={batch_key}")
+            responses = poll(due, service, until, f"{poll_log}/batch={batch_key}")
             land_payloads(responses.where(has_json_answer()), raw_zone, batch_key)
 
     # Streams that follow these folders can then start before the first timer fires.

@@ -1,8 +1,14 @@
+import json
+from datetime import datetime
+
 import pytest
 
+from quotemill.monitoring.raw_files import field_census
 from quotemill.plans.catalog import catalog_raw_zone
+from quotemill.plans.directory import refresh_directory
 from quotemill.sources.queries import discover_schema
-from tests.support import NOW, file_states, write_dataset, write_files
+from quotemill.sources.raw_zone import decode_quotes, land_payloads, read_lines
+from tests.support import NOW, column_of, file_states, response, table, write_dataset, write_files
 
 # Made-up raw files, some lines deliberately corrupt.
 FILES = {
@@ -52,6 +58,47 @@ def test_the_zone_becomes_a_table_that_a_second_run_refreshes(spark, tmp_path):
     assert file_states(zone) == before
 
 
+def test_every_spelling_of_a_name_fills_the_same_column(spark, tmp_path, caplog):
+    catalog_raw_zone(spark, write_files(tmp_path / "the team's zone", FILES), "spelled")
+    rows = spark.sql("SELECT id, roi.times, roi.deep.`object<`, get(tags, 0).x FROM spelled.raw_market_data").collect()
+    assert set(rows) == {("1", None, None, None), ("x", None, None, None), (None, 1, True, 1), (None, 2, None, None)}
+    assert "will end with this session" in caplog.text
+
+
+@pytest.mark.parametrize("kinds", [["plain"], ["packed"], ["plain", "packed"]], ids="+".join)
+def test_the_table_has_the_records_that_staging_reads(spark, tmp_path, kinds):
+    zone = str(tmp_path)
+    if "plain" in kinds:
+        lines = ['{"id": "plain"}', '{"id": "fragment"},', '{"id": "a"}, {"id": "b"}', '[{"id": "lost"}, 1]']
+        write_files(tmp_path, {"_folder/a.json": "\n".join(lines), "_hidden=1.json": lines[0]})
+    if "packed" in kinds:
+        answers = [response(1, '[{"id":\n"packed"}]'), response(2, '[{"id": "in-euros"}]', vs_currency="eur")]
+        land_payloads(table(spark, "api_responses", answers), zone)
+    assert column_of(catalog_raw_zone(spark, zone, "mixed"), "column_path") == ["id"]
+    staged = decode_quotes(read_lines(spark, zone))
+    assert column_of(spark.table("mixed.raw_market_data"), "id") == column_of(staged, "id") == sorted(kinds)
+
+
+def test_a_nested_repeated_key_loses_no_record(spark, tmp_path):
+    zone = write_files(tmp_path, {"a.json": '[{"id": "a", "roi": {"times": 1, "times": 1}}, {"id": "b"}]'})
+    assert column_of(catalog_raw_zone(spark, zone, "repeats"), "column_path") == ["id", "roi", "roi.times"]
+    assert spark.sql("SELECT id, roi.times FROM repeats.raw_market_data").collect() == [("a", 1), ("b", None)]
+    census = field_census(read_lines(spark, zone)).select("field_name", "record_count")
+    assert dict(census.collect()) == {"id": 2, "roi": 1}
+
+
+def test_the_directory_takes_each_latest_detail_and_a_rerun_lands_nothing_twice(spark, tmp_path):
+    old = {"ID": "a", "name": "Old", "max_supply": "21", "ROI": {"Times": 2}, "tags": ["z", None], "trading_pairs": 9}
+    new = {"id": "a", "name": "New", "max_supply": "n/a", "roi": "none", "tags": ["b", "z"], "trading_pairs": 3}
+    zone = write_files(tmp_path / "raw", {"a.json": json.dumps([old, {"id": 7}, {"id": ""}])})
+    polls = table(spark, "api_responses", [response(1, json.dumps([new | {"last_updated": "2025-03-09T02:00+02:00"}]))])
+    for _ in range(2):
+        assert sorted(refresh_directory(polls, zone, "directory", f"{tmp_path}/coins").collect()) == [
+            ("7", 1, None, None, None, None, None, None),
+            ("a", 2, datetime(2025, 3, 9), "New", 3, 21, 2, "b,z"),
+        ]
+
+
 def test_a_zone_without_records_is_not_registered(spark, tmp_path):
     assert catalog_raw_zone(spark, write_files(tmp_path, {"a.json": "[]"}), "vacant").collect() == []
     assert spark.catalog.listTables("vacant") == []

@@ -1,15 +1,20 @@
 """The commands, chained as an operator would chain them."""
 
 import json
+from datetime import timedelta
 
 import pytest
 
 from quotemill import commands
 from quotemill.cli import main
-from quotemill.schemas import SNAPSHOT
+from quotemill.plans import refresh
+from quotemill.schemas import SNAPSHOT, TIME, struct
 from quotemill.sources.jdbc_warehouse import scratch_warehouse
+from quotemill.sources.snapshot_csv import read_snapshots
 from quotemill.sources.warehouse import ParquetWarehouse
-from tests.support import NOW, column_of, fact, fake_service, response, watchlist, write_files, write_parquet
+from quotemill.streaming import polling
+from quotemill.streaming.runner import Progress
+from tests.support import NOW, column_of, fact, fake_service, response, stop, watchlist, write_files, write_parquet
 
 ANSWER = json.dumps([{"id": coin, "current_price": 1, "market_cap": 2, "total_volume": 3} for coin in ("one", "two")])
 
@@ -25,7 +30,8 @@ def test_from_recorded_polls_to_a_sql_warehouse_and_back(run, spark, tmp_path, c
     settings = scratch_warehouse(spark).settings
     warehouse = f"--warehouse {settings.url} --table {settings.table}"
     assert run("land --poll-log @log --raw-zone @raw") == 0
-    assert run("stage --raw-zone @raw --processed-zone @processed --preview") == 0
+    assert run("stage --raw-zone @raw --processed-zone @processed --preview --recover-times") == 0
+    assert "2025-03-09 02:30:15" in capsys.readouterr().out
     assert not (tmp_path / "processed").exists()
     assert run("stage --raw-zone @raw --processed-zone @processed --recover-times --clock 2025-04-01T12:00+02:00") == 0
     for _ in range(2):
@@ -67,18 +73,56 @@ def test_a_rejected_load_exits_with_one(run, tmp_path):
 
 def test_a_failed_poll_exits_with_one_after_the_others_have_landed(run, tmp_path, monkeypatch, capsys):
     monkeypatch.setattr(commands, "HttpTransport", lambda _: fake_service().transport)
-    write_parquet(tmp_path / "lists/0.parquet", "watchlists", [watchlist(1, ["a"]), watchlist(2, ["causes-429"])])
+    write_parquet(tmp_path / "lists/0.parquet", "watchlists", [watchlist(1, ["a"]), watchlist(2, ["causes-timeout"])])
     assert run("extract --watchlists @lists --endpoint unused --raw-zone @raw --snapshots @csv") == 1
-    assert "'landed': 1" in capsys.readouterr().out
+    printed = capsys.readouterr().out
+    assert "'landed': 1" in printed
+    assert "TimeoutError" in printed
+
+
+def test_a_long_watchlist_stays_whole_from_poll_to_snapshot_catalog_and_manifest(run, spark, tmp_path, monkeypatch):
+    clock = spark.readStream.schema(struct(since=TIME, until=TIME))
+    monkeypatch.setattr(polling, "wall_clock", lambda _: clock.csv(f"{tmp_path}/clock"))
+    monkeypatch.setattr(commands, "Progress", lambda checkpoint, _: Progress(checkpoint))
+    monkeypatch.setattr(commands, "HttpTransport", lambda _: fake_service().transport)
+    coins = [f"coin-{number:03}" for number in range(250)]
+    for hour, asked in enumerate([coins, [*coins[:200], "causes-429"]]):
+        since, until = ((NOW + timedelta(hours=hours)).isoformat() for hours in (hour, hour + 1))
+        write_files(tmp_path / "clock", {f"{hour}.csv": f"{since},{until}"})
+        write_parquet(tmp_path / "lists/0.parquet", "watchlists", [watchlist(1, asked)])
+        run("poll --watchlists @lists --endpoint unused --raw-zone @raw --poll-log @calls --checkpoint @polling")
+        run("snapshot --poll-log @calls --snapshots @csv")
+        assert column_of(read_snapshots(spark, f"{tmp_path}/csv"), "coin_id") == coins
+
+    run("catalog --raw-zone @raw --database polled --output @columns")
+    assert column_of(spark.read.parquet(f"{tmp_path}/columns"), "column_path") == ["id"]
+    assert spark.sql("SELECT count(id) FROM polled.raw_market_data").first() == (450,)
+    run("manifest --raw-zone @raw --output @manifest")
+    poll_times = column_of(spark.read.parquet(f"{tmp_path}/manifest").dropna(), "poll_time")
+    assert [time.hour for time in poll_times] == [3, 3, 3, 4, 4]
+
+
+def test_a_refresh_takes_only_new_polls_and_finishes_a_stopped_one(run, spark, tmp_path, monkeypatch):
+    def refresh_on(day):
+        run(f"refresh --poll-log @log --raw-zone @raw --processed-zone @out --warehouse @table --clock 2025-04-0{day}")
+        return [time.day for time in column_of(ParquetWarehouse(spark, f"{tmp_path}/table").read(), "load_date")]
+
+    assert refresh_on(1) == refresh_on(2) == [1, 1]
+    write_parquet(tmp_path / "log/1.parquet", "api_responses", [response(2, ANSWER)])
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(refresh, "load_processed_zone", stop)
+        refresh_on(3)
+    write_parquet(tmp_path / "log/2.parquet", "api_responses", [response(3, ANSWER)])
+    assert refresh_on(4) == [1, 1, 3, 3, 4, 4]
 
 
 def test_upkeep_of_plain_files(run, spark, tmp_path):
-    write_files(tmp_path / "raw", {"a.json": ANSWER, "b.json": "not JSON"})
+    write_files(tmp_path / "raw", {"a.json": ANSWER, "b.json": "not JSON", "_hidden.json": "[]", "empty.json": ""})
     write_files(tmp_path / "old", {"prices.csv": f"{','.join(SNAPSHOT.names)}\r\none,o,1,2,3,,,feed\r\n"})
     run("manifest --raw-zone @raw --output @manifest")
     run("quarantine --raw-zone @raw --output @quarantine")
-    run("compact --raw-zone @raw --archive @archive")
+    run("compact --raw-zone @raw --archive @archive --output @checksums")
     run("restage --raw-zone @raw --processed-zone @days")
     run("backfill --snapshots @old --processed-zone @backfill --rejects @rejects")
-    expected = {"manifest": 2, "quarantine": 1, "archive": 2, "days": 2, "backfill": 1}
+    expected = {"manifest": 4, "quarantine": 1, "archive": 4, "checksums": 1, "days": 2, "backfill": 1}
     assert {name: spark.read.parquet(f"{tmp_path}/{name}").count() for name in expected} == expected

@@ -27,6 +27,10 @@ def test_each_text_is_decoded_once(spark, sample_dir, name):
     assert executed_plan(QUERIES[name](spark, sample_dir)).count("from_json(StructField(arrays") == 1
 
 
+def test_the_report_of_a_landing_does_not_decode_the_bodies_again(spark, sample_dir):
+    assert "body#" not in executed_plan(QUERIES["extract_raw_json_job"](spark, sample_dir))
+
+
 def test_verification_keeps_five_rows_per_task_instead_of_sorting(spark, sample_dir):
     plan = executed_plan(QUERIES["latest_loaded"](spark, sample_dir))
     assert "TakeOrderedAndProject(limit=5" in plan

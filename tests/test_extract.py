@@ -5,14 +5,17 @@ from datetime import timedelta
 
 import pytest
 from pyspark.errors import PySparkException
+from pyspark.sql import DataFrameWriter
 
+from quotemill.monitoring.polls import upload_statuses
 from quotemill.operators.queries import payload_json
 from quotemill.operators.snapshots import answered_polls
 from quotemill.plans.extract import extract_daily_csv, extract_raw_json
 from quotemill.plans.stage import backfill_snapshots
 from quotemill.schemas import RAW, SNAPSHOT
-from quotemill.sources.raw_zone import find_payloads, read_files
-from tests.support import NOW, assert_same_rows, column_of, fact, file_states, response, table, write_dataset
+from quotemill.sources.listing import read_files
+from quotemill.sources.raw_zone import find_payloads
+from tests.support import NOW, assert_same_rows, column_of, fact, file_states, response, stop, table, write_dataset
 
 DAY = timedelta(days=1)
 
@@ -55,14 +58,42 @@ def test_payloads_are_found_by_poll_time_without_reading_other_days(spark, tmp_p
     assert column_of(found, "response_id") == [1, 2]
 
 
-def test_snapshot_files_start_with_the_eight_columns(spark, tmp_path):
+def test_an_upload_is_confirmed_only_by_its_own_payload(spark, tmp_path):
+    for _ in range(2):
+        extract_raw_json(polls(spark, response(1, '[\n"币"]'), response(2, "[]")), str(tmp_path))
+    log = polls(spark, response(1, '[\n"币"]'), response(2, "[1]"), response(3, "[]"), response(4, "<html>"))
+    assert [(row.status, row.size_bytes) for row in sorted(upload_statuses(log, str(tmp_path)).collect())] == [
+        ("confirmed", 7),
+        ("missing", None),
+        ("missing", None),
+        ("not_json", None),
+    ]
+
+
+def test_snapshot_files_have_exactly_the_eight_columns(spark, tmp_path):
     coin = {"id": "a", "symbol": "b", "current_price": 41234, "market_cap": 1234567890123, "total_volume": 2.5}
     extract_daily_csv(polls(spark, response(1, json.dumps([coin]))), str(tmp_path), source="feed")
     [path] = tmp_path.glob("day=2025-03-09/*.csv")
     header, line = csv.reader(path.read_text().splitlines())
-    assert header == [*SNAPSHOT.names, "watchlist_id"]
+    assert header == SNAPSHOT.names
     assert line[:2] + [float(text) for text in line[2:5]] == list(coin.values())
-    assert line[5:] == ["2025-03-09", "2025-03-09T02:30:15.123456+00:00", "feed", "1"]
+    assert line[5:] == ["2025-03-09", "2025-03-09T02:30:15.123456+00:00", "feed"]
+
+
+def test_equal_rows_of_several_watchlists_each_come_back_under_their_own(spark, tmp_path):
+    responses = polls(spark, response(1, answer("a", "a", "")), response(2, answer("a", None), watchlist_id=2))
+    snapshots = extract_daily_csv(responses, f"{tmp_path}/csv").fillna("none").select("watchlist_id", "coin_id")
+    assert sorted(snapshots.collect()) == [(1, "a"), (1, "a"), (1, "none"), (2, "a"), (2, "none")]
+    assert [len(path.read_text().splitlines()) for path in tmp_path.rglob("*.csv")] == [1 + 5]
+
+
+def test_a_run_stopped_between_the_index_and_the_files_can_be_repeated(spark, tmp_path, monkeypatch):
+    extract_daily_csv(polls(spark, *(response(n, answer(f"old-{n}"), watchlist_id=n) for n in (1, 2))), str(tmp_path))
+    later = polls(spark, response(3, answer("new"), polled_at=NOW + DAY / 24))
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(DataFrameWriter, "csv", stop)
+        extract_daily_csv(later, str(tmp_path))
+    assert column_of(extract_daily_csv(later, str(tmp_path)), "coin_id") == ["new", "old-2"]
 
 
 def test_with_a_folder_per_watchlist_files_have_exactly_eight_columns(spark, tmp_path):

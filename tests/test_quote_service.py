@@ -34,10 +34,11 @@ def test_http_transport_sends_currency_ids_and_timeout(monkeypatch):
     assert calls == [(transport.endpoint, {"params": query, "headers": None, "timeout": 10.0})]
 
 
-def test_a_request_that_cannot_be_sent_counts_as_unanswered(spark):
+def test_a_request_that_cannot_be_sent_is_unanswered_and_says_why(spark):
     request_rows = watchlist_requests(table(spark, "watchlists", [watchlist(1, ["a"])]))
     [answer] = QuoteService(HttpTransport("no-such-scheme://quotes"), max_concurrent=1).send(request_rows).collect()
     assert (answer.http_status, answer.body) == (None, None)
+    assert answer.error.startswith("InvalidSchema: ")
 
 
 def test_each_known_coin_is_fetched_once(spark):
@@ -75,5 +76,6 @@ def test_a_long_watchlist_is_one_snapshot_unless_a_part_fails(spark, tmp_path):
     request_rows = watchlist_requests(table(spark, "watchlists", lists))
     report = extract(request_rows, fake_service(), f"{tmp_path}/raw", f"{tmp_path}/csv", NOW)
     assert column_of(report, "outcome") == ["failed", *["landed"] * 8, "skipped"]
+    assert column_of(report.dropna(subset="cause"), "cause") == ["HTTP 429"]
     snapshots = rows_of(read_snapshots(spark, f"{tmp_path}/csv"))
     assert sorted((row["watchlist_id"], row["coin_id"]) for row in snapshots) == [(1, coin) for coin in MANY_COINS]

@@ -1,14 +1,17 @@
-from datetime import timedelta
+import os
+from datetime import UTC, timedelta
 
 from quotemill.monitoring.raw_files import manifest
 from quotemill.operators.queries import preview
 from quotemill.plans import queries
 from quotemill.plans.quarantine import quarantine_raw_files
+from quotemill.plans.salvage import salvage_files
 from quotemill.plans.sql import QUARANTINE_FINDINGS
 from quotemill.plans.stage import backfill_snapshots, restage_days, stage_raw_zone
 from quotemill.schemas import FACT
 from quotemill.sources.dataset import read_table
-from quotemill.sources.raw_zone import land_payloads, read_files
+from quotemill.sources.listing import read_files
+from quotemill.sources.raw_zone import decode_quotes, land_payloads, read_lines, stored_objects
 from quotemill.sources.sql import PARQUET_OVERWRITE_SINK
 from tests.support import (
     NOW,
@@ -86,6 +89,33 @@ def test_restaging_rebuilds_only_days_with_late_quotes(spark, tmp_path):
     assert file_states(tmp_path / "source_day=2025-03-09") == quiet_day
 
 
+def test_restaging_opens_no_raw_file_that_landed_earlier(spark, tmp_path):
+    def restage(since=None):
+        return restage_days(decode_quotes(read_lines(spark, f"{tmp_path}/raw")), f"{tmp_path}/days", NOW, since)
+
+    def land(name, *days):
+        quotes = [response(0, f'{{"id": "{name}", "ingestion_timestamp": "{NOW + day * DAY}"}}') for day in days]
+        land_payloads(table(spark, "api_responses", quotes), f"{tmp_path}/raw", name)
+
+    land("early", 0, 1)
+    early, long_ago = list(tmp_path.glob("raw/*/*/part-*")), (NOW.replace(tzinfo=UTC).timestamp(),) * 2
+    for path in early:
+        os.utime(path, long_ago)
+    restage()
+    for path in early:
+        # Damage made up for the test: reading this file would fail its checksum.
+        path.write_text("damaged")
+        os.utime(path, long_ago)
+    land("late", 1)
+    assert column_of(restage(NOW + DAY), "coin_id") == ["early", "early", "late"]
+
+
+def test_visible_files_in_hidden_folders_are_staged_but_unfinished_output_is_not(spark, tmp_path):
+    folders = ["_late", "a/.b/c", "_late/_later [1]", "_temporary/0", "_draft-1"]
+    raw_zone = write_files(tmp_path / "raw", {f"{folder}/a.json": f'{{"id": "{folder}"}}' for folder in folders})
+    assert column_of(stage_raw_zone(spark, raw_zone, f"{tmp_path}/out", NOW), "coin_id") == sorted(folders[:3])
+
+
 def test_backfill_sets_malformed_lines_aside(spark, awkward_dir, tmp_path):
     backfill_snapshots(read_table(spark, awkward_dir, "snapshot_files"), f"{tmp_path}/out", f"{tmp_path}/bad", NOW)
     assert sorted(spark.read.parquet(f"{tmp_path}/bad").drop("run").collect()) == [
@@ -113,7 +143,36 @@ def test_quarantine_replaces_its_folder_and_leaves_the_zone_alone(spark, tmp_pat
     assert file_states(raw_zone) == before
 
 
-def test_manifest_of_stored_files_counts_bytes(spark, tmp_path):
-    zone = write_files(tmp_path, {"a/market_data_2025-03-09-02-30-15.json": "币"})
-    [entry] = rows_of(manifest(read_files(spark, zone)))
-    assert (entry["size_bytes"], entry["poll_time"]) == (3, NOW.replace(microsecond=0))
+def test_salvage_takes_the_complete_objects_of_files_that_staging_cannot_read(spark, tmp_path):
+    # Made-up files, deliberately damaged.
+    damaged = {
+        "cut.json": ' [{"id": "a]", "x": {"id": "nested"}}, null, {"id": 7, "market_cap": NaN}, {"id": "unfini',
+        "indented.json": '[\n  {\n    "id": "b"\n  },\n  [{"id": "inner"}],\n  {"ID": 1\n}\n]',
+        "broken.json": '[{"id": "c"} {"id": "after the break"}]',
+        "deep.json": "[" * 100_000,
+        "readable.json": '[{"id": "cut"}, \n{"id": "staged"}',
+        "_hidden.json": '[{"id": "hidden"},',
+    }
+    raw_zone = write_files(tmp_path / "raw", damaged)
+    land_payloads(table(spark, "api_responses", [response(1, '[null, {"id": "packed"}]')]), raw_zone)
+    before = file_states(raw_zone)
+    for _ in range(2):
+        rows = salvage_files(read_files(spark, raw_zone), f"{tmp_path}/out", NOW).select("coin_id", "element_no")
+    assert sorted(rows.collect()) == [("7", 3), ("a]", 1), ("b", 1), ("c", 1), ("packed", 2)]
+    assert file_states(raw_zone) == before
+
+
+def test_the_manifest_lists_every_plain_file_and_packed_poll(spark, tmp_path):
+    zone = write_files(tmp_path, {"a/market_data_2025-03-09-02-30-15.json": "币", "_hidden": "x", "empty.json": ""})
+    land_payloads(table(spark, "api_responses", [response(1, "[]"), response(2, '[\n"币"]')]), zone)
+    entries = [row for row in rows_of(manifest(stored_objects(spark, zone))) if "_SUCCESS" not in row["object_key"]]
+    polled = dict.fromkeys([2, 3, 7], NOW.replace(microsecond=0))
+    assert {row["size_bytes"]: row["poll_time"] for row in entries} == {0: None, 1: None, **polled}
+    assert len({row["object_key"] for row in entries}) == len(entries) == 5
+
+
+def test_a_tree_of_many_folders_is_listed_and_read_whole(spark, tmp_path):
+    texts = {f"{number % 50}/_{number % 3}/.file {number}": "币" * number for number in range(150)}
+    files = rows_of(read_files(spark, write_files(tmp_path, texts)))
+    found = [(row["object_key"].partition(f"{tmp_path}/")[2], row["file_text"]) for row in files]
+    assert sorted(found) == sorted(texts.items())

@@ -5,9 +5,9 @@ from datetime import timedelta
 import pytest
 
 from quotemill.plans.queries import compact_raw_zone
-from quotemill.plans.upkeep import compact_files, deduplicate, upsert
+from quotemill.plans.upkeep import archive_old_rows, compact_files, deduplicate, upsert
 from quotemill.schemas import FACT
-from quotemill.sources.versioned_table import VersionedTable
+from quotemill.sources.versioned_table import FOLD_PARTS, VersionedTable
 from quotemill.sources.warehouse import ParquetWarehouse
 from tests.support import NOW, assert_same_rows, column_of, fact, rows_of, sql_rows, staged, stop, table
 
@@ -53,6 +53,16 @@ def test_a_merge_stopped_before_its_commit_changes_nothing_and_can_be_restarted(
     assert not any(folder in file for folder in unused for file in lake.read().inputFiles())
 
 
+def test_small_loads_are_folded_and_a_large_one_is_left_alone(spark, tmp_path):
+    warehouse = ParquetWarehouse(spark, str(tmp_path))
+    warehouse.append(table(spark, "fact_market_data", [fact(price_usd=-1.0)] * 1000))
+    large = warehouse.table.current().parts
+    for number in range(FOLD_PARTS + 2):
+        warehouse.append(table(spark, "fact_market_data", [fact(price_usd=float(number))]), str(number), "stream")
+    assert len(warehouse.table.current().parts.items() - large.items()) == 3
+    assert column_of(warehouse.read(), "price_usd") == [-1] * 1000 + list(range(FOLD_PARTS + 2))
+
+
 def test_a_second_writer_of_the_same_version_fails(lake):
     version = lake.table.current()
     lake.table.commit(version, {})
@@ -76,6 +86,21 @@ def test_deduplication_keeps_the_first_load_and_all_untimed_rows(spark, warehous
     assert_same_rows(warehouse.read(), kept)
 
 
+def test_a_stopped_move_and_a_later_cutoff_neither_lose_nor_double_a_row(spark, warehouse, tmp_path, monkeypatch):
+    old = [fact(), fact(), fact(price_usd=2.0), fact(source_timestamp=None)]
+    newer = [fact(source_timestamp=NOW + WEEK, price_usd=price) for price in (1.0, 3.0)]
+    ageless = fact(source_timestamp=None, load_date=None)
+    warehouse.append(table(spark, "fact_market_data", [*old, *newer, ageless]))
+    archive = ParquetWarehouse(spark, f"{tmp_path}/archive")
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(warehouse, "replace", stop)
+        archive_old_rows(warehouse, archive, NOW + WEEK)
+    for weeks, archived, left in [(1, old, newer), (2, old + newer, newer[1:])]:
+        archive_old_rows(warehouse, archive, NOW + weeks * WEEK)
+        assert_same_rows(archive.read(), archived)
+        assert_same_rows(warehouse.read(), [fact(price_usd=2.0), *left, ageless])
+
+
 def test_compaction_accounts_for_every_byte(spark, data_dir):
     texts = defaultdict(list)
     for file in sql_rows(data_dir, "FROM landed_files"):
