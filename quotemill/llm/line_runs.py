@@ -14,6 +14,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quotemill.functions.quoting import sql_text
 from quotemill.sources.storage import StoragePath
 from quotemill.workspace import task_count
 
@@ -73,11 +74,11 @@ class LineRuns:
         return run
 
     def _read(self, run: str) -> DataFrame:
-        location = f"{self._location}/{run}".replace("\\", "\\\\").replace("'", "\\'")
+        location = sql_text(f"{self._location}/{run}")
         with self._table_name() as table:
             self._spark.sql(
                 f"CREATE TABLE {table} (high BIGINT, low BIGINT, owner BIGINT) USING parquet "
-                f"CLUSTERED BY (high, low) SORTED BY (high, low) INTO {self._buckets} BUCKETS LOCATION '{location}'"
+                f"CLUSTERED BY (high, low) SORTED BY (high, low) INTO {self._buckets} BUCKETS LOCATION {location}"
             )
             return self._spark.table(table)
 
