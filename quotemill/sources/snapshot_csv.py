@@ -6,7 +6,7 @@ a Parquet index beside them says by a hash whose each row is. Where watchlists a
 subfolder instead.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from quotemill.schemas import DATE, LONG, SNAPSHOT, TEXT, TIME, struct
@@ -38,15 +38,18 @@ def replace_days(snapshots: DataFrame, location: str, *, per_watchlist: bool = F
     the files hides only the snapshots that were being replaced, until the run is repeated.
     """
     folders = ["day", "watchlist_id"] if per_watchlist else ["day"]
-    by_day = snapshots.withColumn("day", F.col("snapshot_date")).hint("rebalance", *folders).persist()
+
+    def replacing(rows: DataFrame) -> DataFrameWriter:
+        writer = rows.hint("rebalance", *folders).write.partitionBy(*folders)
+        return writer.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+
+    dated = snapshots.withColumn("day", F.col("snapshot_date")).persist()
     try:
         if not per_watchlist:
-            index = by_day.withColumn("row_hash", _row_hash()).select(*_INDEX.names)
-            index.write.option("partitionOverwriteMode", "dynamic").parquet(_index_folder(location), "overwrite", "day")
-        writer = by_day.select(*SNAPSHOT.names, *folders).write.option("partitionOverwriteMode", "dynamic")
-        writer.options(**_FILE_FORMAT).partitionBy(*folders).csv(location, "overwrite")
+            replacing(dated.withColumn("row_hash", _row_hash()).select(*_INDEX.names)).parquet(_index_folder(location))
+        replacing(dated.select(*SNAPSHOT.names, *folders)).options(**_FILE_FORMAT).csv(location)
     finally:
-        by_day.unpersist()
+        dated.unpersist()
 
 
 def read_snapshots(spark: SparkSession, location: str) -> DataFrame:
