@@ -19,9 +19,13 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the `documents` of the dataset in `sf_dir`, and describe every document that is stored."""
+def run(spark: SparkSession, sf_dir: str, store: str | None = None) -> DataFrame:
+    """Apply the stages to the `documents` of the dataset in `sf_dir`, and describe every document that is stored.
+
+    The token store is written to `store`, or else to a new place in the shared folder.
+    """
     docs = read_corpus_table(spark, sf_dir, "documents")
-    for name, stage in STAGES:
+    *preparations, (last_name, write_tokens) = STAGES
+    for name, stage in preparations:
         docs = materialize(stage(spark, docs, sf_dir), name)
-    return docs
+    return materialize(write_tokens(spark, docs, sf_dir, store), last_name)
