@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from quotemill.llm import recipe
 from quotemill.llm.decontamination import decontaminate
+from quotemill.llm.frames import spare_name
 from quotemill.llm.language_id import keep_identified
 from quotemill.llm.mixing import cyclic_weights, mix_documents
 from quotemill.llm.simhash import drop_near_duplicates
@@ -28,9 +29,12 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str)
 
 
 def remove_benchmark_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Cut the passages of `benchmark` out, drop the documents that were mostly such, and count `n_chars` anew."""
-    cleaned = decontaminate(docs, read_corpus_table(spark, data_dir, "benchmark"), recipe.MATCH_LIMITS)
-    return cleaned.withColumn("n_chars", F.length("text").cast("long"))
+    """Cut the passages of `benchmark` out, correcting `n_chars`, and drop the documents that were mostly such."""
+    size, earlier_size = F.octet_length("text"), spare_name(docs)
+    benchmark = read_corpus_table(spark, data_dir, "benchmark")
+    cleaned = decontaminate(docs.withColumn(earlier_size, size), benchmark, recipe.MATCH_LIMITS)
+    n_chars = F.when(size != F.col(earlier_size), F.length("text")).otherwise(F.col("n_chars"))
+    return cleaned.withColumn("n_chars", n_chars).drop(earlier_size)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

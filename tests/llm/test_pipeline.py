@@ -6,6 +6,7 @@ from collections import Counter
 import pytest
 
 import corpus_pipeline
+from quotemill.llm.token_store import TokenReader
 from quotemill.workspace import materialize
 from tests.llm.support import DOCUMENTS, frame, kept_clashing_columns, prose, with_clashing_columns
 from tests.support import rows_of
@@ -76,4 +77,6 @@ def test_small_sources_are_taken_twice_and_every_taken_row_is_stored(outputs):
 
 
 def test_an_empty_corpus_passes_all_stages(spark, tmp_path, tokenizer_dir):
-    assert corpus_pipeline.run(spark, write_corpus(spark, tmp_path, frame(spark, DOCUMENTS, []), [])).collect() == []
+    folder = write_corpus(spark, tmp_path, frame(spark, DOCUMENTS, []), [])
+    assert corpus_pipeline.run(spark, folder, f"{folder}/tokens").collect() == []
+    assert TokenReader(f"{folder}/tokens").get(1) is None
