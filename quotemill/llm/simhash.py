@@ -97,9 +97,11 @@ def simhash_groups(docs: DataFrame, shingle_words: int = 3, search: PivotSearch
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, search: PivotSearch = PivotSearch()) -> DataFrame:
     """Of each group of `simhash_groups` the one row with the least id, unchanged. One of any tied rows stays."""
     rank = F.struct(F.col("key.doc_id").isNull().alias("lacks_id"), "key")
-    firsts = _grouped(docs, shingle_words, search).groupBy("root").agg(F.min(rank)["key"].alias("key"))
-    rows = docs.select(document_key().alias("key"), F.struct("*").alias("row"))
-    return rows.join(materialize(firsts, "simhash-firsts"), "key", "left_semi").dropDuplicates(["key"]).select("row.*")
+    groups = _grouped(docs, shingle_words, search).groupBy("root")
+    firsts = materialize(groups.agg(F.min(rank)["key"].alias("key")), "simhash-firsts")
+    # An inner join on keys of exactly one type leaves the texts partitioned by key, so they are shuffled only once.
+    rows = docs.select(document_key().cast(firsts.schema["key"].dataType).alias("key"), F.struct("*").alias("row"))
+    return rows.join(firsts, "key").dropDuplicates(["key"]).select("row.*")
 
 
 def link_fingerprints(fingerprints: DataFrame, search: PivotSearch = PivotSearch()) -> DataFrame:

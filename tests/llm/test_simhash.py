@@ -12,6 +12,7 @@ from quotemill.llm.queries import simhash_duplicates
 from quotemill.llm.simhash import PivotSearch, drop_near_duplicates, link_fingerprints, simhash_groups
 from tests.llm.support import (
     ascii_lower,
+    final_plan,
     frame,
     kept_clashing_columns,
     least_linked,
@@ -78,7 +79,10 @@ def test_odd_rows_have_defined_groups(spark, odd_rows):
 
 
 def test_exactly_one_row_of_each_group_stays(spark, odd_rows):
-    kept = rows_of(drop_near_duplicates(with_clashing_columns(texts_frame(spark, odd_rows))))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        result = drop_near_duplicates(with_clashing_columns(texts_frame(spark, odd_rows)))
+        kept = rows_of(result)
+        assert final_plan(result).count("Exchange") == 2
     assert Counter(row["doc_id"] for row in kept) == {1: 1, 5: 1, 7: 2, None: 1}
     assert kept_clashing_columns(kept)
 
