@@ -127,7 +127,8 @@ def _grouped(docs: DataFrame, shingle_words: int, search: PivotSearch) -> DataFr
     fingerprint = simhash(F.col("text"), shingle_words)
     rows = materialize(docs.select(document_key().alias("key"), fingerprint.alias("node")), "simhash-rows")
     nodes = materialize(rows.groupBy("node").agg(F.min("key.doc_id").alias("least_id")), "simhash-nodes")
-    return rows.join(with_component_ids(nodes, link_fingerprints(nodes, search)), "node")
+    links = materialize(link_fingerprints(nodes, search), "simhash-links")
+    return rows.join(with_component_ids(nodes, links), "node")
 
 
 def _fingerprint(text: bytes, shingle_words: int) -> int:

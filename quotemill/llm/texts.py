@@ -12,7 +12,6 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
 WHITE_SPACE = " \t\n\x0b\x0c\r"
-_CHUNK_BYTES = 2**21
 
 
 def ascii_lower(text: Column) -> Column:
@@ -26,10 +25,10 @@ def word_count(text: Column) -> Column:
     return F.regexp_count(F.coalesce(text, F.lit("")), F.lit(r"\S+")).cast("long")
 
 
-def chunk_bounds(texts: pa.Array) -> Iterator[slice]:
-    """Consecutive slices that cover `texts`, each with about two megabytes plus at most one longer text."""
+def chunk_bounds(texts: pa.Array, chunk_bytes: int = 2**21) -> Iterator[slice]:
+    """Consecutive slices that cover `texts`, each with about `chunk_bytes` plus at most one longer text."""
     sizes = pc.binary_length(texts).fill_null(0).to_numpy().astype(np.int64)
-    _, starts = np.unique((sizes.cumsum() - sizes) // _CHUNK_BYTES, return_index=True)
+    _, starts = np.unique((sizes.cumsum() - sizes) // chunk_bytes, return_index=True)
     return map(slice, starts.tolist(), [*starts[1:].tolist(), len(texts)])
 
 

@@ -1,16 +1,22 @@
 """Turning texts into packed token ids with a tokenizer of the `tokenizers` library."""
 
 import os
+from collections import deque
 from dataclasses import dataclass
-from itertools import batched, pairwise
+from itertools import batched, chain
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-_CACHED_WORDS = 1_500_000
-_CACHED_WORD_BYTES = 40
+from quotemill.llm.texts import utf8_list
+
+_CACHE_BYTES = 48 * 2**20
+_BATCH_OVERHEAD_BYTES = 2**14
 _WORDS_PER_CALL = 1000
+_WORD_END = "\n"
 _PROBE = "It's  two\twords,\r\n 3.5 élans - or (more)! "
 
 
@@ -41,42 +47,58 @@ class Vocabulary:
 
 
 class Encoder:
-    """Encodes texts inside one task. `known_words` is a cache of bounded size, which may outlive the task."""
+    """Encodes texts inside one task.
+
+    `known_words` is a cache that may outlive the task: Arrow batches of a `word` and its packed `ids`, oldest first.
+    They take a fifth of the memory of a dictionary, and their total size is bounded.
+    """
 
-    def __init__(self, vocabulary: Vocabulary, known_words: dict[bytes, bytes]):
+    def __init__(self, vocabulary: Vocabulary, known_words: deque[pa.RecordBatch]):
         # Spark already runs one task per core.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._vocabulary, self._known = vocabulary, known_words
         self._tokenizer = _whole_text_tokenizer(vocabulary.definition)
-        self._end = self._pack([vocabulary.end_id])
+        if vocabulary.drops_white_space:
+            # No word holds white space, so a token for it can part many words that are encoded in one call.
+            self._tokenizer.add_special_tokens([_WORD_END])
 
-    def encode(self, texts: list[bytes]) -> list[bytes]:
-        """Each UTF-8 text's packed ids, the end id included."""
+    def encode(self, texts: pa.Array) -> pa.BinaryArray:
+        """Each text's packed ids, the end id included. Null is empty."""
+        texts = _valid_utf8(texts)
         if self._vocabulary.drops_white_space:
-            return self._encode_by_word([text.split() for text in texts])
-        encodings = self._tokenizer.encode_batch_fast(_decoded(texts), add_special_tokens=False)
-        return [self._pack(encoding.ids) + self._end for encoding in encodings]
-
-    def _encode_by_word(self, texts: list[list[bytes]]) -> list[bytes]:
-        known = self._known
-        if len(known) > _CACHED_WORDS:
-            # The words that were met last are the rarest.
-            for _ in range(len(known) // 4):
-                known.popitem()
-        new_words = set().union(*texts).difference(known)
-        for words in batched(new_words, _WORDS_PER_CALL):
-            known.update(zip(words, self._encode_words(words), strict=True))
-        payloads = [b"".join(map(known.__getitem__, words)) + self._end for words in texts]
-        for word in new_words:
-            if len(word) > _CACHED_WORD_BYTES:
-                del known[word]
-        return payloads
-
-    def _encode_words(self, words: tuple[bytes, ...]) -> list[bytes]:
-        encoding = self._tokenizer.encode(_decoded(words), is_pretokenized=True, add_special_tokens=False)
-        packed = self._pack(encoding.ids)
-        starts = np.searchsorted(encoding.word_ids, np.arange(len(words) + 1)) * len(self._end)
-        return [packed[start:end] for start, end in pairwise(starts.tolist())]
+            words = pc.ascii_split_whitespace(texts)
+            distinct = words.flatten().dictionary_encode()
+            word_ids = self._look_up(distinct.dictionary).take(distinct.indices)
+            payloads = pc.binary_join(pa.ListArray.from_arrays(words.offsets, word_ids), b"")
+        else:
+            payloads = pa.array([self._pack(self._ids(text)) for text in texts.to_pylist()], pa.binary())
+        return pc.binary_join_element_wise(payloads, self._pack([self._vocabulary.end_id]), b"")
+
+    def _look_up(self, words: pa.Array) -> pa.BinaryArray:
+        """The packed ids of distinct words. Those that the cache lacks are encoded and added to it."""
+        cached = pa.Table.from_batches(self._known, pa.schema({"word": pa.string(), "ids": pa.binary()}))
+        places, is_missing = pc.index_in(cached["word"], words), np.ones(len(words), bool)
+        hit_places = places.drop_null().to_numpy()
+        is_missing[hit_places] = False
+        missing = words.filter(is_missing)
+        added = pa.record_batch({"word": missing, "ids": self._encode_words(missing.to_pylist())})
+        if len(added):
+            self._known.append(added)
+        while sum(batch.nbytes + _BATCH_OVERHEAD_BYTES for batch in self._known) > _CACHE_BYTES:
+            self._known.popleft()
+        found = pa.concat_arrays([*cached["ids"].filter(places.is_valid()).chunks, added["ids"]])
+        return found.take(np.r_[hit_places, np.flatnonzero(is_missing)].argsort())
+
+    def _encode_words(self, words: list[str]) -> pa.BinaryArray:
+        calls = (self._ids(_WORD_END.join(some) + _WORD_END) for some in batched(words, _WORDS_PER_CALL))
+        ids = np.fromiter(chain.from_iterable(calls), np.int64)
+        is_end = ids == self._tokenizer.token_to_id(_WORD_END)
+        packed = ids[~is_end].astype(self._vocabulary.id_type)
+        offsets = (np.r_[0, (~is_end).cumsum()[is_end]] * packed.itemsize).astype(np.int32)
+        return pa.Array.from_buffers(pa.binary(), len(words), [None, pa.py_buffer(offsets), pa.py_buffer(packed)])
+
+    def _ids(self, text: str) -> list[int]:
+        return self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
 
     def _pack(self, ids: list[int]) -> bytes:
         return np.array(ids, self._vocabulary.id_type).tobytes()
@@ -89,5 +111,6 @@ def _whole_text_tokenizer(definition: str) -> Tokenizer:
     return tokenizer
 
 
-def _decoded(texts) -> list[str]:
-    return [text.decode(errors="replace") for text in texts]
+def _valid_utf8(texts: pa.Array) -> pa.StringArray:
+    """Spark lets text hold bytes that are no UTF-8. They become the replacement character."""
+    return pa.array([text.decode(errors="replace") for text in utf8_list(texts)], pa.string())

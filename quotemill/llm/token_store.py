@@ -15,6 +15,7 @@ lost or run twice leaves no partial file behind under a real one.
 import hashlib
 import json
 import uuid
+from collections import deque
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -29,7 +30,7 @@ from pyspark.sql import functions as F
 
 from quotemill.llm.frames import with_total_before
 from quotemill.llm.perfect_hash import bucket_count, find_pilots, slot_of
-from quotemill.llm.texts import chunk_bounds, utf8_list
+from quotemill.llm.texts import chunk_bounds
 from quotemill.llm.token_encoder import Encoder, Vocabulary
 from quotemill.sources.listing import file_system
 from quotemill.sources.storage import StoragePath
@@ -38,7 +39,7 @@ from quotemill.workspace import materialize, task_count
 _HASH, _KEY_COUNT, _PILOT = map(np.dtype, (">u8", "<u8", "<i4"))
 _SLOT = np.dtype([("fingerprint", "<u8"), ("start", "<u8"), ("offset", "<u8"), ("shard", "<u4"), ("n_tokens", "<u4")])
 _FETCHED = "doc_id long, copy long, start long, n_tokens long, token_ids binary"
-_FETCHED_BYTES_PER_BATCH = 2**23
+_BYTES_PER_BATCH = 6 * 2**20
 _OPEN_FILES = 256
 
 
@@ -123,7 +124,7 @@ class TokenStore:
         texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
         ranged = texts.repartitionByRange(shards, *order).sortWithinPartitions(*order)
         # Each Python worker loads a broadcast value once, so this one is a cache that lasts from task to task.
-        known_words = self._spark.sparkContext.broadcast({})
+        known_words = self._spark.sparkContext.broadcast(deque())
         write = partial(_write_shard, location=self.location, vocabulary=vocabulary, known_words=known_words)
         written = materialize(ranged.mapInArrow(write, "doc_id long, piece long, offset long, n_tokens long"), "shards")
         placed = with_total_before(written, "start", F.col("n_tokens"), ["offset"])
@@ -150,10 +151,10 @@ def _write_shard(
     if (first := next(batches, None)) is None:
         return
     shard, encoder = TaskContext.get().partitionId(), Encoder(vocabulary, known_words.value)
-    width = np.dtype(vocabulary.id_type).itemsize
+    all_batches, width = chain([first], batches), np.dtype(vocabulary.id_type).itemsize
     with _new_file(location, _file_name("shard", shard)) as file:
-        for rows in (batch[chunk] for batch in chain([first], batches) for chunk in chunk_bounds(batch["text"])):
-            payloads = encoder.encode(utf8_list(rows["text"]))
+        for rows in (batch[some] for batch in all_batches for some in chunk_bounds(batch["text"], _BYTES_PER_BATCH)):
+            payloads = encoder.encode(rows["text"]).to_pylist()
             n_tokens = np.array([len(payload) // width for payload in payloads])
             offsets = file.tell() // width + n_tokens.cumsum() - n_tokens
             file.write(b"".join(payloads))
@@ -183,7 +184,7 @@ def _fetch(batches: Iterator[pa.RecordBatch], location: str) -> Iterator[pa.Reco
             key |= {"start": found.start, "n_tokens": len(found.ids), "token_ids": found.ids.astype("<u4").tobytes()}
         rows.append(key)
         held += _SLOT.itemsize + len(key.get("token_ids", b""))
-        if held >= _FETCHED_BYTES_PER_BATCH:
+        if held >= _BYTES_PER_BATCH:
             yield pa.RecordBatch.from_pylist(rows, schema)
             rows, held = [], 0
     yield pa.RecordBatch.from_pylist(rows, schema)

@@ -2,9 +2,11 @@
 
 import random
 import zlib
-from collections import Counter
+from collections import Counter, deque
+from itertools import batched
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark import TaskContext
 from tokenizers import Tokenizer
@@ -43,11 +45,13 @@ def test_equal_keys_are_refused():
 
 
 def test_encoding_by_word_gives_the_ids_of_the_whole_text(vocabulary, monkeypatch):
-    monkeypatch.setattr(token_encoder, "_CACHED_WORDS", 50)
-    rng, encoder = random.Random(8), Encoder(vocabulary, {})
+    monkeypatch.setattr(token_encoder, "_CACHE_BYTES", 100_000)
+    rng, cache = random.Random(8), deque()
+    encoder = Encoder(vocabulary, cache)
     pieces = [*" \t\n\r\x0b\x0c\x1c\x85\u00a0\u2003\u0301\0aZΣİ7'.😀币", "'s", "<|endoftext|>", "x" * 50]
     texts = ["".join(rng.choices(pieces, k=rng.randrange(30))) for _ in range(2000)]
-    payloads = [payload for text in texts for payload in encoder.encode([text.encode()])]
+    payloads = [payload for some in batched(texts, 7) for payload in encoder.encode(pa.array(some)).to_pylist()]
+    assert 1 < len(cache) < 10
     assert [np.frombuffer(payload, "<u2").tolist() for payload in payloads] == whole_text_ids(vocabulary, texts)
 
 
@@ -56,7 +60,7 @@ def test_a_tokenizer_that_keeps_white_space_gets_whole_texts_and_wide_ids_fit(to
     with pytest.raises(ValueError, match="white space"):
         Vocabulary.load(path, 1, drops_white_space=True)
     wide = Vocabulary.load(path, end_id=70_000)
-    [payload] = Encoder(wide, {}).encode([b"two  words"])
+    [payload] = Encoder(wide, deque()).encode(pa.array(["two  words"])).to_pylist()
     assert [np.frombuffer(payload, "<u4").tolist()] == whole_text_ids(wide, ["two  words"])
 
 
