@@ -15,6 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quotemill.operators.groups import join_spread
 from quotemill.schemas import struct
 from quotemill.workspace import materialize
 
@@ -31,7 +32,7 @@ def component_roots(edges: DataFrame) -> DataFrame:
         if _are_disjoint(stars):
             return stars.distinct()
         parents = stars.groupBy(F.col("member").alias("root")).agg(F.min(stars.root).alias("parent"))
-        lifted = stars.join(materialize(parents, "component-parents"), "root", "left")
+        lifted = join_spread(stars, materialize(parents, "component-parents"), "root", "left")
         stars = lifted.select("member", F.coalesce("parent", "root").alias("root"))
 
 

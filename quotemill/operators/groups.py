@@ -1,5 +1,6 @@
-"""Per-group choices and totals that never bring a whole group into one task."""
+"""Per-group choices, totals and joins that never bring a whole group into one task."""
 
+import math
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -43,6 +44,27 @@ def with_group_totals(
     return salted.join(whole, [key, "_salt"]).drop("_salt")
 
 
+def join_spread(rows: DataFrame, table: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """An inner or left join on `key` that shares each very common value of `rows` among several tasks.
+
+    The values are counted first, so `rows` should be cheap to read twice. The commonest, at most one per task, get
+    salts in proportion to their rows, and `table` is copied once per salt: at most one more copy per task in all.
+    """
+    tasks = task_count(rows.sparkSession)
+    key_hash = F.xxhash64(F.col(key).cast(rows.schema[key].dataType.simpleString()))
+    commonest = dict(rows.groupBy(key_hash).count().orderBy(F.desc("count")).take(tasks))
+    even_share = sum(commonest.values()) / tasks
+    crowded = {value: math.ceil(count / even_share) for value, count in commonest.items() if count > even_share}
+    if not crowded:
+        return rows.join(table, key, how)
+    salts_of = F.map_from_arrays(F.lit(list(crowded)).cast("array<long>"), F.lit(list(crowded.values())))
+    salts = F.when(key_hash.isin(*crowded), salts_of[key_hash]).otherwise(1)
+    # Unlike a hash of the row, the partition's number parts equal rows too, and a repeated task still gets the same.
+    salted = rows.withColumn("_salt", F.spark_partition_id() % salts)
+    copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return salted.join(copies, [key, "_salt"], how).drop("_salt")
+
+
 def subtract_rows(wanted: DataFrame, present: DataFrame) -> DataFrame:
     """Each row as many times as `wanted` has it more often than `present`. Nulls are equal.
 

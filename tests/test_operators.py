@@ -16,7 +16,7 @@ from quotemill.analytics.sql import RETURN_CORRELATIONS
 from quotemill.functions.times import utc_literal
 from quotemill.operators.anchors import Band
 from quotemill.operators.components import component_roots
-from quotemill.operators.groups import subtract_rows
+from quotemill.operators.groups import join_spread, subtract_rows
 from quotemill.operators.series import price_points, time_slices
 from quotemill.operators.slices import SLICE, Slices, count_so_far, greatest_so_far, next_known
 from quotemill.schemas import LONG, TEXT, TIME, struct
@@ -193,3 +193,15 @@ def test_anchors_found_in_parallel_equal_a_sequential_walk(spark):
     with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "7"}):
         assert time_slices(facts).most_cuts > 3
         assert_same_rows(Band(0.9, 1.1).anchors(price_points(facts), time_slices(facts)), sequential_anchors(quotes))
+
+
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_a_spread_join_equals_a_plain_one_and_splits_the_common_key(spark, how):
+    number = F.col("id")
+    rows = spark.range(0, 8000, 1, 16).select(F.when(number % 2 == 0, 7).when(number % 101 > 0, number).alias("key"))
+    lookup = spark.range(6000).select(number.cast("int").alias("key"), (number * 2).alias("value"))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}):
+        joined = join_spread(rows, lookup, "key", how).select("key", "value", F.spark_partition_id()).collect()
+    assert Counter(row[:2] for row in joined) == Counter(map(tuple, rows.join(lookup, "key", how).collect()))
+    assert max(Counter(task for key, _, task in joined if key == 7).values()) < 2000
+    assert join_spread(rows.limit(0), lookup, "key", how).collect() == []
