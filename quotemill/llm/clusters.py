@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quotemill.operators.components import component_roots, least_reachable
+from quotemill.operators.groups import join_spread
 from quotemill.workspace import materialize
 
 
@@ -25,5 +26,4 @@ def with_component_ids(nodes: DataFrame, links: DataFrame) -> DataFrame:
     roots = component_roots(links).withColumnRenamed("member", "node")
     rooted = materialize(nodes.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node")), "rooted")
     least = rooted.groupBy("root").agg(F.min("least_id").alias("component_id"))
-    # With both sides stored, Spark is free to split a giant component's side of the join.
-    return rooted.join(materialize(least, "component-ids"), "root").drop("least_id")
+    return join_spread(rooted, materialize(least, "component-ids"), "root").drop("least_id")

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from quotemill.llm.frames import document_key, in_ranges, with_total_before
 from quotemill.llm.texts import word_count
+from quotemill.operators.groups import join_spread
 from quotemill.workspace import materialize, task_count
 
 
@@ -83,10 +84,11 @@ def _schedule(docs: DataFrame, weights: DataFrame, plan: MixPlan) -> DataFrame:
 
     # The shuffle order is a hash, so its leading bits cut every queue into even, consecutive pieces.
     piece_bits = task_count(docs.sparkSession).bit_length()
-    passes = entries.withColumn("pass", F.explode(F.sequence(F.lit(1), F.lit(plan.max_repeats))))
+    targeted = join_spread(entries, targets, "queue")
+    passes = targeted.withColumn("pass", F.explode(F.sequence(F.lit(1), F.lit(plan.max_repeats))))
     shuffled = passes.withColumn("draw", F.xxhash64(F.lit(plan.seed), "pass", "key"))
     pieces = shuffled.withColumn("piece", F.struct("pass", F.shiftright("draw", 64 - piece_bits)))
-    queued = with_total_before(pieces, "ahead", F.col("words"), ["draw", "key"], ["queue"]).join(targets, "queue")
+    queued = with_total_before(pieces, "ahead", F.col("words"), ["draw", "key"], ["queue"])
 
     finish = F.try_divide(F.col("ahead") + F.col("words"), F.try_divide("target", F.lit(budget)))
     timed = queued.withColumn("finish", finish).drop("queue", "ahead", "piece")

@@ -25,6 +25,7 @@ from pyspark.sql.types import LongType
 from quotemill.llm.clusters import Forest, with_component_ids
 from quotemill.llm.frames import document_key
 from quotemill.llm.texts import map_texts
+from quotemill.operators.groups import join_spread
 from quotemill.workspace import materialize
 
 _BITS = 64
@@ -128,7 +129,7 @@ def _grouped(docs: DataFrame, shingle_words: int, search: PivotSearch) -> DataFr
     rows = materialize(docs.select(document_key().alias("key"), fingerprint.alias("node")), "simhash-rows")
     nodes = materialize(rows.groupBy("node").agg(F.min("key.doc_id").alias("least_id")), "simhash-nodes")
     links = materialize(link_fingerprints(nodes, search), "simhash-links")
-    return rows.join(with_component_ids(nodes, links), "node")
+    return join_spread(rows, with_component_ids(nodes, links), "node")
 
 
 def _fingerprint(text: bytes, shingle_words: int) -> int:
