@@ -1,28 +1,34 @@
 """Allowing or blocking URLs by rules and, where no rule fits, by gradient-boosted trees on lexical features.
 
-Parsing, rules, features and the trees are all column expressions, so judging a table is one scan without a shuffle.
+Parsing, rules, features and the trees are all column expressions. The counts of a kind of suffix are part of the plan
+too while they are few, which makes judging one scan without a shuffle. Beyond that they are joined as a table.
 
 A URL's host is what follows the first `://`, up to `/`, `?`, `#` or the end, with A-Z lower-cased. Its path goes on
 up to `?`, `#` or the end. Both are empty for null and for a URL without `://`.
 """
 
+import json
 from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import MapType
 
 from quotemill.functions.binding import let
 from quotemill.llm.boosting import BoostedTrees, Boosting, fit_boosted_trees
-from quotemill.llm.frames import hash_sample, spare_name, with_fields
+from quotemill.llm.frames import hash_sample
 from quotemill.llm.texts import ascii_lower
+from quotemill.operators.groups import join_spread
+from quotemill.schemas import TEXT
 from quotemill.workspace import materialize
 
 ALLOW, BLOCK = "allow", "block"
 _PARTS = r"://([^/?#]*)([^?#]*)(?:\?([^#]*))?"
 # A suffix's share of blocked URLs is drawn towards the overall share, as if by so many further URLs.
 _SMOOTHING_URLS = 20
+_FOLDS = 5
 
 
 @dataclass(frozen=True)
@@ -38,24 +44,47 @@ class Rule:
             raise ValueError(f"a verdict is {ALLOW} or {BLOCK}")
 
 
+@dataclass(frozen=True)
+class SuffixCounts:
+    """For one kind of suffix, how many labelled URLs of each fold have each, and how many of those are blocked.
+
+    `table` is stored in the shared folder and has every `suffix` with its `counts`. If those are few, they are also
+    `inlined` as a JSON object.
+    """
+
+    table: DataFrame
+    inlined: str | None
+
+    @classmethod
+    def of(cls, labelled: DataFrame, suffix: Column, max_inlined: int) -> "SuffixCounts":
+        in_folds = [F.col("fold") == fold for fold in range(_FOLDS)]
+        seen = F.array(*map(F.count_if, in_folds)).alias("seen")
+        blocked = F.array(*(F.count_if(in_fold & F.col("blocked")) for in_fold in in_folds)).alias("blocked")
+        counted = labelled.groupBy(suffix.alias("suffix")).agg(F.struct(seen, blocked).alias("counts"))
+        table = materialize(counted, "suffix-counts")
+        first_rows = {name: counts.asDict() for name, counts in table.take(max_inlined + 1)}
+        return cls(table, json.dumps(first_rows) if len(first_rows) <= max_inlined else None)
+
+    def attach(self, urls: DataFrame, suffix: Column, name: str) -> DataFrame:
+        """`urls` with the counts of each one's `suffix` as `name`; null if no labelled URL had it."""
+        if self.inlined is None:
+            keyed, table = urls.withColumn("suffix", suffix), self.table.withColumnRenamed("counts", name)
+            return join_spread(keyed, table, "suffix", "left").drop("suffix")
+        counts = F.from_json(F.lit(self.inlined), MapType(TEXT, self.table.schema["counts"].dataType))
+        return urls.withColumn(name, F.try_element_at(counts, suffix))
+
+
 @dataclass(frozen=True)
 class SuffixStatistics:
-    """For one kind of suffix, how many labelled URLs have each, and how many of those are blocked."""
+    """The counts of each kind of suffix, and the share of all labelled URLs that are blocked."""
 
-    counts: dict[str, tuple[int, int]]
+    kinds: tuple[SuffixCounts, ...]
     blocked_share: float
 
-    def features(self, suffix: Column) -> list[Column]:
-        """How common a suffix is, and its smoothed share of blocked URLs."""
-        numbers = F.lit([list(pair) for pair in self.counts.values()]).cast("array<array<long>>")
-        found = F.try_element_at(F.map_from_arrays(F.lit(list(self.counts)).cast("array<string>"), numbers), suffix)
-        seen, blocked = (F.coalesce(found[place], F.lit(0)) for place in (0, 1))
-        return [seen, (blocked + _SMOOTHING_URLS * self.blocked_share) / (seen + _SMOOTHING_URLS)]
-
 
 @dataclass(frozen=True)
 class UrlModel:
-    suffixes: tuple[SuffixStatistics, ...]
+    suffixes: SuffixStatistics
     trees: BoostedTrees
 
 
@@ -85,24 +114,23 @@ def lexical_features(parts: Column) -> dict[str, Column]:
 
 
 def fit_url_model(
-    labelled: DataFrame, boosting: Boosting = Boosting(), max_examples: int = 20_000, max_suffixes: int = 500
+    labelled: DataFrame, boosting: Boosting = Boosting(), max_examples: int = 20_000, max_inlined: int = 500
 ) -> UrlModel:
     """Learn from the `url` and the boolean `blocked` of `labelled`. Rows with a null in either teach nothing.
 
-    Suffixes are counted over all rows; the `max_suffixes` most common of each kind are told apart, and the rest are
-    treated as unseen. The trees are fitted on a sample of at most `max_examples` distinct rows.
+    Every suffix is counted over all rows. `max_inlined` only chooses how the counts are looked up, and changes no
+    score. The trees are fitted on a sample of at most `max_examples` distinct rows. Each sees the counts of the other
+    folds alone, or the trees would learn to read a URL's own label from its rare suffix.
     """
-    usable = materialize(labelled.select("url", F.col("blocked").cast("int")).dropna(), "labelled-urls")
-    parts, parsed = F.col("parts"), [F.col("blocked"), url_parts(F.col("url")).alias("parts")]
-    blocked_share = usable.agg(F.avg("blocked")).first()[0] or 0.0
-    suffixes = tuple(
-        SuffixStatistics(_suffix_counts(usable.select(parsed), suffix, max_suffixes), blocked_share)
-        for suffix in _suffixes(parts)
-    )
-    features = _features(parts, suffixes)
-    rows = hash_sample(usable, max_examples).select(parsed).select("blocked", *features).collect()
-    examples = np.array(rows, float).reshape(-1, 1 + len(features))
-    return UrlModel(suffixes, fit_boosted_trees(examples[:, 1:], examples[:, 0], boosting))
+    usable = materialize(labelled.select("url", F.col("blocked").cast("boolean")).dropna(), "labelled-urls")
+    fold = F.pmod(F.xxhash64("url"), F.lit(_FOLDS)).cast("int")
+    parsed = [F.col("blocked"), url_parts(F.col("url")).alias("parts"), fold.alias("fold")]
+    kinds = tuple(SuffixCounts.of(usable.select(parsed), suffix, max_inlined) for suffix in _suffixes(F.col("parts")))
+    suffixes = SuffixStatistics(kinds, usable.agg(F.avg(F.col("blocked").cast("int"))).first()[0] or 0.0)
+    sample = materialize(hash_sample(usable, max_examples).select(parsed), "url-examples")
+    examples = sorted(_with_features(sample, suffixes, F.col("fold")).select("features", "blocked").collect())
+    features, labels = (np.array([row[name] for row in examples], float) for name in ("features", "blocked"))
+    return UrlModel(suffixes, fit_boosted_trees(features, labels, boosting))
 
 
 def judge_urls(pages: DataFrame, model: UrlModel, rules: Sequence[Rule] = (), threshold: float = 0.5) -> DataFrame:
@@ -112,19 +140,20 @@ def judge_urls(pages: DataFrame, model: UrlModel, rules: Sequence[Rule] = (), th
     trees' score exceeds `threshold`. A null URL is judged as an empty one. A model that saw no labels scores 0.5.
     Every row is judged on its own, repeats too.
     """
-    spare = spare_name(pages)
-    held = F.col(spare)
-    parsed = pages.withColumn(spare, url_parts(F.col("url")))
-    features = _features(held, model.suffixes)
-    measured = parsed.withColumn(
-        spare, held.withField("features", F.array(*features)).withField("fit", _longest_rule(held, rules))
+    parts, fit, score = F.col("parts"), F.col("fit"), F.col("score")
+    parsed = pages.select(F.struct("*").alias("row"), url_parts(F.col("url")).alias("parts"))
+    scored = _with_features(parsed, model.suffixes).withColumns(
+        {"fit": _longest_rule(parts, rules), "score": let(F.col("features"), model.trees.probability)}
     )
-    score = let(held["features"], lambda values: model.trees.probability([values[at] for at in range(len(features))]))
-    scored = measured.withColumn(spare, held.withField("score", score))
-    verdict = F.coalesce(held["fit"]["verdict"], F.when(held["score"] > threshold, BLOCK).otherwise(ALLOW))
-    outputs = {"host": held["host"], "path": held["path"], "rule": held["fit"]["rule"], "verdict": verdict}
-    fields = [*(value.alias(name) for name, value in outputs.items()), held["score"].alias("block_score")]
-    return with_fields(scored, F.struct(*fields)).drop(spare)
+    row = (
+        F.col("row")
+        .withField("host", parts["host"])
+        .withField("path", parts["path"])
+        .withField("rule", fit["rule"])
+        .withField("verdict", F.coalesce(fit["verdict"], F.when(score > threshold, BLOCK).otherwise(ALLOW)))
+        .withField("block_score", score)
+    )
+    return scored.select(row.alias("row")).select("row.*")
 
 
 def _longest_rule(parts: Column, rules: Sequence[Rule]) -> Column:
@@ -148,15 +177,27 @@ def _suffixes(parts: Column) -> list[Column]:
     return [F.substring_index(parts["host"], ".", -1), F.substring_index(parts["host"], ".", -2), extension]
 
 
-def _suffix_counts(parsed: DataFrame, suffix: Column, limit: int) -> dict[str, tuple[int, int]]:
-    counted = parsed.groupBy(suffix.alias("suffix")).agg(F.count("*").alias("seen"), F.sum("blocked"))
-    return {name: (seen, blocked) for name, seen, blocked in counted.orderBy(F.desc("seen"), "suffix").take(limit)}
-
+def _with_features(urls: DataFrame, statistics: SuffixStatistics, left_out: Column | None = None) -> DataFrame:
+    """`urls` with the array of `features` of their `parts`, from the counts of all folds but that `left_out`.
 
-def _features(parts: Column, suffixes: Sequence[SuffixStatistics]) -> list[Column]:
-    learned = (statistics.features(suffix) for statistics, suffix in zip(suffixes, _suffixes(parts), strict=True))
-    features = [*lexical_features(parts).values(), *(feature for pair in learned for feature in pair)]
-    return [feature.cast("double") for feature in features]
+    After the lexical features come, for each kind of suffix, how common it is and its smoothed share of blocked URLs.
+    """
+    parts = F.col("parts")
+    features = list(lexical_features(parts).values())
+    for number, (kind, suffix) in enumerate(zip(statistics.kinds, _suffixes(parts), strict=True)):
+        name = f"counts{number}"
+        urls = kind.attach(urls, suffix, name)
+        seen, blocked = (_total(F.col(name)[field], left_out) for field in ("seen", "blocked"))
+        features += [seen, (blocked + _SMOOTHING_URLS * statistics.blocked_share) / (seen + _SMOOTHING_URLS)]
+    return urls.withColumn("features", F.array(*(feature.cast("double") for feature in features)))
+
+
+def _total(by_fold: Column, left_out: Column | None) -> Column:
+    """The sum over the folds, or its estimate from all but one; 0 for null."""
+    total = sum(by_fold[fold] for fold in range(_FOLDS))
+    if left_out is not None:
+        total = (total - by_fold[left_out]) * _FOLDS / (_FOLDS - 1)
+    return F.coalesce(total, F.lit(0))
 
 
 def _count(text: Column, pattern: str) -> Column:

@@ -100,3 +100,16 @@ def test_the_longest_rule_wins_and_odd_urls_are_defined(spark, untrained):
 
 def test_an_empty_table_gives_no_verdicts(spark, untrained):
     assert judge_urls(frame(spark, "url string", []), untrained).collect() == []
+
+
+def test_every_suffix_counts_whether_inlined_or_joined(spark):
+    rng = random.Random(19)
+    sites = {f"site{number:04d}.test": rng.random() < 0.5 for number in range(700)}
+    examples = [(f"http://{site}/{page:02d}", blocked) for site, blocked in sites.items() for page in range(12)]
+    new_pages = frame(spark, LABELLED, [(f"http://{site}/99", blocked) for site, blocked in sites.items()])
+    inlined, joined = (
+        sorted(judge_urls(new_pages, fit_url_model(frame(spark, LABELLED, examples), max_inlined=limit)).collect())
+        for limit in (700, 0)
+    )
+    assert inlined == joined
+    assert {row.host: row.verdict == BLOCK for row in joined} == sites
