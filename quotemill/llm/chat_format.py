@@ -16,6 +16,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quotemill.functions.binding import let
+from quotemill.llm.frames import in_ranges, with_total_before
+from quotemill.operators.groups import join_spread
+from quotemill.workspace import materialize
 
 
 @dataclass(frozen=True)
@@ -53,25 +56,23 @@ def format_chats(
     turns: DataFrame,
     template: ChatTemplate = ChatTemplate(),
     learned_role: str = "assistant",
-    turns_per_part: int | None = None,
+    turns_per_part: int = 10_000,
 ) -> DataFrame:
     """Per conversation of `turns` (`conv_id`, `turn`, `role`, `text`): `formatted`, `n_messages` and `loss_spans`.
 
     The spans are the `start`, from 0, and `length` in UTF-8 bytes of each text of `learned_role`, in order.
 
-    A result row holds a whole conversation. If one could be too long for that, set `turns_per_part`: each range of so
-    many turn numbers is then formatted by itself, in any task, and numbered in a column `part`.
+    A result row holds a whole conversation, as `part` 0 of `n_parts` 1, unless that has over `turns_per_part` turns.
+    Then each so many consecutive turns are a part, which is formatted by itself and in any task.
 
     A null role or text is empty. Null turn numbers come last, ties go by role and then text, and repeated rows all
     stay. Rows with a null `conv_id` form one conversation. Other columns are ignored.
     """
     role, text = (F.coalesce(name, F.lit("")).alias(name) for name in ("role", "text"))
     turn = F.struct(F.isnull("turn").alias("lacks_number"), "turn", role, text)
-    keys = {"conv_id": F.col("conv_id")}
-    if turns_per_part:
-        keys["part"] = F.floor(F.col("turn") / turns_per_part)
-    collected = turns.groupBy(*(key.alias(name) for name, key in keys.items()))
-    ordered = collected.agg(F.sort_array(F.collect_list(turn)).alias("turns"))
+    keys = ["conv_id", "part", "n_parts"]
+    parts = _in_parts(turns.select("conv_id", turn.alias("turn")), turns_per_part)
+    ordered = parts.groupBy(*keys).agg(F.sort_array(F.collect_list("turn")).alias("turns"))
     merged = ordered.select(*keys, let(F.col("turns"), _messages).alias("messages"))
     pieces = F.flatten(F.transform("messages", lambda message: _pieces(message, template, learned_role)))
     laid_out = merged.select(*keys, F.size("messages").cast("long").alias("n_messages"), pieces.alias("pieces"))
@@ -102,27 +103,21 @@ def text_under_loss(formatted: Column, loss_spans: Column, template: ChatTemplat
     return template.unescape(F.array_join(let(formatted.cast("binary"), cut), ""))
 
 
-def chat_digests(chats: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataFrame:
-    """Counts and SHA-256 digests of the turns and the learned text, read back from the result of `format_chats`.
-
-    They equal those of the source rows only if formatting lost nothing and the mask is in the right place.
-    """
-    formatted, line_end = F.col("formatted"), F.lit("\n")
-    read_back = chats.select(
-        "conv_id",
-        parse_turns(formatted, template).alias("turns"),
-        text_under_loss(formatted, F.col("loss_spans"), template).alias("learned"),
-        F.length(formatted).cast("long").alias("formatted_chars"),
-    )
-    listed = F.transform("turns", lambda turn: F.concat(turn["role"], line_end, turn["text"], line_end))
-    return read_back.select(
-        "conv_id",
-        F.size("turns").cast("long").alias("n_turns"),
-        F.sha2(F.array_join(listed, ""), 256).alias("turns_sha256"),
-        F.length("learned").cast("long").alias("loss_chars"),
-        F.sha2("learned", 256).alias("loss_sha256"),
-        "formatted_chars",
-    )
+def _in_parts(turns: DataFrame, turns_per_part: int) -> DataFrame:
+    """`turns` with each one's `part` and its conversation's `n_parts`. Only overlong conversations are ranked."""
+    if turns_per_part < 1:
+        raise ValueError("a part needs a turn")
+    keyed = turns.withColumn("key", F.struct("conv_id"))
+    counted = keyed.groupBy("key").agg(F.ceil(F.count("*") / turns_per_part).alias("n_parts"))
+    overlong = materialize(counted.where("n_parts > 1"), "overlong-chats")
+    whole = {"part": F.lit(0).cast("long"), "n_parts": F.lit(1).cast("long")}
+    if overlong.isEmpty():
+        return turns.withColumns(whole)
+    marked = join_spread(keyed, overlong, "key", "left")
+    ranged = in_ranges(marked.where("n_parts > 1"), ["conv_id", "turn.lacks_number", "turn.turn"])
+    placed = with_total_before(ranged, "place", F.lit(1), ["turn"], ["conv_id"])
+    cut = placed.withColumn("part", F.floor(F.col("place") / turns_per_part)).drop("piece", "place")
+    return marked.where("n_parts IS NULL").withColumns(whole).unionByName(cut)
 
 
 def _messages(turns: Column) -> Column:

@@ -3,11 +3,13 @@
 import hashlib
 import random
 import re
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
-from quotemill.llm.chat_format import ChatTemplate, chat_digests, format_chats, parse_turns, text_under_loss
+from quotemill.llm.chat_audit import chat_digests
+from quotemill.llm.chat_format import ChatTemplate, format_chats, parse_turns, text_under_loss
 from tests.llm.support import final_plan, frame, with_clashing_columns
 
 TURNS = "conv_id long, turn long, role string, text string"
@@ -66,3 +68,15 @@ def test_a_very_long_conversation_is_formatted_whole_or_in_parts(spark):
     assert digest.loss_sha256 == hashlib.sha256(learned.encode()).hexdigest()
     parts = format_chats(turns, turns_per_part=1000).select("part", "n_messages")
     assert sorted(parts.collect()) == [(part, 1000) for part in range(30)]
+
+
+def test_parts_are_bounded_however_turns_are_numbered_and_change_no_digest(spark):
+    rng = random.Random(20)
+    numbers = {1: [5] * 40, 2: range(0, 10**9, 10**7), None: [None, 3] * 11, 3: range(10), 4: [0]}
+    roles = ["user", "assistant", None]
+    rows = [(conv_id, at, rng.choice(roles), f"é{rng.randrange(9)}") for conv_id in numbers for at in numbers[conv_id]]
+    whole, cut = (format_chats(frame(spark, TURNS, rows), turns_per_part=limit) for limit in (1000, 10))
+    sizes = Counter(map(tuple, cut.select("conv_id", "n_parts", F.size(parse_turns(F.col("formatted")))).collect()))
+    assert sizes == {(1, 4, 10): 4, (2, 10, 10): 10, (None, 3, 10): 2, (None, 3, 2): 1, (3, 1, 10): 1, (4, 1, 1): 1}
+    expected, found = (Counter(chat_digests(chats).drop("formatted_chars").collect()) for chats in (whole, cut))
+    assert found == expected
