@@ -10,7 +10,8 @@ blocks form a tile. A first pass moves only codes, and shortlists per tile the v
 second fetches those in full, and recomputes their possible pairs in double precision. A tile returns one row per
 linked vector, never pairs.
 
-The search is exhaustive: its arithmetic grows with the square of the number of distinct vectors.
+The search is exhaustive: its arithmetic grows with the square of the number of distinct vectors. A vector's codes are
+sent once per block, so blocks are as large as a task's memory allows.
 """
 
 import math
@@ -23,27 +24,37 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quotemill.llm.clusters import Forest, with_component_ids
-from quotemill.workspace import materialize
+from quotemill.operators.groups import join_spread
+from quotemill.workspace import materialize, task_count
 
 _LEVELS = 127
 # Single precision adds up products of codes without any rounding while the sum stays within 2**24.
 _EXACT_DIMENSIONS = 2**24 // _LEVELS**2
 # Added to every error, to cover the few roundings in scaling a product and in the bound itself.
 _ROUNDING = 1e-5
-_STRIP_ROWS = 128
+_STRIP_ROWS, _STRIP_COLUMNS = 128, 4096
 
 
 @dataclass(frozen=True)
 class TileSearch:
-    """Vectors link at a cosine of at least `threshold`. A task holds two blocks of about `block_rows` at most."""
+    """Vectors link at a cosine of at least `threshold`.
+
+    A task holds two blocks, each of at most about `block_rows` vectors and `block_components` numbers in all.
+    """
 
     threshold: float = 0.95
-    block_rows: int = 8192
+    block_rows: int = 2**17
+    block_components: int = 2**23
 
     def __post_init__(self):
-        if self.threshold > 1 or self.block_rows < 1:
+        if self.threshold > 1 or self.block_rows < 1 or self.block_components < 1:
             raise ValueError("no cosine exceeds 1, and a block needs a row")
 
+    def blocks(self, rows: int, components: int, cores: int) -> int:
+        """The fewest blocks that keep to the limits and still make a tile for every core."""
+        needed = math.ceil(max(rows / self.block_rows, components / self.block_components))
+        return max(needed, math.isqrt(2 * cores) + 1)
+
 
 def embedding_groups(embeddings: DataFrame, search: TileSearch = TileSearch()) -> DataFrame:
     """Per row of `embeddings` (`vec_id`, `embedding`): `vec_id`, `n_links`, `component_id` and `kept`.
@@ -64,7 +75,7 @@ def embedding_groups(embeddings: DataFrame, search: TileSearch = TileSearch()) -
     nodes = distinct.select("node", "least_id", "copies", _digest()).join(partners, "node", "left")
     groups = with_component_ids(nodes, linked.where("node != root").select("node", "root"))
 
-    joined = rows.select("vec_id", _digest()).join(groups, "digest", "left")
+    joined = join_spread(materialize(rows.select("vec_id", _digest()), "vector-digests"), groups, "digest", "left")
     n_links = F.coalesce(F.col("copies") - 1, F.lit(0)) + F.coalesce("partners", F.lit(0))
     component_id = F.coalesce("component_id", "vec_id")
     kept = F.coalesce(component_id == F.col("vec_id"), F.lit(False))
@@ -87,23 +98,29 @@ def possible_pairs(
     """
     exact = np.float32 if codes.shape[1] <= _EXACT_DIMENSIONS else np.float64
     codes, scales, errors = codes.astype(exact), scales.astype(exact), errors.astype(exact)
-    is_single_block = first_block == len(codes)
-    for start in range(0, first_block, _STRIP_ROWS):
-        rows = np.arange(start, min(start + _STRIP_ROWS, first_block))
-        after = start + 1 if is_single_block else first_block
-        products = codes[rows] @ codes[after:].T
-        products *= scales[after:]
-        if is_single_block:
-            products[np.tril_indices(len(rows), -1)] = -np.inf
+    greatest_error = errors.max()
+    for strip, others in _strips(first_block, len(codes)):
+        products = codes[strip] @ codes[others].T
+        products *= scales[others]
+        if others.start <= strip[-1]:
+            products[np.tril_indices(len(strip), -1)] = -np.inf
         # Most rows fail even with their greatest product and the greatest error, and need no mask.
-        best = products.max(axis=1, initial=-np.inf) * scales[rows]
-        hopeful = best + errors[rows] + (1 + errors[rows]) * errors.max() >= threshold
-        rows = rows[hopeful]
+        best = products.max(axis=1) * scales[strip]
+        hopeful = best + errors[strip] + (1 + errors[strip]) * greatest_error >= threshold
+        rows = strip[hopeful]
         own_error = errors[rows, None]
-        mask = products[hopeful] * scales[rows, None] + own_error + (1 + own_error) * errors[after:] >= threshold
+        mask = products[hopeful] * scales[rows, None] + own_error + (1 + own_error) * errors[others] >= threshold
         if mask.any():
             has_partner, is_partner = mask.any(axis=1), mask.any(axis=0)
-            yield rows[has_partner], after + np.flatnonzero(is_partner), mask[has_partner][:, is_partner]
+            yield rows[has_partner], others.start + np.flatnonzero(is_partner), mask[has_partner][:, is_partner]
+
+
+def _strips(first_block: int, size: int) -> Iterator[tuple[np.ndarray, slice]]:
+    """Rows and ranges of their partners that cover a tile, small enough for their products to stay in the cache."""
+    for start in range(0, first_block, _STRIP_ROWS):
+        rows = np.arange(start, min(start + _STRIP_ROWS, first_block))
+        for after in range(start + 1 if first_block == size else first_block, size, _STRIP_COLUMNS):
+            yield rows, slice(after, after + _STRIP_COLUMNS)
 
 
 def _has_direction(vector: Column) -> Column:
@@ -118,9 +135,8 @@ def _digest() -> Column:
 
 def _link(distinct: DataFrame, search: TileSearch) -> DataFrame:
     """Per tile and linked `node`: the `root` of its group there, and the number of rows that are its `partners`."""
-    # A small table is still cut into enough tiles for all cores.
-    least_blocks = math.isqrt(2 * distinct.sparkSession.sparkContext.defaultParallelism) + 1
-    blocks = max(math.ceil(distinct.count() / search.block_rows), least_blocks)
+    n_rows, components = distinct.agg(F.count("*"), F.sum(F.size("vector"))).first()
+    blocks = search.blocks(n_rows, components or 0, distinct.sparkSession.sparkContext.defaultParallelism)
     own, partner = F.col("block"), F.col("partner")
     tile = F.least(own, partner) * blocks + F.greatest(own, partner)
     quantised = distinct.select("node", "vector").mapInArrow(
@@ -130,7 +146,9 @@ def _link(distinct: DataFrame, search: TileSearch) -> DataFrame:
     paired = dealt.withColumn("partner", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
     tiled = paired.withColumns({"tile": tile, "is_diagonal": own == partner}).drop("partner")
 
-    shortlist = tiled.groupBy("dimensions", "tile").applyInArrow(
+    # A tile is little data and much work, so Spark's sizing by bytes would use too few tasks.
+    spread = tiled.repartition(task_count(distinct.sparkSession), "dimensions", "tile")
+    shortlist = spread.groupBy("dimensions", "tile").applyInArrow(
         lambda rows: _shortlist(rows, search.threshold), "dimensions int, tile long, block long, node long"
     )
     fetched = shortlist.join(distinct.select("node", "vector", "copies"), "node").groupBy("dimensions", "tile")

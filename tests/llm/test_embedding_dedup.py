@@ -58,3 +58,22 @@ def test_odd_vectors_have_defined_groups(spark):
 
 def test_an_empty_table_has_no_groups(spark):
     assert embedding_groups(frame(spark, VECTORS, [])).collect() == []
+
+
+@pytest.mark.parametrize("first_block", [5000, 10_000])
+def test_a_large_tile_yields_each_close_pair_once(first_block):
+    rng = np.random.default_rng(6)
+    firsts, order = unit(rng.normal(size=(5000, 64))), rng.permutation(5000)
+    units = np.vstack([firsts, at_cosine(rng, firsts[order], 0.95)])
+    found = [
+        (rows[one], partners[other])
+        for rows, partners, mask in possible_pairs(*quantise(units), first_block, 0.95)
+        for one, other in np.argwhere(mask)
+    ]
+    assert sorted(found) == sorted(zip(order, range(5000, 10_000), strict=True))
+
+
+def test_blocks_are_sized_by_memory_and_cores():
+    search = TileSearch(block_rows=1000, block_components=64_000)
+    assert [search.blocks(10_000, 10_000 * dimensions, cores=8) for dimensions in (2, 64, 640)] == [10, 10, 100]
+    assert search.blocks(10, 640, cores=8) == 5
