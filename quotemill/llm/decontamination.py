@@ -2,7 +2,7 @@
 
 The normalised test items form a generalised suffix automaton. Each document's words stream through it, which gives
 the longest match ending at every word. A match offends once it is long enough, or covers enough of an item.
-Documents are never shuffled.
+Documents are not shuffled, unless the benchmark needs several automata; their findings are then joined back once.
 
 A word is a stretch of ASCII letters, digits and non-ASCII characters, with A-Z lower-cased.
 """
@@ -10,16 +10,18 @@ A word is a stretch of ASCII letters, digits and non-ASCII characters, with A-Z
 import math
 import re
 from collections import defaultdict
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable
 from dataclasses import dataclass
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType
 
 from quotemill.llm.frames import in_ranges, spare_name, with_fields, with_total_before
 from quotemill.llm.suffix_automaton import SuffixAutomaton
 from quotemill.llm.texts import map_texts
+from quotemill.operators.groups import join_spread
 from quotemill.schemas import TEXT, struct
 from quotemill.workspace import materialize
 
@@ -42,7 +44,7 @@ class MatchLimits:
     """A match offends if it has `words` words, or `coverage` of all the words of an item.
 
     One automaton holds about `automaton_bytes` of item text and takes some hundred times that in memory. A larger
-    benchmark is cut into several automata, at one more pass over the documents each.
+    benchmark is cut into several automata, at one more scan of the documents each. Only texts with a hit are stored.
     """
 
     words: int = 10
@@ -68,13 +70,16 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, limits: MatchLimit
     Every row is judged on its own, repeats too. A null text has no words and stays null. Items without words match
     nothing. Items with a null id are matched, but not listed.
     """
-    found = spare_name(docs)
-    scanned = docs.withColumn(found, F.lit(None).cast(_FINDINGS))
-    for number, items in enumerate(_item_groups(benchmark, limits.automaton_bytes)):
-        if number:
-            scanned = materialize(scanned, "contamination-pass")
-        matcher = _Matcher(items, limits)
-        scanned = scanned.withColumn(found, map_texts(matcher.inspect_all, _FINDINGS, F.col("text"), F.col(found)))
+    found, text = spare_name(docs), F.col("text")
+    groups = _item_groups(benchmark, limits.automaton_bytes)
+    if len(groups) == 1:
+        scanned = docs.withColumn(found, _inspect(text, groups[0].collect(), limits))
+    else:
+        digest = F.sha2(text, 256).alias("digest")
+        hits = _inspect_hit_texts(docs.select(text), groups, limits).select(digest, "found")
+        joined = join_spread(docs.select(digest, F.struct("*").alias("row")), hits, "digest", "left")
+        without_hits = _inspect(F.col("row.text"), [], limits)
+        scanned = joined.select("row.*", F.coalesce("found", without_hits).alias(found))
     findings = F.col(found).withField("clean_text", F.coalesce(F.col(found)["clean_text"], "text"))
     return with_fields(scanned, findings).drop(found)
 
@@ -91,19 +96,42 @@ def decontaminate(
     return kept.select(F.col("row").withField("text", F.col("clean_text")).alias("row")).select("row.*")
 
 
-def _item_groups(benchmark: DataFrame, group_bytes: int) -> Iterator[list[Item]]:
+def _item_groups(benchmark: DataFrame, group_bytes: int) -> list[DataFrame]:
     """All items, in groups of at most `group_bytes` plus one item."""
     items = benchmark.where(F.col("text") != "").select(F.col("item_id").cast("string"), F.col("text").cast("binary"))
     size = F.octet_length("text")
-    total = items.agg(F.sum(size)).first()[0] or 0
-    if total <= group_bytes:
-        yield items.collect()
-        return
+    if (items.agg(F.sum(size)).first()[0] or 0) <= group_bytes:
+        return [items]
     placed = materialize(with_total_before(in_ranges(items, items.columns), "offset", size, items.columns), "items")
-    for start in range(0, total, group_bytes):
-        starts_here = F.col("offset").between(start, start + group_bytes - 1)
-        if group := placed.where(starts_here).select(*items.columns).collect():
-            yield group
+    group = F.floor(F.col("offset") / group_bytes)
+    numbers = sorted(placed.select(group).distinct().collect())
+    return [placed.where(group == number).select(*items.columns) for (number,) in numbers]
+
+
+def _inspect(text: Column, items: Iterable[Item], limits: MatchLimits, earlier: Column | None = None) -> Column:
+    """What one automaton of `items` finds in `text`, joined with any `earlier` findings."""
+    return map_texts(_Matcher(items, limits).inspect_all, _FINDINGS, text, F.lit(earlier).cast(_FINDINGS))
+
+
+def _inspect_hit_texts(texts: DataFrame, groups: list[DataFrame], limits: MatchLimits) -> DataFrame:
+    """Each distinct `text` that any group hits, and what all groups have `found` in it. A task holds one automaton."""
+
+    def through_all(rows: DataFrame, text: Column, name: str) -> DataFrame:
+        rows = rows.withColumn(name, F.lit(None))
+        for items in groups:
+            rows = materialize(rows.withColumn(name, _inspect(text, items.collect(), limits, F.col(name))), "findings")
+        return rows
+
+    text = F.col("text")
+    hit = (materialize(texts.where(_inspect(text, items.collect(), limits)["n_hit"] > 0), "hits") for items in groups)
+    inspected = through_all(reduce(DataFrame.union, hit).distinct(), text, "found")
+    # A cut may bring together a passage of any group.
+    while True:
+        again = through_all(inspected, F.col("found.clean_text"), "again")
+        if again.where("again.n_hit > 0").isEmpty():
+            return inspected
+        cleaner_text = F.coalesce("again.clean_text", "found.clean_text")
+        inspected = again.select(text, F.col("found").withField("clean_text", cleaner_text).alias("found"))
 
 
 class _Matcher:
@@ -126,9 +154,9 @@ class _Matcher:
         self._known_stretch = re.compile(b"\x01{%d,}" % shortest)
 
     def inspect_all(self, texts: list[bytes], earlier: list[dict | None]) -> list[dict]:
-        return list(map(self._inspect, texts, earlier))
+        return list(map(self._inspect_one, texts, earlier))
 
-    def _inspect(self, text: bytes, earlier: dict | None) -> dict:
+    def _inspect_one(self, text: bytes, earlier: dict | None) -> dict:
         """The findings for one text, joined with those of the earlier automata."""
         words = _words(text)
         spans, item_ids, longest = self._offences(words)

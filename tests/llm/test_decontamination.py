@@ -95,3 +95,17 @@ def test_empty_tables_find_nothing_and_documents_are_not_shuffled(spark):
     assert cleaned.collect() == [(1, "a")]
     assert "Exchange" not in final_plan(cleaned)
     assert final_plan(cleaned).count("ArrowEvalPython") == 1
+
+
+@pytest.mark.parametrize("automaton_bytes", [2**22, 1])
+def test_passages_that_a_cut_brings_together_go_whichever_automaton_holds_them(spark, automaton_bytes):
+    benchmark = frame(spark, "item_id string, text string", [("1", "a b c"), ("2", "k l m"), ("3", "x y z")])
+    rows = [*[(1, "so a k x y z l m b c on")] * 2, (2, "a b"), (3, None), (4, "")]
+    docs = with_clashing_columns(texts_frame(spark, rows), "digest", "found", "_salt")
+    found = find_contamination(docs, benchmark, MatchLimits(automaton_bytes=automaton_bytes))
+    assert sorted(found.select("doc_id", "n_words", "item_ids", "clean_text", "found").collect()) == [
+        *[(1, 11, ["3"], "so \n on", "mine")] * 2,
+        (2, 2, [], "a b", "mine"),
+        (3, 0, [], None, "mine"),
+        (4, 0, [], "", "mine"),
+    ]
