@@ -13,7 +13,7 @@ import random
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
-from itertools import combinations, repeat
+from itertools import combinations, islice, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -30,6 +30,7 @@ from quotemill.workspace import materialize
 
 _BITS = 64
 _SHINGLE_SEED = 42
+_SHINGLES_AT_ONCE = 2**15
 
 
 @dataclass(frozen=True)
@@ -134,13 +135,14 @@ def _grouped(docs: DataFrame, shingle_words: int, search: PivotSearch) -> DataFr
 
 def _fingerprint(text: bytes, shingle_words: int) -> int:
     words = text.lower().split()
-    if not words:
-        return 0
-    shifted = (words[start:] for start in range(min(shingle_words, len(words))))
-    shingles = map(b" ".join, zip(*shifted, strict=False))
-    digests = np.frombuffer(b"".join(map(xxhash.xxh64_digest, shingles, repeat(_SHINGLE_SEED))), np.uint8)
-    bits = np.unpackbits(digests).reshape(-1, _BITS)
-    return int.from_bytes(np.packbits(bits.sum(axis=0, dtype=np.uint32) > len(bits) // 2).tobytes(), signed=True)
+    shifted = (islice(words, start, None) for start in range(min(shingle_words, len(words))))
+    digests = map(xxhash.xxh64_digest, map(b" ".join, zip(*shifted, strict=False)), repeat(_SHINGLE_SEED))
+    votes, n_shingles = np.zeros(_BITS, np.int64), 0
+    while some := b"".join(islice(digests, _SHINGLES_AT_ONCE)):
+        bits = np.unpackbits(np.frombuffer(some, np.uint8)).reshape(-1, _BITS)
+        votes += bits.sum(axis=0, dtype=np.uint16)
+        n_shingles += len(bits)
+    return int.from_bytes(np.packbits(votes > n_shingles // 2).tobytes(), signed=True)
 
 
 def _link_tiles(batches: Iterator[pa.RecordBatch], max_distance: int) -> Iterator[pa.RecordBatch]:

@@ -9,7 +9,7 @@ import pytest
 import xxhash
 
 from quotemill.llm.queries import simhash_duplicates
-from quotemill.llm.simhash import PivotSearch, drop_near_duplicates, link_fingerprints, simhash_groups
+from quotemill.llm.simhash import PivotSearch, _fingerprint, drop_near_duplicates, link_fingerprints, simhash_groups
 from tests.llm.support import (
     ascii_lower,
     final_plan,
@@ -36,6 +36,13 @@ def groups_of(fingerprints, max_distance):
     return least_linked(fingerprints, links)
 
 
+@pytest.mark.parametrize("words", [0, 1, 2, 3, 6, 7, 10, 200])
+def test_votes_add_up_over_the_pieces_of_a_text(words, monkeypatch):
+    monkeypatch.setattr("quotemill.llm.simhash._SHINGLES_AT_ONCE", 4)
+    text = prose(random.Random(words), words)
+    assert _fingerprint(text.encode(), 3) % 2**64 == fingerprint(text)
+
+
 def test_the_query_equals_a_comparison_of_all_pairs(spark, sample_dir):
     prints = {row["doc_id"]: fingerprint(row["text"]) for row in sql_rows(sample_dir, "FROM documents ORDER BY 1 DESC")}
     group_of = groups_of(list(prints.values()), 2)
