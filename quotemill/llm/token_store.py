@@ -14,6 +14,7 @@ lost or run twice leaves no partial file behind under a real one.
 
 import hashlib
 import json
+import sys
 import uuid
 from collections import deque
 from collections.abc import Iterator
@@ -21,25 +22,31 @@ from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import lru_cache, partial
 from itertools import chain
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast, TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import BinaryType
 
 from quotemill.llm.frames import with_total_before
 from quotemill.llm.perfect_hash import bucket_count, find_pilots, slot_of
 from quotemill.llm.texts import chunk_bounds
 from quotemill.llm.token_encoder import Encoder, Vocabulary
+from quotemill.schemas import LONG, struct
 from quotemill.sources.listing import file_system
 from quotemill.sources.storage import StoragePath
 from quotemill.workspace import materialize, task_count
 
 _HASH, _KEY_COUNT, _PILOT = map(np.dtype, (">u8", "<u8", "<i4"))
 _SLOT = np.dtype([("fingerprint", "<u8"), ("start", "<u8"), ("offset", "<u8"), ("shard", "<u4"), ("n_tokens", "<u4")])
-_FETCHED = "doc_id long, copy long, start long, n_tokens long, token_ids binary"
+_LOCATED = struct(doc_id=LONG, copy=LONG, start=LONG, offset=LONG, shard=LONG, n_tokens=LONG)
+_FETCHED = struct(doc_id=LONG, copy=LONG, start=LONG, n_tokens=LONG, token_ids=BinaryType())
 _BYTES_PER_BATCH = 6 * 2**20
+_READ_AHEAD = 4 * 2**20
 _OPEN_FILES = 256
 
 
@@ -51,32 +58,68 @@ class StoredDocument:
     ids: np.ndarray
 
 
+class Place(NamedTuple):
+    """Where a document lies, counted in ids: from the `start` of the store, and as an `offset` in its `shard`."""
+
+    start: int
+    offset: int
+    shard: int
+    n_tokens: int
+
+
+class BufferedFile:
+    """A file that is read at least `read_ahead` bytes at a time, and that keeps the bytes it read last."""
+
+    def __init__(self, file: pa.NativeFile, read_ahead: int):
+        self._file, self._read_ahead, self._size = file, read_ahead, file.size()
+        self._first, self._held = 0, b""
+
+    def read_at(self, size: int, place: int) -> bytes:
+        if place < self._first or place + size > self._first + len(self._held):
+            wanted = max(size, min(self._read_ahead, self._size - place))
+            self._first, self._held = place, self._file.read_at(wanted, place)
+            if len(self._held) < size:
+                raise EOFError(f"a file of the store has {self._size} bytes, but should have {place + size} or more")
+        return self._held[place - self._first : place - self._first + size]
+
+
 class TokenReader:
-    """Keyed access to a store from any process: a pilot, a slot and the ids are read, whatever the store's size."""
+    """Keyed access to a store from any process: a pilot, a slot and the ids are read, whatever the store's size.
+
+    A `read_ahead` in bytes suits a caller that goes through one file after the other; only that file is kept open.
+    A file that has been cut short raises `EOFError`.
+    """
 
-    def __init__(self, location: str):
+    def __init__(self, location: str, read_ahead: int = 0):
         files, folder = file_system(location)
-        self._open = lru_cache(_OPEN_FILES)(lambda name: files.open_input_file(f"{folder}/{name}"))
-        layout = json.loads(self._open("store.json").read())
-        self._id_type, self._parts = np.dtype(layout["id_type"]), layout["index_parts"]
+        keep_open = lru_cache(1 if read_ahead else _OPEN_FILES)
+        self._open = keep_open(lambda name: BufferedFile(files.open_input_file(f"{folder}/{name}"), read_ahead))
+        with files.open_input_file(f"{folder}/store.json") as file:
+            layout = json.load(file)
+        self._id_type, self.index_parts = np.dtype(layout["id_type"]), layout["index_parts"]
 
     def get(self, doc_id: int | None, copy: int = 0) -> StoredDocument | None:
         """The document under a key, or None if the store has no such key."""
+        place = self.locate(doc_id, copy)
+        return StoredDocument(place.start, self.ids_at(place)) if place else None
+
+    def locate(self, doc_id: int | None, copy: int = 0) -> Place | None:
+        """A key's place, from the index alone, or None if the store has no such key."""
         digest = hashlib.sha256(f"{copy}:{'' if doc_id is None else doc_id}".encode()).digest()
         part_hash, bucket_hash, slot_hash, fingerprint = np.frombuffer(digest, _HASH).tolist()
-        index = self._open(_file_name("index", (part_hash >> 32) % self._parts))
+        index = self._open(_file_name("index", (part_hash >> 32) % self.index_parts))
         if not (key_count := _read_value(index, _KEY_COUNT, 0)):
             return None
         buckets = bucket_count(key_count)
         pilots, slots = _KEY_COUNT.itemsize, _KEY_COUNT.itemsize + buckets * _PILOT.itemsize
         pilot = _read_value(index, _PILOT, pilots + bucket_hash % buckets * _PILOT.itemsize)
         slot = slots + slot_of(slot_hash, pilot, key_count) * _SLOT.itemsize
-        owner, start, offset, shard, n_tokens = _read_value(index, _SLOT, slot)
-        if owner != fingerprint:
-            return None
-        width = self._id_type.itemsize
-        payload = self._open(_file_name("shard", shard)).read_at(n_tokens * width, offset * width)
-        return StoredDocument(start, np.frombuffer(payload, self._id_type))
+        owner, *place = _read_value(index, _SLOT, slot)
+        return Place(*place) if owner == fingerprint else None
+
+    def ids_at(self, place: Place) -> np.ndarray:
+        shard, width = self._open(_file_name("shard", place.shard)), self._id_type.itemsize
+        return np.frombuffer(shard.read_at(place.n_tokens * width, place.offset * width), self._id_type)
 
 
 class TokenStore:
@@ -112,11 +155,18 @@ class TokenStore:
     def fetch(self, keys: DataFrame) -> DataFrame:
         """Per `(doc_id, copy)`: `start`, `n_tokens`, and `token_ids` as little-endian unsigned 32-bit integers.
 
-        All three are null for a key that is not stored.
+        All three are null for a key that is not stored. The keys are sorted by index part to be located, and then
+        by place, so that both kinds of file are read in long stretches. For a few keys, use `TokenReader.get`.
         """
+        wanted = keys.select(F.col("doc_id").cast("long"), F.col("copy").cast("long"))
+        by_part = self._sorted(wanted, _index_part(TokenReader(self.location).index_parts))
+        places = materialize(by_part.mapInArrow(partial(_locate, location=self.location), _LOCATED), "token-places")
+        return self._sorted(places, F.col("start")).mapInArrow(partial(_fetch, location=self.location), _FETCHED)
+
+    def _sorted(self, keys: DataFrame, first: Column) -> DataFrame:
+        order = [first, "doc_id", "copy"]
         # Keys are tiny beside what they fetch, so their own size must not decide the number of tasks.
-        spread = keys.select("doc_id", "copy").repartitionByRange(task_count(self._spark), "doc_id", "copy")
-        return spread.mapInArrow(partial(_fetch, location=self.location), _FETCHED)
+        return keys.repartitionByRange(task_count(self._spark), *order).sortWithinPartitions(*order)
 
     def _write_shards(self, docs: DataFrame, vocabulary: Vocabulary, shards: int) -> DataFrame:
         """Write the ids, and return each document's key and place."""
@@ -132,17 +182,20 @@ class TokenStore:
         return materialize(numbered.withColumnRenamed("piece", "shard"), "token-records")
 
     def _write_index(self, records: DataFrame, parts: int) -> None:
-        digest = _key_digest(F.col("doc_id"), F.col("copy"))
-        part = F.conv(F.left(digest, F.lit(8)), 16, 10).cast("long") % parts
-        hashed = records.withColumns({"digest": F.unhex(digest), "part": part}).drop("doc_id", "copy")
+        hashes = {"digest": F.unhex(_key_digest()), "part": _index_part(parts)}
+        hashed = records.withColumns(hashes).drop("doc_id", "copy")
         every_part = self._spark.range(parts).toDF("part").groupBy("part")
         write = partial(_write_index_part, location=self.location)
         built = every_part.cogroup(hashed.groupBy("part")).applyInArrow(lambda one, rows: write(one, rows), "part long")
         built.write.format("noop").mode("overwrite").save()
 
 
-def _key_digest(doc_id: Column, copy: Column) -> Column:
-    return F.sha2(F.concat_ws(":", copy, F.coalesce(doc_id.cast("string"), F.lit(""))), 256)
+def _key_digest() -> Column:
+    return F.sha2(F.concat_ws(":", "copy", F.coalesce(F.col("doc_id").cast("string"), F.lit(""))), 256)
+
+
+def _index_part(parts: int) -> Column:
+    return F.conv(F.left(_key_digest(), F.lit(8)), 16, 10).cast("long") % parts
 
 
 def _write_shard(
@@ -175,13 +228,20 @@ def _write_index_part(part: pa.Table, records: pa.Table, location: str) -> pa.Ta
     return part
 
 
+def _locate(batches: Iterator[pa.RecordBatch], location: str) -> Iterator[pa.RecordBatch]:
+    # An index part is held whole, as it was by the task that built it.
+    reader, schema = TokenReader(location, read_ahead=sys.maxsize), to_arrow_schema(_LOCATED)
+    for batch in batches:
+        rows = [key | place._asdict() if (place := reader.locate(**key)) else key for key in batch.to_pylist()]
+        yield pa.RecordBatch.from_pylist(rows, schema)
+
+
 def _fetch(batches: Iterator[pa.RecordBatch], location: str) -> Iterator[pa.RecordBatch]:
-    numbers = [(name, pa.int64()) for name in ("doc_id", "copy", "start", "n_tokens")]
-    schema = pa.schema([*numbers, ("token_ids", pa.binary())])
-    reader, rows, held = TokenReader(location), [], 0
+    reader, schema = TokenReader(location, read_ahead=_READ_AHEAD), to_arrow_schema(_FETCHED)
+    rows, held = [], 0
     for key in (key for batch in batches for key in batch.to_pylist()):
-        if found := reader.get(**key):
-            key |= {"start": found.start, "n_tokens": len(found.ids), "token_ids": found.ids.astype("<u4").tobytes()}
+        if key["start"] is not None:
+            key["token_ids"] = reader.ids_at(Place(*map(key.get, Place._fields))).astype("<u4").tobytes()
         rows.append(key)
         held += _SLOT.itemsize + len(key.get("token_ids", b""))
         if held >= _BYTES_PER_BATCH:
@@ -190,7 +250,7 @@ def _fetch(batches: Iterator[pa.RecordBatch], location: str) -> Iterator[pa.Reco
     yield pa.RecordBatch.from_pylist(rows, schema)
 
 
-def _read_value(file: pa.NativeFile, kind: np.dtype, place: int):
+def _read_value(file: BufferedFile, kind: np.dtype, place: int):
     return np.frombuffer(file.read_at(kind.itemsize, place), kind).item()
 
 

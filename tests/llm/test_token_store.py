@@ -4,6 +4,7 @@ import random
 import zlib
 from collections import Counter, deque
 from itertools import batched
+from unittest.mock import Mock
 
 import numpy as np
 import pyarrow as pa
@@ -15,7 +16,7 @@ from quotemill.llm import recipe, token_encoder
 from quotemill.llm.perfect_hash import find_pilots, slot_of
 from quotemill.llm.queries import token_output
 from quotemill.llm.token_encoder import Encoder, Vocabulary
-from quotemill.llm.token_store import TokenReader, TokenStore
+from quotemill.llm.token_store import BufferedFile, TokenReader, TokenStore
 from tests.llm.support import frame, prose, texts_frame, with_clashing_columns
 from tests.support import sql_rows
 
@@ -87,11 +88,29 @@ def test_odd_rows_come_back_by_key_and_lie_in_order(spark, tmp_path, vocabulary)
         copies[doc_id] += 1
         start += len(document)
     assert not any(reader.get(doc_id) for doc_id in range(4, 500))
-    assert store.fetch(frame(spark, "doc_id long, copy long", [(3, 2)])).collect() == [(3, 2, None, None, None)]
+    keys = [(3, 2), (3, 1), (3, 1), (None, 0), (2**62, 0), (0, None)]
+    fetched = store.fetch(frame(spark, "doc_id long, copy int", keys)).collect()
+    assert Counter(row[:2] for row in fetched) == Counter(keys)
+    for doc_id, copy, *stored in fetched:
+        found = reader.get(doc_id, copy)
+        assert stored == ([found.start, len(found.ids), found.ids.astype("<u4").tobytes()] if found else [None] * 3)
+    assert {row[:2] for row in fetched if row.start is None} == {(3, 2), (0, None)}
     with pytest.raises(FileExistsError):
         store.write(texts_frame(spark, []), vocabulary)
 
 
+@pytest.mark.parametrize(("read_ahead", "reads"), [(0, 25), (100, 3), (2**62, 1)])
+def test_neighbouring_reads_share_one_request_and_a_short_file_is_noticed(read_ahead, reads):
+    content = bytes(range(250))
+    file = Mock(wraps=pa.BufferReader(content))
+    buffered = BufferedFile(file, read_ahead)
+    assert b"".join(buffered.read_at(10, place) for place in range(0, 250, 10)) == content
+    assert file.read_at.call_count == reads
+    assert buffered.read_at(200, 3) == content[3:203]
+    with pytest.raises(EOFError):
+        buffered.read_at(10, 245)
+
+
 def test_an_empty_table_gives_an_empty_store(spark, tmp_path, vocabulary):
     store = TokenStore(spark, f"{tmp_path}/tokens")
     store.write(texts_frame(spark, []), vocabulary)
